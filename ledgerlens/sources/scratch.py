@@ -1,0 +1,97 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_BYTES_PER_FIELD = 8
+
+
+@dataclass(frozen=True)
+class Settled:
+    """A stored intermediate result of scalar columns, whose size is measured on first use."""
+
+    frame: DataFrame
+    part_of: Settled | None = None
+
+    @property
+    def rows(self) -> int:
+        """The number of rows; an upper bound for a :meth:`part`."""
+        return self._size[0]
+
+    @property
+    def bytes(self) -> int:
+        """The uncompressed size; an upper bound for a :meth:`part`."""
+        return self._size[1]
+
+    def part(self, frame: DataFrame) -> Settled:
+        """Some of these rows or columns, perhaps renamed, which need no measuring of their own."""
+        return Settled(frame, self)
+
+    @cached_property
+    def _size(self) -> tuple[int, int]:
+        if self.part_of:
+            return self.part_of._size
+        texts = (name for name, data_type in self.frame.dtypes if data_type == "string")
+        lengths = (f"coalesce(sum(octet_length(`{name}`)), 0)" for name in texts)
+        rows, *text_bytes = self.frame.selectExpr("count(*)", *lengths).first()
+        return rows, rows * _BYTES_PER_FIELD * (len(self.frame.columns) + 1) + sum(text_bytes)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which is also made the checkpoint folder.
+
+    Where the setting is absent, a session on one machine gets a temporary folder. On a cluster
+    that would be a different folder on every machine, so there it is an error.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if root is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="ledgerlens-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared folder that no other run uses."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> Settled:
+    """Compute a frame once and cut its lineage with a reliable checkpoint."""
+    shared_root(df.sparkSession)
+    return Settled(df.checkpoint())
+
+
+def stash(df: DataFrame) -> Settled:
+    """Like :func:`checkpoint`, but as a Parquet table.
+
+    Prefer it where later reads prune columns, and inside loops: a checkpoint inherits its plan's
+    size estimate, which every further join would square, while a table knows its real size.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, "stash")
+    df.write.parquet(path)
+    return Settled(spark.read.schema(df.schema).parquet(path))
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A frame of a few computed values, such as coefficients. It needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
