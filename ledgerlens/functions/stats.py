@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Sequence
 from typing import TypeVar
 
@@ -17,6 +18,8 @@ FENCE_WIDTH = 1.5
 # A sketched quantile is at most 1 / accuracy of the rows away from its true rank.
 QUANTILE_ACCURACY = 20_000
 
+_GUARD_PLACES = 7
+
 
 def total(value: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
@@ -28,6 +31,17 @@ def share(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def round_half_up(value: Column, places: int) -> Column:
+    """Round an aggregate so that a true half goes up, whatever the order of summation was."""
+    return F.round(F.round(value, places + _GUARD_PLACES), places)
+
+
+def round_to_bits(value: Column, bits: int) -> Column:
+    """Round a double to ``bits`` significant binary digits (Veltkamp's splitting)."""
+    scaled = value * (2.0 ** (sys.float_info.mant_dig - bits) + 1)
+    return scaled - (scaled - value)
+
+
 def add_present(left: Column, right: Column) -> Column:
     """Merge two partial sums: nulls are skipped, and the result is null only if both are."""
     return F.coalesce(left + right, left, right)

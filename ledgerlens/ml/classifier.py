@@ -107,13 +107,10 @@ def coefficients(model: PipelineModel) -> dict[str, float]:
     return dict(zip(assembler.getInputCols(), values, strict=True))
 
 
-def ranking_score(model: PipelineModel) -> Column:
-    """The weighted sum of the inputs, which orders rows as the model's probability does.
-
-    It is plain arithmetic on the input columns, so one scan can rank rows for many models.
-    """
+def log_odds(model: PipelineModel) -> Column:
+    """The model's log-odds of fraud as plain arithmetic, so one scan can apply many models."""
     terms = (f"double('{value!r}') * `{name}`" for name, value in coefficients(model).items())
-    return F.expr(" + ".join(terms))
+    return F.expr(" + ".join(terms)) + model.stages[-1].intercept
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -122,8 +119,7 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     The numbers are those of ``model.transform``, without building three vectors per row. A null
     input gives a null probability.
     """
-    log_odds = ranking_score(model) + model.stages[-1].intercept
-    scored = df.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+    scored = df.withColumn("probability", 1 / (1 + F.exp(-log_odds(model))))
     return scored.withColumn("prediction", flag(F.col("probability") > ALERT_THRESHOLD))
 
 

@@ -11,8 +11,8 @@ from ledgerlens.functions.clock import week_number
 from ledgerlens.functions.flags import is_fraud
 from ledgerlens.functions.reshape import as_rows
 from ledgerlens.ml.binning import QuantileBins
-from ledgerlens.ml.classifier import fit_classifier, ranking_score, score
-from ledgerlens.ml.metrics import approx_roc_auc
+from ledgerlens.ml.classifier import fit_classifier, log_odds, score
+from ledgerlens.ml.metrics import log_odds_auc
 from ledgerlens.ml.prepare import MODEL_INPUTS, ClassSizes, TimeSplit, class_sizes
 from ledgerlens.operators.features import FEATURE_COLUMNS
 from ledgerlens.schema import LABEL
@@ -25,14 +25,14 @@ USER_INPUTS = ("txn_count", "avg_amount")
 
 
 def _fitted_score(train: DataFrame, inputs: Sequence[str], sizes: ClassSizes) -> Column:
-    """The ranking of a model fitted on ``train``; null if a class is missing."""
+    """The log-odds of a model fitted on ``train``; null if a class is missing."""
     if not sizes.has_both:
         return F.lit(None).cast("double")
-    return ranking_score(fit_classifier(train, inputs, sizes=sizes))
+    return log_odds(fit_classifier(train, inputs, sizes=sizes))
 
 
 def _areas(scores: DataFrame, key: str) -> dict:
-    return dict(approx_roc_auc(scores, [key]).select(key, "approx_auc").collect())
+    return dict(log_odds_auc(scores, [key]).collect())
 
 
 def walk_forward(

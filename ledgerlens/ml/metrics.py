@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.flags import ALERT_THRESHOLD, flag, is_fraud
 from ledgerlens.functions.reshape import as_rows
-from ledgerlens.functions.stats import quantile_points, share, total
+from ledgerlens.functions.stats import quantile_points, round_to_bits, share, total
 from ledgerlens.operators.skew import OrderedGroups
 from ledgerlens.schema import LABEL
 from ledgerlens.sources.scratch import Settled, checkpoint
@@ -23,6 +23,8 @@ CONFUSION_COLUMNS = ("tp", "fp", "tn", "fn")
 # Scores kept per class when sketching; the area is then within 0.0012 of the exact one.
 AUC_SKETCH_POINTS = 1_000
 
+_LOG_ODDS_BITS = 11
+
 
 def usable(scores: DataFrame) -> DataFrame:
     """The rows that have both a score and a label."""
@@ -85,23 +87,26 @@ def score_tally(scores: DataFrame, by: Sequence[str]) -> Settled:
     return checkpoint(usable(scores).groupBy(*by, "score").agg(*classes))
 
 
-def evaluate(
-    scores: DataFrame, by: Sequence[str] = (), threshold: float = ALERT_THRESHOLD
-) -> DataFrame:
-    """The confusion counts and the eight logged metrics, from one scan of ``scores``.
-
-    ``F1_Score`` weighs both classes' F1 by their share of the rows; it is not the fraud F1.
-    ``AUC`` is exact: the share of fraud and non-fraud pairs in the right order, ties counting
-    half. It comes from a running count along the distinct scores, so no pair is formed.
-    """
+def _counts_and_area(scores: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
+    """The area comes from a running count along the distinct scores, so no pair is formed."""
     tally = score_tally(scores, by)
     by_score = OrderedGroups(tally.frame, by, ["score"], tally.rows)
     ranked = by_score.preceding({"normals_below": F.col("normals")})
     beaten = F.zeroifnull("normals_below") + F.col("normals") / 2
     pairs = F.sum("frauds").cast("double") * F.sum("normals")
     area = F.try_divide(F.sum(F.col("frauds") * beaten), pairs)
-    counts = ranked.groupBy(*by).agg(*_confusion_counts(threshold), area.alias("AUC"))
+    return ranked.groupBy(*by).agg(*_confusion_counts(threshold), area.alias("AUC"))
+
+
+def evaluate(
+    scores: DataFrame, by: Sequence[str] = (), threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
+    """The confusion counts and the eight logged metrics, from one scan of ``scores``.
 
+    ``F1_Score`` weighs both classes' F1 by their share of the rows; it is not the fraud F1.
+    ``AUC`` is the exact share of fraud and non-fraud pairs in the right order, ties counting half.
+    """
+    counts = _counts_and_area(scores, by, threshold)
     normal, fraud = _per_class()
     rows = normal["support"] + fraud["support"]
     weighted_f1 = normal["class_f1"] * normal["support"] + fraud["class_f1"] * fraud["support"]
@@ -121,7 +126,16 @@ def evaluate(
 
 def roc_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact area under the ROC curve, as ``auc``."""
-    return evaluate(scores, by).select(*by, F.col("AUC").alias("auc"))
+    return _counts_and_area(scores, by, ALERT_THRESHOLD).select(*by, F.col("AUC").alias("auc"))
+
+
+def log_odds_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`roc_auc` for comparing fits, whose ``score`` is log-odds and so centred near 0.
+
+    Rounding them to about three significant digits merges the rows into some thousand values
+    before the shuffle. Unlike a sketch, it gives the same area whatever the order of the rows.
+    """
+    return roc_auc(scores.withColumn("score", round_to_bits(F.col("score"), _LOG_ODDS_BITS)), by)
 
 
 def approx_roc_auc(

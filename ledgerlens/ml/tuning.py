@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.ml.classifier import VECTOR, Penalty, TrainingRows, ranking_score
-from ledgerlens.ml.metrics import approx_roc_auc
+from ledgerlens.ml.classifier import VECTOR, Penalty, TrainingRows, log_odds
+from ledgerlens.ml.metrics import log_odds_auc
 from ledgerlens.ml.prepare import WEIGHT
 from ledgerlens.schema import LABEL
 from ledgerlens.session import run_concurrently
@@ -72,13 +72,13 @@ def cross_validate(
         if penalty.zeroes_everything:
             return F.lit(0.0)
         model = rows._replace(frame=stored.where(F.col("fold") != fold)).fit(penalty)
-        return F.when(F.col("fold") == fold, ranking_score(model))
+        return F.when(F.col("fold") == fold, log_odds(model))
 
     tasks = itertools.product(grid, range(folds))
     per_fold = run_concurrently(train.sparkSession, fit_without, tasks, parallelism)
     held_out = (F.coalesce(*per_fold[at : at + folds]) for at in range(0, len(per_fold), folds))
     scores = folded.select("fold", LABEL, F.posexplode(F.array(*held_out)).alias("penalty", "score"))
-    areas = approx_roc_auc(scores, ["penalty", "fold"])
+    areas = log_odds_auc(scores, ["penalty", "fold"])
     # Rounding keeps the order of summation from deciding between equally good penalties.
-    means = dict(areas.groupBy("penalty").agg(F.round(F.avg("approx_auc"), 12)).collect())
+    means = dict(areas.groupBy("penalty").agg(F.round(F.avg("auc"), 12)).collect())
     return Tuning({penalty: means.get(index) for index, penalty in enumerate(grid)})

@@ -121,7 +121,8 @@ class AccountTimelines:
         hourly = add_trailing(hourly_totals(groups.rows.where(groups.is_hot), side), side, spans)
         hot = {name: f"_hot_{name}" for name in from_rows}
         keys = [side.account, "step"]
-        joined = lookup(local, hourly.select(*keys, *hot).withColumnsRenamed(hot), keys)
+        table = hourly.select(*keys, *hot).withColumnsRenamed(hot)
+        joined = lookup(local, table, keys, keys_from=groups.rows)
         preferred = {name: F.coalesce(hot_name, name) for name, hot_name in hot.items()}
         return joined.withColumns(preferred).drop(*hot.values())
 

@@ -23,18 +23,25 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Settled, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame | Settled,
+    keys: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with at most one row per key; null matches null.
 
     The table is computed once and measured. A small one is broadcast. Otherwise both sides are
-    shuffled, and the keys that are hot in ``rows`` are salted. ``how`` is ``left``, ``inner``,
-    ``left_semi`` or ``left_anti``. Key columns must have the same types on both sides.
+    shuffled, and the keys that are hot in ``rows`` are salted. If ``rows`` is costly to compute,
+    ``keys_from`` names a cheaper frame with the same keys to find those in.
+
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The key columns must have the
+    same types on both sides.
     """
     settled = table if isinstance(table, Settled) else checkpoint(table)
     if settled.bytes <= _broadcast_limit(rows.sparkSession):
         return join_null_safe(rows, F.broadcast(settled.frame), keys, how)
-    salting = Salting(rows, keys)
+    salting = Salting(rows if keys_from is None else keys_from, keys)
     salted = salting.spread(rows), salting.repeat(settled.frame)
     return join_null_safe(*salted, [*keys, SALT], how).drop(SALT)
 

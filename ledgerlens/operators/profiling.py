@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import day_number, day_of_week, hour_of_day
 from ledgerlens.functions.reshape import as_rows
-from ledgerlens.functions.stats import sketched_quantiles
+from ledgerlens.functions.stats import round_half_up, sketched_quantiles
 from ledgerlens.operators.cleaning import positives
 from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.operators.skew import join_null_safe
@@ -37,15 +37,15 @@ def profile_summary(df: DataFrame, label: str = LABEL) -> DataFrame:
 
 def general_stats(df: DataFrame, label: str = LABEL, value: str = "amount") -> DataFrame:
     """One row: size, the fraud rate as text such as ``1.25 %``, and the spread of amounts."""
-    rate = F.round(_fraud_percentage(label), 3).cast("string")
+    rate = round_half_up(_fraud_percentage(label), 3).cast("string")
     return df.agg(
         F.count("*").alias("total_rows"),
         F.sum(label).alias("fraud_rows"),
         F.concat(rate, F.lit(" %")).alias("fraud_rate_percentage"),
-        F.round(F.avg(value), 3).alias("avg_amount"),
+        round_half_up(F.avg(value), 3).alias("avg_amount"),
         F.min(value).alias("min_amount"),
         F.max(value).alias("max_amount"),
-        F.round(F.stddev_samp(value), 3).alias("std_amount"),
+        round_half_up(F.stddev_samp(value), 3).alias("std_amount"),
     )
 
 
@@ -96,7 +96,9 @@ def value_distribution(
 
 def _frauds_per(df: DataFrame, period: Column, cents: bool) -> DataFrame:
     money = {"total_fraud_amount": F.sum("amount"), "avg_fraud_amount": F.avg("amount")}
-    shown = [(F.round(sums, 2) if cents else sums).alias(name) for name, sums in money.items()]
+    if cents:
+        money = {name: round_half_up(figure, 2) for name, figure in money.items()}
+    shown = (figure.alias(name) for name, figure in money.items())
     return positives(df).groupBy(period).agg(F.count("*").alias("fraud_count"), *shown)
 
 

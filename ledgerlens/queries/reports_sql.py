@@ -7,7 +7,8 @@ from ledgerlens.schema import SILVER, TRANSACTION_COLUMNS
 GENERAL_STATS = """
 SELECT count(*) AS total_rows, sum(isFraud)::BIGINT AS fraud_rows,
     round(100 * sum(isFraud) / count(*), 3)::VARCHAR || ' %' AS fraud_rate_percentage,
-    round(avg(amount), 3) AS avg_amount, min(amount) AS min_amount, max(amount) AS max_amount,
+    round(avg(amount)::DECIMAL(38, 10), 3)::DOUBLE AS avg_amount,
+    min(amount) AS min_amount, max(amount) AS max_amount,
     round(stddev_samp(amount), 3) AS std_amount
 FROM ledger
 """
@@ -28,7 +29,8 @@ FROM ledger GROUP BY isFraud
 
 FRAUD_BY_HOUR = """
 SELECT step % 24 AS hour_of_day, count(*) AS fraud_count,
-    round(sum(amount), 2) AS total_fraud_amount, round(avg(amount), 2) AS avg_fraud_amount
+    round(sum(amount), 2) AS total_fraud_amount,
+    round(avg(amount)::DECIMAL(38, 9), 2)::DOUBLE AS avg_fraud_amount
 FROM ledger WHERE isFraud = 1 GROUP BY ALL
 """
 

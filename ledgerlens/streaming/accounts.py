@@ -109,11 +109,12 @@ def _continue_accounts(
     senders, receivers = (
         AccountTimelines(rows.frame, side, row_count=rows.rows) for side in (SENDER, RECEIVER)
     )
-    features = _carry_over(senders.add_features(rows.frame, recency=True), accounts, SENDER)
+    features = senders.add_features(rows.frame, recency=True)
+    features = _carry_over(features, rows.frame, accounts, SENDER)
     features = receivers.add_features(
         features, recency=True, history=not last_hour, velocity_spans=[1] if last_hour else []
     )
-    return fill_numeric(fill_sentinel(_carry_over(features, accounts, RECEIVER)))
+    return fill_numeric(fill_sentinel(_carry_over(features, rows.frame, accounts, RECEIVER)))
 
 
 def _advanced_accounts(rows: DataFrame, state: KeyedTable, batch_id: int) -> DataFrame:
@@ -149,7 +150,7 @@ def _advanced_accounts(rows: DataFrame, state: KeyedTable, batch_id: int) -> Dat
     return merged.where(F.when(out_of_order, complaint).otherwise(F.col("active")))
 
 
-def _carry_over(features: DataFrame, accounts: Settled, side: Side) -> DataFrame:
+def _carry_over(features: DataFrame, rows: DataFrame, accounts: Settled, side: Side) -> DataFrame:
     """Continue one side's within-batch features from where earlier batches left its accounts."""
     earlier = [f"had_{name}" for name in _FIGURES]
     own_side = accounts.frame.where(F.col("side") == side.prefix)
@@ -171,5 +172,5 @@ def _carry_over(features: DataFrame, accounts: Settled, side: Side) -> DataFrame
             for feature, before in carried.items()
             if feature in features.columns
         }
-    joined = lookup(features, accounts.part(table), [side.account])
+    joined = lookup(features, accounts.part(table), [side.account], keys_from=rows)
     return joined.withColumns(updates).drop(*earlier)

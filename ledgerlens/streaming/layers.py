@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -11,6 +10,7 @@ from ledgerlens.operators.cleaning import conform, stamp_ingest
 from ledgerlens.plans.incremental import missing_from
 from ledgerlens.schema import BRONZE, EXPORT
 from ledgerlens.sources.daily_table import DailyTable
+from ledgerlens.sources.exports import source_file_name
 from ledgerlens.streaming.control import Progress
 
 STREAMED_BRONZE = StructType(
@@ -22,7 +22,7 @@ def append_to_bronze(
     exports: DataFrame, bronze: str, progress: Progress, file_name: Column | None = None
 ) -> StreamingQuery:
     """Append a stream of exports to bronze, each file once, with its name and its load time."""
-    name = F.col("_metadata.file_name") if file_name is None else file_name
+    name = source_file_name() if file_name is None else file_name
     stamped = stamp_ingest(exports.withColumn("file_name", name))
     return progress.start(stamped.writeStream.format("parquet").option("path", bronze))
 
