@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.flags import ALERT_THRESHOLD, flag, is_fraud
 from ledgerlens.functions.reshape import as_rows
 from ledgerlens.functions.stats import quantile_points, round_to_bits, share, total
+from ledgerlens.operators.sketches import for_sketching
 from ledgerlens.operators.skew import OrderedGroups
 from ledgerlens.schema import LABEL
 from ledgerlens.sources.scratch import Settled, checkpoint
@@ -146,9 +147,12 @@ def approx_roc_auc(
     Each class is reduced to equally weighted quantiles, so only sketches are shuffled. Unlike
     fixed score bands, quantiles keep the bound when scores are tied or crowded together.
     """
-    summaries = usable(scores).groupBy(*by, LABEL)
-    summaries = summaries.agg(F.count("*").alias("rows"), quantile_points("score", points).alias("at"))
-    sample = summaries.select(*by, LABEL, "rows", F.explode("at").alias("score"))
+    quantiles = (
+        for_sketching(usable(scores))
+        .groupBy(*by, LABEL)
+        .agg(F.count("*").alias("rows"), quantile_points("score", points).alias("points"))
+        .select(*by, LABEL, "rows", F.explode("points").alias("score"))
+    )
 
     # At most 2 * points rows per window.
     by_score = Window.partitionBy(*by).orderBy("score")
@@ -161,7 +165,7 @@ def approx_roc_auc(
     )
     area = F.when(normal_rows > 0, F.avg(F.when(is_fraud(), F.col("beaten"))))
     return (
-        sample.withColumn("beaten", beaten)
+        quantiles.withColumn("beaten", beaten)
         .groupBy(*by)
         .agg(
             fraud_rows.alias("fraud_rows"),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.flags import is_fraud
+from ledgerlens.operators.sketches import for_sketching
 from ledgerlens.schema import LABEL
 
 # The features offered to the classifier.
@@ -70,7 +72,7 @@ def time_cutoff(df: DataFrame, ratio: float = TRAIN_SHARE, relative_error: float
         quantile = F.percentile_approx("step", ratio, math.ceil(1 / relative_error))
     else:
         quantile = F.expr(f"percentile_disc({float(ratio)}) WITHIN GROUP (ORDER BY step)")
-    return df.agg(quantile.cast("int")).first()[0]
+    return for_sketching(df).agg(quantile.cast("int")).first()[0]
 
 
 def time_split(df: DataFrame, ratio: float = TRAIN_SHARE, relative_error: float = 0) -> TimeSplit:

@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import hour_number
-from ledgerlens.functions.stats import total
-from ledgerlens.operators.joins import lookup
-from ledgerlens.operators.skew import SLICE, OrderedGroups
+from ledgerlens.functions.stats import add_present, total
+from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.skew import SLICE, OrderedGroups, join_null_safe, over_earlier_rows
 from ledgerlens.schema import LABEL, TRANSACTION_COLUMNS
+from ledgerlens.sources.scratch import checkpoint
 
 VELOCITY_HOURS = (1, 24)
 _HOUR = "_hour"
+_CELL_HOUR = "_cell_hour"
 
 
 class Side(NamedTuple):
@@ -29,6 +31,22 @@ class Side(NamedTuple):
     account: str
     prefix: str
 
+    @property
+    def prev_step(self) -> str:
+        """Name of the step of the account's previous row."""
+        return f"{self.prefix}_prev_step"
+
+    @property
+    def delta_step(self) -> str:
+        """Name of the hours since the account's previous row."""
+        return f"{self.prefix}_delta_step"
+
+    @property
+    def history_columns(self) -> tuple[str, ...]:
+        """Names of the count, the amount and the frauds of all earlier rows."""
+        figures = "count_past", "sum_amount_past", "hist_fraud"
+        return tuple(f"{self.prefix}_{figure}" for figure in figures)
+
     def velocity_columns(self, hours: int) -> tuple[str, str]:
         """Names of the count and the amount over the previous ``hours``."""
         return f"{self.prefix}_tx_count_{hours}h", f"{self.prefix}_amount_sum_{hours}h"
@@ -67,7 +85,11 @@ def velocity(rows: DataFrame, side: Side, spans: Sequence[int] = VELOCITY_HOURS)
 
 
 class AccountTimelines:
-    """The transactions of every account on one side, with busy accounts cut into slices."""
+    """The transactions of every account on one side.
+
+    An ordinary account is one window. A busy account is divided into cells, one per slice and
+    hour. Its rows look only at their own cell, and the cells' totals supply all that came before.
+    """
 
     def __init__(
         self,
@@ -76,14 +98,10 @@ class AccountTimelines:
         tie_break: Sequence[str] | None = None,
         row_count: int | None = None,
     ) -> None:
-        order = [_HOUR, *(tie_break or default_tie_break(rows))]
+        ties = tie_break or default_tie_break(rows)
         self._side = side
-        self._groups = OrderedGroups(
-            rows.withColumn(_HOUR, hour_number()),
-            [side.account],
-            [name for name in order if name != side.account],
-            row_count,
-        )
+        self._tie_break = [name for name in ties if name not in ("step", side.account)]
+        self._groups = OrderedGroups(rows, [side.account], ["step", *self._tie_break], row_count)
 
     def add_features(
         self,
@@ -93,38 +111,44 @@ class AccountTimelines:
         velocity_spans: Sequence[int] = (),
     ) -> DataFrame:
         """Add the chosen features to ``df``, the same rows with any columns, in one shuffle."""
-        prefix = self._side.prefix
-        sums, latest = {}, {}
-        if history:
-            sums[f"{prefix}_count_past"] = F.lit(1)
-            sums[f"{prefix}_sum_amount_past"] = F.col("amount")
-            sums[f"{prefix}_hist_fraud"] = F.col(LABEL)
-        derived = {name: F.zeroifnull(name) for name in sums}
-        if recency:
-            latest[f"{prefix}_prev_step"] = F.col("step")
-            derived[f"{prefix}_delta_step"] = F.try_subtract("step", f"{prefix}_prev_step")
-
-        df = self._groups.sliced(df.withColumn(_HOUR, hour_number()))
-        if derived:
-            df = self._groups.add_preceding(df, sums, latest).withColumns(derived)
-        if velocity_spans:
-            df = self._add_velocity(df, velocity_spans)
-        return df.drop(_HOUR, SLICE)
-
-    def _add_velocity(self, sliced: DataFrame, spans: Sequence[int]) -> DataFrame:
-        """Ordinary accounts look at their own rows; busy ones at their hourly totals."""
         side, groups = self._side, self._groups
-        from_rows = _trailing(groups.per_slice.orderBy(_HOUR), side, spans, F.lit(1), "amount")
-        local = sliced.withColumns(from_rows)
-        if not groups.has_hot_groups:
-            return local
-        hourly = add_trailing(hourly_totals(groups.rows.where(groups.is_hot), side), side, spans)
-        hot = {name: f"_hot_{name}" for name in from_rows}
-        keys = [side.account, "step"]
-        table = hourly.select(*keys, *hot).withColumnsRenamed(hot)
-        joined = lookup(local, table, keys, keys_from=groups.rows)
-        preferred = {name: F.coalesce(hot_name, name) for name, hot_name in hot.items()}
-        return joined.withColumns(preferred).drop(*hot.values())
+        summed = side.history_columns if history else ()
+
+        def features(window: WindowSpec, order: Sequence[str], totals: Sequence[Column]) -> dict:
+            sums = dict(zip(summed, totals, strict=False))
+            latest = {side.prev_step: F.col("step")} if recency else {}
+            earlier = over_earlier_rows(window.orderBy(_HOUR, *order), sums, latest)
+            return earlier | _trailing(window.orderBy(_HOUR), side, velocity_spans, *totals[:2])
+
+        row_totals = F.lit(1), F.col("amount"), F.col(LABEL)
+        own_cell = Window.partitionBy(side.account, SLICE, _CELL_HOUR)
+        local = features(own_cell, self._tie_break, row_totals)
+        hours = {_HOUR: hour_number(), _CELL_HOUR: F.when(groups.is_hot, F.col("step"))}
+        result = groups.sliced(df).withColumns(hours).withColumns(local)
+
+        if groups.has_hot_groups:
+            cell = [side.account, SLICE, "step"]
+            whole_account = Window.partitionBy(side.account)
+            before = features(whole_account, [SLICE], [F.sum(value) for value in row_totals])
+            cells = (
+                groups.sliced(groups.rows.where(groups.is_hot))
+                .withColumn(_HOUR, hour_number())
+                .groupBy(*cell, _HOUR)
+                .agg(*(figure.alias(f"_before_{name}") for name, figure in before.items()))
+                .drop(_HOUR)
+            )
+            merged = {name: F.coalesce(f"_before_{name}", name) for name in local}
+            merged |= {name: add_present(F.col(f"_before_{name}"), F.col(name)) for name in summed}
+            if recency:
+                merged[side.prev_step] = F.coalesce(side.prev_step, f"_before_{side.prev_step}")
+            # No cell is larger than a slice, so this join has no hot key even if it shuffles.
+            result = join_null_safe(result, broadcast_if_small(checkpoint(cells)), cell, "left")
+            result = result.withColumns(merged)
+
+        result = result.select(*df.columns, *local)
+        if recency:
+            result = result.withColumn(side.delta_step, F.try_subtract("step", side.prev_step))
+        return result.withColumns({name: F.zeroifnull(name) for name in summed})
 
 
 def hourly_totals(rows: DataFrame, side: Side) -> DataFrame:

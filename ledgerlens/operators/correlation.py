@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,27 +33,38 @@ def target_correlations(
     return ranked.orderBy(F.isnan("correlation"), F.desc("correlation"), "feature")
 
 
-def _correlations(df: DataFrame, first: Sequence[str], second: Sequence[str]) -> DataFrame:
-    def covariance(one: str, other: str) -> str:
-        # Sorting lets Spark compute both triangles of the matrix from one aggregate.
-        return "covar_pop(`{}`, `{}`)".format(*sorted((one, other))) if one != other else "NULL"
-
-    def deviations(names: Sequence[str]) -> str:
-        # Rounding can leave a constant column with a tiny deviation, so its range decides.
-        each = (f"if(min(`{name}`) < max(`{name}`), stddev_pop(`{name}`), NULL)" for name in names)
-        return f"array({', '.join(each)})"
+def _centred(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The complete rows, measured from one of them.
 
-    covariances = ", ".join(covariance(one, other) for one in first for other in second)
+    Plain sums of products are then accurate however far the values lie from zero, and a constant
+    column has a variance of exactly 0.
+    """
     # One test per column: from na.drop, the optimiser infers a constraint per subset of columns.
-    present = (f"`{name}` IS NOT NULL AND NOT isnan(`{name}`)" for name in sorted({*first, *second}))
-    moments = df.where(" AND ".join(present)).selectExpr(
-        f"array({covariances}) AS covariances",
-        f"{deviations(first)} AS deviations_1",
-        f"{deviations(second)} AS deviations_2",
+    present = (f"`{name}` IS NOT NULL AND NOT isnan(`{name}`)" for name in columns)
+    complete = df.where(" AND ".join(present)).select(*columns)
+    origin = complete.first() or dict.fromkeys(columns, 0)
+    shifted = (f"`{name}` - double('{origin[name]}') AS `{name}`" for name in columns)
+    return complete.selectExpr(*shifted)
+
+
+def _covariance(*pair: str) -> str:
+    """SQL for a covariance times the row count. Both orders of a pair share their sums."""
+    one, other = sorted(pair)
+    return f"sum(`{one}` * `{other}`) - try_divide(sum(`{one}`) * sum(`{other}`), count(*))"
+
+
+def _correlations(df: DataFrame, first: Sequence[str], second: Sequence[str]) -> DataFrame:
+    def array_of(pairs: Iterable[tuple[str, str]]) -> str:
+        return f"array({', '.join(itertools.starmap(_covariance, pairs))})"
+
+    moments = _centred(df, sorted({*first, *second})).selectExpr(
+        f"{array_of(itertools.product(first, second))} AS covariances",
+        f"{array_of((name, name) for name in first)} AS variances_1",
+        f"{array_of((name, name) for name in second)} AS variances_2",
     )
     row, column = (F.col("cell") / len(second)).cast("int"), F.col("cell") % len(second)
     name_1, name_2 = F.get(F.lit(list(first)), row), F.get(F.lit(list(second)), column)
-    scale = F.get("deviations_1", row) * F.get("deviations_2", column)
+    scale = F.sqrt(F.get("variances_1", row)) * F.sqrt(F.get("variances_2", column))
     pearson = F.coalesce(F.try_divide("covariance", scale), F.lit(float("nan")))
     return moments.select("*", F.posexplode("covariances").alias("cell", "covariance")).select(
         name_1.alias("feature_1"),

@@ -22,6 +22,15 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
+def _fits_broadcast(table: Settled) -> bool:
+    return table.bytes <= _broadcast_limit(table.frame.sparkSession)
+
+
+def broadcast_if_small(table: Settled) -> DataFrame:
+    """The table, marked for broadcasting if its measured size allows that."""
+    return F.broadcast(table.frame) if _fits_broadcast(table) else table.frame
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame | Settled,
@@ -39,7 +48,7 @@ def lookup(
     same types on both sides.
     """
     settled = table if isinstance(table, Settled) else checkpoint(table)
-    if settled.bytes <= _broadcast_limit(rows.sparkSession):
+    if _fits_broadcast(settled):
         return join_null_safe(rows, F.broadcast(settled.frame), keys, how)
     salting = Salting(rows if keys_from is None else keys_from, keys)
     salted = salting.spread(rows), salting.repeat(settled.frame)

@@ -13,6 +13,7 @@ from ledgerlens.functions.reshape import as_rows
 from ledgerlens.functions.stats import FENCE_WIDTH, fences, outside_fences, quantile_points, share
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.quantiles import column_quantiles
+from ledgerlens.operators.sketches import for_sketching
 from ledgerlens.schema import numeric_columns
 
 # Values kept per day and type; quartiles merged from them are within 0.3% of the true rank.
@@ -68,9 +69,8 @@ def rolling_fences(df: DataFrame, days: int = 7, width: float = FENCE_WIDTH) ->
     rows = df.where(F.isnotnull("step") & F.isnotnull("amount")).select(
         day_number().alias("day"), "type", "amount"
     )
-    summaries = rows.groupBy(*keys).agg(
-        F.count("*").alias("weight"), quantile_points("amount", POINTS_PER_DAY).alias("points")
-    )
+    summary = quantile_points("amount", POINTS_PER_DAY).alias("points")
+    summaries = for_sketching(rows).groupBy(*keys).agg(F.count("*").alias("weight"), summary)
     following_days = F.explode(F.sequence(F.col("day") + 1, F.col("day") + days))
     points = summaries.withColumn("day", following_days).withColumn("point", F.explode("points"))
 

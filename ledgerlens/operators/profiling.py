@@ -12,6 +12,7 @@ from ledgerlens.functions.reshape import as_rows
 from ledgerlens.functions.stats import round_half_up, sketched_quantiles
 from ledgerlens.operators.cleaning import positives
 from ledgerlens.operators.quantiles import exact_quantiles
+from ledgerlens.operators.sketches import for_sketching
 from ledgerlens.operators.skew import join_null_safe
 from ledgerlens.schema import LABEL
 
@@ -87,7 +88,8 @@ def value_distribution(
         ranked = exact_quantiles(df, value, shares, [by])
         stats = join_null_safe(df.groupBy(by).agg(*figures), ranked, [by], "left")
     else:
-        stats = df.groupBy(by).agg(*figures, sketched_quantiles(value, shares).alias("quantiles"))
+        sketched = sketched_quantiles(value, shares).alias("quantiles")
+        stats = for_sketching(df).groupBy(by).agg(*figures, sketched)
     quartiles = [F.get("quantiles", index).alias(name) for index, name in enumerate(QUARTILES)]
     return stats.select(
         by, "count", "min_amount", *quartiles, "max_amount", "mean_amount", "std_dev"

@@ -8,8 +8,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.stats import QUANTILE_ACCURACY, sketched_quantiles
+from ledgerlens.functions.stats import QUANTILE_ACCURACY
 from ledgerlens.operators.joins import lookup
+from ledgerlens.operators.sketches import for_sketching
 from ledgerlens.operators.skew import OrderedGroups
 from ledgerlens.sources.scratch import checkpoint
 
@@ -45,9 +46,10 @@ def column_quantiles(
     A column without values is absent. The numbers are returned rather than a lazy frame because
     a sketch may differ between two runs, and every use must see the same ones.
     """
-    values = df.selectExpr(*(f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in columns))
+    values = df.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in columns))
     if exact:
-        long = values.unpivot([], list(columns), "column", "value")
-        return dict(exact_quantiles(long, "value", shares, ["column"]).collect())
-    sketched = values.agg(*(sketched_quantiles(name, shares, accuracy) for name in columns)).first()
+        cells = values.unpivot([], list(columns), "column", "value").where(~F.isnan("value"))
+        return dict(exact_quantiles(cells, "value", shares, ["column"]).collect())
+    # Unlike the SQL aggregate, this merges the tasks' sketches in a tree.
+    sketched = for_sketching(values).approxQuantile(list(columns), list(shares), 1 / accuracy)
     return {name: found for name, found in zip(columns, sketched, strict=True) if found}

@@ -16,13 +16,24 @@ from ledgerlens.schema import numeric_columns
 # 16,384 registers, for a standard error of 0.8%.
 _DAILY_PRECISION = 14
 
+MAX_SKETCHES_PER_GROUP = 8_192
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of tasks, without a shuffle.
+
+    Every task emits a sketch per group, and one task merges a group's sketches. Over a million
+    file splits, that merge would take longer than the scan.
+    """
+    return df.coalesce(MAX_SKETCHES_PER_GROUP)
+
 
 def _per_column(
     df: DataFrame, columns: Sequence[str], **figures: Callable[[str], Column]
 ) -> DataFrame:
     """One row per column with each of the named aggregates, all from one scan."""
     arrays = (F.array(*map(figure, columns)).alias(name) for name, figure in figures.items())
-    wide = df.agg(F.lit(list(columns)).alias("column_name"), *arrays)
+    wide = for_sketching(df).agg(F.lit(list(columns)).alias("column_name"), *arrays)
     return wide.select(F.inline(F.arrays_zip(*wide.columns)))
 
 
@@ -56,7 +67,7 @@ def active_accounts(ledger: DataFrame) -> DataFrame:
     The week ends on the day. Its estimate is the union of seven daily sketches.
     """
     daily = (
-        ledger.where(F.isnotnull("step"))
+        for_sketching(ledger.where(F.isnotnull("step")))
         .groupBy(day_number().alias("seen_on"))
         .agg(
             F.count("*").alias("rows"),

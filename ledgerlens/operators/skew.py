@@ -104,24 +104,20 @@ class OrderedGroups:
         """Whether a row belongs to a group that is cut into slices."""
         return group_hash(self.keys).isin(sorted({cut["group"] for cut in self._cuts}))
 
-    @property
-    def per_slice(self) -> WindowSpec:
-        """An unordered window over one slice, for frames that went through :meth:`sliced`."""
-        return Window.partitionBy(*self.keys, SLICE)
-
     def sliced(self, df: DataFrame) -> DataFrame:
         """Add ``_slice``, which never falls along a group's order and is 0 in ordinary groups."""
         df = df.withColumn(SLICE, F.lit(0))
         if not self._cuts:
             return df
-        df = df.withColumn(_POSITION, F.when(self.is_hot, _position(self.keys, self.order)))
-        cut_type = ArrayType(df.schema[_POSITION].dataType)
-        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), cut_type))
-        # A binary search with one projection per halving stays inside generated code.
-        for power in reversed(range(len(self._cuts).bit_length())):
-            stride = 2**power
-            passed = F.col(_POSITION) >= F.get(cuts, F.col(SLICE) + (stride - 1))
-            df = df.withColumn(SLICE, F.col(SLICE) + F.when(passed, stride).otherwise(0))
+        position = F.when(self.is_hot, _position(self.keys, self.order))
+        position_type = df.select(position).schema[0].dataType.toNullable()
+        df = df.withColumn(_POSITION, position.cast(position_type))
+        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), ArrayType(position_type)))
+        # A binary search that settles one bit per projection stays inside generated code.
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            candidate = F.expr(f"{SLICE} | {2**bit}")
+            passed = F.col(_POSITION) >= F.try_element_at(cuts, candidate)
+            df = df.withColumn(SLICE, F.when(passed, candidate).otherwise(F.col(SLICE)))
         return df.drop(_POSITION)
 
     def preceding(
@@ -132,21 +128,17 @@ class OrderedGroups:
         ``sums`` are added up and ``latest`` take the nearest non-null value. Both map new column
         names to expressions, and give null where no earlier row has a value.
         """
-        return self.add_preceding(self.sliced(self.rows), sums or {}, latest or {}).drop(SLICE)
-
-    def add_preceding(
-        self, sliced: DataFrame, sums: Mapping[str, Column], latest: Mapping[str, Column]
-    ) -> DataFrame:
-        """:meth:`preceding` for a sliced frame that holds the same rows with more columns."""
-        within = sliced.withColumns(_before(self.per_slice.orderBy(*self.order), sums, latest))
+        sums, latest = sums or {}, latest or {}
+        own_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        within = self.sliced(self.rows).withColumns(over_earlier_rows(own_slice, sums, latest))
         if not self._cuts:
-            return within
+            return within.drop(SLICE)
         # One row per slice of a hot group, so about MAX_SLICES rows at most.
         carried = F.broadcast(self._carried_into_slices(sums, latest))
         merged = {name: add_present(F.col(_carry(name)), F.col(name)) for name in sums}
         merged |= {name: F.coalesce(name, _carry(name)) for name in latest}
         joined = join_null_safe(within, carried, [*self.keys, SLICE], "left")
-        return joined.withColumns(merged).drop(*map(_carry, merged))
+        return joined.withColumns(merged).drop(SLICE, *map(_carry, merged))
 
     def _carried_into_slices(
         self, sums: Mapping[str, Column], latest: Mapping[str, Column]
@@ -159,7 +151,7 @@ class OrderedGroups:
             for name, value in latest.items()
         ]
         slices = self.sliced(self.rows.where(self.is_hot)).groupBy(*self.keys, SLICE).agg(*figures)
-        carried = _before(
+        carried = over_earlier_rows(
             Window.partitionBy(group_hash(self.keys), *self.keys).orderBy(SLICE),
             {_carry(name): F.col(name) for name in sums},
             {_carry(name): F.col(name) for name in latest},
@@ -171,9 +163,10 @@ def _carry(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _before(
+def over_earlier_rows(
     window: WindowSpec, sums: Mapping[str, Column], latest: Mapping[str, Column]
 ) -> dict[str, Column]:
+    """Window columns for the sums and the last non-null values of the rows before each row."""
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     columns = {name: F.sum(value).over(earlier) for name, value in sums.items()}
     return columns | {name: F.last(value, True).over(earlier) for name, value in latest.items()}

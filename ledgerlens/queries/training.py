@@ -14,7 +14,7 @@ from ledgerlens.operators.correlation import target_correlations
 from ledgerlens.operators.features import fill_numeric, row_features, transaction_features
 from ledgerlens.plans import incremental, models
 from ledgerlens.plans.layers import build_features
-from ledgerlens.schema import LABEL, LEDGER
+from ledgerlens.schema import LABEL, LEDGER, numeric_columns
 from ledgerlens.sources.layers import write_layer
 from ledgerlens.sources.metric_log import MetricLog
 from ledgerlens.sources.scratch import scratch_folder, stash
@@ -78,7 +78,8 @@ def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature layer's numeric columns ranked by their correlation with the fraud label."""
-    return target_correlations(transaction_features(read_table(spark, data_dir, "ledger")))
+    features = transaction_features(read_table(spark, data_dir, "ledger"))
+    return target_correlations(stash(features.select(*numeric_columns(features))).frame)
 
 
 def feature_flag_lift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,11 +156,8 @@ def _carry_over(features: DataFrame, rows: DataFrame, accounts: Settled, side: S
     own_side = accounts.frame.where(F.col("side") == side.prefix)
     table = own_side.select(F.col("account").alias(side.account), *earlier)
 
-    previous = F.coalesce(f"{side.prefix}_prev_step", "had_last_step")
-    updates = {
-        f"{side.prefix}_prev_step": previous,
-        f"{side.prefix}_delta_step": F.try_subtract("step", previous),
-    }
+    previous = F.coalesce(side.prev_step, "had_last_step")
+    updates = {side.prev_step: previous, side.delta_step: F.try_subtract("step", previous)}
     if side == RECEIVER:
         adjacent = F.col("had_last_step") == hour_number() - 1
         carried = {feature: F.col(f"had_{name}") for name, feature in _LIFETIME.items()}
