@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -29,54 +29,27 @@ class Penalty(NamedTuple):
     reg_param: float
     l1_ratio: float
 
-    @property
-    def zeroes_everything(self) -> bool:
-        """Whether the optimum has no coefficient, whatever the data.
-
-        At zero, the slope of the loss along an input is its covariance with the label, which
-        cannot exceed 0.5 for a standardised input. An L1 strength that large always wins.
-        """
-        return self.reg_param * self.l1_ratio >= 0.5
-
 
 LIGHT_RIDGE = Penalty(0.01, 0.0)
 
 
-class TrainingRows(NamedTuple):
-    """Train rows with their class weight and input vector, ready for any number of fits."""
+class LinearModel(NamedTuple):
+    """The numbers of a fitted regression: a coefficient per unit of each input, and a constant."""
 
-    frame: DataFrame
-    assembler: VectorAssembler
-    label: str
+    coefficients: Mapping[str, float]
+    intercept: float
 
     @classmethod
-    def of(
-        cls,
-        train: DataFrame,
-        inputs: Sequence[str],
-        label: str = LABEL,
-        sizes: ClassSizes | None = None,
-    ) -> TrainingRows:
-        """Prepare ``train``. Pass ``sizes`` if they are known, to save counting the classes."""
-        sizes = sizes or class_sizes(train, label)
-        if not sum(sizes):
-            raise ValueError("there are no labelled rows to train on")
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol=VECTOR)
-        weighted = with_class_weights(train, sizes, label)
-        tasks = max(1, sum(sizes) // _MIN_ROWS_PER_TASK)
-        return cls(assembler.transform(weighted).coalesce(tasks), assembler, label)
-
-    def fit(self, penalty: Penalty) -> PipelineModel:
-        """Fit one model, with the assembling of its inputs as its first stage."""
-        regression = LogisticRegression(
-            featuresCol=VECTOR,
-            labelCol=self.label,
-            weightCol=WEIGHT,
-            family="binomial",
-            regParam=penalty.reg_param,
-            elasticNetParam=penalty.l1_ratio,
-        )
-        return PipelineModel([self.assembler, regression.fit(self.frame)])
+    def of(cls, model: PipelineModel) -> LinearModel:
+        """Read them from what :func:`fit_classifier` or :func:`load_model` returned."""
+        assembler, regression = model.stages
+        values = regression.coefficients.toArray().tolist()
+        return cls(dict(zip(assembler.getInputCols(), values, strict=True)), regression.intercept)
+
+    def log_odds(self) -> Column:
+        """The log-odds of fraud as plain arithmetic, so that one scan can apply many models."""
+        terms = (f"double('{value}') * `{name}`" for name, value in self.coefficients.items())
+        return F.expr(" + ".join([*terms, f"double('{self.intercept}')"]))
 
 
 def fit_classifier(
@@ -86,8 +59,25 @@ def fit_classifier(
     label: str = LABEL,
     sizes: ClassSizes | None = None,
 ) -> PipelineModel:
-    """Fit ``label`` on ``inputs`` with frauds weighed up until both classes count equally."""
-    return TrainingRows.of(train, inputs, label, sizes).fit(penalty)
+    """Fit ``label`` on ``inputs`` with frauds weighed up until both classes count equally.
+
+    Pass the class ``sizes`` if they are known, to save counting them.
+    """
+    sizes = sizes or class_sizes(train, label)
+    if not sum(sizes):
+        raise ValueError("there are no labelled rows to train on")
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol=VECTOR)
+    regression = LogisticRegression(
+        featuresCol=VECTOR,
+        labelCol=label,
+        weightCol=WEIGHT,
+        family="binomial",
+        regParam=penalty.reg_param,
+        elasticNetParam=penalty.l1_ratio,
+    )
+    rows = assembler.transform(with_class_weights(train, sizes, label))
+    tasks = max(1, sum(sizes) // _MIN_ROWS_PER_TASK)
+    return PipelineModel([assembler, regression.fit(rows.coalesce(tasks))])
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -100,40 +90,28 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def coefficients(model: PipelineModel) -> dict[str, float]:
-    """Each input's coefficient, on the input's own scale."""
-    assembler, regression = model.stages
-    values = regression.coefficients.toArray().tolist()
-    return dict(zip(assembler.getInputCols(), values, strict=True))
-
-
-def log_odds(model: PipelineModel) -> Column:
-    """The model's log-odds of fraud as plain arithmetic, so one scan can apply many models."""
-    terms = (f"double('{value!r}') * `{name}`" for name, value in coefficients(model).items())
-    return F.expr(" + ".join(terms)) + model.stages[-1].intercept
-
-
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add the fraud ``probability`` and the 0/1 ``prediction``. Also takes a stream.
 
     The numbers are those of ``model.transform``, without building three vectors per row. A null
     input gives a null probability.
     """
-    scored = df.withColumn("probability", 1 / (1 + F.exp(-log_odds(model))))
+    scored = df.withColumn("probability", 1 / (1 + F.exp(-LinearModel.of(model).log_odds())))
     return scored.withColumn("prediction", flag(F.col("probability") > ALERT_THRESHOLD))
 
 
 def contributions(model: PipelineModel, train: DataFrame) -> DataFrame:
     """The intercept, and each input's coefficient per unit and per weighted standard deviation."""
-    regression, per_unit = model.stages[-1], coefficients(model)
-    rows = TrainingRows.of(train, list(per_unit), regression.getLabelCol()).frame
-    deviations = rows.select(Summarizer.std(F.col(VECTOR), F.col(WEIGHT))).first()[0]
+    (assembler, regression), fitted = model.stages, LinearModel.of(model)
+    label = regression.getLabelCol()
+    rows = assembler.transform(with_class_weights(train, class_sizes(train, label), label))
+    deviations = rows.select(Summarizer.std(F.col(VECTOR), F.col(WEIGHT))).first()[0].toArray()
     terms = [
         (name, value, value * deviation)
-        for (name, value), deviation in zip(per_unit.items(), deviations.toArray(), strict=True)
+        for (name, value), deviation in zip(fitted.coefficients.items(), deviations, strict=True)
     ]
     return small_frame(
         train.sparkSession,
-        [*terms, ("intercept", regression.intercept, None)],
+        [*terms, ("intercept", fitted.intercept, None)],
         "term string, coefficient double, std_coefficient double",
     )

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import week_number
-from ledgerlens.functions.flags import is_fraud
 from ledgerlens.functions.reshape import as_rows
 from ledgerlens.ml.binning import QuantileBins
-from ledgerlens.ml.classifier import fit_classifier, log_odds, score
+from ledgerlens.ml.classifier import LIGHT_RIDGE, LinearModel, Penalty, fit_classifier, score
+from ledgerlens.ml.joint_fit import Fit, fit_together
 from ledgerlens.ml.metrics import log_odds_auc
-from ledgerlens.ml.prepare import MODEL_INPUTS, ClassSizes, TimeSplit, class_sizes
+from ledgerlens.ml.prepare import MODEL_INPUTS, ClassSizes, TimeSplit, class_sizes, class_sizes_by
 from ledgerlens.operators.features import FEATURE_COLUMNS
 from ledgerlens.schema import LABEL
 from ledgerlens.session import run_concurrently
@@ -24,44 +24,36 @@ EXTENDED_INPUTS = ("amount", *(name for name in FEATURE_COLUMNS if name != "dest
 USER_INPUTS = ("txn_count", "avg_amount")
 
 
-def _fitted_score(train: DataFrame, inputs: Sequence[str], sizes: ClassSizes) -> Column:
-    """The log-odds of a model fitted on ``train``; null if a class is missing."""
-    if not sizes.has_both:
-        return F.lit(None).cast("double")
-    return log_odds(fit_classifier(train, inputs, sizes=sizes))
-
-
 def _areas(scores: DataFrame, key: str) -> dict:
     return dict(log_odds_auc(scores, [key]).collect())
 
 
 def walk_forward(
-    features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, parallelism: int = 4
+    features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, penalty: Penalty = LIGHT_RIDGE
 ) -> DataFrame:
-    """For every week but the first, the AUC of a model trained on all the weeks before it."""
-    spark, week = features.sparkSession, F.col("week")
-    rows = features.withColumn("week", week_number())
-    weekly = rows.groupBy("week").agg(F.count_if(~is_fraud()), F.count_if(is_fraud()))
-
-    plan, seen = {}, ClassSizes(0, 0)
-    for number, normal, fraud in sorted(weekly.collect()):
-        if sum(seen):
-            plan[number] = seen, ClassSizes(normal, fraud)
-        seen = ClassSizes(seen.normal + normal, seen.fraud + fraud)
-
-    def score_of_week(number: int) -> Column:
-        earlier, _ = plan[number]
-        return F.when(week == number, _fitted_score(rows.where(week < number), inputs, earlier))
+    """For every week but the first, the AUC of a model trained on all the weeks before it.
 
-    areas = {}
-    if plan:
-        per_week = run_concurrently(spark, score_of_week, plan, parallelism)
-        areas = _areas(rows.withColumn("score", F.coalesce(*per_week)), "week")
+    The number of scans does not grow with the number of weeks. The AUC is null where the week or
+    its past lacks a class.
+    """
+    rows = features.withColumn("week", week_number())
+    sizes = class_sizes_by(rows, "week")
+    weeks = list(sizes)
+    past = {week: weeks[:position] for position, week in enumerate(weeks) if position}
+    seen = {week: ClassSizes.together(map(sizes.get, earlier)) for week, earlier in past.items()}
+    fits = {
+        week: Fit(penalty, past[week], train.fraud_weight)
+        for week, train in seen.items()
+        if train.has_both
+    }
+    models = fit_together(rows, inputs, "week", fits)
+    scores = [F.when(F.col("week") == week, model.log_odds()) for week, model in models.items()]
+    areas = _areas(rows.withColumn("score", F.coalesce(*scores)), "week") if scores else {}
     return small_frame(
-        spark,
+        features.sparkSession,
         [
-            (number, sum(train), train.fraud, sum(test), test.fraud, areas.get(number))
-            for number, (train, test) in plan.items()
+            (week, sum(train), train.fraud, sum(sizes[week]), sizes[week].fraud, areas.get(week))
+            for week, train in seen.items()
         ],
         "week int, train_rows long, train_frauds long, "
         "test_rows long, test_frauds long, auc double",
@@ -70,16 +62,19 @@ def walk_forward(
 
 def compare_feature_sets(split: TimeSplit) -> DataFrame:
     """Held-out AUC with the usual inputs, with their deciles, and with all stored features."""
-    spark = split.rows.sparkSession
+    spark, sizes = split.rows.sparkSession, class_sizes(split.train)
     bins = QuantileBins.learn(split.train, MODEL_INPUTS, relative_error=0)
+    binned = split._replace(rows=bins.apply(split.rows))
     feature_sets = {"base": MODEL_INPUTS, "binned": bins.columns, "extended": EXTENDED_INPUTS}
-    train, sizes = bins.apply(split.train), class_sizes(split.train)
 
-    def scored_set(name: str) -> dict:
-        return {"feature_set": name, "score": _fitted_score(train, feature_sets[name], sizes)}
+    def fitted(name: str) -> dict:
+        model = fit_classifier(binned.train, feature_sets[name], sizes=sizes)
+        return {"feature_set": name, "score": LinearModel.of(model).log_odds()}
 
-    scores = as_rows(run_concurrently(spark, scored_set, feature_sets, len(feature_sets)))
-    areas = _areas(bins.apply(split.test).select(LABEL, scores), "feature_set")
+    areas = {}
+    if sizes.has_both:
+        scores = as_rows(run_concurrently(spark, fitted, feature_sets, len(feature_sets)))
+        areas = _areas(binned.test.select(LABEL, scores), "feature_set")
     rows = [(name, len(inputs), areas.get(name)) for name, inputs in feature_sets.items()]
     return small_frame(spark, rows, "feature_set string, input_count int, auc double")
 

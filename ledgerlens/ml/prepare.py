@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -86,6 +86,11 @@ class ClassSizes(NamedTuple):
     normal: int
     fraud: int
 
+    @classmethod
+    def together(cls, parts: Iterable[ClassSizes]) -> ClassSizes:
+        """The sizes of several disjoint sets of rows taken as one."""
+        return cls(*map(sum, zip((0, 0), *parts, strict=True)))
+
     @property
     def has_both(self) -> bool:
         """Whether there is anything to tell apart."""
@@ -107,6 +112,12 @@ def class_sizes(df: DataFrame, label: str = LABEL) -> ClassSizes:
     return ClassSizes(*df.agg(F.count_if(F.col(label) == 0), F.count_if(is_fraud(label))).first())
 
 
+def class_sizes_by(df: DataFrame, group: str) -> dict[int, ClassSizes]:
+    """The class sizes within each of a few groups, such as folds or weeks, in rising order."""
+    counts = df.groupBy(group).agg(F.count_if(~is_fraud()), F.count_if(is_fraud())).collect()
+    return {key: ClassSizes(normal, fraud) for key, normal, fraud in sorted(counts)}
+
+
 def with_class_weights(train: DataFrame, sizes: ClassSizes, label: str = LABEL) -> DataFrame:
     """Add ``weight``: the fraud weight of ``sizes`` on frauds, and 1 on all other rows."""
     return train.withColumn(WEIGHT, F.when(is_fraud(label), sizes.fraud_weight).otherwise(1.0))

@@ -9,12 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.ml.classifier import VECTOR, Penalty, TrainingRows, log_odds
+from ledgerlens.ml.classifier import Penalty
+from ledgerlens.ml.joint_fit import Fit, fit_together
 from ledgerlens.ml.metrics import log_odds_auc
-from ledgerlens.ml.prepare import WEIGHT
+from ledgerlens.ml.prepare import ClassSizes, class_sizes_by
 from ledgerlens.schema import LABEL
-from ledgerlens.session import run_concurrently
-from ledgerlens.sources.scratch import checkpoint, small_frame
+from ledgerlens.sources.scratch import small_frame
 
 # The penalty strengths and L1 shares that are tried, the number of folds and their seed.
 REG_PARAMS = (0.01, 0.1, 1.0)
@@ -55,30 +55,29 @@ def cross_validate(
     grid: Sequence[Penalty] = PENALTY_GRID,
     folds: int = FOLDS,
     seed: int = SEED,
-    parallelism: int = 7,
 ) -> Tuning:
     """Fit every penalty with each fold held out, and measure it on that fold.
 
-    Spark's ``CrossValidator`` sorts the validation rows once per fit and cannot skip a fold
-    without fraud. Here all fits are measured together in one scan. Each of the ``parallelism``
-    running fits caches its own compact copy of the inputs.
+    All fits share their scans, and one more scan measures them all. A fold that lacks a class is
+    skipped. Where the other folds lack one, the model is a constant.
     """
-    folded = train.withColumn("fold", fold_number(train, folds, seed))
-    rows = TrainingRows.of(folded, inputs)
-    stored = checkpoint(rows.frame.select(VECTOR, LABEL, WEIGHT, "fold")).frame
-
-    def fit_without(task: tuple[Penalty, int]) -> Column:
-        penalty, fold = task
-        if penalty.zeroes_everything:
-            return F.lit(0.0)
-        model = rows._replace(frame=stored.where(F.col("fold") != fold)).fit(penalty)
-        return F.when(F.col("fold") == fold, log_odds(model))
-
-    tasks = itertools.product(grid, range(folds))
-    per_fold = run_concurrently(train.sparkSession, fit_without, tasks, parallelism)
-    held_out = (F.coalesce(*per_fold[at : at + folds]) for at in range(0, len(per_fold), folds))
-    scores = folded.select("fold", LABEL, F.posexplode(F.array(*held_out)).alias("penalty", "score"))
-    areas = log_odds_auc(scores, ["penalty", "fold"])
+    rows = train.withColumn("fold", fold_number(train, folds, seed))
+    sizes = class_sizes_by(rows, "fold")
+    fraud_weight = ClassSizes.together(sizes.values()).fraud_weight
+    others = {fold: [other for other in sizes if other != fold] for fold in sizes}
+    usable = [fold for fold in sizes if ClassSizes.together(map(sizes.get, others[fold])).has_both]
+    fits = {
+        (penalty, fold): Fit(penalty, others[fold], fraud_weight)
+        for penalty, fold in itertools.product(grid, usable)
+    }
+    models = fit_together(rows, inputs, "fold", fits)
+
+    def held_out_score(penalty: Penalty) -> Column:
+        own = (F.when(F.col("fold") == fold, models[penalty, fold].log_odds()) for fold in usable)
+        return F.coalesce(*own, F.lit(0.0))
+
+    scores = F.posexplode(F.array(*map(held_out_score, grid))).alias("penalty", "score")
+    areas = log_odds_auc(rows.select("fold", LABEL, scores), ["penalty", "fold"])
     # Rounding keeps the order of summation from deciding between equally good penalties.
     means = dict(areas.groupBy("penalty").agg(F.round(F.avg("auc"), 12)).collect())
     return Tuning({penalty: means.get(index) for index, penalty in enumerate(grid)})

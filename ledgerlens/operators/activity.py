@@ -63,17 +63,98 @@ def default_tie_break(rows: DataFrame) -> list[str]:
     return [name for name in TRANSACTION_COLUMNS if name != "step" and name in rows.columns]
 
 
+class AccountFeatures(NamedTuple):
+    """A choice of features for one side. However many are chosen, they cost one shuffle."""
+
+    side: Side
+    recency: bool = False
+    history: bool = False
+    velocity_spans: Sequence[int] = ()
+
+    def add_to(
+        self,
+        df: DataFrame,
+        source: DataFrame | None = None,
+        tie_break: Sequence[str] | None = None,
+        row_count: int | None = None,
+    ) -> DataFrame:
+        """Add the features to ``df``. If that is costly, give the same rows as stored ``source``.
+
+        An ordinary account is one window. A busy account is divided into cells, one per slice and
+        hour. Its rows look only at their own cell, and the cells' totals supply what came before.
+        """
+        account, source = self.side.account, df if source is None else source
+        ties = tie_break or default_tie_break(source)
+        ties = [name for name in ties if name not in ("step", account)]
+        groups = OrderedGroups(source, [account], ["step", *ties], row_count)
+
+        hours = {_HOUR: hour_number(), _CELL_HOUR: F.when(groups.is_hot, F.col("step"))}
+        local = self._over(Window.partitionBy(account, SLICE, _CELL_HOUR), ties, _row_totals())
+        result = groups.sliced(df).withColumns(hours).withColumns(local)
+        if groups.has_hot_groups:
+            result = self._add_earlier_cells(result, groups)
+        return result.select(*df.columns, *local).withColumns(self._finishing())
+
+    @property
+    def _summed(self) -> Sequence[str]:
+        return self.side.history_columns if self.history else ()
+
+    def _over(
+        self, window: WindowSpec, within_hour: Sequence[str], totals: Sequence[Column]
+    ) -> dict[str, Column]:
+        """The features along ``window``, whose rows have ``totals``: count, amount and frauds."""
+        sums = dict(zip(self._summed, totals, strict=self.history))
+        latest = {self.side.prev_step: F.col("step")} if self.recency else {}
+        earlier = over_earlier_rows(window.orderBy(_HOUR, *within_hour), sums, latest)
+        by_hour = window.orderBy(_HOUR)
+        return earlier | _trailing(by_hour, self.side, self.velocity_spans, *totals[:2])
+
+    def _add_earlier_cells(self, local: DataFrame, groups: OrderedGroups) -> DataFrame:
+        """Complete the features of busy accounts' rows with the totals of the cells before."""
+        side, cell = self.side, [self.side.account, SLICE, "step"]
+        cell_totals = [F.sum(value) for value in _row_totals()]
+        before = self._over(Window.partitionBy(side.account), [SLICE], cell_totals)
+        cells = (
+            groups.sliced(groups.rows.where(groups.is_hot))
+            .withColumn(_HOUR, hour_number())
+            .groupBy(*cell, _HOUR)
+            .agg(*(figure.alias(_before(name)) for name, figure in before.items()))
+            .drop(_HOUR)
+        )
+        merged = {name: F.coalesce(_before(name), name) for name in before}
+        merged |= {name: add_present(F.col(_before(name)), F.col(name)) for name in self._summed}
+        if self.recency:
+            merged[side.prev_step] = F.coalesce(side.prev_step, _before(side.prev_step))
+        # No cell is larger than a slice, so this join has no hot key even where it shuffles.
+        joined = join_null_safe(local, broadcast_if_small(checkpoint(cells)), cell, "left")
+        return joined.withColumns(merged)
+
+    def _finishing(self) -> dict[str, Column]:
+        columns = {name: F.zeroifnull(name) for name in self._summed}
+        if self.recency:
+            columns[self.side.delta_step] = F.try_subtract("step", self.side.prev_step)
+        return columns
+
+
+def _row_totals() -> list[Column]:
+    return [F.lit(1), F.col("amount"), F.col(LABEL)]
+
+
+def _before(name: str) -> str:
+    return f"_before_{name}"
+
+
 def recency(rows: DataFrame, side: Side) -> DataFrame:
     """Add ``*_prev_step`` and ``*_delta_step``: the previous row's step and the hours since.
 
     Both are null on an account's first row.
     """
-    return AccountTimelines(rows, side).add_features(rows, recency=True)
+    return AccountFeatures(side, recency=True).add_to(rows)
 
 
 def history(rows: DataFrame, side: Side) -> DataFrame:
     """Add ``*_count_past``, ``*_sum_amount_past`` and ``*_hist_fraud`` over all earlier rows."""
-    return AccountTimelines(rows, side).add_features(rows, history=True)
+    return AccountFeatures(side, history=True).add_to(rows)
 
 
 def velocity(rows: DataFrame, side: Side, spans: Sequence[int] = VELOCITY_HOURS) -> DataFrame:
@@ -81,74 +162,7 @@ def velocity(rows: DataFrame, side: Side, spans: Sequence[int] = VELOCITY_HOURS)
 
     The row's own hour never counts. A row without a step sees all the account's rows without one.
     """
-    return AccountTimelines(rows, side).add_features(rows, velocity_spans=spans)
-
-
-class AccountTimelines:
-    """The transactions of every account on one side.
-
-    An ordinary account is one window. A busy account is divided into cells, one per slice and
-    hour. Its rows look only at their own cell, and the cells' totals supply all that came before.
-    """
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        side: Side,
-        tie_break: Sequence[str] | None = None,
-        row_count: int | None = None,
-    ) -> None:
-        ties = tie_break or default_tie_break(rows)
-        self._side = side
-        self._tie_break = [name for name in ties if name not in ("step", side.account)]
-        self._groups = OrderedGroups(rows, [side.account], ["step", *self._tie_break], row_count)
-
-    def add_features(
-        self,
-        df: DataFrame,
-        recency: bool = False,
-        history: bool = False,
-        velocity_spans: Sequence[int] = (),
-    ) -> DataFrame:
-        """Add the chosen features to ``df``, the same rows with any columns, in one shuffle."""
-        side, groups = self._side, self._groups
-        summed = side.history_columns if history else ()
-
-        def features(window: WindowSpec, order: Sequence[str], totals: Sequence[Column]) -> dict:
-            sums = dict(zip(summed, totals, strict=False))
-            latest = {side.prev_step: F.col("step")} if recency else {}
-            earlier = over_earlier_rows(window.orderBy(_HOUR, *order), sums, latest)
-            return earlier | _trailing(window.orderBy(_HOUR), side, velocity_spans, *totals[:2])
-
-        row_totals = F.lit(1), F.col("amount"), F.col(LABEL)
-        own_cell = Window.partitionBy(side.account, SLICE, _CELL_HOUR)
-        local = features(own_cell, self._tie_break, row_totals)
-        hours = {_HOUR: hour_number(), _CELL_HOUR: F.when(groups.is_hot, F.col("step"))}
-        result = groups.sliced(df).withColumns(hours).withColumns(local)
-
-        if groups.has_hot_groups:
-            cell = [side.account, SLICE, "step"]
-            whole_account = Window.partitionBy(side.account)
-            before = features(whole_account, [SLICE], [F.sum(value) for value in row_totals])
-            cells = (
-                groups.sliced(groups.rows.where(groups.is_hot))
-                .withColumn(_HOUR, hour_number())
-                .groupBy(*cell, _HOUR)
-                .agg(*(figure.alias(f"_before_{name}") for name, figure in before.items()))
-                .drop(_HOUR)
-            )
-            merged = {name: F.coalesce(f"_before_{name}", name) for name in local}
-            merged |= {name: add_present(F.col(f"_before_{name}"), F.col(name)) for name in summed}
-            if recency:
-                merged[side.prev_step] = F.coalesce(side.prev_step, f"_before_{side.prev_step}")
-            # No cell is larger than a slice, so this join has no hot key even if it shuffles.
-            result = join_null_safe(result, broadcast_if_small(checkpoint(cells)), cell, "left")
-            result = result.withColumns(merged)
-
-        result = result.select(*df.columns, *local)
-        if recency:
-            result = result.withColumn(side.delta_step, F.try_subtract("step", side.prev_step))
-        return result.withColumns({name: F.zeroifnull(name) for name in summed})
+    return AccountFeatures(side, velocity_spans=spans).add_to(rows)
 
 
 def hourly_totals(rows: DataFrame, side: Side) -> DataFrame:

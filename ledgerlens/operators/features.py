@@ -13,10 +13,12 @@ from ledgerlens.operators.activity import (
     RECEIVER,
     SENDER,
     VELOCITY_HOURS,
-    AccountTimelines,
+    AccountFeatures,
     default_tie_break,
 )
 from ledgerlens.operators.cleaning import filter_types
+from ledgerlens.operators.joins import prefilter
+from ledgerlens.schema import LABEL
 
 # The derived columns in stored order.
 FEATURE_COLUMNS = (
@@ -48,6 +50,11 @@ FLAG_COLUMNS = tuple(name for name in FEATURE_COLUMNS if name.startswith("is_"))
 # Hours since the previous row when there is none; 0 would mean the same hour.
 NO_PREVIOUS_ROW = -1
 
+_ACCOUNT_FEATURES = (
+    AccountFeatures(SENDER, recency=True),
+    AccountFeatures(RECEIVER, recency=True, history=True, velocity_spans=VELOCITY_HOURS),
+)
+
 
 def balance_residuals(df: DataFrame) -> DataFrame:
     """Add how far each side's closing balance is from its opening balance moved by the amount."""
@@ -115,6 +122,11 @@ def fill_numeric(df: DataFrame, value: float = 0, subset: Sequence[str] | None =
     return df.na.fill(value, None if subset is None else list(subset))
 
 
+def _completed(with_accounts: DataFrame, kept: Sequence[str], tolerance: float = 0.0) -> DataFrame:
+    filled = fill_numeric(fill_sentinel(row_features(with_accounts, tolerance)))
+    return filled.select(*kept, *FEATURE_COLUMNS)
+
+
 def transaction_features(
     silver: DataFrame, tie_break: Sequence[str] | None = None, tolerance: float = 0.0
 ) -> DataFrame:
@@ -123,29 +135,26 @@ def transaction_features(
     Other types are dropped first, so they never count as an account's history. The rows are
     shuffled twice, once per side.
     """
-    rows = filter_types(silver)
+    result = rows = filter_types(silver)
     row_count = rows.count()
-    senders = AccountTimelines(rows, SENDER, tie_break, row_count)
-    receivers = AccountTimelines(rows, RECEIVER, tie_break, row_count)
-    return (
-        senders.add_features(rows, recency=True)
-        .transform(
-            receivers.add_features, recency=True, history=True, velocity_spans=VELOCITY_HOURS
-        )
-        .transform(row_features, tolerance)
-        .transform(fill_sentinel)
-        .transform(fill_numeric)
-        .select(*silver.columns, *FEATURE_COLUMNS)
-    )
+    for features in _ACCOUNT_FEATURES:
+        result = features.add_to(result, rows, tie_break, row_count)
+    return _completed(result, silver.columns, tolerance)
 
 
 def features_of_new_rows(ledger: DataFrame, new: DataFrame) -> DataFrame:
     """The features of ``new`` transactions, with the ledger and each other as their history.
 
-    Within a step, ledger rows come first. ``given`` holds each row's values before filling.
+    Only the ledger rows of their own accounts are shuffled, and within a step those come first.
+    ``given`` holds each new row's values before filling.
     """
-    marked = new.withColumns({"is_new": F.lit(True), "given": F.struct(*new.columns)})
-    both = ledger.unionByName(marked, allowMissingColumns=True)
-    tie_break = dict.fromkeys(["is_new", *default_tie_break(ledger), *default_tie_break(new)])
-    features = transaction_features(both, list(tie_break))
-    return features.where("is_new").select(*new.columns, *FEATURE_COLUMNS, "given")
+    marks = {"is_new": F.lit(True), "given": F.struct(*new.columns)}
+    result = arrived = filter_types(new).withColumns(marks)
+    tie_break = list(dict.fromkeys(["is_new", "txn_id", *default_tie_break(new)]))
+    for features in _ACCOUNT_FEATURES:
+        account = features.side.account
+        past = filter_types(ledger).select("txn_id", account, "step", "amount", LABEL)
+        past = prefilter(past, arrived, [account])
+        both, source = (df.unionByName(past, allowMissingColumns=True) for df in (result, arrived))
+        result = features.add_to(both, source, tie_break).where("is_new")
+    return _completed(result, [*new.columns, "given"])

@@ -17,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression dominates planning for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

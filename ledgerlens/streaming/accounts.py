@@ -6,6 +6,7 @@ account's rows to one task. Inside a batch the features come from the sliced bat
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -18,7 +19,7 @@ from ledgerlens.functions.clock import hour_number
 from ledgerlens.functions.reshape import as_rows
 from ledgerlens.functions.stats import total
 from ledgerlens.ml.classifier import score
-from ledgerlens.operators.activity import RECEIVER, SENDER, AccountTimelines, Side
+from ledgerlens.operators.activity import RECEIVER, SENDER, AccountFeatures, Side
 from ledgerlens.operators.cleaning import filter_types
 from ledgerlens.operators.features import fill_numeric, fill_sentinel, row_features
 from ledgerlens.operators.joins import lookup, prefilter
@@ -31,10 +32,14 @@ from ledgerlens.streaming.control import Progress
 _KEYS = ("side", "account")
 
 # What is remembered about an account, and the receiver feature that each figure continues.
-_LIFETIME = {"rows": "dest_count_past", "amounts": "dest_sum_amount_past", "frauds": "dest_hist_fraud"}
-_LAST_HOUR = {"last_rows": "dest_tx_count_1h", "last_amounts": "dest_amount_sum_1h"}
+_LIFETIME = dict(zip(("rows", "amounts", "frauds"), RECEIVER.history_columns, strict=True))
+_LAST_HOUR = dict(zip(("last_rows", "last_amounts"), RECEIVER.velocity_columns(1), strict=True))
 _FIGURES = ("last_step", *_LIFETIME, *_LAST_HOUR)
 
+_SENDER_RECENCY = AccountFeatures(SENDER, recency=True)
+_FOR_HISTORY = (_SENDER_RECENCY, AccountFeatures(RECEIVER, recency=True, history=True))
+_FOR_SCORING = (_SENDER_RECENCY, AccountFeatures(RECEIVER, recency=True, velocity_spans=[1]))
+
 
 def account_state_table(spark: SparkSession, path: str) -> KeyedTable:
     """Per side and account: its last step, its lifetime totals and those of its last hour."""
@@ -67,7 +72,7 @@ def emit_account_history(
     """Append the recency and history features of each timed transfer and cash-out."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        target.write(_continue_accounts(batch, batch_id, state, last_hour=False), batch_id)
+        target.write(_continue_accounts(batch, batch_id, state, _FOR_HISTORY), batch_id)
 
     needed = timed_inflows(transactions).select(
         "txn_id", "step", "amount", "nameOrig", "nameDest", LABEL
@@ -86,7 +91,7 @@ def emit_scores(
     """Append a score for each transfer and cash-out. Rows up to ``after_step`` only add history."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        inputs = _continue_accounts(batch, batch_id, state, last_hour=True)
+        inputs = _continue_accounts(batch, batch_id, state, _FOR_SCORING)
         due = inputs if after_step is None else inputs.where(F.col("step") > after_step)
         target.write(score(model, due).withColumn("step", F.col("given.step")), batch_id)
 
@@ -95,26 +100,17 @@ def emit_scores(
 
 
 def _continue_accounts(
-    batch: DataFrame, batch_id: int, state: KeyedTable, last_hour: bool
+    batch: DataFrame, batch_id: int, state: KeyedTable, wanted: Sequence[AccountFeatures]
 ) -> DataFrame:
-    """Record a batch in the state, and return its rows with filled account features.
-
-    Both sides get recency. Receivers also get their 1-hour velocity if ``last_hour``, and
-    otherwise their lifetime history.
-    """
+    """Record a batch in the state, and return its rows with the ``wanted`` features, filled."""
     rows = checkpoint(batch)
     accounts = checkpoint(_advanced_accounts(rows.frame, state, batch_id))
     state.upsert(accounts.frame, batch_id)
-
-    senders, receivers = (
-        AccountTimelines(rows.frame, side, row_count=rows.rows) for side in (SENDER, RECEIVER)
-    )
-    features = senders.add_features(rows.frame, recency=True)
-    features = _carry_over(features, rows.frame, accounts, SENDER)
-    features = receivers.add_features(
-        features, recency=True, history=not last_hour, velocity_spans=[1] if last_hour else []
-    )
-    return fill_numeric(fill_sentinel(_carry_over(features, rows.frame, accounts, RECEIVER)))
+    result = rows.frame
+    for features in wanted:
+        result = features.add_to(result, rows.frame, row_count=rows.rows)
+        result = _carry_over(result, rows.frame, accounts, features.side)
+    return fill_numeric(fill_sentinel(result))
 
 
 def _advanced_accounts(rows: DataFrame, state: KeyedTable, batch_id: int) -> DataFrame:

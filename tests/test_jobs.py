@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import cli
-from ledgerlens.ml.classifier import LIGHT_RIDGE, Penalty, coefficients, load_model
+from ledgerlens.ml.classifier import LIGHT_RIDGE, LinearModel, Penalty, load_model
 from ledgerlens.plans import models
 from ledgerlens.plans.end_to_end import Lake
 from ledgerlens.plans.layers import build_features
@@ -91,9 +91,9 @@ def test_only_a_better_challenger_replaces_the_model(spark, sample_dir, tmp_path
         return rows_of(outcome.where("in_service").select("role", "run_id"))
 
     assert winner([LIGHT_RIDGE]) == [("challenger", 2)]
-    promoted = coefficients(load_model(model))
+    promoted = LinearModel.of(load_model(model))
     assert winner(useless) == [("incumbent", 2)]
-    assert coefficients(load_model(model)) == promoted and any(promoted.values())
+    assert LinearModel.of(load_model(model)) == promoted and any(promoted.coefficients.values())
     assert rows_of(log.read().orderBy("run_id").select("model_name", F.col("AUC") > 0.5)) == [
         (None, False),
         ("promoted challenger", True),

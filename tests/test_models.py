@@ -6,13 +6,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from ledgerlens.ml import classifier, experiments, tuning
-from ledgerlens.ml.classifier import LIGHT_RIDGE, Penalty
-from ledgerlens.ml.prepare import MODEL_INPUTS
+from ledgerlens.ml.classifier import LIGHT_RIDGE, LinearModel, Penalty
+from ledgerlens.ml.joint_fit import Fit, fit_together
+from ledgerlens.ml.prepare import MODEL_INPUTS, class_sizes
 from ledgerlens.queries import risk, risk_sql, streams, training
 from ledgerlens.queries.features_sql import RISKY, features_of
 from ledgerlens.queries.incremental_sql import NEW_TRANSACTIONS
 from ledgerlens.queries.training_sql import SPLIT_FEATURES
 from ledgerlens.schema import TRANSACTION_COLUMNS
+from ledgerlens.sources.scratch import stash
 from tests.exact_models import ExactRidge, class_weights
 from tests.support import assert_same_rows, rows_of
 
@@ -141,15 +143,39 @@ def test_reloaded_pipeline_and_scoring_expression_agree(spark, toy, tmp_path):
 @pytest.mark.parametrize("constant", [0.1, 1 / 3, 977.77])
 def test_a_constant_input_gets_no_coefficient(toy, constant):
     rows = toy.where("id < 593").withColumn("flat", F.lit(constant))
-    fitted = classifier.coefficients(classifier.fit_classifier(rows, ["signal", "flat"]))
+    fitted = LinearModel.of(classifier.fit_classifier(rows, ["signal", "flat"])).coefficients
     assert fitted["flat"] == 0 and fitted["signal"] > 0
 
 
-def test_skipped_penalties_really_leave_no_coefficient(toy):
-    weakest_skipped = Penalty(1.0, 0.5)
-    assert weakest_skipped.zeroes_everything and not Penalty(0.1, 1.0).zeroes_everything
-    model = classifier.fit_classifier(toy, ["signal", "isFraud"], weakest_skipped)
-    assert set(classifier.coefficients(model).values()) == {0}
+def test_joint_fits_equal_spark_ml_fits(spark, sample_db):
+    features = sample_db.sql(f"SELECT *, txn_id % 3 AS part FROM ({SPLIT_FEATURES})")
+    rows = spark.createDataFrame(features.to_arrow_table()).withColumn("flat", F.lit(0.1))
+    rows, inputs = stash(rows).frame, [*MODEL_INPUTS, "flat"]
+    plans = {Penalty(0.01, 0.5): [0, 1], Penalty(0.1, 1.0): [2], Penalty(1.0, 0.5): [0, 2]}
+    subsets = {penalty: rows.where(F.col("part").isin(parts)) for penalty, parts in plans.items()}
+    fits = {
+        penalty: Fit(penalty, parts, class_sizes(subsets[penalty]).fraud_weight)
+        for penalty, parts in plans.items()
+    }
+    for penalty, joint in fit_together(rows, inputs, "part", fits).items():
+        alone = LinearModel.of(classifier.fit_classifier(subsets[penalty], inputs, penalty))
+        assert rows.agg(F.avg(F.abs(joint.log_odds() - alone.log_odds()))).first()[0] < 0.005
+        assert joint.coefficients["flat"] == 0
+
+
+def test_joint_fit_reaches_the_optimum_despite_a_wild_outlier(toy):
+    wild = toy.withColumn("wild", F.when(F.col("id") == 0, 1e9).otherwise(F.col("id")))
+    inputs, fit = ["signal", "wild", "isFraud"], Fit(LIGHT_RIDGE, [0], fraud_weight=4.0)
+    model = fit_together(wild.withColumn("part", F.lit(0)), inputs, "part", {"only": fit})["only"]
+    exact = ExactRidge(wild.toPandas(), inputs)
+    found = np.array(list(model.coefficients.values())) * exact.deviation
+    np.testing.assert_allclose(found, exact.standardised[:-1], atol=1e-5)
+
+
+def test_joint_fit_refuses_unfilled_inputs(toy):
+    holed = toy.withColumns({"signal": F.nullif("id", F.lit(9)), "part": F.lit(0)})
+    with pytest.raises(ValueError, match="null, NaN or infinite"):
+        fit_together(holed, ["signal"], "part", {"only": Fit(LIGHT_RIDGE, [0], 4.0)})
 
 
 def test_fitting_nothing_is_an_error(toy):
