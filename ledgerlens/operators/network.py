@@ -20,7 +20,7 @@ from ledgerlens.operators.cleaning import filter_types, positives
 from ledgerlens.operators.joins import SALT, Salting, lookup
 from ledgerlens.sources.scratch import Settled, stash
 
-_ITERATIONS_PER_STASH = 2
+_ITERATIONS_PER_CHECKPOINT = 2
 
 
 def transfers(ledger: DataFrame) -> DataFrame:
@@ -44,36 +44,47 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
-def _relabel(df: DataFrame, column: str, labels: Settled) -> DataFrame:
+def _relabel(
+    df: DataFrame, column: str, labels: Settled, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Replace the nodes in ``column`` by their label, where they have one."""
-    labelled = lookup(df, labels.part(labels.frame.toDF(column, "_label")), [column])
+    table = labels.part(labels.frame.toDF(column, "_label"))
+    labelled = lookup(df, table, [column], keys_from=keys_from)
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
+def _moves_downhill(edges: DataFrame, seed: int) -> Settled:
+    """Each ``node`` with the ``label`` it reaches by twice stepping to its lowest neighbour.
+
+    Height is a seeded hash of the name, and a node that is lower than its neighbours stays.
+    """
+    source, target = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("height"), F.col(end).alias("node"))
+        for end in ("source", "target")
+    )
+    lowest = F.min(F.least(source, target))["node"].alias("label")
+    step = checkpoint(_both_ways(edges).groupBy(F.col("source").alias("node")).agg(lowest))
+    return checkpoint(_relabel(step.frame, "label", step))
+
+
 def component_labels(edges: DataFrame) -> Settled:
     """``node`` and ``label`` for each node with a neighbour; connected nodes share a label.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Every node moves to
-    the lowest hash among itself and its neighbours, which removes a constant share of the nodes.
-    The number of iterations is logarithmic even for long chains, and each is cheaper than the last.
+    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): nodes that move to the
+    same label merge, which removes a constant share of them. The number of iterations is
+    logarithmic even for long chains, and each is cheaper than the last.
     """
     moves = []
-    remaining = stash(_undirected(edges))
-    for seed in itertools.count():
-        source, target = (
-            F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        )
-        lowest = F.min(F.least(source, target))["node"].alias("label")
-        move = stash(_both_ways(remaining.frame).groupBy(F.col("source").alias("node")).agg(lowest))
+    remaining = stash(_undirected(edges)).frame
+    while not moves or not remaining.isEmpty():
+        # Keeping the heights for two iterations lets a hub, once lowest, absorb all around it.
+        move = _moves_downhill(remaining, seed=len(moves) // 2)
         moves.append(move)
-        contracted = _relabel(_relabel(remaining.frame, "source", move), "target", move)
-        remaining = stash(_undirected(contracted))
-        if not remaining.rows:
-            break
+        contracted = _relabel(_relabel(remaining, "source", move), "target", move, remaining)
+        remaining = stash(_undirected(contracted)).frame
     labels = moves.pop()
     for move in reversed(moves):
-        labels = stash(_relabel(move.frame, "label", labels))
+        labels = checkpoint(_relabel(move.frame, "label", labels))
     return labels
 
 
@@ -83,7 +94,7 @@ def fraud_rings(ledger: DataFrame) -> DataFrame:
     A ring is everything joined by such transfers, in any direction and over any number of hops.
     It is named after its first account.
     """
-    links = stash(positives(transfers(ledger)).select("source", "target", "amount")).frame
+    links = checkpoint(positives(transfers(ledger)).select("source", "target", "amount")).frame
     ends = as_rows(
         [
             {"account": F.col("source"), "sent": 1, "amount": F.col("amount")},
@@ -93,7 +104,7 @@ def fraud_rings(ledger: DataFrame) -> DataFrame:
     accounts = links.select(ends).groupBy("account")
     accounts = accounts.agg(F.sum("sent").alias("sent"), F.sum("amount").alias("amount"))
     alone = accounts.withColumn("ring", F.col("account"))
-    members = stash(_relabel(alone, "ring", component_labels(links))).frame
+    members = checkpoint(_relabel(alone, "ring", component_labels(links))).frame
     rings = members.groupBy("ring").agg(
         F.min("account").alias("ring_id"),
         F.count("*").alias("ring_size"),
@@ -148,12 +159,12 @@ def trace_funds(ledger: DataFrame) -> DataFrame:
             return in_time.select(F.col("target").alias("account"), "step", "tainted")
 
         start = {"min_depth": F.lit(1), "improved": F.lit(True)}
-        reached = stash(seeds.drop("tainted").withColumns(start)).frame
+        reached = checkpoint(seeds.drop("tainted").withColumns(start)).frame
         for depth in itertools.count(2):
             frontier = reached.where("improved")
             if frontier.isEmpty():
                 break
-            reached = stash(_advance(reached, tainted_by(frontier), depth)).frame
+            reached = checkpoint(_advance(reached, tainted_by(frontier), depth)).frame
 
         arrivals = tainted_by(reached).drop("step").unionByName(seeds.drop("first_step"))
         traced = (
@@ -165,7 +176,7 @@ def trace_funds(ledger: DataFrame) -> DataFrame:
                 F.sum("tainted").alias("tainted_transfers"),
             )
         )
-        return stash(traced).frame
+        return checkpoint(traced).frame
 
 
 def _advance(reached: DataFrame, arrivals: DataFrame, depth: int) -> DataFrame:
@@ -191,7 +202,7 @@ def propagate_risk(ledger: DataFrame, iterations: int = 10, own_weight: float =
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     offenders = positives(ledger).select(F.col("nameOrig").alias("account")).distinct()
-    labels = stash(offenders.withColumn("label", F.lit(1))).frame
+    labels = checkpoint(offenders.withColumn("label", F.lit(1))).frame
     edges = stash(_both_ways(_undirected(transfers(ledger))))
 
     def blend(heard: DataFrame, weight: float) -> DataFrame:
@@ -212,6 +223,6 @@ def propagate_risk(ledger: DataFrame, iterations: int = 10, own_weight: float =
     with _following(edges) as follow:
         for left in reversed(range(iterations)):
             scores = blend(follow(scores.select("account", "risk")), own_weight)
-            if left % _ITERATIONS_PER_STASH == 0:
-                scores = stash(scores).frame
+            if left % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = checkpoint(scores).frame
     return scores

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -68,6 +69,17 @@ def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(group_hash(keys).alias("group"), *values)
 
 
+def _count_at_or_below(rising: Column, length: int, value: Column) -> Column:
+    """Binary search: how many of the ``length`` items of a sorted array do not exceed ``value``."""
+
+    def advance(count: Column, stride: Column) -> Column:
+        reached = F.try_element_at(rising, count + stride) <= value
+        return F.when(reached, count + stride).otherwise(count)
+
+    strides = ", ".join(str(2**bit) for bit in reversed(range(length.bit_length())))
+    return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named ``keys``, null matching null, and keep the left side's keys."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -99,26 +111,22 @@ class OrderedGroups:
         """Whether any group is cut into slices."""
         return bool(self._cuts)
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         """Whether a row belongs to a group that is cut into slices."""
         return group_hash(self.keys).isin(sorted({cut["group"] for cut in self._cuts}))
 
     def sliced(self, df: DataFrame) -> DataFrame:
         """Add ``_slice``, which never falls along a group's order and is 0 in ordinary groups."""
-        df = df.withColumn(SLICE, F.lit(0))
         if not self._cuts:
-            return df
-        position = F.when(self.is_hot, _position(self.keys, self.order))
-        position_type = df.select(position).schema[0].dataType.toNullable()
-        df = df.withColumn(_POSITION, position.cast(position_type))
-        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), ArrayType(position_type)))
-        # A binary search that settles one bit per projection stays inside generated code.
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            candidate = F.expr(f"{SLICE} | {2**bit}")
-            passed = F.col(_POSITION) >= F.try_element_at(cuts, candidate)
-            df = df.withColumn(SLICE, F.when(passed, candidate).otherwise(F.col(SLICE)))
-        return df.drop(_POSITION)
+            return df.withColumn(SLICE, F.lit(0))
+        # Wrapped in an array, the position is built once per row and not once per comparison.
+        own = F.array(_position(self.keys, self.order))
+        positions = df.select(own).schema[0].dataType.toNullable()
+        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), positions))
+        search = partial(_count_at_or_below, cuts, len(self._cuts))
+        cuts_passed = F.transform(own.cast(positions), search)[0]
+        return df.withColumn(SLICE, F.coalesce(F.when(self.is_hot, cuts_passed), F.lit(0)))
 
     def preceding(
         self, sums: Mapping[str, Column] | None = None, latest: Mapping[str, Column] | None = None

@@ -81,8 +81,8 @@ def checkpoint(df: DataFrame) -> Settled:
 def stash(df: DataFrame) -> Settled:
     """Like :func:`checkpoint`, but as a Parquet table.
 
-    Prefer it where later reads prune columns, and inside loops: a checkpoint inherits its plan's
-    size estimate, which every further join would square, while a table knows its real size.
+    Prefer it where later reads prune columns, and in loops that join a result with itself: a
+    checkpoint inherits its plan's size estimate, which each iteration would square.
     """
     spark = df.sparkSession
     path = scratch_folder(spark, "stash")
