@@ -115,3 +115,28 @@ def contributions(model: PipelineModel, train: DataFrame) -> DataFrame:
         [*terms, ("intercept", fitted.intercept, None)],
         "term string, coefficient double, std_coefficient double",
     )
+
+
+def alert_reasons(
+    model: PipelineModel, rows: DataFrame, usual: DataFrame, reasons: int = 3
+) -> DataFrame:
+    """For each of ``rows`` that the model alerts on, the inputs that raise its score the most.
+
+    An input's ``contribution`` is the log-odds it adds compared with its mean among ``usual``.
+    """
+    coefficients = LinearModel.of(model).coefficients
+    means = usual.agg(*map(F.avg, coefficients)).first()
+    causes = [
+        F.expr(
+            f"named_struct('contribution', double('{value}') * (`{name}` - double('{mean}')), "
+            f"'feature', '{name}', 'value', double(`{name}`))"
+        )
+        for (name, value), mean in zip(coefficients.items(), means, strict=True)
+    ]
+    strongest = F.slice(F.sort_array(F.array(*causes), asc=False), 1, reasons)
+    return (
+        score(model, rows)
+        .where(F.col("prediction") == 1)
+        .select("txn_id", "probability", F.posexplode(strongest).alias("place", "cause"))
+        .select("txn_id", "probability", (F.col("place") + 1).alias("reason_rank"), "cause.*")
+    )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import day_number
 from ledgerlens.functions.flags import flag, is_fraud
 from ledgerlens.functions.stats import total
 from ledgerlens.ml.metrics import evaluate, is_alert, score_tally, usable
+from ledgerlens.operators.cleaning import positives
 from ledgerlens.operators.joins import lookup, prefilter
 from ledgerlens.operators.risk import RULE_IN_FORCE, RiskRule
 from ledgerlens.operators.skew import OrderedGroups
@@ -52,12 +53,85 @@ def threshold_curve(scores: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFra
     return marked.drop("f1", "best")
 
 
+def _score_band(bands: int) -> Column:
+    """Which of equally wide bands the score lies in; 1 belongs to the highest."""
+    return F.least((F.col("score") * bands).cast("int"), F.lit(bands - 1)).alias("band")
+
+
+def alert_costs(
+    scores: DataFrame, ledger: DataFrame, cost_per_alert: float = 25.0, bands: int = 100
+) -> DataFrame:
+    """What each model would cost if it alerted from each band of scores upwards.
+
+    The cost is that of handling the alerts plus the amount of the frauds that slip through, so
+    unlike F1 it cares more about large frauds. Of equally cheap thresholds the highest is marked.
+    """
+    losses = positives(ledger).select("txn_id", F.col("amount").alias("loss"))
+    per_band = (
+        lookup(scores.where(F.isnotnull("score")), losses, ["txn_id"])
+        .groupBy("model_name", _score_band(bands))
+        .agg(F.count("*").alias("rows"), total("loss").alias("loss"))
+    )
+    # The windows see one row per band.
+    rising = Window.partitionBy("model_name").orderBy("band")
+    alerts = F.sum("rows").over(rising.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    missed = F.sum("loss").over(rising.rowsBetween(Window.unboundedPreceding, -1))
+    cheapest_first = Window.partitionBy("model_name").orderBy("total_cost", F.desc("threshold"))
+    return (
+        per_band.select(
+            "model_name",
+            (F.col("band") / bands).alias("threshold"),
+            alerts.alias("alert_count"),
+            F.coalesce(missed, F.lit(0.0)).alias("missed_amount"),
+        )
+        .withColumn("total_cost", F.col("alert_count") * cost_per_alert + F.col("missed_amount"))
+        .withColumn("is_cheapest", F.row_number().over(cheapest_first) == 1)
+    )
+
+
+def score_drift(scores: DataFrame, bands: int = 10) -> DataFrame:
+    """Per model and day, the population stability index of its scores against all earlier days.
+
+    It needs no labels, so it warns weeks before the verdicts can. Above about 0.25 the scores
+    have shifted materially. Every band is given half a row, which keeps empty ones finite.
+    """
+    counts = [f"band_{band}" for band in range(bands)]
+    daily = (
+        scores.where(F.isnotnull("score") & F.isnotnull("step"))
+        .select("model_name", day_number().alias("day"), _score_band(bands))
+        .groupBy("model_name", "day")
+        .agg(
+            F.count("*").alias("row_count"),
+            *(F.count_if(F.col("band") == band).alias(name) for band, name in enumerate(counts)),
+        )
+    )
+    by_day = Window.partitionBy("model_name").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    history = {
+        "history_rows": F.sum("row_count").over(earlier),
+        "history": F.array(*(F.sum(name).over(earlier) for name in counts)),
+    }
+
+    def divergence(today: Column, before: Column) -> Column:
+        now = (today + 0.5) / (F.col("row_count") + bands / 2)
+        then = (before + 0.5) / (F.col("history_rows") + bands / 2)
+        return (now - then) * F.ln(now / then)
+
+    terms = F.zip_with(F.array(*counts), "history", divergence)
+    return daily.withColumns(history).select(
+        "model_name",
+        "day",
+        "row_count",
+        F.zeroifnull("history_rows").alias("history_rows"),
+        F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term).alias("psi"),
+    )
+
+
 def calibration(scores: DataFrame, by: Sequence[str] = PER_MODEL, bands: int = 10) -> DataFrame:
     """Mean score, observed fraud rate and Brier score in equally wide bands of the score."""
-    band = F.least((F.col("score") * bands).cast("int"), F.lit(bands - 1))
     return (
         usable(scores)
-        .groupBy(*by, band.alias("band"))
+        .groupBy(*by, _score_band(bands))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(is_fraud()).alias("fraud_count"),

@@ -10,7 +10,7 @@ from ledgerlens.functions.reshape import as_rows
 from ledgerlens.functions.stats import total
 from ledgerlens.operators.cleaning import conform, filter_types
 from ledgerlens.operators.features import balance_residuals
-from ledgerlens.operators.joins import prefilter
+from ledgerlens.operators.joins import lookup, prefilter
 from ledgerlens.operators.skew import OrderedGroups
 from ledgerlens.schema import EXPORT_HEADER, LABEL, TRANSACTION_COLUMNS
 
@@ -127,3 +127,17 @@ def continuity_breaks(ledger: DataFrame, tolerance: float = HALF_A_CENT) -> Data
         .select("txn_id", side.alias("side"), "account", "old_balance", "before.*")
         .where(F.abs(F.col("old_balance") - F.col("previous_balance")) > tolerance)
     )
+
+
+def double_bookings(ledger: DataFrame) -> DataFrame:
+    """The rows that equal one with a lower id in all their values, which cleaning would drop.
+
+    Each points to ``first_txn_id``, so a thousand copies give a thousand rows and no pairs.
+    """
+    repeated = (
+        ledger.groupBy(*TRANSACTION_COLUMNS)
+        .agg(F.min("txn_id").alias("first_txn_id"), F.count("*").alias("bookings"))
+        .where(F.col("bookings") > 1)
+    )
+    copies = lookup(ledger, repeated, TRANSACTION_COLUMNS, "inner")
+    return copies.where(F.col("txn_id") != F.col("first_txn_id"))

@@ -13,6 +13,7 @@ from ledgerlens.functions.flags import is_fraud
 from ledgerlens.functions.parsing import is_unreadable, parse
 from ledgerlens.operators.joins import prefilter
 from ledgerlens.schema import LABEL, RISKY_TYPES, SILVER, TRANSACTION_COLUMNS
+from ledgerlens.sources.scratch import checkpoint
 
 
 def stamp_ingest(raw: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -85,6 +86,11 @@ def unseen(arrived: DataFrame, stored: DataFrame, lowest: Sequence[str] = ()) ->
     return merged.where("_new").drop("_new")
 
 
+def new_transactions(bronze: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The distinct cleaned rows of ``bronze`` that the ledger lacks, computed once."""
+    return checkpoint(unseen(checkpoint(conform(bronze)).frame, ledger)).frame
+
+
 def filter_types(df: DataFrame, types: Sequence[str] = RISKY_TYPES) -> DataFrame:
     """Keep the transactions whose type is spelled exactly like one of ``types``."""
     return df.where(F.col("type").isin(*types))

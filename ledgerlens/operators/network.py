@@ -18,7 +18,7 @@ from ledgerlens.functions.reshape import as_rows
 from ledgerlens.functions.stats import total
 from ledgerlens.operators.cleaning import filter_types, positives
 from ledgerlens.operators.joins import SALT, Salting, lookup
-from ledgerlens.sources.scratch import Settled, stash
+from ledgerlens.sources.scratch import Settled, checkpoint, stash
 
 _ITERATIONS_PER_CHECKPOINT = 2
 

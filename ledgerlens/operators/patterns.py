@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.clock import HOURS_PER_DAY, hour_number
+from ledgerlens.functions.clock import HOURS_PER_DAY, day_number, hour_number
 from ledgerlens.functions.flags import flag, is_fraud
+from ledgerlens.functions.reshape import as_rows
 from ledgerlens.functions.stats import total
 from ledgerlens.operators.activity import RECEIVER, account_hours, hourly_totals
 from ledgerlens.operators.cleaning import filter_types
@@ -87,3 +88,40 @@ def transfer_cashout_pairs(ledger: DataFrame, max_gap: int = HOURS_PER_DAY) -> D
             F.greatest("fraud", "next.fraud").alias("any_fraud"),
         )
     )
+
+
+def pass_through_accounts(ledger: DataFrame, min_share: float = 0.9) -> DataFrame:
+    """Accounts with days on which about as much went out as came in, as on a money mule's.
+
+    On such a day the smaller flow is at least ``min_share`` of the larger. Only transfers and
+    cash-outs between two different, named accounts count.
+    """
+    amount = F.col("amount")
+    legs = as_rows(
+        [
+            {"account": F.col("nameDest"), "inflow": amount, "outflow": 0.0},
+            {"account": F.col("nameOrig"), "inflow": 0.0, "outflow": amount},
+        ]
+    )
+    days = (
+        filter_types(ledger)
+        .where(F.isnotnull("step") & (amount > 0) & (F.col("nameOrig") != F.col("nameDest")))
+        .select(legs, day_number().alias("day"), LABEL)
+        .groupBy("account", "day")
+        .agg(
+            F.least(F.sum("inflow"), F.sum("outflow")).alias("passed"),
+            F.greatest(F.sum("inflow"), F.sum("outflow")).alias("larger_flow"),
+            F.count_if(is_fraud()).alias("frauds"),
+        )
+    )
+    balanced = F.col("passed") >= min_share * F.col("larger_flow")
+    return (
+        days.groupBy("account")
+        .agg(
+            F.count("*").alias("active_days"),
+            F.count_if(balanced).alias("pass_through_days"),
+            F.sum(F.when(balanced, F.col("passed"))).alias("passed_amount"),
+            F.sum(F.when(balanced, F.col("frauds"))).alias("fraud_count"),
+        )
+        .where(F.col("pass_through_days") > 0)
+    )

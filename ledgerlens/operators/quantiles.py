@@ -24,7 +24,8 @@ def exact_quantiles(
     across the cluster instead. Groups without a value are absent.
     """
     tally = checkpoint(df.where(F.isnotnull(value)).groupBy(*by, value).count())
-    ranked = OrderedGroups(tally.frame, by, [value], tally.rows).preceding({"below": F.col("count")})
+    by_value = OrderedGroups(tally.frame, by, [value], tally.rows)
+    ranked = by_value.preceding({"below": F.col("count")})
     sizes = tally.frame.groupBy(*by).agg(F.sum("count").alias("size"))
     covered = F.zeroifnull("below") + F.col("count")
     picks = [

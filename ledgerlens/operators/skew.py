@@ -15,7 +15,6 @@ from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from ledgerlens.functions.stats import add_present
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.clock import day_number, hour_number
 from ledgerlens.operators.cleaning import filter_types
 from ledgerlens.operators.joins import lookup, prefilter
 from ledgerlens.operators.skew import OrderedGroups
@@ -50,10 +51,8 @@ def apply_verdicts(silver: DataFrame, winners: DataFrame | Settled) -> DataFrame
     ``changed`` marks those rows. Because ranks are compared, verdicts may arrive in any order
     and any number of times.
     """
-    recorded = F.struct(F.col("decided_step").alias("won_step"), F.col("verdict_id").alias("won_id"))
-    judged = lookup(silver, winners, ["txn_id"]).withColumn(
-        "changed", F.struct("won_step", "won_id") > recorded
-    )
+    outranks = F.struct("won_step", "won_id") > F.struct("decided_step", "verdict_id")
+    judged = lookup(silver, winners, ["txn_id"]).withColumn("changed", outranks)
     replacements = {LABEL: "won_label", "verdict_id": "won_id", "decided_step": "won_step"}
     updates = {
         name: F.when(F.col("changed"), F.col(won)).otherwise(F.col(name))
@@ -62,6 +61,33 @@ def apply_verdicts(silver: DataFrame, winners: DataFrame | Settled) -> DataFrame
     return judged.withColumns(updates).drop(*replacements.values())
 
 
+def label_maturity(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """By whole days after booking: the verdicts that came to stand, and the labels they changed.
+
+    ``corrections_so_far`` is the share of all corrections made by then. Where it is still low,
+    rows of that age are too young to train on.
+    """
+    winners = winning_verdicts(verdicts).where(F.isnotnull("won_step"))
+    booked = ledger.where(F.isnotnull("step")).select("txn_id", "step", LABEL)
+    waited = F.greatest(hour_number("won_step") - hour_number(), F.lit(0))
+    change = F.col("won_label") - F.zeroifnull(LABEL)
+    by_delay = (
+        lookup(booked, winners, ["txn_id"], "inner")
+        .withColumn("waited", waited)
+        .groupBy(day_number("waited").alias("delay_days"))
+        .agg(
+            F.count("*").alias("verdicts"),
+            F.count_if(change > 0).alias("frauds_found"),
+            F.count_if(change < 0).alias("frauds_cleared"),
+        )
+    )
+    # The windows see one row per day of delay.
+    corrections = F.sum(F.col("frauds_found") + F.col("frauds_cleared"))
+    by_then, ever = Window.orderBy("delay_days"), Window.partitionBy()
+    so_far = F.try_divide(corrections.over(by_then), corrections.over(ever))
+    return by_delay.withColumn("corrections_so_far", so_far)
+
+
 def known_fraud(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
     """For each transfer and cash-out, the frauds into its receiver that were known by then.
 

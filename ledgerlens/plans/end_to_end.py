@@ -34,6 +34,7 @@ class Lake:
 
     spark: SparkSession
     root: str
+    catalog_prefix: str = ""
 
     def path(self, job: str) -> str:
         """The folder that a job writes."""
@@ -108,12 +109,13 @@ class Lake:
     @property
     def _jobs(self) -> dict[str, _Job]:
         train = partial(models.train_model, log=self.metric_log)
+        mart = partial(risk_mart.build_risk_mart, prefix=self.catalog_prefix)
         return {
             "bronze": _Job(layers.build_bronze, None),
             "silver": _Job(layers.build_silver, "bronze"),
             "features": _Job(layers.build_features, "silver"),
             "reports": _Job(profiling.write_profile, "silver", profiling.SUMMARY),
             "users": _Job(layers.build_user_features, "silver"),
-            "gold": _Job(risk_mart.build_risk_mart, "users", risk_mart.CHECKS_FOLDER),
+            "gold": _Job(mart, "users", risk_mart.CHECKS_FOLDER),
             "model": _Job(train, "features", models.RUN_RECORD),
         }

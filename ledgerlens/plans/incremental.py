@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.functions.clock import day_number
 from ledgerlens.operators import activity, late_rows, risk, verdicts
-from ledgerlens.operators.cleaning import conform, filter_types, unseen
+from ledgerlens.operators.cleaning import conform, unseen
 from ledgerlens.operators.features import fill_numeric
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.profiling import daily_type_stats
@@ -24,11 +24,6 @@ from ledgerlens.sources.keyed_table import KeyedTable
 from ledgerlens.sources.scratch import checkpoint
 
 
-def new_transactions(bronze: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The distinct cleaned rows of ``bronze`` that the ledger does not hold."""
-    return checkpoint(unseen(conform(bronze), ledger)).frame
-
-
 def missing_from(table: DailyTable, arrived: DataFrame, lowest: Sequence[str] = ()) -> DataFrame:
     """The distinct ``arrived`` transactions that ``table`` lacks, reading only their days."""
     arrived = checkpoint(arrived).frame
@@ -37,8 +32,10 @@ def missing_from(table: DailyTable, arrived: DataFrame, lowest: Sequence[str] =
 
 def silver_table(spark: SparkSession, path: str) -> DailyTable:
     """The maintained silver table: transactions, when they came, and who last judged them."""
-    provenance = "first_ingest_time timestamp, booked_isFraud int, verdict_id long, decided_step int"
-    return DailyTable(spark, path, StructType([*LEDGER, *StructType.fromDDL(provenance)]))
+    provenance = StructType.fromDDL(
+        "first_ingest_time timestamp, booked_isFraud int, verdict_id long, decided_step int"
+    )
+    return DailyTable(spark, path, StructType([*LEDGER, *provenance]))
 
 
 def start_silver(ledger: DataFrame, path: str) -> DailyTable:

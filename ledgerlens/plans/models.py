@@ -12,13 +12,13 @@ from ledgerlens.ml.classifier import Penalty, load_model, save_model, score
 from ledgerlens.ml.prepare import MODEL_INPUTS, TimeSplit, time_cutoff, time_split
 from ledgerlens.ml.training import TrainingRun, evaluate_model, train
 from ledgerlens.ml.tuning import PENALTY_GRID
-from ledgerlens.operators.cleaning import conform, filter_types, unseen
+from ledgerlens.operators.cleaning import filter_types, new_transactions
 from ledgerlens.operators.features import features_of_new_rows
 from ledgerlens.schema import METRIC_COLUMNS
 from ledgerlens.sources.layers import read_layer, write_layer
 from ledgerlens.sources.metric_log import MetricLog
 from ledgerlens.sources.reports import write_summary
-from ledgerlens.sources.scratch import checkpoint, stash
+from ledgerlens.sources.scratch import checkpoint
 
 # Written into the model's folder after the model, so its presence means the model is complete.
 RUN_RECORD = "training_run"
@@ -108,9 +108,7 @@ def score_loads(ledger: DataFrame, bronze: DataFrame, model: str, target: str) -
 
     They keep their cleaned values, with nulls unfilled.
     """
-    history = filter_types(ledger)
-    arrived = stash(filter_types(conform(bronze))).frame
-    inputs = features_of_new_rows(history, stash(unseen(arrived, history)).frame)
+    inputs = features_of_new_rows(ledger, new_transactions(bronze, ledger))
     scored = score(load_model(model), inputs)
     return write_layer(scored.select("given.*", "probability", "prediction"), target)
 

@@ -35,13 +35,15 @@ def build_risk_mart(
     users: str,
     mart: str,
     rule: RiskRule = RULE_IN_FORCE,
-    table: str = GOLD_TABLE,
+    prefix: str = "",
 ) -> RiskMart:
     """Rebuild the gold table below ``mart`` from the user figures at ``users``, and check it.
 
     A failed check is logged and stored beside the table. It does not withhold the table.
+    ``prefix`` goes before the catalog names, so that several marts can exist side by side.
     """
-    staged = publish_view(stage_users(read_layer(spark, users, USER_FEATURES.names)), STAGING_VIEW)
+    view, table = prefix + STAGING_VIEW, prefix + GOLD_TABLE
+    staged = publish_view(stage_users(read_layer(spark, users, USER_FEATURES.names)), view)
     gold = publish_table(user_risk(staged, rule), table, f"{mart}/{TABLE_FOLDER}")
     checks = write_report(run_checks(gold, USER_RISK_CHECKS), f"{mart}/{CHECKS_FOLDER}")
     for check in checks.where("NOT passed").collect():

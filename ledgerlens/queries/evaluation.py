@@ -38,6 +38,16 @@ def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.threshold_curve(_scores(spark, data_dir))
 
 
+def alert_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's cost in handled alerts and missed money per threshold, the cheapest marked."""
+    return monitoring.alert_costs(_scores(spark, data_dir), read_table(spark, data_dir, "ledger"))
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model's scores of each day have moved from its earlier ones."""
+    return monitoring.score_drift(_scores(spark, data_dir))
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's predicted against observed fraud rates in ten score bands."""
     return monitoring.calibration(_scores(spark, data_dir))

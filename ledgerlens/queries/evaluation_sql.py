@@ -5,7 +5,7 @@ from ledgerlens.queries.risk_sql import RULE_RISK_FLAG
 _USABLE = "(SELECT * FROM model_scores WHERE score IS NOT NULL AND isFraud IS NOT NULL)"
 
 WINNING_VERDICTS = """
-SELECT txn_id, verdict_id, isFraud FROM fraud_verdicts WHERE isFraud IS NOT NULL
+SELECT txn_id, verdict_id, decided_step, isFraud FROM fraud_verdicts WHERE isFraud IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY txn_id ORDER BY decided_step DESC NULLS LAST, verdict_id DESC
 ) = 1
@@ -77,6 +77,44 @@ SELECT model_name, threshold, tp, fp, tp / (tp + fp) AS alert_precision,
 FROM points
 """
 
+ALERT_COST_CURVE = """
+WITH scored AS (
+    SELECT model_name, least(floor(score * 100), 99) AS band,
+        if(ledger.isFraud = 1, amount, 0) AS loss
+    FROM model_scores LEFT JOIN ledger USING (txn_id) WHERE score IS NOT NULL
+),
+costs AS (
+    SELECT model_name, lowest / 100 AS threshold, count(*) FILTER (band >= lowest) AS alert_count,
+        coalesce(sum(loss) FILTER (band < lowest), 0) AS missed_amount,
+        25 * alert_count + missed_amount AS total_cost
+    FROM scored JOIN (SELECT DISTINCT model_name, band AS lowest FROM scored) USING (model_name)
+    GROUP BY model_name, lowest
+)
+SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY total_cost, threshold DESC) = 1
+    AS is_cheapest
+FROM costs
+"""
+
+SCORE_DRIFT = """
+WITH cells AS (
+    SELECT model_name, trunc(step / 24)::INT AS day, band, count(*) AS row_count,
+        count(*) FILTER (least(floor(score * 10), 9) = band) AS in_band
+    FROM (SELECT *, unnest(range(10)) AS band FROM model_scores)
+    WHERE score IS NOT NULL AND step IS NOT NULL GROUP BY ALL
+),
+shares AS (
+    SELECT *, sum(row_count) OVER earlier AS history_rows,
+        (in_band + 0.5) / (row_count + 5) AS today,
+        (sum(in_band) OVER earlier + 0.5) / (history_rows + 5) AS usual
+    FROM cells WINDOW earlier AS (
+        PARTITION BY model_name, band ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT model_name, day, row_count, coalesce(history_rows, 0)::BIGINT AS history_rows,
+    sum((today - usual) * ln(today / usual)) AS psi
+FROM shares GROUP BY ALL
+"""
+
 SCORE_CALIBRATION = f"""
 SELECT model_name, least(floor(score * 10), 9)::INT AS band, count(*) AS row_count,
     sum(isFraud)::BIGINT AS fraud_count, avg(score) AS mean_score, avg(isFraud) AS fraud_rate,

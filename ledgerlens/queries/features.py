@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import activity, features, verdicts
 from ledgerlens.operators.activity import RECEIVER, SENDER, Side
-from ledgerlens.operators.cleaning import filter_types
+from ledgerlens.operators.cleaning import filter_types, new_transactions
 from ledgerlens.plans.layers import build_features
 from ledgerlens.schema import LABEL, TRANSACTION_COLUMNS
 from ledgerlens.sources.scratch import scratch_folder
@@ -25,6 +25,12 @@ def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(spark, table_path(data_dir, "ledger"), scratch_folder(spark, "features"))
 
 
+def new_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of newly delivered transactions, without rebuilding those of the ledger."""
+    ledger, bronze = (read_table(spark, data_dir, name) for name in ("ledger", "ledger_bronze"))
+    return features.features_of_new_rows(ledger, new_transactions(bronze, ledger)).drop("given")
+
+
 def row_level_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The residuals, flags and time features that need no history and no shuffle, unfilled."""
     rows = filter_types(read_table(spark, data_dir, "ledger"))

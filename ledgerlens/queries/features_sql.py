@@ -2,6 +2,9 @@
 
 from collections.abc import Sequence
 
+from ledgerlens.queries.typing_sql import LEDGER_AND_NEW
+from ledgerlens.schema import TRANSACTION_COLUMNS
+
 RISKY = "type IN ('CASH_OUT', 'TRANSFER')"
 
 _PAST = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -99,6 +102,12 @@ RECEIVER_VELOCITY = _per_row(
     "nameDest", velocity_of("nameDest", "dest", 1), velocity_of("nameDest", "dest", 24)
 )
 
+_LEDGER_ROWS_FIRST = ("txn_id IS NULL", "txn_id", *TRANSACTION_COLUMNS[1:])
+NEW_LOAD_FEATURES = f"""
+SELECT * EXCLUDE (txn_id) FROM ({features_of(f"({LEDGER_AND_NEW})", _LEDGER_ROWS_FIRST)})
+WHERE txn_id IS NULL
+"""
+
 RECEIVER_KNOWN_FRAUD = f"""
 WITH booked AS (SELECT txn_id, nameDest, step FROM ledger WHERE {RISKY}),
 standing AS (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.cleaning import new_transactions
 from ledgerlens.plans import incremental
 from ledgerlens.plans.models import log_evaluations
 from ledgerlens.schema import LEDGER
@@ -44,7 +45,7 @@ def refresh_late_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the stored receiver velocity that late rows made stale, and return those rows."""
     ledger, bronze = (read_table(spark, data_dir, name) for name in ("ledger", "ledger_bronze"))
     stored = incremental.start_velocity(ledger, scratch_folder(spark, "velocity"))
-    incremental.refresh_velocity(stored, ledger, incremental.new_transactions(bronze, ledger))
+    incremental.refresh_velocity(stored, ledger, new_transactions(bronze, ledger))
     return stored.read().where(F.isnotnull("old_count_24h")).drop("nameDest", "step")
 
 
@@ -52,7 +53,7 @@ def backfill_daily_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the per-day type report up to date by rewriting only the days with new rows."""
     ledger, bronze = (read_table(spark, data_dir, name) for name in ("ledger", "ledger_bronze"))
     report = incremental.start_daily_report(ledger, scratch_folder(spark, "daily_report"))
-    incremental.backfill_daily_report(report, ledger, incremental.new_transactions(bronze, ledger))
+    incremental.backfill_daily_report(report, ledger, new_transactions(bronze, ledger))
     return report.read()
 
 

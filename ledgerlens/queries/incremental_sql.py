@@ -2,12 +2,8 @@
 
 from ledgerlens.queries.evaluation_sql import EVALUATE_PREDICTIONS, WINNING_VERDICTS
 from ledgerlens.queries.features_sql import RISKY, filled, velocity_of
-from ledgerlens.queries.layers_sql import CLEAN_SILVER, TYPED_VALUES, VALUES
-from ledgerlens.queries.quality_sql import SAME_AS_LEDGER_ROW
 from ledgerlens.queries.risk_sql import RULE_RISK_FLAG, USER_FEATURES
-
-NEW_TRANSACTIONS = f"({CLEAN_SILVER}) EXCEPT SELECT {VALUES} FROM ledger"
-LEDGER_AND_NEW = f"SELECT * FROM ledger UNION ALL BY NAME ({NEW_TRANSACTIONS})"
+from ledgerlens.queries.typing_sql import LEDGER_AND_NEW, SAME_AS_LEDGER_ROW, TYPED_VALUES, VALUES
 
 MERGE_BRONZE_INTO_SILVER = f"""
 SELECT * FROM ledger

@@ -18,6 +18,11 @@ def transfer_cashout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.transfer_cashout_pairs(read_table(spark, data_dir, "ledger"))
 
 
+def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that pass on a day's inflow the same day, in any number of pieces."""
+    return patterns.pass_through_accounts(read_table(spark, data_dir, "ledger"))
+
+
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that fraudulent transfers link, directly or through others."""
     return network.fraud_rings(read_table(spark, data_dir, "ledger"))

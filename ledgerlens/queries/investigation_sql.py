@@ -27,6 +27,30 @@ WHERE sent.type = 'TRANSFER' AND cashed.type = 'CASH_OUT'
 QUALIFY row_number() OVER (PARTITION BY sent.txn_id ORDER BY cashed.step, cashed.txn_id) = 1
 """
 
+PASS_THROUGH_ACCOUNTS = f"""
+WITH moves AS (
+    SELECT *, trunc(step / 24) AS day FROM ledger
+    WHERE {RISKY} AND step IS NOT NULL AND amount > 0 AND nameOrig <> nameDest
+),
+got AS (
+    SELECT nameDest AS account, day, sum(amount) AS flow, count(*) FILTER (isFraud = 1) AS frauds
+    FROM moves GROUP BY ALL
+),
+sent AS (
+    SELECT nameOrig AS account, day, sum(amount) AS flow, count(*) FILTER (isFraud = 1) AS frauds
+    FROM moves GROUP BY ALL
+)
+SELECT account, count(*) AS active_days, count(*) FILTER (balanced) AS pass_through_days,
+    sum(passed) FILTER (balanced) AS passed_amount,
+    (sum(frauds) FILTER (balanced))::BIGINT AS fraud_count
+FROM (
+    SELECT account, least(got.flow, sent.flow) AS passed, got.frauds + sent.frauds AS frauds,
+        got.flow >= 0.9 * sent.flow AND sent.flow >= 0.9 * got.flow AS balanced
+    FROM got FULL JOIN sent USING (account, day)
+)
+GROUP BY account HAVING pass_through_days > 0
+"""
+
 _TRANSFERS = """
 SELECT txn_id, step, nameOrig AS source, nameDest AS target, amount, isFraud FROM ledger
 WHERE type = 'TRANSFER' AND nameOrig <> '' AND nameDest <> ''

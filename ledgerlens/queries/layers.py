@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.plans import layers
 from ledgerlens.plans.end_to_end import JOBS, Lake
 from ledgerlens.sources.exports import restore_exports
-from ledgerlens.sources.scratch import scratch_folder
+from ledgerlens.sources.scratch import scratch_folder, scratch_prefix
 from ledgerlens.sources.tables import read_table, table_path
 
 
@@ -17,6 +17,10 @@ def _restored_exports(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def _scratch_lake(spark: SparkSession) -> Lake:
+    return Lake(spark, scratch_folder(spark, "lake"), scratch_prefix())
+
+
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports into bronze as untouched text with one load time."""
     source = _restored_exports(spark, data_dir)
@@ -41,7 +45,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the exports as far as silver, then resume that run to build the feature layer."""
-    source, lake = _restored_exports(spark, data_dir), Lake(spark, scratch_folder(spark, "lake"))
+    source, lake = _restored_exports(spark, data_dir), _scratch_lake(spark)
     lake.run(source, ["bronze", "silver"])
     lake.run(source, ["bronze", "silver", "features"], resume=True)
     return lake.layer("features")
@@ -49,14 +53,14 @@ def files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_user_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the exports to the checked gold table: who trips the rule, and who committed fraud."""
-    lake = Lake(spark, scratch_folder(spark, "lake"))
+    lake = _scratch_lake(spark)
     lake.run(_restored_exports(spark, data_dir), ["bronze", "silver", "users", "gold"])
     return lake.layer("gold")
 
 
 def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every job on the exports, resuming once before training, and count what was stored."""
-    source, lake = _restored_exports(spark, data_dir), Lake(spark, scratch_folder(spark, "lake"))
+    source, lake = _restored_exports(spark, data_dir), _scratch_lake(spark)
     lake.metric_log.append(read_table(spark, data_dir, "metric_log"))
     lake.run(source, [job for job in JOBS if job != "model"])
     lake.run(source, resume=True)

@@ -2,26 +2,8 @@
 
 from ledgerlens.queries.features_sql import features_of
 from ledgerlens.queries.risk_sql import user_features_of, user_risk_of
-from ledgerlens.schema import SILVER, TRANSACTION_COLUMNS
-
-VALUES = ", ".join(TRANSACTION_COLUMNS)
-BLANK = r"[ \t\n\v\f\r]*"
-
-_SPELLINGS = {
-    "int": r"[+-]?[0-9]+",
-    "double": r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)",
-}
-_TYPES = {field.name: field.dataType.simpleString() for field in SILVER}
-
-
-def _typed(name: str) -> str:
-    if _TYPES[name] == "string":
-        return f"trim({name}, ' ')"
-    pattern = f"^{BLANK}({_SPELLINGS[_TYPES[name]]}){BLANK}$"
-    return f"TRY_CAST(regexp_extract({name}, '{pattern}', 1) AS {_TYPES[name]})"
-
-
-TYPED_VALUES = ", ".join(f"{_typed(name)} AS {name}" for name in TRANSACTION_COLUMNS)
+from ledgerlens.queries.typing_sql import BLANK, CLEANED_BRONZE, TYPED_VALUES, typed
+from ledgerlens.schema import TRANSACTION_COLUMNS
 
 LINE_FIELDS = """regexp_extract_all(line_text || ',', '("[^"]*"|[^,]*),', 1)"""
 
@@ -38,10 +20,10 @@ FROM (
 )
 """
 
-CLEAN_SILVER = f"SELECT DISTINCT {TYPED_VALUES} FROM ledger_bronze"
+CLEAN_SILVER = CLEANED_BRONZE
 
 _UNREADABLE = ", ".join(
-    f"CASE WHEN {name} IS NOT NULL AND {_typed(name)} IS NULL THEN '{name}' END"
+    f"CASE WHEN {name} IS NOT NULL AND {typed(name)} IS NULL THEN '{name}' END"
     for name in TRANSACTION_COLUMNS
 )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import audits, checks
+from ledgerlens.operators import audits, checks, verdicts
 from ledgerlens.sources.tables import read_table
 
 
@@ -32,3 +32,14 @@ def balance_residual_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find opening balances that do not continue the account's last closing balance."""
     return audits.continuity_breaks(read_table(spark, data_dir, "ledger"))
+
+
+def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger rows that repeat an earlier booking in everything but their id."""
+    return audits.double_bookings(read_table(spark, data_dir, "ledger"))
+
+
+def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days it takes until analysts have corrected the booked fraud labels."""
+    ledger = read_table(spark, data_dir, "ledger")
+    return verdicts.label_maturity(ledger, read_table(spark, data_dir, "fraud_verdicts"))

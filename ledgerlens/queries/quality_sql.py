@@ -1,8 +1,10 @@
 """The checks and audits stated in DuckDB SQL."""
 
+from ledgerlens.queries.evaluation_sql import WINNING_VERDICTS
 from ledgerlens.queries.features_sql import RISKY
-from ledgerlens.queries.layers_sql import BLANK, LINE_FIELDS, TYPED_VALUES, VALUES
-from ledgerlens.schema import EXPORT_HEADER, TRANSACTION_COLUMNS
+from ledgerlens.queries.layers_sql import LINE_FIELDS
+from ledgerlens.queries.typing_sql import BLANK, SAME_AS_LEDGER_ROW, TYPED_VALUES, VALUES
+from ledgerlens.schema import EXPORT_HEADER
 
 ACCEPTED_VALUE_VIOLATIONS = """
 SELECT column_name, bad_value, count(*) AS row_count
@@ -37,10 +39,6 @@ SELECT file_name, bool_or(heads_file) AS header_ok,
 FROM lines GROUP BY file_name
 """
 
-SAME_AS_LEDGER_ROW = " AND ".join(
-    f"ledger.{name} IS NOT DISTINCT FROM arrived.{name}" for name in TRANSACTION_COLUMNS
-)
-
 BRONZE_LOAD_RECONCILIATION = f"""
 WITH arrived AS (
     SELECT *, count(*) AS copies FROM (SELECT {TYPED_VALUES}, ingest_time FROM ledger_bronze)
@@ -92,3 +90,22 @@ FROM legs WHERE account IS NOT NULL AND step IS NOT NULL
 WINDOW booked AS (PARTITION BY account ORDER BY step, txn_id, side DESC)
 QUALIFY abs(old_balance - previous_balance) > 0.005
 """
+
+DOUBLE_BOOKINGS = f"""
+SELECT *, min(txn_id) OVER alike AS first_txn_id, count(*) OVER alike AS bookings
+FROM ledger WINDOW alike AS (PARTITION BY {VALUES})
+QUALIFY txn_id <> first_txn_id
+"""
+
+LABEL_MATURITY = f"""
+SELECT *, sum(frauds_found + frauds_cleared) OVER (ORDER BY delay_days)
+    / nullif(sum(frauds_found + frauds_cleared) OVER (), 0) AS corrections_so_far
+FROM (
+    SELECT greatest(decided_step - step, 0) // 24 AS delay_days, count(*) AS verdicts,
+        count(*) FILTER (won.isFraud = 1 AND ledger.isFraud IS DISTINCT FROM 1) AS frauds_found,
+        count(*) FILTER (won.isFraud = 0 AND ledger.isFraud = 1) AS frauds_cleared
+    FROM ledger JOIN ({WINNING_VERDICTS}) AS won USING (txn_id)
+    WHERE step IS NOT NULL AND decided_step IS NOT NULL
+    GROUP BY ALL
+)
+"""

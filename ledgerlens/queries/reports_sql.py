@@ -46,7 +46,7 @@ SELECT step, count(*) AS fraud_count, sum(amount) AS total_fraud_amount,
 FROM ledger WHERE isFraud = 1 GROUP BY step
 """
 
-_NULL_COUNTS = (f"count(*) FILTER (ledger.{name} IS NULL) AS {name}" for name in TRANSACTION_COLUMNS)
+_NULL_COUNTS = (f"count(*) - count(ledger.{name}) AS {name}" for name in TRANSACTION_COLUMNS)
 NULL_METRICS = f"SELECT {', '.join(_NULL_COUNTS)} FROM ledger"
 
 COLUMN_PROFILE = " UNION ALL ".join(

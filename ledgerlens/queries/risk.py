@@ -10,7 +10,7 @@ from ledgerlens.ml.experiments import learned_user_risk
 from ledgerlens.operators import checks, risk
 from ledgerlens.plans.layers import build_user_features
 from ledgerlens.plans.risk_mart import build_risk_mart
-from ledgerlens.sources.scratch import scratch_folder
+from ledgerlens.sources.scratch import scratch_folder, scratch_prefix
 from ledgerlens.sources.tables import read_table, table_path
 
 # The thresholds in force, halved and doubled.
@@ -31,8 +31,8 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_risk_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and check the gold user-risk table from the user extract."""
-    users = table_path(data_dir, "user_extract")
-    return build_risk_mart(spark, users, scratch_folder(spark, "mart")).gold
+    users, mart = table_path(data_dir, "user_extract"), scratch_folder(spark, "mart")
+    return build_risk_mart(spark, users, mart, prefix=scratch_prefix()).gold
 
 
 def user_risk_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,6 +119,12 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("txn_id", LABEL, "probability", "prediction")
 
 
+def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each held-out alert by the three inputs that raise its score the most."""
+    split = _split(spark, data_dir)
+    return classifier.alert_reasons(classifier.fit_classifier(split.train), split.test, split.train)
+
+
 def score_new_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score newly delivered transactions with a model saved from the whole ledger."""
     ledger, bronze = (read_table(spark, data_dir, name) for name in ("ledger", "ledger_bronze"))
@@ -139,7 +145,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Challenge a model saved from the ledger with one tuned on merged loads and corrected labels."""
+    """Challenge the ledger's saved model with one tuned on merged loads and corrected labels."""
     log, model = _metric_log(spark, data_dir), scratch_folder(spark, "model")
     booked, corrected = scratch_folder(spark, "features"), scratch_folder(spark, "features")
     build_features(spark, table_path(data_dir, "ledger"), booked)

@@ -11,7 +11,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -67,6 +66,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def scratch_prefix() -> str:
+    """A prefix for table and view names that no other run uses."""
+    return f"run_{uuid.uuid4().hex}_"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no other run uses."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"

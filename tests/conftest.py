@@ -1,14 +1,24 @@
 """Shared fixtures: one Spark session, the sample tables and a set of awkward tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ledgerlens.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from ledgerlens.operators.skew import MIN_SLICE_ROWS_SETTING
+from ledgerlens.queries.catalog import all_queries
 from ledgerlens.session import build_session
+from ledgerlens.sources.scratch import checkpoint
 from tests.awkward_tables import write_awkward_tables
-from tests.support import duck, settings
+from tests.support import duck, physical_plan, settings
+
+# Tiny tables take the paths of huge ones: groups are sliced, keys salted and nothing is broadcast.
+AS_IF_LARGE = {
+    MIN_SLICE_ROWS_SETTING: 4,
+    MAX_BROADCAST_BYTES_SETTING: -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +28,7 @@ def spark(tmp_path_factory):
         "ledgerlens-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -58,24 +68,54 @@ def awkward_db(awkward_dir):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make tiny tables take the paths of huge ones: slice groups, salt keys, never broadcast."""
-    limits = {
-        MIN_SLICE_ROWS_SETTING: 4,
-        MAX_BROADCAST_BYTES_SETTING: -1,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with settings(spark, limits):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture(params=["sample", "awkward"])
-def data_dir(request):
-    """The sample tables with default settings, then the awkward ones treated as huge."""
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")
+def tables(request):
+    return request.param
+
+
+@pytest.fixture
+def data_dir(request, tables):
+    return request.getfixturevalue(f"{tables}_dir")
 
 
 @pytest.fixture
 def db(data_dir):
     return duck(data_dir)
+
+
+def wanted_run(test):
+    """The query that a test is marked with, and the tables to run it on."""
+    parameters = test.callspec.params if hasattr(test, "callspec") else {}
+    return test.get_closest_marker("query").args[0], parameters.get("tables", "sample")
+
+
+@pytest.fixture(scope="session")
+def finished_runs(request, spark, sample_dir, awkward_dir):
+    """The outcome of every query that a selected test wants, each run in a session of its own.
+
+    On small tables a query mostly waits for planning, so they run side by side.
+    """
+
+    def run(name, tables):
+        session = spark.newSession()
+        if tables == "awkward":
+            for setting in AS_IF_LARGE.items():
+                session.conf.set(*setting)
+        result = all_queries()[name](session, awkward_dir if tables == "awkward" else sample_dir)
+        return checkpoint(result).frame, physical_plan(result)
+
+    marked = (test for test in request.session.items if test.get_closest_marker("query"))
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {key: pool.submit(run, *key) for key in dict.fromkeys(map(wanted_run, marked))}
+
+
+@pytest.fixture
+def result(request, finished_runs):
+    """What the test's query returned. No query may pair all rows or run Python row by row."""
+    frame, plan = finished_runs[wanted_run(request.node)].result()
+    assert not [node for node in ("Cartesian", "NestedLoop", "BatchEvalPython") if node in plan]
+    return frame

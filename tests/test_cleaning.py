@@ -10,8 +10,8 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType
 from ledgerlens.functions.parsing import parse
 from ledgerlens.operators import cleaning
 from ledgerlens.plans import layers
-from ledgerlens.queries import layers as queries
-from ledgerlens.queries.layers_sql import EXPORTED_ROWS, VALUES
+from ledgerlens.queries.layers_sql import EXPORTED_ROWS
+from ledgerlens.queries.typing_sql import VALUES
 from ledgerlens.schema import BRONZE, EXPORT_HEADER, SILVER, TRANSACTION_COLUMNS
 from ledgerlens.sources.exports import read_exports
 from ledgerlens.sources.scratch import small_frame
@@ -86,8 +86,9 @@ def test_load_time_can_be_given(spark, export):
     assert {row.ingest_time for row in stamped.collect()} == {at}
 
 
-def test_bronze_holds_every_line_untouched_with_one_load_time(spark, data_dir, db):
-    bronze = queries.ingest_bronze(spark, data_dir)
+@pytest.mark.query("ingest_bronze")
+def test_bronze_holds_every_line_untouched_with_one_load_time(result, db):
+    bronze = result
     assert bronze.schema == BRONZE
     assert_same_rows(bronze.drop("ingest_time"), db.sql(f"SELECT {VALUES} FROM ({EXPORTED_ROWS})"))
     [(loaded_at,)] = rows_of(bronze.select("ingest_time").distinct())

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.cleaning import new_transactions
 from ledgerlens.plans import incremental
 from ledgerlens.queries import incremental_sql
 from ledgerlens.queries.features_sql import RISKY, features_of
+from ledgerlens.queries.typing_sql import LEDGER_AND_NEW
 from ledgerlens.sources.tables import read_table
 from tests.support import assert_same_rows, ledger_of, rows_of
 
@@ -58,12 +60,12 @@ def test_each_period_counts_once_and_in_order(spark, awkward_dir, tmp_path):
 
 def test_refreshed_velocity_equals_a_full_rebuild(ledger, bronze, awkward_db, tmp_path):
     stored = incremental.start_velocity(ledger, str(tmp_path))
-    new = incremental.new_transactions(bronze, ledger)
+    new = new_transactions(bronze, ledger)
     for _ in range(2):
         incremental.refresh_velocity(stored, ledger, new)
 
     result = stored.read().drop("old_count_24h")
-    timed = f"(FROM ({incremental_sql.LEDGER_AND_NEW}) WHERE {RISKY} AND step IS NOT NULL)"
+    timed = f"(FROM ({LEDGER_AND_NEW}) WHERE {RISKY} AND step IS NOT NULL)"
     rebuilt = f"SELECT {', '.join(result.columns)} FROM ({features_of(timed)}) WHERE txn_id NOTNULL"
     assert_same_rows(result, awkward_db.sql(rebuilt))
 

@@ -10,7 +10,7 @@ from ledgerlens.ml.classifier import LIGHT_RIDGE, LinearModel, Penalty, load_mod
 from ledgerlens.plans import models
 from ledgerlens.plans.end_to_end import Lake
 from ledgerlens.plans.layers import build_features
-from ledgerlens.queries import layers, layers_sql, training
+from ledgerlens.queries import layers_sql
 from ledgerlens.schema import EXPORT_HEADER
 from ledgerlens.sources.metric_log import MetricLog
 from ledgerlens.sources.tables import table_path
@@ -63,11 +63,12 @@ def test_unknown_jobs_are_refused(spark, source, tmp_path):
         Lake(spark, str(tmp_path)).run(source, ["platinum"])
 
 
-def test_a_complete_run_is_counted_from_what_it_stored(spark, sample_dir, sample_db):
+@pytest.mark.query("run_all_jobs")
+def test_a_complete_run_is_counted_from_what_it_stored(result, sample_db):
     def count(sql):
         return len(sample_db.sql(sql))
 
-    [run] = layers.run_all_jobs(spark, sample_dir).collect()
+    [run] = result.collect()
     assert run[:7] == (
         count(layers_sql.EXPORTED_ROWS),
         count(layers_sql.EXPORTED_SILVER),
@@ -101,8 +102,9 @@ def test_only_a_better_challenger_replaces_the_model(spark, sample_dir, tmp_path
     ]
 
 
-def test_both_models_are_compared_on_rows_that_neither_has_seen(spark, sample_dir):
-    outcome = training.retrain_and_promote_model(spark, sample_dir)
+@pytest.mark.query("retrain_and_promote_model")
+def test_both_models_are_compared_on_rows_that_neither_has_seen(result):
+    outcome = result
     challenger, incumbent = outcome.orderBy("role").collect()
     assert challenger.cutoff_step >= incumbent.cutoff_step
     assert challenger.train_rows > incumbent.train_rows

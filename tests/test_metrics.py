@@ -55,13 +55,14 @@ def test_metrics_agree_with_spark_ml(spark, sample_dir, as_if_large):
     assert metrics.evaluate(scores).first().F1_Score == pytest.approx(weighted_f1)
 
 
-def test_sketched_area_keeps_its_bound(spark, data_dir):
+@pytest.mark.query("approx_roc_auc")
+def test_sketched_area_keeps_its_bound(result, spark, data_dir):
     exact = metrics.evaluate(read_table(spark, data_dir, "model_scores"), ["model_name"])
     expected = {
         row.model_name: (row.tp + row.fn, row.tn + row.fp, pytest.approx(row.AUC, abs=0.0012))
         for row in exact.collect()
     }
-    sketched = rows_of(evaluation.approx_roc_auc(spark, data_dir))
+    sketched = rows_of(result)
     assert {row[0]: row[1:] for row in sketched} == expected
 
 

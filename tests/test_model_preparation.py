@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ledgerlens.ml import prepare, selection
 from ledgerlens.ml.binning import QuantileBins
 from ledgerlens.ml.prepare import MODEL_INPUTS, ClassSizes
-from ledgerlens.queries import training
 from ledgerlens.queries.training_sql import SPLIT_FEATURES
 from ledgerlens.sources.scratch import small_frame
 from tests.support import assert_near_rank, rows_of
@@ -42,15 +41,17 @@ def test_cutoff_is_the_smallest_step_that_covers_the_share(spark, rows, cutoff):
     assert prepare.time_cutoff(steps, relative_error=0.01) == pytest.approx(cutoff, abs=rows / 100)
 
 
-def test_routing_counts_train_values_only(spark, sample_dir, train):
-    result = training.route_features(spark, sample_dir).collect()
-    assert [row.feature for row in result] == list(MODEL_INPUTS)
-    for row in result:
+@pytest.mark.query("route_features")
+def test_routing_counts_train_values_only(result, train):
+    rows = result.collect()
+    assert [row.feature for row in rows] == list(MODEL_INPUTS)
+    for row in rows:
         assert row.approx_distinct == pytest.approx(train[row.feature].nunique(), rel=0.08)
         assert row.route == ("continuous" if row.approx_distinct > 100 else "categorical")
 
 
-def test_chi_square_agrees_with_spark_ml(spark, sample_dir, train):
+@pytest.mark.query("chi_square_selection")
+def test_chi_square_agrees_with_spark_ml(result, spark, train):
     categorical = [name for name in MODEL_INPUTS if train[name].nunique() <= 100]
     rows = spark.createDataFrame(pa.Table.from_pandas(train[[*categorical, "isFraud"]]))
     vectors = VectorAssembler(inputCols=categorical, outputCol="vector").transform(rows)
@@ -63,7 +64,6 @@ def test_chi_square_agrees_with_spark_ml(spark, sample_dir, train):
         )
         for test in ChiSquareTest.test(vectors, "vector", "isFraud", flatten=True).collect()
     }
-    result = training.chi_square_selection(spark, sample_dir)
     assert {row[0]: row[1:] for row in rows_of(result)} == expected
 
 
@@ -89,10 +89,11 @@ def test_chi_square_tail_matches_published_critical_values(statistic, freedom, t
     assert selection.chi_square_tail(statistic, freedom) == pytest.approx(tail, abs=1e-7)
 
 
-def test_bins_adjoin_and_count_the_rows_within_their_edges(spark, sample_dir, features, train):
-    result = training.quantile_bins(spark, sample_dir).orderBy("bin").collect()
+@pytest.mark.query("quantile_bins")
+def test_bins_adjoin_and_count_the_rows_within_their_edges(result, features, train):
+    rows = result.orderBy("bin").collect()
     for name in MODEL_INPUTS:
-        bins = [row for row in result if row.feature == name]
+        bins = [row for row in rows if row.feature == name]
         cuts = [row.upper_edge for row in bins[:-1]]
         assert [(row.bin, row.lower_edge) for row in bins] == list(enumerate([None, *cuts]))
         assert bins[-1].upper_edge is None and cuts == sorted(set(cuts)) and len(cuts) <= 9

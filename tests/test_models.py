@@ -9,10 +9,10 @@ from ledgerlens.ml import classifier, experiments, tuning
 from ledgerlens.ml.classifier import LIGHT_RIDGE, LinearModel, Penalty
 from ledgerlens.ml.joint_fit import Fit, fit_together
 from ledgerlens.ml.prepare import MODEL_INPUTS, class_sizes
-from ledgerlens.queries import risk, risk_sql, streams, training
+from ledgerlens.queries import risk_sql
 from ledgerlens.queries.features_sql import RISKY, features_of
-from ledgerlens.queries.incremental_sql import NEW_TRANSACTIONS
 from ledgerlens.queries.training_sql import SPLIT_FEATURES
+from ledgerlens.queries.typing_sql import NEW_TRANSACTIONS
 from ledgerlens.schema import TRANSACTION_COLUMNS
 from ledgerlens.sources.scratch import stash
 from tests.exact_models import ExactRidge, class_weights
@@ -48,8 +48,9 @@ def assert_scores(scored, expected):
     assert (scored.prediction == (scored.probability > 0.5)).all()
 
 
-def test_coefficients_are_optimal(spark, data_dir, train):
-    terms = training.fit_fraud_classifier(spark, data_dir).toPandas()
+@pytest.mark.query("fit_fraud_classifier")
+def test_coefficients_are_optimal(result, train):
+    terms = result.toPandas()
     assert terms.term.tolist() == [*MODEL_INPUTS, "intercept"]
     optimum = ExactRidge(train, MODEL_INPUTS).standardised[:-1]
     np.testing.assert_allclose(terms.std_coefficient, [*optimum, np.nan], atol=0.01)
@@ -60,22 +61,43 @@ def test_coefficients_are_optimal(spark, data_dir, train):
     assert mean == pytest.approx(0.5, abs=0.002)
 
 
-def test_saved_model_scores_the_held_out_rows(spark, data_dir, train, held_out):
-    scored = training.score_with_saved_model(spark, data_dir).orderBy("txn_id").toPandas()
+@pytest.mark.query("score_with_saved_model")
+def test_saved_model_scores_the_held_out_rows(result, train, held_out):
+    scored = result.orderBy("txn_id").toPandas()
     assert scored.txn_id.tolist() == held_out.txn_id.tolist()
     assert scored.isFraud.tolist() == held_out.isFraud.tolist()
     assert_scores(scored, ExactRidge(train, MODEL_INPUTS).probability(held_out))
 
 
-def test_streamed_scores_equal_batch_scores(spark, data_dir, db):
-    streamed = streams.stream_score_transactions(spark, data_dir).orderBy("txn_id")
-    batch = training.score_with_saved_model(spark, data_dir).orderBy("txn_id").toPandas()
+@pytest.mark.query("stream_score_transactions")
+def test_streamed_scores_equal_batch_scores(spark, result, db, held_out):
     steps = dict(rows_of(db.sql("SELECT txn_id, step FROM ledger")))
-    assert rows_of(streamed.select("txn_id", "step")) == [(key, steps[key]) for key in batch.txn_id]
-    np.testing.assert_allclose(streamed.toPandas().probability, batch.probability, atol=1e-7)
+    due = [(txn_id, steps[txn_id]) for txn_id in held_out.txn_id]
+    assert_same_rows(result.select("txn_id", "step"), due)
 
+    rows = spark.createDataFrame(db.sql(SPLIT_FEATURES).to_arrow_table())
+    model = classifier.fit_classifier(stash(rows.where("split = 'train'")).frame)
+    batch = classifier.score(model, rows.where("split = 'test'")).orderBy("txn_id").toPandas()
+    streamed = result.orderBy("txn_id").toPandas()
+    np.testing.assert_allclose(streamed.probability, batch.probability, atol=1e-7)
 
-def test_new_loads_are_scored_with_the_ledger_as_history(spark, data_dir, db, features):
+
+@pytest.mark.query("alert_reasons")
+def test_reasons_are_the_largest_contributions_of_each_alert(result, train, held_out):
+    exact, reasons = ExactRidge(train, MODEL_INPUTS), result.orderBy("txn_id", "reason_rank")
+    found, probability = reasons.toPandas(), exact.probability(held_out)
+    alerted = held_out.txn_id.isin(found.txn_id)
+    assert alerted[probability > 0.51].all() and not alerted[probability < 0.49].any()
+
+    inputs = held_out[alerted].set_index("txn_id")[list(MODEL_INPUTS)]
+    added = (inputs - train[list(MODEL_INPUTS)].mean()) * exact.standardised[:-1] / exact.deviation
+    np.testing.assert_allclose(found.contribution, -np.sort(-added)[:, :3].ravel(), 0.02, 0.02)
+    assert found.value.tolist() == [inputs.at[cell] for cell in zip(found.txn_id, found.feature)]
+    assert found.reason_rank.tolist() == [1, 2, 3] * alerted.sum()
+
+
+@pytest.mark.query("score_new_loads")
+def test_new_loads_are_scored_with_the_ledger_as_history(result, db, features):
     in_order = ", ".join(f"{name} NULLS FIRST" for name in TRANSACTION_COLUMNS)
     db.sql(
         f"CREATE TABLE arrived AS SELECT *, row_number() OVER (ORDER BY {in_order}) + "
@@ -84,23 +106,25 @@ def test_new_loads_are_scored_with_the_ledger_as_history(spark, data_dir, db, fe
     both = features_of("(FROM ledger UNION ALL BY NAME FROM arrived)")
     inputs = db.sql(f"FROM ({both}) SEMI JOIN arrived USING (txn_id) ORDER BY txn_id").df()
 
-    scored = training.score_new_loads(spark, data_dir).orderBy(*TRANSACTION_COLUMNS)
+    scored = result.orderBy(*TRANSACTION_COLUMNS)
     given = db.sql("SELECT * EXCLUDE (txn_id) FROM arrived")
     assert_same_rows(scored.select(*TRANSACTION_COLUMNS), given)
     assert_scores(scored.toPandas(), ExactRidge(features, MODEL_INPUTS).probability(inputs))
 
 
-def test_backtest_trains_on_earlier_weeks_only(spark, data_dir, features):
+@pytest.mark.query("walk_forward_backtest")
+def test_backtest_trains_on_earlier_weeks_only(result, features):
     weeks, expected = np.trunc(features.step / 168), []
     for week in sorted(set(weeks))[1:]:
         train, test = features[weeks < week], features[weeks == week]
         counts = len(train), train.isFraud.sum(), len(test), test.isFraud.sum()
         auc = ExactRidge(train, MODEL_INPUTS).auc(test)
         expected.append((week, *counts, pytest.approx(auc, abs=0.005)))
-    assert rows_of(training.walk_forward_backtest(spark, data_dir)) == expected
+    assert rows_of(result) == expected
 
 
-def test_feature_sets_are_compared_on_the_test_period(spark, data_dir, features, train):
+@pytest.mark.query("compare_feature_sets")
+def test_feature_sets_are_compared_on_the_test_period(result, features, train):
     binned = features.copy()
     for name in MODEL_INPUTS:
         ranks = [-(-tenths * len(train) // 10) - 1 for tenths in range(1, 10)]
@@ -111,23 +135,24 @@ def test_feature_sets_are_compared_on_the_test_period(spark, data_dir, features,
         model = ExactRidge(rows[rows.split == "train"], inputs)
         return pytest.approx(model.auc(rows[rows.split == "test"]), abs=0.005)
 
-    assert rows_of(training.compare_feature_sets(spark, data_dir)) == [
+    assert rows_of(result) == [
         ("base", 13, outcome(features, MODEL_INPUTS)),
         ("binned", 13, outcome(binned, MODEL_INPUTS)),
         ("extended", 22, outcome(features, experiments.EXTENDED_INPUTS)),
     ]
 
 
-def test_user_model_learns_from_the_extract_alone(spark, data_dir, db):
+@pytest.mark.query("user_risk_model")
+def test_user_model_learns_from_the_extract_alone(result, db):
     inputs = list(experiments.USER_INPUTS)
     past = db.sql(risk_sql.USER_RISK_MART).df().dropna(subset=inputs)
     gold = risk_sql.user_risk_of(f"({risk_sql.USER_FEATURES})")
     senders = f"SELECT * EXCLUDE (fraud_count) FROM ({gold}) WHERE user_id IS NOT NULL ORDER BY 1"
     expected = ExactRidge(past, inputs, "label").probability(db.sql(senders).df())
 
-    result = risk.user_risk_model(spark, data_dir).orderBy("user_id")
-    assert_same_rows(result.drop("probability"), db.sql(senders))
-    np.testing.assert_allclose(result.toPandas().probability, expected, atol=0.01)
+    rows = result.orderBy("user_id")
+    assert_same_rows(rows.drop("probability"), db.sql(senders))
+    np.testing.assert_allclose(rows.toPandas().probability, expected, atol=0.01)
 
 
 def test_reloaded_pipeline_and_scoring_expression_agree(spark, toy, tmp_path):
@@ -200,8 +225,9 @@ def test_folds_without_fraud_are_skipped_and_ties_go_to_the_weakest_penalty(toy)
     assert one_fraud.best == no_fraud.best == LIGHT_RIDGE
 
 
-def test_tuning_report_matches_independent_cross_validation(spark, sample_dir, sample_db):
-    report = training.tuning_report(spark, sample_dir).collect()
+@pytest.mark.query("tuning_report")
+def test_tuning_report_matches_independent_cross_validation(result, sample_db):
+    report = result.collect()
     areas = {(row.reg_param, row.l1_ratio): row.mean_auc for row in report}
     assert list(areas) == list(tuning.PENALTY_GRID)
     assert [row.mean_auc for row in report if row.is_best] == [max(areas.values())]
@@ -211,17 +237,18 @@ def test_tuning_report_matches_independent_cross_validation(spark, sample_dir, s
     draws = np.random.default_rng(0).integers(3, size=(4, len(train)))
     for strength in tuning.REG_PARAMS:
         expected = [
-            ExactRidge(train[folds != fold], MODEL_INPUTS, strength=strength).auc(train[folds == fold])
-            for folds in draws
+            ExactRidge(train[~left_out], MODEL_INPUTS, strength=strength).auc(train[left_out])
             for fold in range(3)
+            for left_out in draws == fold
         ]
         assert areas[strength, 0] == pytest.approx(np.mean(expected), abs=0.02)
 
 
-def test_training_run_is_consistent_and_beats_chance(spark, sample_dir, sample_db):
+@pytest.mark.query("train_fraud_model")
+def test_training_run_is_consistent_and_beats_chance(result, sample_db):
     features = sample_db.sql(SPLIT_FEATURES).df()
     test = features[features.split == "test"]
-    [run] = training.train_fraud_model(spark, sample_dir).collect()
+    [run] = result.collect()
     assert (run.cutoff_step, run.train_rows) == (features.cutoff_step[0], len(features) - len(test))
     assert (run.tp + run.fn, run.tn + run.fp) == (test.isFraud.sum(), (test.isFraud == 0).sum())
     assert run.Accuracy == pytest.approx((run.tp + run.tn) / len(test))

@@ -27,8 +27,8 @@ def is_outlier(value, q1, q3):
     return value is not None and not q1 - 1.5 * (q3 - q1) <= value <= q3 + 1.5 * (q3 - q1)
 
 
-def test_sketched_quartiles_per_class(spark, data_dir, db):
-    result = reports.value_behavior_stats(spark, data_dir)
+@pytest.mark.query("value_behavior_stats")
+def test_sketched_quartiles_per_class(result, db):
     quartiles = ", ".join(profiling.QUARTILES)
     exact = f"SELECT * EXCLUDE ({quartiles}) FROM ({reports_sql.EXACT_VALUE_BEHAVIOR_STATS})"
     assert_same_rows(result.drop(*profiling.QUARTILES), db.sql(exact))
@@ -38,10 +38,11 @@ def test_sketched_quartiles_per_class(spark, data_dir, db):
             assert_near_rank(amounts, row[name], share, error=0.0001)
 
 
-def test_outlier_counts_follow_from_the_quartiles(spark, data_dir, db):
-    result = reports.outlier_analysis(spark, data_dir).collect()
-    assert [row.column for row in result] == [*reports_sql.MEASUREMENTS, "isFlaggedFraud"]
-    for row in result:
+@pytest.mark.query("outlier_analysis")
+def test_outlier_counts_follow_from_the_quartiles(result, db):
+    rows = result.collect()
+    assert [row.column for row in rows] == [*reports_sql.MEASUREMENTS, "isFlaggedFraud"]
+    for row in rows:
         values = values_of(db, row.column)
         assert_near_rank(values, row.q1, 0.25, error=0.0001)
         assert_near_rank(values, row.q3, 0.75, error=0.0001)
@@ -56,8 +57,8 @@ def test_a_value_on_a_fence_is_no_outlier(spark, exact):
     assert rows_of(result) == [("x", 2, 6, 4, -4, 12, 1, 10), ("empty", 0, 0, 0, 0, 0, 0, 0)]
 
 
-def test_every_amount_is_flagged_against_the_same_fences(spark, data_dir, db):
-    result = reports.flag_amount_outliers(spark, data_dir)
+@pytest.mark.query("flag_amount_outliers")
+def test_every_amount_is_flagged_against_the_same_fences(result, db):
     [(q1, q3)] = rows_of(result.select("q1", "q3").distinct())
     assert_near_rank(values_of(db, "amount"), q1, 0.25, error=0.0001)
     assert_near_rank(values_of(db, "amount"), q3, 0.75, error=0.0001)
@@ -65,11 +66,12 @@ def test_every_amount_is_flagged_against_the_same_fences(spark, data_dir, db):
     assert_same_rows(result, [(*row, q1, q3, int(is_outlier(row[1], q1, q3))) for row in booked])
 
 
-def test_rolling_fences_come_from_the_week_before(spark, data_dir, db):
-    result = reports.approx_rolling_amount_fences(spark, data_dir).collect()
-    assert sum(row.row_count for row in result) == len(values_of(db, "amount", "step IS NOT NULL"))
+@pytest.mark.query("approx_rolling_amount_fences")
+def test_rolling_fences_come_from_the_week_before(result, db):
+    rows = result.collect()
+    assert sum(row.row_count for row in rows) == len(values_of(db, "amount", "step IS NOT NULL"))
     days = "type IS NOT DISTINCT FROM ? AND trunc(step / 24) BETWEEN ? AND ?"
-    for row in result:
+    for row in rows:
         today = values_of(db, "amount", days, [row.type, row.day, row.day])
         history = values_of(db, "amount", days, [row.type, row.day - 7, row.day - 1])
         assert (row.row_count, row.history_rows) == (len(today), len(history))
@@ -87,11 +89,12 @@ def test_exact_deciles_are_not_shifted_by_floating_point(spark, as_if_large):
     assert found == {"id": list(range(10, 100, 10))}
 
 
-def test_approximate_profile_of_the_feature_layer(spark, sample_dir, sample_db):
+@pytest.mark.query("approx_column_profile")
+def test_approximate_profile_of_the_feature_layer(result, sample_db):
     features = sample_db.sql(TRANSACTION_FEATURES).to_arrow_table().drop_columns("txn_id")
-    result = reports.approx_column_profile(spark, sample_dir).collect()
-    assert [row.column_name for row in result] == features.column_names
-    for row in result:
+    rows = result.collect()
+    assert [row.column_name for row in rows] == features.column_names
+    for row in rows:
         values = features[row.column_name].to_pylist()
         is_text = row.column_name in ("type", "nameOrig", "nameDest")
         assert row.approx_distinct == pytest.approx(len(set(values) - {None}), rel=0.08)
@@ -99,10 +102,11 @@ def test_approximate_profile_of_the_feature_layer(spark, sample_dir, sample_db):
         assert row.zero_count == (None if is_text else values.count(0))
 
 
-def test_active_accounts_per_day_and_week(spark, data_dir, db):
-    result = reports.approx_active_accounts(spark, data_dir).collect()
-    assert sum(row.txn_count for row in result) == len(values_of(db, "step"))
-    for row in result:
+@pytest.mark.query("approx_active_accounts")
+def test_active_accounts_per_day_and_week(result, db):
+    rows = result.collect()
+    assert sum(row.txn_count for row in rows) == len(values_of(db, "step"))
+    for row in rows:
         for side, column in (("senders", "nameOrig"), ("receivers", "nameDest")):
             for name, back in ((side, 0), (f"{side}_7d", 6)):
                 days = "trunc(step / 24) BETWEEN ? AND ?"
@@ -110,13 +114,14 @@ def test_active_accounts_per_day_and_week(spark, data_dir, db):
                 assert row[name] == pytest.approx(len(accounts), rel=0.04)
 
 
-def test_fan_in_per_receiver(spark, data_dir, db):
+@pytest.mark.query("approx_receiver_fan_in")
+def test_fan_in_per_receiver(result, db):
     exact = db.sql(
         "SELECT nameDest, count(*), count(*) FILTER (isFraud = 1), count(DISTINCT nameOrig) "
         f"FROM ledger WHERE {RISKY} AND nameDest IS NOT NULL GROUP BY nameDest"
     )
     expected = [(*row[:3], pytest.approx(row[3], rel=0.08)) for row in sorted(rows_of(exact))]
-    assert sorted(rows_of(reports.approx_receiver_fan_in(spark, data_dir))) == expected
+    assert sorted(rows_of(result)) == expected
 
 
 def test_constant_columns_have_no_correlation(spark):
@@ -126,8 +131,9 @@ def test_constant_columns_have_no_correlation(spark):
     assert matrix["flat", "flat"] == 1 and math.isnan(matrix["flat", "id"])
 
 
-def test_correlations_are_ranked_by_sign_and_not_by_size(spark, sample_dir):
-    ranked = [row.correlation for row in reports.target_correlations(spark, sample_dir).collect()]
+@pytest.mark.query("target_correlations")
+def test_correlations_are_ranked_by_sign_and_not_by_size(result):
+    ranked = [row.correlation for row in result.collect()]
     assert ranked == sorted(ranked, reverse=True) and ranked[-1] < 0
 
 

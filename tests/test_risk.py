@@ -45,5 +45,6 @@ def test_null_passes_the_accepted_values_check(spark):
 
 def test_a_user_can_enter_and_leave_the_rule(spark):
     sent = [(1, 900.0), (30, 900.0), (50, 900.0), (100, 0.0), (101, 0.0), (102, 0.0), (200, None)]
-    periods = risk.risk_periods(ledger_of(spark, "step amount", sent, nameOrig="U"), risk.RiskRule(1))
+    ledger = ledger_of(spark, "step amount", sent, nameOrig="U")
+    periods = risk.risk_periods(ledger, risk.RiskRule(min_txns=1))
     assert_same_rows(periods, [("U", 0, 1, 0, 1), ("U", 1, 4, 1, 2), ("U", 4, None, 0, 6)])

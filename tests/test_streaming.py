@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.queries import streams, streams_sql
 from ledgerlens.queries.features_sql import RISKY, velocity_of
-from ledgerlens.queries.incremental_sql import LEDGER_AND_NEW
 from ledgerlens.queries.layers_sql import EXPORTED_ROWS
+from ledgerlens.queries.typing_sql import LEDGER_AND_NEW
 from ledgerlens.schema import EXPORT_HEADER, LEDGER
 from ledgerlens.sources.exports import stream_exports
 from ledgerlens.streaming import accounts, alerts, layers
@@ -86,12 +86,12 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     query = layers.append_to_bronze(exports, bronze, Progress(str(tmp_path / "at"), "1 second"))
     try:
         (tmp_path / "upload").write_text(f"{EXPORT_HEADER}\n7,DEBIT\n")
-        (tmp_path / "upload").rename(tmp_path / "inbox" / "monday 1.csv")
+        (tmp_path / "upload").rename(tmp_path / "inbox" / "day 1+2.csv")
         query.processAllAvailable()
         assert query.isActive
     finally:
         query.stop()
-    assert rows_of(spark.read.parquet(bronze).select("step", "file_name")) == [("7", "monday 1.csv")]
+    assert rows_of(spark.read.parquet(bronze).select("step", "file_name")) == [("7", "day 1+2.csv")]
 
 
 def test_account_history_refuses_rows_out_of_order(spark, tmp_path):
@@ -105,7 +105,8 @@ def test_account_history_refuses_rows_out_of_order(spark, tmp_path):
 
 
 def test_late_rows_revise_withdraw_and_raise_an_alert_again(spark, tmp_path):
-    inbox, table = Inbox(spark, tmp_path), alerts.provisional_alert_table(spark, str(tmp_path / "a"))
+    inbox = Inbox(spark, tmp_path)
+    table = alerts.provisional_alert_table(spark, str(tmp_path / "alerts"))
     ledger = ledger_of(spark, "step amount", [(90, 100.0)], nameDest="D")
     start = partial(alerts.maintain_provisional_alerts, inbox.stream, ledger, table)
 
