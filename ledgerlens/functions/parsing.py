@@ -36,5 +36,6 @@ def is_blank(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """Number of fields in a CSV line. Commas inside a wholly quoted field do not separate."""
-    unquoted = F.regexp_replace(line, r'(?<![^,])"[^"]*+"(?![^,])', "")
+    without_quoted = F.regexp_replace(line, r'(?<![^,])"[^"]*+"(?![^,])', "")
+    unquoted = F.when(line.contains('"'), without_quoted).otherwise(line)
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1

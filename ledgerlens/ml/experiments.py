@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import week_number
 from ledgerlens.functions.reshape import as_rows
@@ -14,6 +13,7 @@ from ledgerlens.ml.classifier import LIGHT_RIDGE, LinearModel, Penalty, fit_clas
 from ledgerlens.ml.joint_fit import Fit, fit_together
 from ledgerlens.ml.metrics import log_odds_auc
 from ledgerlens.ml.prepare import MODEL_INPUTS, ClassSizes, TimeSplit, class_sizes, class_sizes_by
+from ledgerlens.ml.tuning import held_out_auc
 from ledgerlens.operators.features import FEATURE_COLUMNS
 from ledgerlens.schema import LABEL
 from ledgerlens.session import run_concurrently
@@ -24,10 +24,6 @@ EXTENDED_INPUTS = ("amount", *(name for name in FEATURE_COLUMNS if name != "dest
 USER_INPUTS = ("txn_count", "avg_amount")
 
 
-def _areas(scores: DataFrame, key: str) -> dict:
-    return dict(log_odds_auc(scores, [key]).collect())
-
-
 def walk_forward(
     features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, penalty: Penalty = LIGHT_RIDGE
 ) -> DataFrame:
@@ -47,8 +43,7 @@ def walk_forward(
         if train.has_both
     }
     models = fit_together(rows, inputs, "week", fits)
-    scores = [F.when(F.col("week") == week, model.log_odds()) for week, model in models.items()]
-    areas = _areas(rows.withColumn("score", F.coalesce(*scores)), "week") if scores else {}
+    areas = held_out_auc(rows, "week", models, {week: week for week in models})
     return small_frame(
         features.sparkSession,
         [
@@ -74,7 +69,7 @@ def compare_feature_sets(split: TimeSplit) -> DataFrame:
     areas = {}
     if sizes.has_both:
         scores = as_rows(run_concurrently(spark, fitted, feature_sets, len(feature_sets)))
-        areas = _areas(binned.test.select(LABEL, scores), "feature_set")
+        areas = dict(log_odds_auc(binned.test.select(LABEL, scores), ["feature_set"]).collect())
     rows = [(name, len(inputs), areas.get(name)) for name, inputs in feature_sets.items()]
     return small_frame(spark, rows, "feature_set string, input_count int, auc double")
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import itertools
+import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.ml.classifier import Penalty
-from ledgerlens.ml.joint_fit import Fit, fit_together
+from ledgerlens.ml.classifier import LinearModel, Penalty
+from ledgerlens.ml.joint_fit import Fit, Key, fit_together
 from ledgerlens.ml.metrics import log_odds_auc
 from ledgerlens.ml.prepare import ClassSizes, class_sizes_by
 from ledgerlens.schema import LABEL
@@ -24,6 +25,8 @@ SEED = 42
 
 PENALTY_GRID = tuple(itertools.starmap(Penalty, itertools.product(REG_PARAMS, L1_RATIOS)))
 
+_CHANCE = 0.5
+
 
 @dataclass(frozen=True)
 class Tuning:
@@ -49,6 +52,34 @@ def fold_number(train: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Colum
     return F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(folds))
 
 
+def held_out_auc(
+    rows: DataFrame, group: str, models: Mapping[Key, LinearModel], held_out: Mapping[Key, int]
+) -> dict[Key, float | None]:
+    """Each model's AUC on the rows of its ``held_out`` group, all from one scan.
+
+    The coefficients are joined in as a table. Spelled out as one expression per model, they
+    would generate a method too large for the JVM to compile.
+    """
+    if not models:
+        return {}
+    inputs = list(next(iter(models.values())).coefficients)
+    slopes = [f"_slope{position}" for position in range(len(inputs))]
+    table = small_frame(
+        rows.sparkSession,
+        [
+            (number, held_out[key], model.intercept, *map(model.coefficients.get, inputs))
+            for number, (key, model) in enumerate(models.items())
+        ],
+        f"_model int, {group} long, _intercept double, " + ", ".join(f"{s} double" for s in slopes),
+    )
+    terms = (f"{slope} * `{name}`" for slope, name in zip(slopes, inputs, strict=True))
+    log_odds = F.expr(" + ".join([*terms, "_intercept"]))
+    # The table has one row per model.
+    scores = rows.join(F.broadcast(table), group).withColumn("score", log_odds)
+    areas = dict(log_odds_auc(scores, ["_model"]).collect())
+    return {key: areas.get(number) for number, key in enumerate(models)}
+
+
 def cross_validate(
     train: DataFrame,
     inputs: Sequence[str],
@@ -59,25 +90,24 @@ def cross_validate(
     """Fit every penalty with each fold held out, and measure it on that fold.
 
     All fits share their scans, and one more scan measures them all. A fold that lacks a class is
-    skipped. Where the other folds lack one, the model is a constant.
+    skipped. Where the other folds lack one, the model is a constant and scores as chance does.
     """
     rows = train.withColumn("fold", fold_number(train, folds, seed))
     sizes = class_sizes_by(rows, "fold")
     fraud_weight = ClassSizes.together(sizes.values()).fraud_weight
-    others = {fold: [other for other in sizes if other != fold] for fold in sizes}
-    usable = [fold for fold in sizes if ClassSizes.together(map(sizes.get, others[fold])).has_both]
+    others = {fold: sizes.keys() - {fold} for fold, own in sizes.items() if own.has_both}
     fits = {
-        (penalty, fold): Fit(penalty, others[fold], fraud_weight)
-        for penalty, fold in itertools.product(grid, usable)
+        (penalty, fold): Fit(penalty, rest, fraud_weight)
+        for fold, rest in others.items()
+        if ClassSizes.together(map(sizes.get, rest)).has_both
+        for penalty in grid
     }
     models = fit_together(rows, inputs, "fold", fits)
+    areas = held_out_auc(rows, "fold", models, {(penalty, fold): fold for penalty, fold in fits})
 
-    def held_out_score(penalty: Penalty) -> Column:
-        own = (F.when(F.col("fold") == fold, models[penalty, fold].log_odds()) for fold in usable)
-        return F.coalesce(*own, F.lit(0.0))
+    def mean_auc(penalty: Penalty) -> float | None:
+        per_fold = [areas.get((penalty, fold), _CHANCE) for fold in others]
+        # Rounding keeps the order of summation from deciding between equally good penalties.
+        return round(statistics.fmean(per_fold), 12) if per_fold else None
 
-    scores = F.posexplode(F.array(*map(held_out_score, grid))).alias("penalty", "score")
-    areas = log_odds_auc(rows.select("fold", LABEL, scores), ["penalty", "fold"])
-    # Rounding keeps the order of summation from deciding between equally good penalties.
-    means = dict(areas.groupBy("penalty").agg(F.round(F.avg("auc"), 12)).collect())
-    return Tuning({penalty: means.get(index) for index, penalty in enumerate(grid)})
+    return Tuning({penalty: mean_auc(penalty) for penalty in grid})

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructType
 
 from ledgerlens.functions.flags import is_fraud
 from ledgerlens.functions.parsing import is_unreadable, parse
+from ledgerlens.operators.days import days_of, on_days
 from ledgerlens.operators.joins import prefilter
 from ledgerlens.schema import LABEL, RISKY_TYPES, SILVER, TRANSACTION_COLUMNS
 from ledgerlens.sources.scratch import checkpoint
@@ -88,7 +89,8 @@ def unseen(arrived: DataFrame, stored: DataFrame, lowest: Sequence[str] = ()) ->
 
 def new_transactions(bronze: DataFrame, ledger: DataFrame) -> DataFrame:
     """The distinct cleaned rows of ``bronze`` that the ledger lacks, computed once."""
-    return checkpoint(unseen(checkpoint(conform(bronze)).frame, ledger)).frame
+    arrived = checkpoint(conform(bronze)).frame
+    return checkpoint(unseen(arrived, on_days(ledger, days_of(arrived)))).frame
 
 
 def filter_types(df: DataFrame, types: Sequence[str] = RISKY_TYPES) -> DataFrame:

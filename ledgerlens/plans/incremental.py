@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlens.functions.clock import day_number
 from ledgerlens.operators import activity, late_rows, risk, verdicts
 from ledgerlens.operators.cleaning import conform, unseen
+from ledgerlens.operators.days import days_of, on_days
 from ledgerlens.operators.features import fill_numeric
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.profiling import daily_type_stats
 from ledgerlens.schema import LEDGER, USER_FEATURES
-from ledgerlens.sources.daily_table import DailyTable, days_of, is_one_of
+from ledgerlens.sources.daily_table import DailyTable
 from ledgerlens.sources.keyed_table import KeyedTable
 from ledgerlens.sources.scratch import checkpoint
 
@@ -149,6 +149,6 @@ def backfill_daily_report(report: DailyTable, ledger: DataFrame, new: DataFrame)
     """Recompute and replace the days that ``new``, all that arrived beside the ledger, falls on."""
     days = days_of(new)
     if days:
-        booked = ledger.where(is_one_of(day_number(), days)).select(*new.columns)
+        booked = on_days(ledger, days).select(*new.columns)
         rebuilt = daily_type_stats(booked.unionByName(new))
         report.replace_days(rebuilt.withColumn("rewritten", F.lit(True)))

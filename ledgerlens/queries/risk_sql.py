@@ -64,21 +64,21 @@ SELECT user_id, day AS from_day, lead(day) OVER (PARTITION BY user_id ORDER BY d
 FROM starts
 """
 
-RISK_RULE_SWEEP = """
-WITH judged AS (
-    SELECT min_txns, min_avg, coalesce(fraud_count > 0, false) AS guilty,
-        coalesce(txn_count > min_txns AND avg_amount > min_avg, false) AS flagged
+RISK_RULE_SWEEP = " UNION ALL ".join(
+    f"""
+    SELECT {min_txns} AS min_txns, {min_avg} AS min_avg,
+        count(*) FILTER (flagged AND guilty) AS tp,
+        count(*) FILTER (flagged AND NOT guilty) AS fp,
+        count(*) FILTER (NOT flagged AND guilty) AS fn,
+        count(*) FILTER (NOT flagged AND NOT guilty) AS tn,
+        tp / greatest(tp + fp, 1) AS rule_precision,
+        tp / greatest(tp + fn, 1) AS rule_recall
     FROM (
-        SELECT *, unnest([250, 500, 1000]) AS min_avg
-        FROM (SELECT *, unnest([10, 20, 40]) AS min_txns FROM user_extract)
+        SELECT coalesce(fraud_count > 0, false) AS guilty,
+            coalesce(txn_count > {min_txns} AND avg_amount > {min_avg}, false) AS flagged
+        FROM user_extract
     )
+    """
+    for min_txns in (10, 20, 40)
+    for min_avg in (250, 500, 1000)
 )
-SELECT min_txns, min_avg,
-    count(*) FILTER (flagged AND guilty) AS tp,
-    count(*) FILTER (flagged AND NOT guilty) AS fp,
-    count(*) FILTER (NOT flagged AND guilty) AS fn,
-    count(*) FILTER (NOT flagged AND NOT guilty) AS tn,
-    tp / greatest(tp + fp, 1) AS rule_precision,
-    tp / greatest(tp + fn, 1) AS rule_recall
-FROM judged GROUP BY min_txns, min_avg
-"""

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -31,9 +31,14 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     app_name: str = "ledgerlens", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Create or reuse a session. ``settings`` override the recommended ones."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    """Create or reuse a session. ``settings`` and spark-submit's override the recommended ones."""
+    chosen = list((settings or {}).items())
+    # What spark-submit was given can be read only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for name, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
 
 
 def run_concurrently(

@@ -2,32 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerlens.functions.clock import day_number
+from ledgerlens.operators.days import Days, is_one_of
 from ledgerlens.sources import files
 from ledgerlens.sources.scratch import small_frame
 
 DAY = "day"
 
-Days = Collection[int | None]
-
-
-def days_of(rows: DataFrame) -> set[int | None]:
-    """The days that ``rows`` fall on, one value per partition. None stands for a missing step."""
-    return {row[0] for row in rows.select(day_number()).distinct().collect()}
-
-
-def is_one_of(day: Column, days: Days) -> Column:
-    """Whether ``day`` is among ``days``."""
-    listed = day.isin([known for known in days if known is not None])
-    return listed | day.isNull() if None in days else listed
-
 
 @dataclass(frozen=True)
 class DailyTable:

@@ -12,15 +12,19 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StructType, TimestampType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _BYTES_PER_FIELD = 8
 
 
+def _is_fixed(data_type: DataType) -> bool:
+    return isinstance(data_type, NumericType | BooleanType | TimestampType)
+
+
 @dataclass(frozen=True)
 class Settled:
-    """A stored intermediate result of scalar columns, whose size is measured on first use."""
+    """A stored intermediate result, whose size is measured on first use."""
 
     frame: DataFrame
     part_of: Settled | None = None
@@ -43,8 +47,8 @@ class Settled:
     def _size(self) -> tuple[int, int]:
         if self.part_of:
             return self.part_of._size
-        texts = (name for name, data_type in self.frame.dtypes if data_type == "string")
-        lengths = (f"coalesce(sum(octet_length(`{name}`)), 0)" for name in texts)
+        varying = (field.name for field in self.frame.schema if not _is_fixed(field.dataType))
+        lengths = (f"coalesce(sum(octet_length(string(`{name}`))), 0)" for name in varying)
         rows, *text_bytes = self.frame.selectExpr("count(*)", *lengths).first()
         return rows, rows * _BYTES_PER_FIELD * (len(self.frame.columns) + 1) + sum(text_bytes)
 
