@@ -1,9 +1,10 @@
-"""The command line: run the batch jobs on CSV exports, or any ready-made query."""
+"""The command line: run the batch jobs on CSV exports, score new ones, or run a query."""
 
 from __future__ import annotations
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--resume", action="store_true", help="skip the jobs that have finished")
     run.set_defaults(command=_run)
 
+    score = commands.add_parser("score", parents=[on_spark], help="score new CSV exports")
+    score.add_argument("source", help="a CSV export, or a folder of them")
+    score.add_argument("lake", help="the output folder of an earlier run")
+    score.add_argument("output", help="the Parquet folder to replace with the scored rows")
+    score.set_defaults(command=_score)
+
     query = commands.add_parser("query", parents=[on_spark], help="run one ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder of the input tables")
@@ -54,6 +61,11 @@ def _run(options: argparse.Namespace) -> None:
     print(f"built in {options.output}: {', '.join(ran) or 'nothing, all jobs were finished'}")
 
 
+def _score(options: argparse.Namespace) -> None:
+    scored = Lake(_session(options), options.lake).score(options.source, options.output)
+    print(f"scored {scored.count()} new transactions into {options.output}")
+
+
 def _query(options: argparse.Namespace) -> None:
     result = all_queries()[options.name](_session(options), options.data_dir)
     if options.output:
@@ -63,8 +75,8 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_options: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:30} {query.__doc__.splitlines()[0]}")
+    lines = (f"{name:30} {query.__doc__}\n" for name, query in all_queries().items())
+    sys.stdout.write("".join(lines))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.quantiles import column_quantiles
-from ledgerlens.sources.scratch import small_frame
+from ledgerlens.scratch import small_frame
 
 
 @dataclass(frozen=True)

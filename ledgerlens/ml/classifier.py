@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.flags import ALERT_THRESHOLD, flag
 from ledgerlens.ml.prepare import MODEL_INPUTS, WEIGHT, ClassSizes, class_sizes, with_class_weights
 from ledgerlens.schema import LABEL
-from ledgerlens.sources.scratch import small_frame
+from ledgerlens.scratch import small_frame
 
 VECTOR = "input_vector"
 

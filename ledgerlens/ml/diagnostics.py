@@ -12,7 +12,7 @@ from ledgerlens.ml.prepare import MODEL_INPUTS, TimeSplit
 from ledgerlens.operators.features import FLAG_COLUMNS
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.skew import OrderedGroups
-from ledgerlens.sources.scratch import checkpoint
+from ledgerlens.scratch import checkpoint
 
 
 def flag_lift(features: DataFrame, flags: Sequence[str] = FLAG_COLUMNS) -> DataFrame:

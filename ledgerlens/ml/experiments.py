@@ -16,8 +16,8 @@ from ledgerlens.ml.prepare import MODEL_INPUTS, ClassSizes, TimeSplit, class_siz
 from ledgerlens.ml.tuning import held_out_auc
 from ledgerlens.operators.features import FEATURE_COLUMNS
 from ledgerlens.schema import LABEL
+from ledgerlens.scratch import small_frame
 from ledgerlens.session import run_concurrently
-from ledgerlens.sources.scratch import small_frame
 
 # Every stored feature except the one that is derived from other rows' labels.
 EXTENDED_INPUTS = ("amount", *(name for name in FEATURE_COLUMNS if name != "dest_hist_fraud"))

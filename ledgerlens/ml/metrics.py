@@ -17,7 +17,7 @@ from ledgerlens.functions.stats import quantile_points, round_to_bits, share, to
 from ledgerlens.operators.sketches import for_sketching
 from ledgerlens.operators.skew import OrderedGroups
 from ledgerlens.schema import LABEL
-from ledgerlens.sources.scratch import Settled, checkpoint
+from ledgerlens.scratch import Settled, checkpoint
 
 CONFUSION_COLUMNS = ("tp", "fp", "tn", "fn")
 

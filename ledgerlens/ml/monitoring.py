@@ -17,7 +17,7 @@ from ledgerlens.operators.risk import RULE_IN_FORCE, RiskRule
 from ledgerlens.operators.skew import OrderedGroups
 from ledgerlens.operators.verdicts import corrected_labels
 from ledgerlens.schema import LABEL
-from ledgerlens.sources.scratch import checkpoint
+from ledgerlens.scratch import checkpoint
 
 PER_MODEL = ("model_name",)
 

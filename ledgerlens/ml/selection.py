@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.ml.prepare import MODEL_INPUTS
 from ledgerlens.operators.sketches import cardinalities
 from ledgerlens.schema import LABEL
-from ledgerlens.sources.scratch import small_frame
+from ledgerlens.scratch import small_frame
 
 MAX_CATEGORIES = 100
 CATEGORICAL_INPUTS_KEPT = 10

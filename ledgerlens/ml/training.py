@@ -14,7 +14,7 @@ from ledgerlens.ml.metrics import evaluate
 from ledgerlens.ml.prepare import MODEL_INPUTS, TimeSplit
 from ledgerlens.ml.selection import select_inputs
 from ledgerlens.ml.tuning import PENALTY_GRID, cross_validate
-from ledgerlens.sources.scratch import checkpoint
+from ledgerlens.scratch import checkpoint
 
 
 class TrainingRun(NamedTuple):

@@ -14,8 +14,7 @@ from ledgerlens.ml.classifier import LinearModel, Penalty
 from ledgerlens.ml.joint_fit import Fit, Key, fit_together
 from ledgerlens.ml.metrics import log_odds_auc
 from ledgerlens.ml.prepare import ClassSizes, class_sizes_by
-from ledgerlens.schema import LABEL
-from ledgerlens.sources.scratch import small_frame
+from ledgerlens.scratch import small_frame
 
 # The penalty strengths and L1 shares that are tried, the number of folds and their seed.
 REG_PARAMS = (0.01, 0.1, 1.0)

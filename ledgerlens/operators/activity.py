@@ -7,7 +7,8 @@ computed before the data is split into train and test periods.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,7 +19,8 @@ from ledgerlens.functions.stats import add_present, total
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.skew import SLICE, OrderedGroups, join_null_safe, over_earlier_rows
 from ledgerlens.schema import LABEL, TRANSACTION_COLUMNS
-from ledgerlens.sources.scratch import checkpoint
+from ledgerlens.scratch import checkpoint
+from ledgerlens.session import run_concurrently
 
 VELOCITY_HOURS = (1, 24)
 _HOUR = "_hour"
@@ -71,70 +73,82 @@ class AccountFeatures(NamedTuple):
     history: bool = False
     velocity_spans: Sequence[int] = ()
 
-    def add_to(
+    @property
+    def summed(self) -> Sequence[str]:
+        """The chosen features that add up over all of an account's earlier rows."""
+        return self.side.history_columns if self.history else ()
+
+
+class AccountTimelines:
+    """The accounts of one side in ``rows``, prepared for adding features to those rows.
+
+    An ordinary account is one window. A busy account is divided into cells, one per slice and
+    hour. Its rows look only at their own cell, and the cells' totals supply what came before.
+    """
+
+    def __init__(
         self,
-        df: DataFrame,
-        source: DataFrame | None = None,
+        rows: DataFrame,
+        wanted: AccountFeatures,
         tie_break: Sequence[str] | None = None,
         row_count: int | None = None,
-    ) -> DataFrame:
-        """Add the features to ``df``. If that is costly, give the same rows as stored ``source``.
-
-        An ordinary account is one window. A busy account is divided into cells, one per slice and
-        hour. Its rows look only at their own cell, and the cells' totals supply what came before.
-        """
-        account, source = self.side.account, df if source is None else source
-        ties = tie_break or default_tie_break(source)
-        ties = [name for name in ties if name not in ("step", account)]
-        groups = OrderedGroups(source, [account], ["step", *ties], row_count)
-
+    ) -> None:
+        self._wanted, self._side = wanted, wanted.side
+        account, ties = wanted.side.account, tie_break or default_tie_break(rows)
+        self._ties = [name for name in ties if name not in ("step", account)]
+        self._groups = OrderedGroups(rows, [account], ["step", *self._ties], row_count)
+        self._cells = self._before_each_cell() if self._groups.has_hot_groups else None
+
+    def add_features(self, df: DataFrame) -> DataFrame:
+        """Add the features to ``df``, which holds the same rows with any further columns."""
+        side, groups = self._side, self._groups
         hours = {_HOUR: hour_number(), _CELL_HOUR: F.when(groups.is_hot, F.col("step"))}
-        local = self._over(Window.partitionBy(account, SLICE, _CELL_HOUR), ties, _row_totals())
+        own_cell = Window.partitionBy(side.account, SLICE, _CELL_HOUR)
+        local = self._features(own_cell, self._ties, _row_totals())
         result = groups.sliced(df).withColumns(hours).withColumns(local)
-        if groups.has_hot_groups:
-            result = self._add_earlier_cells(result, groups)
-        return result.select(*df.columns, *local).withColumns(self._finishing())
+        if self._cells is not None:
+            result = self._add_earlier_cells(result, local)
 
-    @property
-    def _summed(self) -> Sequence[str]:
-        return self.side.history_columns if self.history else ()
+        finished = {name: F.zeroifnull(name) for name in self._wanted.summed}
+        if self._wanted.recency:
+            finished[side.delta_step] = F.try_subtract("step", side.prev_step)
+        return result.select(*df.columns, *local).withColumns(finished)
 
-    def _over(
+    def _features(
         self, window: WindowSpec, within_hour: Sequence[str], totals: Sequence[Column]
     ) -> dict[str, Column]:
         """The features along ``window``, whose rows have ``totals``: count, amount and frauds."""
-        sums = dict(zip(self._summed, totals, strict=self.history))
-        latest = {self.side.prev_step: F.col("step")} if self.recency else {}
+        wanted, by_hour = self._wanted, window.orderBy(_HOUR)
+        sums = dict(zip(wanted.summed, totals, strict=True)) if wanted.history else {}
+        latest = {self._side.prev_step: F.col("step")} if wanted.recency else {}
         earlier = over_earlier_rows(window.orderBy(_HOUR, *within_hour), sums, latest)
-        by_hour = window.orderBy(_HOUR)
-        return earlier | _trailing(by_hour, self.side, self.velocity_spans, *totals[:2])
+        return earlier | _trailing(by_hour, self._side, wanted.velocity_spans, *totals[:2])
 
-    def _add_earlier_cells(self, local: DataFrame, groups: OrderedGroups) -> DataFrame:
-        """Complete the features of busy accounts' rows with the totals of the cells before."""
-        side, cell = self.side, [self.side.account, SLICE, "step"]
+    def _before_each_cell(self) -> DataFrame:
+        """The features of the busy accounts' cells, each taken as a single row."""
+        account, groups = self._side.account, self._groups
         cell_totals = [F.sum(value) for value in _row_totals()]
-        before = self._over(Window.partitionBy(side.account), [SLICE], cell_totals)
+        before = self._features(Window.partitionBy(account), [SLICE], cell_totals)
         cells = (
             groups.sliced(groups.rows.where(groups.is_hot))
             .withColumn(_HOUR, hour_number())
-            .groupBy(*cell, _HOUR)
+            .groupBy(account, SLICE, "step", _HOUR)
             .agg(*(figure.alias(_before(name)) for name, figure in before.items()))
-            .drop(_HOUR)
         )
-        merged = {name: F.coalesce(_before(name), name) for name in before}
-        merged |= {name: add_present(F.col(_before(name)), F.col(name)) for name in self._summed}
-        if self.recency:
+        return broadcast_if_small(checkpoint(cells.drop(_HOUR)))
+
+    def _add_earlier_cells(self, local: DataFrame, features: Iterable[str]) -> DataFrame:
+        """Velocity is the cell's, history adds up, and a previous row in the cell is nearer."""
+        side = self._side
+        merged = {name: F.coalesce(_before(name), name) for name in features}
+        for name in self._wanted.summed:
+            merged[name] = add_present(F.col(_before(name)), F.col(name))
+        if self._wanted.recency:
             merged[side.prev_step] = F.coalesce(side.prev_step, _before(side.prev_step))
         # No cell is larger than a slice, so this join has no hot key even where it shuffles.
-        joined = join_null_safe(local, broadcast_if_small(checkpoint(cells)), cell, "left")
+        joined = join_null_safe(local, self._cells, [side.account, SLICE, "step"], "left")
         return joined.withColumns(merged)
 
-    def _finishing(self) -> dict[str, Column]:
-        columns = {name: F.zeroifnull(name) for name in self._summed}
-        if self.recency:
-            columns[self.side.delta_step] = F.try_subtract("step", self.side.prev_step)
-        return columns
-
 
 def _row_totals() -> list[Column]:
     return [F.lit(1), F.col("amount"), F.col(LABEL)]
@@ -144,17 +158,28 @@ def _before(name: str) -> str:
     return f"_before_{name}"
 
 
+def add_account_features(
+    rows: DataFrame, wanted: Sequence[AccountFeatures], tie_break: Sequence[str] | None = None
+) -> DataFrame:
+    """Add each side's features to stored ``rows``, with one shuffle of the rows per side."""
+    prepare = partial(AccountTimelines, rows, tie_break=tie_break, row_count=rows.count())
+    result = rows
+    for timelines in run_concurrently(rows.sparkSession, prepare, wanted, len(wanted)):
+        result = timelines.add_features(result)
+    return result
+
+
 def recency(rows: DataFrame, side: Side) -> DataFrame:
     """Add ``*_prev_step`` and ``*_delta_step``: the previous row's step and the hours since.
 
     Both are null on an account's first row.
     """
-    return AccountFeatures(side, recency=True).add_to(rows)
+    return add_account_features(rows, [AccountFeatures(side, recency=True)])
 
 
 def history(rows: DataFrame, side: Side) -> DataFrame:
     """Add ``*_count_past``, ``*_sum_amount_past`` and ``*_hist_fraud`` over all earlier rows."""
-    return AccountFeatures(side, history=True).add_to(rows)
+    return add_account_features(rows, [AccountFeatures(side, history=True)])
 
 
 def velocity(rows: DataFrame, side: Side, spans: Sequence[int] = VELOCITY_HOURS) -> DataFrame:
@@ -162,7 +187,7 @@ def velocity(rows: DataFrame, side: Side, spans: Sequence[int] = VELOCITY_HOURS)
 
     The row's own hour never counts. A row without a step sees all the account's rows without one.
     """
-    return AccountFeatures(side, velocity_spans=spans).add_to(rows)
+    return add_account_features(rows, [AccountFeatures(side, velocity_spans=spans)])
 
 
 def hourly_totals(rows: DataFrame, side: Side) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgerlens.functions.parsing import is_unreadable, parse
 from ledgerlens.operators.days import days_of, on_days
 from ledgerlens.operators.joins import prefilter
 from ledgerlens.schema import LABEL, RISKY_TYPES, SILVER, TRANSACTION_COLUMNS
-from ledgerlens.sources.scratch import checkpoint
+from ledgerlens.scratch import checkpoint
 
 
 def stamp_ingest(raw: DataFrame, at: datetime | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ from ledgerlens.operators.activity import (
     SENDER,
     VELOCITY_HOURS,
     AccountFeatures,
+    AccountTimelines,
+    add_account_features,
     default_tie_break,
 )
 from ledgerlens.operators.cleaning import filter_types
@@ -135,11 +137,8 @@ def transaction_features(
     Other types are dropped first, so they never count as an account's history. The rows are
     shuffled twice, once per side.
     """
-    result = rows = filter_types(silver)
-    row_count = rows.count()
-    for features in _ACCOUNT_FEATURES:
-        result = features.add_to(result, rows, tie_break, row_count)
-    return _completed(result, silver.columns, tolerance)
+    with_accounts = add_account_features(filter_types(silver), _ACCOUNT_FEATURES, tie_break)
+    return _completed(with_accounts, silver.columns, tolerance)
 
 
 def features_of_new_rows(ledger: DataFrame, new: DataFrame) -> DataFrame:
@@ -150,11 +149,12 @@ def features_of_new_rows(ledger: DataFrame, new: DataFrame) -> DataFrame:
     """
     marks = {"is_new": F.lit(True), "given": F.struct(*new.columns)}
     result = arrived = filter_types(new).withColumns(marks)
-    tie_break = list(dict.fromkeys(["is_new", "txn_id", *default_tie_break(new)]))
+    booked_order = default_tie_break(ledger)
+    tie_break = list(dict.fromkeys(["is_new", *booked_order, *default_tie_break(new)]))
     for features in _ACCOUNT_FEATURES:
         account = features.side.account
-        past = filter_types(ledger).select("txn_id", account, "step", "amount", LABEL)
-        past = prefilter(past, arrived, [account])
+        needed = dict.fromkeys([account, "step", "amount", LABEL, *booked_order])
+        past = prefilter(filter_types(ledger).select(*needed), arrived, [account])
         both, source = (df.unionByName(past, allowMissingColumns=True) for df in (result, arrived))
-        result = features.add_to(both, source, tie_break).where("is_new")
+        result = AccountTimelines(source, features, tie_break).add_features(both).where("is_new")
     return _completed(result, [*new.columns, "given"])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.skew import find_cuts, group_hash, join_null_safe
-from ledgerlens.sources.scratch import Settled, checkpoint, small_frame
+from ledgerlens.scratch import Settled, checkpoint, small_frame
 
 MAX_BROADCAST_BYTES_SETTING = "spark.ledgerlens.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024

@@ -18,7 +18,8 @@ from ledgerlens.functions.reshape import as_rows
 from ledgerlens.functions.stats import total
 from ledgerlens.operators.cleaning import filter_types, positives
 from ledgerlens.operators.joins import SALT, Salting, lookup
-from ledgerlens.sources.scratch import Settled, checkpoint, stash
+from ledgerlens.scratch import Settled, checkpoint, stash
+from ledgerlens.session import partitions_for
 
 _ITERATIONS_PER_CHECKPOINT = 2
 
@@ -122,7 +123,9 @@ def _following(edges: Settled) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """
     keys = ["source", SALT]
     salting = Salting(edges.frame, ["source"], edges.rows)
-    placed = salting.spread(edges.frame).repartition(*keys).sortWithinPartitions(*keys).persist()
+    partitions = partitions_for(edges.frame.sparkSession, edges.bytes)
+    spread = salting.spread(edges.frame).repartition(partitions, *keys)
+    placed = spread.sortWithinPartitions(*keys).persist()
 
     def follow(values: DataFrame) -> DataFrame:
         return placed.join(salting.repeat(values.withColumnRenamed("account", "source")), keys)

@@ -12,7 +12,7 @@ from ledgerlens.functions.stats import QUANTILE_ACCURACY
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.sketches import for_sketching
 from ledgerlens.operators.skew import OrderedGroups
-from ledgerlens.sources.scratch import checkpoint
+from ledgerlens.scratch import checkpoint
 
 
 def exact_quantiles(

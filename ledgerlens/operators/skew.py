@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.stats import add_present
+from ledgerlens.session import SHUFFLE_PARTITIONS
 
 MIN_SLICE_ROWS_SETTING = "spark.ledgerlens.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 4_000
@@ -45,9 +46,7 @@ def find_cuts(
     """
     spark = rows.sparkSession
     row_count = rows.count() if row_count is None else row_count
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
+    tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
     slice_rows = max(
         int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
         row_count / min(SLICES_PER_TASK * tasks, MAX_SLICES),

@@ -10,7 +10,7 @@ from ledgerlens.operators.cleaning import filter_types
 from ledgerlens.operators.joins import lookup, prefilter
 from ledgerlens.operators.skew import OrderedGroups
 from ledgerlens.schema import LABEL
-from ledgerlens.sources.scratch import Settled, checkpoint
+from ledgerlens.scratch import Settled, checkpoint
 
 
 def ranked_verdict() -> Column:

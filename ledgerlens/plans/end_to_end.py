@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import layers, models, profiling, risk_mart
 from ledgerlens.sources import files
+from ledgerlens.sources.exports import read_exports
 from ledgerlens.sources.layers import read_layer
 from ledgerlens.sources.metric_log import MetricLog
 
@@ -25,7 +26,7 @@ _log = logging.getLogger(__name__)
 class _Job(NamedTuple):
     build: Callable[[SparkSession, str, str], object]
     reads: str | None
-    written_last: str = ""
+    folders: Collection[str] = ("",)
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,11 @@ class Lake:
             models.log_stored_run(self.path("model"), self.metric_log)
         return ran
 
+    def score(self, source: str, target: str) -> DataFrame:
+        """Score the new transfers and cash-outs at ``source``, with silver as their history."""
+        arrived = read_exports(self.spark, source)
+        return models.score_loads(self.layer("silver"), arrived, self.path("model"), target)
+
     def is_finished(self, job: str) -> bool:
         """Whether the job's output is complete and at least as new as everything it builds on."""
         finished, upstream = self._finished_at(job), self._jobs[job].reads
@@ -104,18 +110,22 @@ class Lake:
         )
 
     def _finished_at(self, job: str) -> int | None:
-        return files.completed_at(self.spark, f"{self.path(job)}/{self._jobs[job].written_last}")
+        """The time of the job's oldest output, or None if any of them is incomplete."""
+        folders = (f"{self.path(job)}/{name}" for name in self._jobs[job].folders)
+        times = [files.completed_at(self.spark, folder) for folder in folders]
+        return None if None in times else min(times)
 
     @property
     def _jobs(self) -> dict[str, _Job]:
         train = partial(models.train_model, log=self.metric_log)
         mart = partial(risk_mart.build_risk_mart, prefix=self.catalog_prefix)
+        report_folders = [*profiling.REPORTS, profiling.SUMMARY]
         return {
             "bronze": _Job(layers.build_bronze, None),
             "silver": _Job(layers.build_silver, "bronze"),
             "features": _Job(layers.build_features, "silver"),
-            "reports": _Job(profiling.write_profile, "silver", profiling.SUMMARY),
+            "reports": _Job(profiling.write_profile, "silver", report_folders),
             "users": _Job(layers.build_user_features, "silver"),
-            "gold": _Job(mart, "users", risk_mart.CHECKS_FOLDER),
-            "model": _Job(train, "features", models.RUN_RECORD),
+            "gold": _Job(mart, "users", [risk_mart.TABLE_FOLDER, risk_mart.CHECKS_FOLDER]),
+            "model": _Job(train, "features", [models.RUN_RECORD]),
         }

@@ -15,13 +15,14 @@ from pyspark.sql.types import StructType
 from ledgerlens.operators import activity, late_rows, risk, verdicts
 from ledgerlens.operators.cleaning import conform, unseen
 from ledgerlens.operators.days import days_of, on_days
-from ledgerlens.operators.features import fill_numeric
+from ledgerlens.operators.features import fill_numeric, transaction_features
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.profiling import daily_type_stats
 from ledgerlens.schema import LEDGER, USER_FEATURES
+from ledgerlens.scratch import checkpoint
 from ledgerlens.sources.daily_table import DailyTable
 from ledgerlens.sources.keyed_table import KeyedTable
-from ledgerlens.sources.scratch import checkpoint
+from ledgerlens.sources.layers import write_layer
 
 
 def missing_from(table: DailyTable, arrived: DataFrame, lowest: Sequence[str] = ()) -> DataFrame:
@@ -62,6 +63,15 @@ def update_labels(silver: DailyTable, decisions: DataFrame) -> None:
         silver.replace_days(verdicts.apply_verdicts(silver.read(days), winners))
 
 
+def rebuild_features(silver: DailyTable, target: str) -> DataFrame:
+    """Store the feature layer of the maintained table, with its merged rows and corrected labels.
+
+    Merged rows have no id. Within a step they follow the booked ones, by load and then by value.
+    """
+    rows = silver.read().select("first_ingest_time", *LEDGER.names)
+    return write_layer(transaction_features(rows, tie_break=rows.columns), target)
+
+
 def user_table(spark: SparkSession, path: str) -> KeyedTable:
     """Running figures per user, with the risk flag and how the row was last written."""
     derived = StructType.fromDDL("rule_risk_flag int, merge_action string")

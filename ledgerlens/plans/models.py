@@ -15,10 +15,10 @@ from ledgerlens.ml.tuning import PENALTY_GRID
 from ledgerlens.operators.cleaning import filter_types, new_transactions
 from ledgerlens.operators.features import features_of_new_rows
 from ledgerlens.schema import METRIC_COLUMNS
+from ledgerlens.scratch import checkpoint
 from ledgerlens.sources.layers import read_layer, write_layer
 from ledgerlens.sources.metric_log import MetricLog
 from ledgerlens.sources.reports import write_summary
-from ledgerlens.sources.scratch import checkpoint
 
 # Written into the model's folder after the model, so its presence means the model is complete.
 RUN_RECORD = "training_run"

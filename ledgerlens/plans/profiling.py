@@ -31,7 +31,7 @@ def write_profile(spark: SparkSession, silver: str, reports: str) -> DataFrame:
     """Replace every report below ``reports``, and return the summary as stored.
 
     The reports run side by side. Silver is not cached, since each reads only the few Parquet
-    columns it needs. The summary is written last, so its presence means that all are complete.
+    columns it needs.
     """
     started = time.perf_counter()
     transactions = read_layer(spark, silver, TRANSACTION_COLUMNS).select(*TRANSACTION_COLUMNS)

@@ -9,7 +9,7 @@ from ledgerlens.operators.activity import RECEIVER, SENDER, Side
 from ledgerlens.operators.cleaning import filter_types, new_transactions
 from ledgerlens.plans.layers import build_features
 from ledgerlens.schema import LABEL, TRANSACTION_COLUMNS
-from ledgerlens.sources.scratch import scratch_folder
+from ledgerlens.scratch import scratch_folder
 from ledgerlens.sources.tables import read_table, table_path
 
 _SUMMED = ("amount", LABEL)

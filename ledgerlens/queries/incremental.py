@@ -9,8 +9,8 @@ from ledgerlens.operators.cleaning import new_transactions
 from ledgerlens.plans import incremental
 from ledgerlens.plans.models import log_evaluations
 from ledgerlens.schema import LEDGER
+from ledgerlens.scratch import scratch_folder
 from ledgerlens.sources.metric_log import MetricLog
-from ledgerlens.sources.scratch import scratch_folder
 from ledgerlens.sources.tables import read_table
 
 

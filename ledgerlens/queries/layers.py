@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import layers
 from ledgerlens.plans.end_to_end import JOBS, Lake
+from ledgerlens.scratch import scratch_folder, scratch_prefix
 from ledgerlens.sources.exports import restore_exports
-from ledgerlens.sources.scratch import scratch_folder, scratch_prefix
 from ledgerlens.sources.tables import read_table, table_path
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import correlation, outliers, profiling, sketches
 from ledgerlens.operators.features import transaction_features
 from ledgerlens.plans.profiling import write_profile
+from ledgerlens.scratch import scratch_folder
 from ledgerlens.sources.reports import write_report
-from ledgerlens.sources.scratch import scratch_folder
 from ledgerlens.sources.tables import read_table, table_path
 
 

@@ -10,7 +10,7 @@ from ledgerlens.ml.experiments import learned_user_risk
 from ledgerlens.operators import checks, risk
 from ledgerlens.plans.layers import build_user_features
 from ledgerlens.plans.risk_mart import build_risk_mart
-from ledgerlens.sources.scratch import scratch_folder, scratch_prefix
+from ledgerlens.scratch import scratch_folder, scratch_prefix
 from ledgerlens.sources.tables import read_table, table_path
 
 # The thresholds in force, halved and doubled.

@@ -14,10 +14,10 @@ from ledgerlens.operators.correlation import target_correlations
 from ledgerlens.operators.features import fill_numeric, row_features, transaction_features
 from ledgerlens.plans import incremental, models
 from ledgerlens.plans.layers import build_features
-from ledgerlens.schema import LABEL, LEDGER, numeric_columns
+from ledgerlens.schema import LABEL, numeric_columns
+from ledgerlens.scratch import scratch_folder, stash
 from ledgerlens.sources.layers import write_layer
 from ledgerlens.sources.metric_log import MetricLog
-from ledgerlens.sources.scratch import scratch_folder, stash
 from ledgerlens.sources.tables import read_table, table_path
 
 
@@ -155,7 +155,5 @@ def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = incremental.start_silver(ledger, scratch_folder(spark, "silver"))
     incremental.merge_loads(silver, read_table(spark, data_dir, "ledger_bronze"))
     incremental.update_labels(silver, read_table(spark, data_dir, "fraud_verdicts"))
-    merged = silver.read().select("first_ingest_time", *LEDGER.names)
-    # Merged rows have no id. Within a step they follow the booked rows, ordered by their values.
-    write_layer(transaction_features(merged, tie_break=merged.columns), corrected)
+    incremental.rebuild_features(silver, corrected)
     return models.retrain_and_promote(spark, corrected, model, log)

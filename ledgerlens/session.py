@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_PARTITION_BYTES = 16 * 1024 * 1024
+
 # Results never depend on these; the library runs in any session.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,6 +44,15 @@ def build_session(
     return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
 
 
+def partitions_for(spark: SparkSession, size_in_bytes: int) -> int:
+    """A partition count for cached data and stream state, which Spark cannot coalesce by itself.
+
+    It is the session's setting, lowered towards one per core where the data is too small for it.
+    """
+    needed = max(spark.sparkContext.defaultParallelism, size_in_bytes // _MIN_PARTITION_BYTES)
+    return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], parallelism: int
 ) -> list[Result]:

@@ -10,8 +10,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerlens.functions.clock import day_number
 from ledgerlens.operators.days import Days, is_one_of
+from ledgerlens.scratch import small_frame
 from ledgerlens.sources import files
-from ledgerlens.sources.scratch import small_frame
 
 DAY = "day"
 
@@ -46,7 +46,8 @@ class DailyTable:
         """Make ``rows`` the whole content of the days they fall on, leaving other days alone.
 
         ``rows`` may be derived from this table: Spark swaps the folders only after every task
-        has succeeded.
+        has succeeded. The swap is not atomic, so an application killed during it can leave a day
+        in the table's ``.spark-staging`` folder.
         """
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
 

@@ -36,6 +36,12 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total length of the files below ``folder``."""
+    store, location = _locate(spark, folder)
+    return store.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     store, location = _locate(spark, folder)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import METRIC_LOG
+from ledgerlens.scratch import checkpoint, small_frame
 from ledgerlens.sources import files
 from ledgerlens.sources.reports import read_report, write_report
-from ledgerlens.sources.scratch import checkpoint, small_frame
 
 
 @dataclass(frozen=True)

@@ -19,14 +19,20 @@ from ledgerlens.functions.clock import hour_number
 from ledgerlens.functions.reshape import as_rows
 from ledgerlens.functions.stats import total
 from ledgerlens.ml.classifier import score
-from ledgerlens.operators.activity import RECEIVER, SENDER, AccountFeatures, Side
+from ledgerlens.operators.activity import (
+    RECEIVER,
+    SENDER,
+    AccountFeatures,
+    Side,
+    add_account_features,
+)
 from ledgerlens.operators.cleaning import filter_types
 from ledgerlens.operators.features import fill_numeric, fill_sentinel, row_features
 from ledgerlens.operators.joins import lookup, prefilter
 from ledgerlens.operators.late_rows import timed_inflows
 from ledgerlens.schema import LABEL
+from ledgerlens.scratch import Settled, checkpoint
 from ledgerlens.sources.keyed_table import BatchFolders, KeyedTable
-from ledgerlens.sources.scratch import Settled, checkpoint
 from ledgerlens.streaming.control import Progress
 
 _KEYS = ("side", "account")
@@ -77,7 +83,7 @@ def emit_account_history(
     needed = timed_inflows(transactions).select(
         "txn_id", "step", "amount", "nameOrig", "nameDest", LABEL
     )
-    return progress.start(needed.writeStream.foreachBatch(emit))
+    return progress.for_each_batch(needed, emit)
 
 
 def emit_scores(
@@ -96,20 +102,19 @@ def emit_scores(
         target.write(score(model, due).withColumn("step", F.col("given.step")), batch_id)
 
     rows = row_features(filter_types(transactions)).withColumn("given", F.struct("step"))
-    return progress.start(rows.writeStream.foreachBatch(emit))
+    return progress.for_each_batch(rows, emit)
 
 
 def _continue_accounts(
     batch: DataFrame, batch_id: int, state: KeyedTable, wanted: Sequence[AccountFeatures]
 ) -> DataFrame:
     """Record a batch in the state, and return its rows with the ``wanted`` features, filled."""
-    rows = checkpoint(batch)
-    accounts = checkpoint(_advanced_accounts(rows.frame, state, batch_id))
+    rows = checkpoint(batch).frame
+    accounts = checkpoint(_advanced_accounts(rows, state, batch_id))
     state.upsert(accounts.frame, batch_id)
-    result = rows.frame
+    result = add_account_features(rows, wanted)
     for features in wanted:
-        result = features.add_to(result, rows.frame, row_count=rows.rows)
-        result = _carry_over(result, rows.frame, accounts, features.side)
+        result = _carry_over(result, rows, accounts, features.side)
     return fill_numeric(fill_sentinel(result))
 
 

@@ -13,8 +13,8 @@ from ledgerlens.functions.stats import total
 from ledgerlens.operators import late_rows
 from ledgerlens.operators.activity import RECEIVER, hourly_totals
 from ledgerlens.operators.risk import RULE_IN_FORCE, RiskRule, user_features, user_risk
+from ledgerlens.scratch import checkpoint
 from ledgerlens.sources.keyed_table import KeyedTable
-from ledgerlens.sources.scratch import checkpoint
 from ledgerlens.streaming.control import Progress
 
 
@@ -32,7 +32,7 @@ def maintain_user_risk(
 ) -> StreamingQuery:
     """Keep each sender's totals in the state store and upsert those that a batch changes."""
     users = user_risk(user_features(transactions), rule)
-    return progress.start(users.writeStream.outputMode("update").foreachBatch(gold.upsert))
+    return progress.for_each_batch(users, gold.upsert, mode="update")
 
 
 def fraud_monitor_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -66,7 +66,7 @@ def maintain_fraud_monitor(
         spans = all_hours.withColumn("end_step", end_steps).groupBy("end_step", "type")
         report.upsert(spans.agg(*(F.sum(name).alias(name) for name in figures)), batch_id)
 
-    return progress.start(hourly.writeStream.outputMode("complete").foreachBatch(store_spans))
+    return progress.for_each_batch(hourly, store_spans, mode="complete")
 
 
 def receiver_velocity_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -90,4 +90,4 @@ def maintain_receiver_velocity(
         velocity.upsert(late_rows.revised_hours(stored, arrived.frame), batch_id)
 
     inflows = late_rows.timed_inflows(transactions).select("nameDest", "step", "amount")
-    return progress.start(inflows.writeStream.foreachBatch(revise))
+    return progress.for_each_batch(inflows, revise)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -11,9 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlens.functions.flags import flag
 from ledgerlens.functions.stats import sketched_quantiles
+from ledgerlens.scratch import scratch_folder
+from ledgerlens.session import SHUFFLE_PARTITIONS, partitions_for
 from ledgerlens.sources import files
 from ledgerlens.sources.exports import restore_exports, stream_exports
-from ledgerlens.sources.scratch import scratch_folder
+
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -21,16 +25,33 @@ class Progress:
     """Where a stream records what it has read, and how often it looks for more.
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped. Without one it works
-    through what has arrived and then ends, which suits a scheduled job.
+    through what has arrived and then ends, which suits a scheduled job. ``partitions`` replaces
+    the session's shuffle partitions; a stream's state keeps the number it first started with.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start the stream, or resume it if the checkpoint exists."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        # A stream copies the session's settings as it starts, so they can be put back at once.
+        with _STARTING:
+            usual = spark.conf.get(SHUFFLE_PARTITIONS)
+            spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+    def for_each_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
+        """Start handing each batch and its id to ``handle``. After a crash one may come twice."""
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+        return self.start(stream.sparkSession, writer)
 
 
 class Replay:
@@ -65,7 +86,8 @@ class Replay:
 
     def run(self, start: Callable[[Progress], StreamingQuery]) -> None:
         """Land each delivery, then start the job and wait until it has caught up and stopped."""
-        progress = Progress(f"{self.folder}/checkpoint")
+        partitions = partitions_for(self._spark, files.size_in_bytes(self._spark, self.folder))
+        progress = Progress(f"{self.folder}/checkpoint", partitions=partitions)
         pending = {waiting: files.subfolders(self._spark, waiting) for waiting, _ in self._inputs}
         for delivery in range(self._deliveries):
             for waiting, inbox in self._inputs:

@@ -24,7 +24,8 @@ def append_to_bronze(
     """Append a stream of exports to bronze, each file once, with its name and its load time."""
     name = source_file_name() if file_name is None else file_name
     stamped = stamp_ingest(exports.withColumn("file_name", name))
-    return progress.start(stamped.writeStream.format("parquet").option("path", bronze))
+    writer = stamped.writeStream.format("parquet").option("path", bronze)
+    return progress.start(exports.sparkSession, writer)
 
 
 def append_to_silver(bronze: DataFrame, silver: DailyTable, progress: Progress) -> StreamingQuery:
@@ -37,4 +38,4 @@ def append_to_silver(bronze: DataFrame, silver: DailyTable, progress: Progress)
     def add_unseen(batch: DataFrame, _batch_id: int) -> None:
         silver.append(missing_from(silver, batch))
 
-    return progress.start(conform(bronze).writeStream.foreachBatch(add_unseen))
+    return progress.for_each_batch(conform(bronze), add_unseen)

@@ -8,10 +8,10 @@ import pytest
 from ledgerlens.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from ledgerlens.operators.skew import MIN_SLICE_ROWS_SETTING
 from ledgerlens.queries.catalog import all_queries
+from ledgerlens.scratch import checkpoint
 from ledgerlens.session import build_session
-from ledgerlens.sources.scratch import checkpoint
 from tests.awkward_tables import write_awkward_tables
-from tests.support import duck, physical_plan, settings
+from tests.support import duck, physical_plan, settings, write_tables
 
 # Tiny tables take the paths of huge ones: groups are sliced, keys salted and nothing is broadcast.
 AS_IF_LARGE = {
@@ -66,6 +66,11 @@ def awkward_db(awkward_dir):
     return duck(awkward_dir)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):
@@ -94,18 +99,19 @@ def wanted_run(test):
 
 
 @pytest.fixture(scope="session")
-def finished_runs(request, spark, sample_dir, awkward_dir):
+def finished_runs(request, spark, sample_dir, awkward_dir, empty_dir):
     """The outcome of every query that a selected test wants, each run in a session of its own.
 
     On small tables a query mostly waits for planning, so they run side by side.
     """
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
     def run(name, tables):
         session = spark.newSession()
         if tables == "awkward":
             for setting in AS_IF_LARGE.items():
                 session.conf.set(*setting)
-        result = all_queries()[name](session, awkward_dir if tables == "awkward" else sample_dir)
+        result = all_queries()[name](session, folders[tables])
         return checkpoint(result).frame, physical_plan(result)
 
     marked = (test for test in request.session.items if test.get_closest_marker("query"))

@@ -13,8 +13,8 @@ from ledgerlens.plans import layers
 from ledgerlens.queries.layers_sql import EXPORTED_ROWS
 from ledgerlens.queries.typing_sql import VALUES
 from ledgerlens.schema import BRONZE, EXPORT_HEADER, SILVER, TRANSACTION_COLUMNS
+from ledgerlens.scratch import small_frame
 from ledgerlens.sources.exports import read_exports
-from ledgerlens.sources.scratch import small_frame
 from ledgerlens.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, rows_of, settings
 

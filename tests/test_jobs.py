@@ -1,6 +1,7 @@
 """Whole runs: resuming them, replacing a model, and the command line."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,15 +21,24 @@ TO_FEATURES = ["bronze", "silver", "features"]
 EXPORT_TEXT = f"{EXPORT_HEADER}\n1,TRANSFER,5,A,5,0,B,0,5,1,0\n2,CASH_OUT,5,B,5,0,C,0,5,0,0\n"
 
 
-@pytest.fixture
-def source(tmp_path):
-    folder = tmp_path / "exports"
-    folder.mkdir()
+@pytest.fixture(scope="module")
+def source(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("exports")
     for name in ("export.csv", "export_again.csv"):
         (folder / name).write_text(EXPORT_TEXT)
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def lake(spark, source, tmp_path_factory):
+    """The layers of two transactions, and a model fitted on them."""
+    built = Lake(spark, str(tmp_path_factory.mktemp("lake")))
+    built.run(source, TO_FEATURES)
+    features, model = built.path("features"), built.path("model")
+    models.train_model(spark, features, model, built.metric_log, grid=[LIGHT_RIDGE])
+    return built
+
+
 def test_resuming_redoes_exactly_what_is_unfinished_or_out_of_date(spark, source, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     assert lake.run(source, ["bronze", "silver"]) == ["bronze", "silver"]
@@ -47,17 +57,27 @@ def test_resuming_redoes_exactly_what_is_unfinished_or_out_of_date(spark, source
     assert_same_rows(lake.layer("features"), unbroken)
 
 
-def test_a_stop_between_saving_and_logging_still_logs_one_run(spark, source, tmp_path):
-    lake = Lake(spark, str(tmp_path / "lake"))
-    lake.run(source, TO_FEATURES)
-    features, model = lake.path("features"), lake.path("model")
-    models.train_model(spark, features, model, lake.metric_log, grid=[LIGHT_RIDGE])
-    shutil.rmtree(tmp_path / "lake" / "metric_log")
+def test_a_stop_between_saving_and_logging_still_logs_one_run(source, lake):
+    shutil.rmtree(lake.metric_log.path)
     for _ in range(2):
         assert lake.run(source, ["model"], resume=True) == []
     assert rows_of(lake.metric_log.read().select("run_id", "AUC")) == [(1, None)]
 
 
+def test_one_broken_report_makes_the_profiling_job_unfinished(source, lake):
+    lake.run(source, ["reports"])
+    assert lake.is_finished("reports")
+    Path(lake.path("reports"), "type_stats", "_SUCCESS").unlink()
+    assert not lake.is_finished("reports")
+
+
+def test_scoring_exports_skips_what_silver_holds(spark, lake, tmp_path):
+    (tmp_path / "new.csv").write_text(f"{EXPORT_TEXT}3,TRANSFER,,A,5,0,C,0,5,,0\n3,DEBIT,1\n")
+    cli.main(["score", str(tmp_path / "new.csv"), lake.root, str(tmp_path / "scores")])
+    [scored] = spark.read.parquet(str(tmp_path / "scores")).collect()
+    assert (scored.step, scored.amount) == (3, None) and 0 < scored.probability < 1
+
+
 def test_unknown_jobs_are_refused(spark, source, tmp_path):
     with pytest.raises(ValueError, match="unknown jobs"):
         Lake(spark, str(tmp_path)).run(source, ["platinum"])

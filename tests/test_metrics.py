@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.ml import metrics
 from ledgerlens.queries import evaluation
-from ledgerlens.sources.scratch import small_frame
+from ledgerlens.scratch import small_frame
 from ledgerlens.sources.tables import read_table
 from tests.support import physical_plan, rows_of
 

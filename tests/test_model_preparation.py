@@ -13,7 +13,7 @@ from ledgerlens.ml import prepare, selection
 from ledgerlens.ml.binning import QuantileBins
 from ledgerlens.ml.prepare import MODEL_INPUTS, ClassSizes
 from ledgerlens.queries.training_sql import SPLIT_FEATURES
-from ledgerlens.sources.scratch import small_frame
+from ledgerlens.scratch import small_frame
 from tests.support import assert_near_rank, rows_of
 
 

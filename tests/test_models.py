@@ -14,7 +14,7 @@ from ledgerlens.queries.features_sql import RISKY, features_of
 from ledgerlens.queries.training_sql import SPLIT_FEATURES
 from ledgerlens.queries.typing_sql import NEW_TRANSACTIONS
 from ledgerlens.schema import TRANSACTION_COLUMNS
-from ledgerlens.sources.scratch import stash
+from ledgerlens.scratch import stash
 from tests.exact_models import ExactRidge, class_weights
 from tests.support import assert_same_rows, rows_of
 

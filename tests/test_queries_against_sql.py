@@ -22,3 +22,13 @@ def test_query_equals_its_definition(result, db, name):
     expected = db.sql(definition(name))
     assert result.columns == expected.columns
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_definition_on_empty_tables(result, db, name):
+    assert_same_rows(result, db.sql(definition(name)))
+
+
+def test_no_query_leaves_anything_cached_on_executors(spark, finished_runs):
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

@@ -13,7 +13,7 @@ from ledgerlens.operators.quantiles import column_quantiles
 from ledgerlens.plans.profiling import REPORTS, write_profile
 from ledgerlens.queries import reports, reports_sql
 from ledgerlens.queries.features_sql import RISKY, TRANSACTION_FEATURES
-from ledgerlens.sources.scratch import small_frame
+from ledgerlens.scratch import small_frame
 from ledgerlens.sources.tables import table_path
 from tests.support import assert_near_rank, assert_same_rows, ledger_of, rows_of
 

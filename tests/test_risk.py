@@ -5,7 +5,7 @@ import logging
 from ledgerlens.operators import checks, risk
 from ledgerlens.plans.risk_mart import GOLD_TABLE, STAGING_VIEW, build_risk_mart
 from ledgerlens.schema import USER_FEATURES
-from ledgerlens.sources.scratch import small_frame
+from ledgerlens.scratch import small_frame
 from tests.support import assert_same_rows, ledger_of, rows_of
 
 USERS = [

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import joins
 from ledgerlens.operators.skew import MIN_SLICE_ROWS_SETTING, SLICE, OrderedGroups, join_null_safe
-from ledgerlens.sources.scratch import small_frame
+from ledgerlens.scratch import small_frame
 from tests.support import assert_same_rows, physical_plan, rows_of, settings
 
 ROWS = 90_000

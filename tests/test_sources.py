@@ -6,15 +6,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
+from ledgerlens import scratch
 from ledgerlens.queries.layers_sql import EXPORTED_ROWS
 from ledgerlens.schema import EXPORT_HEADER, LEDGER
-from ledgerlens.sources import exports, scratch
+from ledgerlens.scratch import small_frame
+from ledgerlens.sources import exports
 from ledgerlens.sources.daily_table import DailyTable
 from ledgerlens.sources.keyed_table import KeyedTable
 from ledgerlens.sources.layers import read_layer, write_layer
 from ledgerlens.sources.metric_log import MetricLog
 from ledgerlens.sources.reports import write_report
-from ledgerlens.sources.scratch import small_frame
 from ledgerlens.sources.tables import read_table
 from tests.support import assert_same_rows, ledger_of, physical_plan, rows_of
 

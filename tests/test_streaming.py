@@ -1,5 +1,6 @@
 """Streams under restarts, repeated batches and late rows."""
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from ledgerlens.queries.layers_sql import EXPORTED_ROWS
 from ledgerlens.queries.typing_sql import LEDGER_AND_NEW
 from ledgerlens.schema import EXPORT_HEADER, LEDGER
 from ledgerlens.sources.exports import stream_exports
-from ledgerlens.streaming import accounts, alerts, layers
+from ledgerlens.streaming import accounts, aggregates, alerts, layers
 from ledgerlens.streaming.control import Progress, Replay
 from tests.support import assert_same_rows, ledger_of, rows_of
 
@@ -94,6 +95,14 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     assert rows_of(spark.read.parquet(bronze).select("step", "file_name")) == [("7", "day 1+2.csv")]
 
 
+def test_state_partitions_can_be_chosen_without_changing_the_session(spark, tmp_path):
+    inbox, gold = Inbox(spark, tmp_path), aggregates.user_risk_table(spark, str(tmp_path / "gold"))
+    inbox.progress = replace(inbox.progress, partitions=2)
+    inbox.deliver(partial(aggregates.maintain_user_risk, inbox.stream, gold), (1, 5.0))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_account_history_refuses_rows_out_of_order(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     state = accounts.account_state_table(spark, str(tmp_path / "state"))
