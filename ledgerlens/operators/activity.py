@@ -82,8 +82,9 @@ class AccountFeatures(NamedTuple):
 class AccountTimelines:
     """The accounts of one side in ``rows``, prepared for adding features to those rows.
 
-    An ordinary account is one window. A busy account is divided into cells, one per slice and
-    hour. Its rows look only at their own cell, and the cells' totals supply what came before.
+    An ordinary account is one window. A busy account is divided into cells: its hours, and slices
+    of any hour that is still too large. Its rows look only at their own cell, and the cells'
+    totals supply what came before.
     """
 
     def __init__(
@@ -96,7 +97,8 @@ class AccountTimelines:
         self._wanted, self._side = wanted, wanted.side
         account, ties = wanted.side.account, tie_break or default_tie_break(rows)
         self._ties = [name for name in ties if name not in ("step", account)]
-        self._groups = OrderedGroups(rows, [account], ["step", *self._ties], row_count)
+        order = ["step", *self._ties]
+        self._groups = OrderedGroups(rows, [account], order, row_count, cut_ties_only=True)
         self._cells = self._before_each_cell() if self._groups.has_hot_groups else None
 
     def add_features(self, df: DataFrame) -> DataFrame:
@@ -145,7 +147,7 @@ class AccountTimelines:
             merged[name] = add_present(F.col(_before(name)), F.col(name))
         if self._wanted.recency:
             merged[side.prev_step] = F.coalesce(side.prev_step, _before(side.prev_step))
-        # No cell is larger than a slice, so this join has no hot key even where it shuffles.
+        # Cells are small, so this join has no hot key even where it shuffles.
         joined = join_null_safe(local, self._cells, [side.account, SLICE, "step"], "left")
         return joined.withColumns(merged)
 

@@ -52,20 +52,25 @@ def lookup(
         return join_null_safe(rows, F.broadcast(settled.frame), keys, how)
     salting = Salting(rows if keys_from is None else keys_from, keys)
     salted = salting.spread(rows), salting.repeat(settled.frame)
-    return join_null_safe(*salted, [*keys, SALT], how).drop(SALT)
+    return join_null_safe(*salted, salting.join_keys, how).drop(SALT)
 
 
 class Salting:
     """Divides each key that is hot in ``rows`` among as many tasks as its size calls for.
 
-    Join :meth:`spread` rows to a :meth:`repeat` table on the keys and ``_salt``. Other keys have
-    one salt, so the table grows by a bounded number of rows.
+    Join :meth:`spread` rows to a :meth:`repeat` table on :attr:`join_keys`. Other keys have one
+    salt, so the table grows by a bounded number of rows.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> None:
         self._keys = keys
         self._salts = Counter(cut["group"] for cut in find_cuts(rows, keys, row_count=row_count))
 
+    @property
+    def join_keys(self) -> list[str]:
+        """The keys, followed by the salt column if any key is hot."""
+        return [*self._keys, SALT] if self._salts else list(self._keys)
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt. It depends on the row alone, so a retried task repeats it."""
         return self._salted(rows, F.pmod(F.xxhash64(*rows.columns), F.col("_salts")))
@@ -76,7 +81,7 @@ class Salting:
 
     def _salted(self, df: DataFrame, salt: Column) -> DataFrame:
         if not self._salts:
-            return df.withColumn(SALT, F.lit(0))
+            return df
         # One row per hot key, which the number of cuts bounds.
         hot = small_frame(df.sparkSession, self._salts.items(), "_group long, _salts long")
         counted = df.join(F.broadcast(hot), group_hash(self._keys) == F.col("_group"), "left")

@@ -17,7 +17,7 @@ from ledgerlens.functions.flags import is_fraud
 from ledgerlens.functions.reshape import as_rows
 from ledgerlens.functions.stats import total
 from ledgerlens.operators.cleaning import filter_types, positives
-from ledgerlens.operators.joins import SALT, Salting, lookup
+from ledgerlens.operators.joins import Salting, lookup
 from ledgerlens.scratch import Settled, checkpoint, stash
 from ledgerlens.session import partitions_for
 
@@ -116,13 +116,13 @@ def fraud_rings(ledger: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _following(edges: Settled) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def following(edges: Settled) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins per-``account`` values to the edges leaving those accounts.
 
     The edges are shuffled and sorted once and cached, so that each call moves only the values.
     """
-    keys = ["source", SALT]
     salting = Salting(edges.frame, ["source"], edges.rows)
+    keys = salting.join_keys
     partitions = partitions_for(edges.frame.sparkSession, edges.bytes)
     spread = salting.spread(edges.frame).repartition(partitions, *keys)
     placed = spread.sortWithinPartitions(*keys).persist()
@@ -154,7 +154,7 @@ def trace_funds(ledger: DataFrame) -> DataFrame:
         .groupBy("source", "target", "step")
         .agg(F.count("*").alias("tainted"))
     )
-    with _following(stash(onward)) as follow:
+    with following(stash(onward)) as follow:
 
         def tainted_by(accounts: DataFrame) -> DataFrame:
             leaving = follow(accounts.select("account", "first_step"))
@@ -223,7 +223,7 @@ def propagate_risk(ledger: DataFrame, iterations: int = 10, own_weight: float =
         )
 
     scores = blend(edges.frame.withColumn("risk", F.lit(0.0)), weight=1.0)
-    with _following(edges) as follow:
+    with following(edges) as follow:
         for left in reversed(range(iterations)):
             scores = blend(follow(scores.select("account", "risk")), own_weight)
             if left % _ITERATIONS_PER_CHECKPOINT == 0:

@@ -57,9 +57,14 @@ def find_cuts(
     sample = positions.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
     spacing = int(min(SAMPLES_PER_SLICE, slice_rows))
     spaced = F.filter(F.sort_array(F.collect_list(_POSITION)), lambda _, at: at % spacing == 0)
-    candidates = json.loads(sample.agg(F.to_json(spaced)).first()[0])
-    per_group = Counter(cut["group"] for cut in candidates)
-    return [cut for cut in candidates if per_group[cut["group"]] > 1]
+    return _sharing(json.loads(sample.agg(F.to_json(spaced)).first()[0]), "group")
+
+
+def _sharing(cuts: list[dict], *fields: str) -> list[dict]:
+    """The cuts that agree with another one in ``fields``, and so enclose a whole slice."""
+    values = [tuple(map(cut.get, fields)) for cut in cuts]
+    counts = Counter(values)
+    return [cut for cut, value in zip(cuts, values, strict=True) if counts[value] > 1]
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -90,6 +95,9 @@ class OrderedGroups:
 
     ``order`` must leave no ties between rows that differ. ``rows`` is scanned several times, a
     few columns at a time, so pass a stored table or a checkpoint rather than a costly plan.
+
+    A caller that divides hot groups by the first order column anyway can ask for
+    ``cut_ties_only``: slices are then cut only where a single value of it is still too large.
     """
 
     def __init__(
@@ -98,21 +106,24 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         row_count: int | None = None,
+        cut_ties_only: bool = False,
     ) -> None:
         self.rows = rows
         self.keys = list(keys)
         self.order = list(order)
-        self._cuts = find_cuts(rows, keys, order, row_count)
+        cuts = find_cuts(rows, keys, order, row_count)
+        self._hot_groups = sorted({cut["group"] for cut in cuts})
+        self._cuts = _sharing(cuts, "group", "order0") if cut_ties_only else cuts
 
     @property
     def has_hot_groups(self) -> bool:
-        """Whether any group is cut into slices."""
-        return bool(self._cuts)
+        """Whether any group is too large for one task."""
+        return bool(self._hot_groups)
 
     @cached_property
     def is_hot(self) -> Column:
-        """Whether a row belongs to a group that is cut into slices."""
-        return group_hash(self.keys).isin(sorted({cut["group"] for cut in self._cuts}))
+        """Whether a row belongs to a group that is too large for one task."""
+        return group_hash(self.keys).isin(self._hot_groups)
 
     def sliced(self, df: DataFrame) -> DataFrame:
         """Add ``_slice``, which never falls along a group's order and is 0 in ordinary groups."""

@@ -1,9 +1,11 @@
 """The feature layer on hand-worked rows, and the properties that make it safe to train on."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import features
+from ledgerlens.operators import activity, features
 from ledgerlens.operators.skew import MIN_SLICE_ROWS_SETTING
 from ledgerlens.sources.tables import read_table
 from tests.support import assert_same_rows, ledger_of, physical_plan, rows_of, settings
@@ -74,6 +76,24 @@ def test_later_rows_never_change_earlier_features(spark, awkward_dir, as_if_larg
     )
 
 
+def test_a_third_of_all_rows_in_one_hour_of_one_account(spark):
+    copies = F.col("id") % 3 == 0
+    rows = spark.range(90_000).select(
+        F.col("id").alias("txn_id"),
+        F.when(copies, 7).otherwise(F.col("id") % 50).cast("int").alias("step"),
+        F.when(copies | (F.col("id") == 8), "hot").otherwise(F.hex("id")).alias("nameDest"),
+        F.lit(2.0).alias("amount"),
+        F.lit(0).alias("isFraud"),
+    )
+    wanted = activity.AccountFeatures(activity.RECEIVER, history=True, velocity_spans=[1])
+    hot = activity.add_account_features(rows, [wanted]).where("nameDest = 'hot'")
+    assert_same_rows(
+        hot.select("txn_id", "dest_count_past", "dest_amount_sum_1h"),
+        [(3 * before, before, 0.0) for before in range(30_000)] + [(8, 30_000, 60_000.0)],
+    )
+    assert re.search(r"Exchange hashpartitioning\(nameDest#\d+, _slice", physical_plan(hot))
+
+
 def test_without_hot_accounts_there_is_one_shuffle_and_sort_per_side(spark, sample_dir):
     with settings(spark, {MIN_SLICE_ROWS_SETTING: 10**9}):
         plan = physical_plan(features.transaction_features(read_table(spark, sample_dir, "ledger")))

@@ -1,9 +1,12 @@
 """Network algorithms on the shapes that are hard for them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import network
-from tests.support import assert_same_rows, ledger_of, rows_of
+from ledgerlens.operators.joins import SALT
+from ledgerlens.scratch import stash
+from tests.support import assert_same_rows, ledger_of, physical_plan, rows_of, settings
 
 LINKS = "nameOrig nameDest step isFraud"
 
@@ -49,3 +52,17 @@ def test_risk_moves_one_hop_per_iteration(spark):
     ]
     with pytest.raises(ValueError, match="at least one"):
         network.propagate_risk(ledger, iterations=0)
+
+
+@pytest.mark.parametrize("hub_share", [0, 1 / 3])
+def test_following_edges_shuffles_the_values_and_not_the_edges(spark, hub_share):
+    source = F.when(F.col("id") < 60_000 * hub_share, 0).otherwise(F.col("id"))
+    edges = stash(spark.range(60_000).select(source.alias("source"), F.col("id").alias("target")))
+    values = spark.range(60_000).toDF("account")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with network.following(edges) as follow:
+            joined = follow(values)
+            assert len(joined.collect()) == 60_000
+            final_plan = physical_plan(joined).split("\n+- == Initial Plan ==")[0]
+    assert final_plan.count("ENSURE_REQUIREMENTS") == 1
+    assert (SALT in final_plan) == bool(hub_share)
