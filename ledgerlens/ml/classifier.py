@@ -9,16 +9,21 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.flags import ALERT_THRESHOLD, flag
 from ledgerlens.ml.prepare import MODEL_INPUTS, WEIGHT, ClassSizes, class_sizes, with_class_weights
 from ledgerlens.schema import LABEL
 from ledgerlens.scratch import small_frame
+from ledgerlens.sources import files
 
 VECTOR = "input_vector"
 
+# Training jobs describe their run in this folder of the model, once the model is complete.
+RUN_RECORD = "training_run"
+_MODEL_FOLDERS = ("metadata", "stages", RUN_RECORD)
+
 # Each solver step is a Spark job, and on fewer rows than this a task is mostly overhead.
 _MIN_ROWS_PER_TASK = 100_000
 
@@ -82,7 +87,8 @@ def fit_classifier(
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Replace the model stored at ``path``."""
-    model.write().overwrite().save(path)
+    folder = files.replaceable(SparkSession.active(), path, also=_MODEL_FOLDERS)
+    model.write().overwrite().save(folder)
 
 
 def load_model(path: str) -> PipelineModel:

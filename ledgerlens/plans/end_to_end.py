@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.ml.classifier import RUN_RECORD
 from ledgerlens.plans import layers, models, profiling, risk_mart
 from ledgerlens.sources import files
 from ledgerlens.sources.exports import read_exports
@@ -127,5 +128,5 @@ class Lake:
             "reports": _Job(profiling.write_profile, "silver", report_folders),
             "users": _Job(layers.build_user_features, "silver"),
             "gold": _Job(mart, "users", [risk_mart.TABLE_FOLDER, risk_mart.CHECKS_FOLDER]),
-            "model": _Job(train, "features", [models.RUN_RECORD]),
+            "model": _Job(train, "features", [RUN_RECORD]),
         }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.ml import metrics
-from ledgerlens.ml.classifier import Penalty, load_model, save_model, score
+from ledgerlens.ml.classifier import RUN_RECORD, Penalty, load_model, save_model, score
 from ledgerlens.ml.prepare import MODEL_INPUTS, TimeSplit, time_cutoff, time_split
 from ledgerlens.ml.training import TrainingRun, evaluate_model, train
 from ledgerlens.ml.tuning import PENALTY_GRID
@@ -20,8 +20,6 @@ from ledgerlens.sources.layers import read_layer, write_layer
 from ledgerlens.sources.metric_log import MetricLog
 from ledgerlens.sources.reports import write_summary
 
-# Written into the model's folder after the model, so its presence means the model is complete.
-RUN_RECORD = "training_run"
 _RUN_SCHEMA = ", ".join(
     [
         "run_id long, cutoff_step int, reg_param double, l1_ratio double, train_rows long",

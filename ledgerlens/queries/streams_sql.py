@@ -1,9 +1,10 @@
 """What the streams must arrive at once everything has been delivered, stated in DuckDB SQL."""
 
 from ledgerlens.queries.evaluation_sql import WINNING_VERDICTS
-from ledgerlens.queries.features_sql import features_of
+from ledgerlens.queries.features_sql import RISKY, features_of, velocity_of
 from ledgerlens.queries.layers_sql import CLEAN_SILVER
 from ledgerlens.queries.risk_sql import USER_FEATURES, user_risk_of
+from ledgerlens.queries.typing_sql import LEDGER_AND_NEW
 
 _TIMED_FEATURES = features_of("(SELECT * FROM ledger WHERE step IS NOT NULL)")
 
@@ -38,3 +39,15 @@ SELECT txn_id, model_name, score, verdict_id,
 FROM model_scores LEFT JOIN ({WINNING_VERDICTS}) AS won USING (txn_id)
 WHERE score > 0.5
 """
+
+# The provisional alerts that stand at the end. Those withdrawn depend on the order of arrival.
+SUSPECT_INFLOWS = f"""
+SELECT step, type, amount, nameOrig, nameDest, dest_tx_count_24h,
+    dest_amount_sum_24h / nullif(dest_tx_count_24h, 0) AS usual_amount
+FROM (
+    SELECT *, {velocity_of("nameDest", "dest", 24)} FROM ({LEDGER_AND_NEW})
+    WHERE {RISKY} AND step IS NOT NULL
+)
+WHERE txn_id IS NULL AND NOT isnan(amount) AND amount >= 1000
+    AND amount > 3 * coalesce(usual_amount, 0)
+"""

@@ -36,6 +36,7 @@ class DailyTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
+        files.replaceable(self.spark, self.path, also=[f"{DAY}="])
         self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:

@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 # Spark writes this file last, once every part of a dataset is in place.
 SUCCESS_MARKER = "_SUCCESS"
 
+_WRITTEN_BY_SPARK = ("part-", SUCCESS_MARKER, "_temporary", "spark-staging-")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path. A catalog would take a relative one to lie in its warehouse."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     store, location = _locate(spark, path)
@@ -27,6 +36,21 @@ def completed_at(spark: SparkSession, folder: str) -> int | None:
     return store.getFileStatus(marker).getModificationTime() if store.exists(marker) else None
 
 
+def replaceable(spark: SparkSession, path: str, also: Sequence[str] = ()) -> str:
+    """Return ``path`` if it is free or holds only what a Spark write leaves; otherwise raise.
+
+    Spark's overwrite mode empties whatever folder it is given, so a mistyped path could cost far
+    more than one table. ``also`` lists the beginnings of further names that belong there.
+    """
+    store, location = _locate(spark, path)
+    if store.exists(location) and completed_at(spark, path) is None:
+        for entry in store.listStatus(location):
+            name = entry.getPath().getName()
+            if not name.removeprefix(".").startswith((*_WRITTEN_BY_SPARK, *also)):
+                raise FileExistsError(f"not replacing {path}, which holds {name}")
+    return path
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the folders directly inside ``folder``; empty if it does not exist."""
     store, location = _locate(spark, folder)

@@ -19,7 +19,7 @@ def read_layer(spark: SparkSession, path: str, required: Iterable[str] = ()) ->
 
 def write_layer(df: DataFrame, path: str) -> DataFrame:
     """Replace the layer at ``path`` and return it as stored."""
-    df.write.parquet(path, mode="overwrite")
+    df.write.parquet(files.replaceable(df.sparkSession, path), mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -31,5 +31,6 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Rebuild the catalog table ``name`` with its files at ``path``, and return it as stored."""
-    df.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+    folder = files.qualified(df.sparkSession, files.replaceable(df.sparkSession, path))
+    df.write.saveAsTable(name, format="parquet", mode="overwrite", path=folder)
     return df.sparkSession.table(name)

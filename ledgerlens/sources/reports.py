@@ -22,7 +22,8 @@ def write_report(report: DataFrame, path: str, mode: str = "overwrite") -> DataF
 
     The single file is written by a single task, so this is for aggregates and not for layers.
     """
-    report.coalesce(1).write.options(**files.own_attempt()).csv(path, mode=mode, **_WRITE_OPTIONS)
+    writer = report.coalesce(1).write.options(**files.own_attempt(), **_WRITE_OPTIONS)
+    writer.csv(files.replaceable(report.sparkSession, path), mode=mode)
     return read_report(report.sparkSession, path, report.schema)
 
 
@@ -33,5 +34,6 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 def write_summary(summary: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with a one-row frame as a JSON document, and return it as stored."""
-    summary.coalesce(1).write.json(path, mode="overwrite", ignoreNullFields=False)
+    folder = files.replaceable(summary.sparkSession, path)
+    summary.coalesce(1).write.json(folder, mode="overwrite", ignoreNullFields=False)
     return summary.sparkSession.read.json(path, schema=summary.schema)

@@ -13,10 +13,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ledgerlens.functions.flags import flag
 from ledgerlens.functions.stats import sketched_quantiles
 from ledgerlens.scratch import scratch_folder
-from ledgerlens.session import SHUFFLE_PARTITIONS, partitions_for
+from ledgerlens.session import SHUFFLE_PARTITIONS, partitions_for, temporary_settings
 from ledgerlens.sources import files
 from ledgerlens.sources.exports import restore_exports, stream_exports
 
+# The jobs' state never expires, so it is kept off the heap unless the session says otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _STARTING = threading.Lock()
 
 
@@ -39,12 +46,11 @@ class Progress:
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
         # A stream copies the session's settings as it starts, so they can be put back at once.
         with _STARTING:
-            usual = spark.conf.get(SHUFFLE_PARTITIONS)
-            spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or usual)
-            try:
+            own = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+            if self.partitions:
+                own[SHUFFLE_PARTITIONS] = self.partitions
+            with temporary_settings(spark, own):
                 return writer.start()
-            finally:
-                spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"

@@ -90,7 +90,7 @@ def _bronze(rng, ledger):
 def _lines(rng):
     files = {name: [EXPORT_HEADER] for name in [*FILE_NAMES, "header_only.csv"]}
     files["blank_header.csv"] = ["", "1,TRANSFER,5.0"]
-    files["other_header.csv"] = [EXPORT_HEADER.upper(), "2,CASH_OUT,6.0"]
+    files["other_header.csv"] = [EXPORT_HEADER.upper(), "2,CASH_OUT,6.0", "###,a\\b,null"]
     rows = [_transaction(rng, range(1, 60)) for _ in range(400)]
     for row in rows + rng.choices(rows, k=80):
         files[rng.choice(FILE_NAMES)].append(_line(rng, row))

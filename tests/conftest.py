@@ -9,9 +9,9 @@ from ledgerlens.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from ledgerlens.operators.skew import MIN_SLICE_ROWS_SETTING
 from ledgerlens.queries.catalog import all_queries
 from ledgerlens.scratch import checkpoint
-from ledgerlens.session import build_session
+from ledgerlens.session import build_session, temporary_settings
 from tests.awkward_tables import write_awkward_tables
-from tests.support import duck, physical_plan, settings, write_tables
+from tests.support import duck, physical_plan, write_tables
 
 # Tiny tables take the paths of huge ones: groups are sliced, keys salted and nothing is broadcast.
 AS_IF_LARGE = {
@@ -32,6 +32,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             # Thousands of tiny jobs never repay the optimising compiler.
             "spark.driver.extraJavaOptions": (
@@ -73,7 +74,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 

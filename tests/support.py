@@ -1,7 +1,6 @@
 """Building small frames and comparing results."""
 
 import math
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -20,22 +19,6 @@ def duck(data_dir):
     return connection
 
 
-@contextmanager
-def settings(spark, values):
-    """Change Spark settings for the duration of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def as_arrow(records, schema):
     return pa.Table.from_pylist(list(records), to_arrow_schema(schema))
 

@@ -14,9 +14,10 @@ from ledgerlens.queries.layers_sql import EXPORTED_ROWS
 from ledgerlens.queries.typing_sql import VALUES
 from ledgerlens.schema import BRONZE, EXPORT_HEADER, SILVER, TRANSACTION_COLUMNS
 from ledgerlens.scratch import small_frame
+from ledgerlens.session import temporary_settings
 from ledgerlens.sources.exports import read_exports
 from ledgerlens.sources.tables import read_table, table_path
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of
 
 EXPORT_TEXT = f"""{EXPORT_HEADER}
 1,TRANSFER,100.0,C1,100.0,0.0,D1,0.0,100.0,1,0
@@ -45,7 +46,7 @@ def export(tmp_path):
 @pytest.mark.parametrize("ansi", [True, False])
 @pytest.mark.parametrize(("data_type", "expected"), SPELLINGS)
 def test_parsing_does_not_depend_on_ansi_mode(spark, ansi, data_type, expected):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         texts = small_frame(spark, [(text,) for text in expected], "text string")
         assert dict(rows_of(texts.select("text", parse("text", data_type)))) == expected
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import activity, features
 from ledgerlens.operators.skew import MIN_SLICE_ROWS_SETTING
+from ledgerlens.session import temporary_settings
 from ledgerlens.sources.tables import read_table
-from tests.support import assert_same_rows, ledger_of, physical_plan, rows_of, settings
+from tests.support import assert_same_rows, ledger_of, physical_plan, rows_of
 
 TIMELINE = [
     (1, "TRANSFER", 10.0, "C1", "D1", 0),
@@ -95,13 +96,13 @@ def test_a_third_of_all_rows_in_one_hour_of_one_account(spark):
 
 
 def test_without_hot_accounts_there_is_one_shuffle_and_sort_per_side(spark, sample_dir):
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: 10**9}):
+    with temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: 10**9}):
         plan = physical_plan(features.transaction_features(read_table(spark, sample_dir, "ledger")))
     assert (plan.count("Exchange "), plan.count("Sort "), plan.count("Join ")) == (2, 2, 0)
     assert "PushedFilters: [In(type" in plan
 
 
 def test_hot_accounts_add_no_shuffle_of_the_transactions(spark, sample_dir):
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: 200}):
+    with temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: 200}):
         plan = physical_plan(features.transaction_features(read_table(spark, sample_dir, "ledger")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import network
 from ledgerlens.operators.joins import SALT
 from ledgerlens.scratch import stash
-from tests.support import assert_same_rows, ledger_of, physical_plan, rows_of, settings
+from ledgerlens.session import temporary_settings
+from tests.support import assert_same_rows, ledger_of, physical_plan, rows_of
 
 LINKS = "nameOrig nameDest step isFraud"
 
@@ -59,7 +60,7 @@ def test_following_edges_shuffles_the_values_and_not_the_edges(spark, hub_share)
     source = F.when(F.col("id") < 60_000 * hub_share, 0).otherwise(F.col("id"))
     edges = stash(spark.range(60_000).select(source.alias("source"), F.col("id").alias("target")))
     values = spark.range(60_000).toDF("account")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         with network.following(edges) as follow:
             joined = follow(values)
             assert len(joined.collect()) == 60_000

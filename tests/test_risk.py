@@ -1,11 +1,13 @@
 """The risk rule, its checks and the mart."""
 
 import logging
+import os
 
 from ledgerlens.operators import checks, risk
 from ledgerlens.plans.risk_mart import GOLD_TABLE, STAGING_VIEW, build_risk_mart
 from ledgerlens.schema import USER_FEATURES
 from ledgerlens.scratch import small_frame
+from ledgerlens.sources.tables import table_path
 from tests.support import assert_same_rows, ledger_of, rows_of
 
 USERS = [
@@ -36,6 +38,12 @@ def test_mart_is_rebuilt_and_a_failed_check_only_reported(spark, tmp_path, caplo
     assert "check not_null failed on user_id for 1 of 5 rows" in caplog.text
 
 
+def test_a_relative_mart_folder_does_not_end_up_in_the_warehouse(spark, awkward_dir, tmp_path):
+    users = table_path(awkward_dir, "user_extract")
+    build_risk_mart(spark, users, os.path.relpath(tmp_path), prefix="relative_")
+    assert (tmp_path / "user_risk" / "_SUCCESS").exists()
+
+
 def test_null_passes_the_accepted_values_check(spark):
     flags = small_frame(spark, [(0,), (1,), (None,), (7,), (7,)], "flag int")
     suite = [checks.AcceptedValues("flag", (0, 1)), checks.NotNull("flag")]

@@ -4,15 +4,15 @@ import itertools
 import math
 
 import pytest
-from hypothesis import HealthCheck, given
-from hypothesis import settings as search_settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import joins
 from ledgerlens.operators.skew import MIN_SLICE_ROWS_SETTING, SLICE, OrderedGroups, join_null_safe
 from ledgerlens.scratch import small_frame
-from tests.support import assert_same_rows, physical_plan, rows_of, settings
+from ledgerlens.session import SHUFFLE_PARTITIONS, temporary_settings
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 ROWS = 90_000
 
@@ -42,7 +42,7 @@ def spark_order(row):
 
 
 @given(EVENTS)
-@search_settings(
+@settings(
     max_examples=8,
     deadline=None,
     database=None,
@@ -73,7 +73,7 @@ def test_a_third_of_all_rows_in_one_hour_of_one_key_is_spread(skewed):
 
 def test_thousands_of_slices_still_plan_and_add_up(spark):
     numbers = spark.range(ROWS)
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: 16, "spark.sql.shuffle.partitions": 4000}):
+    with temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: 16, SHUFFLE_PARTITIONS: 4000}):
         groups = OrderedGroups(numbers, [], ["id"])
     assert groups.sliced(numbers).select(SLICE).distinct().count() > 4000
     counted = groups.preceding({"before": F.lit(1)})
@@ -104,7 +104,7 @@ def test_a_table_is_broadcast_only_while_its_bytes_fit(spark, skewed):
         return physical_plan(joins.lookup(skewed, table.toDF("key", "text"), ["key"]))
 
     limits = {joins.MAX_BROADCAST_BYTES_SETTING: 5000, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, limits):
+    with temporary_settings(spark, limits):
         assert "SortMergeJoin" not in plan_with(10)
         assert "SortMergeJoin" in plan_with(1000)
 
@@ -112,5 +112,5 @@ def test_a_table_is_broadcast_only_while_its_bytes_fit(spark, skewed):
 def test_prefilter_keeps_every_match_and_gives_way_when_too_large(spark, skewed):
     wanted = small_frame(spark, [(None,), (7000,)], "key int")
     assert joins.prefilter(skewed, wanted, ["key"]).count() == ROWS / 3 + 5
-    with settings(spark, {joins.MAX_BROADCAST_BYTES_SETTING: 1}):
+    with temporary_settings(spark, {joins.MAX_BROADCAST_BYTES_SETTING: 1}):
         assert joins.prefilter(skewed, wanted, ["key"]) is skewed

@@ -49,6 +49,15 @@ def test_half_written_and_incomplete_layers_are_refused(spark, tmp_path):
         read_layer(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("write", [write_layer, write_report])
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="holds notes.txt"):
+            write(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_metric_log_only_ever_adds_files_and_ignores_retries(spark, tmp_path):
     log = MetricLog(spark, str(tmp_path / "log"))
     assert log.last_run_id() == 0

@@ -1,5 +1,6 @@
 """Streams under restarts, repeated batches and late rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -9,25 +10,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerlens.queries import streams, streams_sql
-from ledgerlens.queries.features_sql import RISKY, velocity_of
 from ledgerlens.queries.layers_sql import EXPORTED_ROWS
-from ledgerlens.queries.typing_sql import LEDGER_AND_NEW
 from ledgerlens.schema import EXPORT_HEADER, LEDGER
 from ledgerlens.sources.exports import stream_exports
 from ledgerlens.streaming import accounts, aggregates, alerts, layers
 from ledgerlens.streaming.control import Progress, Replay
 from tests.support import assert_same_rows, ledger_of, rows_of
 
-SUSPECT_INFLOWS = f"""
-SELECT step, type, amount, nameOrig, nameDest, dest_tx_count_24h,
-    dest_amount_sum_24h / nullif(dest_tx_count_24h, 0) AS usual_amount
-FROM (
-    SELECT *, {velocity_of("nameDest", "dest", 24)} FROM ({LEDGER_AND_NEW})
-    WHERE {RISKY} AND step IS NOT NULL
-)
-WHERE txn_id IS NULL AND NOT isnan(amount) AND amount >= 1000
-    AND amount > 3 * coalesce(usual_amount, 0)
-"""
+STATED = {name.lower(): sql for name, sql in vars(streams_sql).items() if name.startswith("STREAM")}
 
 
 class CrashingReplay(Replay):
@@ -63,20 +53,24 @@ class Inbox:
         start(self.progress).awaitTermination()
 
 
-@pytest.fixture
-def with_crash(monkeypatch):
-    monkeypatch.setattr(streams, "Replay", CrashingReplay)
+@pytest.fixture(scope="module")
+def after_crash(spark, awkward_dir):
+    """What a streaming query returns when one of its batches runs twice. They run side by side."""
+    names = [*STATED, "stream_ingest_bronze", "stream_provisional_alerts"]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+        patch.setattr(streams, "Replay", CrashingReplay)
+        runs = {name: pool.submit(getattr(streams, name), spark, awkward_dir) for name in names}
+    return lambda name: runs[name].result()
 
 
-@pytest.mark.parametrize("name", [name for name in vars(streams_sql) if name.startswith("STREAM_")])
-def test_a_batch_that_runs_twice_counts_once(spark, awkward_dir, awkward_db, with_crash, name):
-    result = getattr(streams, name.lower())(spark, awkward_dir)
-    assert_same_rows(result, awkward_db.sql(getattr(streams_sql, name)))
+@pytest.mark.parametrize("name", STATED)
+def test_a_batch_that_runs_twice_counts_once(after_crash, awkward_db, name):
+    assert_same_rows(after_crash(name), awkward_db.sql(STATED[name]))
 
 
-def test_each_export_reaches_bronze_once_with_one_load_time(spark, data_dir, db, with_crash):
-    bronze = streams.stream_ingest_bronze(spark, data_dir)
-    assert_same_rows(bronze.drop("ingest_time"), db.sql(EXPORTED_ROWS))
+def test_each_export_reaches_bronze_once_with_one_load_time(after_crash, awkward_db):
+    bronze = after_crash("stream_ingest_bronze")
+    assert_same_rows(bronze.drop("ingest_time"), awkward_db.sql(EXPORTED_ROWS))
     load_times = bronze.groupBy("file_name").agg(F.count_distinct("ingest_time"))
     assert {count for _, count in rows_of(load_times)} == {1}
 
@@ -129,8 +123,16 @@ def test_late_rows_revise_withdraw_and_raise_an_alert_again(spark, tmp_path):
     assert after((99, 10.0)) == [(100, 325.0, "raised", 4)]
 
 
-def test_standing_alerts_end_as_one_batch_run_would_raise_them(spark, data_dir, db, with_crash):
-    result = streams.stream_provisional_alerts(spark, data_dir)
-    expected = db.sql(SUSPECT_INFLOWS)
-    assert_same_rows(result.where("status != 'withdrawn'").select(*expected.columns), expected)
-    assert not result.where("revision > 1").isEmpty()
+def assert_standing_alerts(alert_table, db):
+    expected = db.sql(streams_sql.SUSPECT_INFLOWS)
+    assert_same_rows(alert_table.where("status != 'withdrawn'").select(*expected.columns), expected)
+    assert not alert_table.where("revision > 1").isEmpty()
+
+
+@pytest.mark.query("stream_provisional_alerts")
+def test_standing_alerts_end_as_one_batch_run_would_raise_them(result, db):
+    assert_standing_alerts(result, db)
+
+
+def test_a_crash_changes_no_standing_alert(after_crash, awkward_db):
+    assert_standing_alerts(after_crash("stream_provisional_alerts"), awkward_db)
