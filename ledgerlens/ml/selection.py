@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.ml.prepare import MODEL_INPUTS
@@ -42,35 +42,47 @@ def chi_square_select(
     A feature is categorical with at most ``max_categories`` values, counted exactly. Sketches
     first rule out those with far more, whose values would otherwise all be shuffled.
     """
-    estimates = cardinalities(train, columns).collect()
-    plausible = [name for name, estimate in estimates if estimate <= 2 * max_categories]
-    tests = []
-    if plausible:
-        statistics = _chi_square(train, plausible).where(F.col("categories") <= max_categories)
-        tests = [
-            (name, statistic, freedom, chi_square_tail(statistic, freedom))
-            for name, statistic, freedom in statistics.drop("categories").collect()
-        ]
-    tests.sort(key=lambda test: (test[-1], test[0]))
-    ranked = [(*test, rank < keep) for rank, test in enumerate(tests)]
-    return small_frame(train.sparkSession, ranked, _SELECTION_SCHEMA)
+    tests = _ranked_tests(train, _maybe_categorical(train, columns, max_categories), max_categories)
+    marked = [(*test, rank < keep) for rank, test in enumerate(tests)]
+    return small_frame(train.sparkSession, marked, _SELECTION_SCHEMA)
 
 
 def select_inputs(
     train: DataFrame, columns: Sequence[str] = MODEL_INPUTS, keep: int = CATEGORICAL_INPUTS_KEPT
 ) -> list[str]:
-    """``columns`` without the categorical features that :func:`chi_square_select` rejects."""
-    tests = chi_square_select(train, columns, keep).collect()
-    rejected = {test.feature for test in tests if not test.selected}
+    """``columns`` without the categorical features that :func:`chi_square_select` rejects.
+
+    The tests are not run if there are too few categorical features for any to be rejected.
+    """
+    categorical = _maybe_categorical(train, columns, MAX_CATEGORIES)
+    tests = _ranked_tests(train, categorical, MAX_CATEGORIES) if len(categorical) > keep else []
+    rejected = {name for name, *_ in tests[keep:]}
     return [name for name in columns if name not in rejected]
 
 
+def _maybe_categorical(train: DataFrame, columns: Sequence[str], max_categories: int) -> list[str]:
+    estimates = cardinalities(train, columns).collect()
+    return [name for name, estimate in estimates if estimate <= 2 * max_categories]
+
+
+def _ranked_tests(train: DataFrame, columns: Sequence[str], max_categories: int) -> list[tuple]:
+    """Name, statistic, degrees of freedom and p-value per categorical column, the best first."""
+    if not columns:
+        return []
+    statistics = _chi_square(train, columns).where(F.col("categories") <= max_categories)
+    tests = [
+        (name, statistic, freedom, chi_square_tail(statistic, freedom))
+        for name, statistic, freedom in statistics.drop("categories").collect()
+    ]
+    return sorted(tests, key=lambda test: (test[-1], test[0]))
+
+
 def _chi_square(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's statistic for every column, from contingency tables built in one scan."""
     cells = train.unpivot([LABEL], list(columns), "feature", "value")
     cells = cells.groupBy("feature", "value", LABEL).agg(F.count("*").cast("double").alias("seen"))
 
-    def margin(*keys: str):
+    def margin(*keys: str) -> Column:
         return F.sum("seen").over(Window.partitionBy("feature", *keys))
 
     expected = margin("value") * margin(LABEL) / margin()

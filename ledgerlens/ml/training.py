@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.ml.classifier import Penalty, fit_classifier, score
 from ledgerlens.ml.metrics import evaluate
-from ledgerlens.ml.prepare import MODEL_INPUTS, TimeSplit
+from ledgerlens.ml.prepare import MODEL_INPUTS, TimeSplit, class_sizes
 from ledgerlens.ml.selection import select_inputs
 from ledgerlens.ml.tuning import PENALTY_GRID, cross_validate
 from ledgerlens.scratch import checkpoint
@@ -37,12 +37,13 @@ def train(
     """Learn everything from the train rows alone, then measure once on the test rows."""
     inputs = select_inputs(split.train, candidates)
     penalty = cross_validate(split.train, inputs, grid).best if len(grid) > 1 else grid[0]
-    model = fit_classifier(split.train, inputs, penalty)
+    sizes = class_sizes(split.train)
+    model = fit_classifier(split.train, inputs, penalty, sizes=sizes)
     summary = evaluate_model(model, split.test).select(
         F.lit(split.cutoff).alias("cutoff_step"),
         F.lit(float(penalty.reg_param)).alias("reg_param"),
         F.lit(float(penalty.l1_ratio)).alias("l1_ratio"),
-        F.lit(split.train.count()).cast("long").alias("train_rows"),
+        F.lit(sum(sizes)).cast("long").alias("train_rows"),
         "*",
     )
     return TrainingRun(model, checkpoint(summary).frame)
