@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.flags import is_fraud
 from ledgerlens.ml.prepare import MODEL_INPUTS, TimeSplit
 from ledgerlens.operators.features import FLAG_COLUMNS
-from ledgerlens.operators.joins import lookup
-from ledgerlens.operators.skew import OrderedGroups
+from ledgerlens.operators.quantiles import cumulative_counts
 from ledgerlens.scratch import checkpoint
 
 
@@ -43,18 +42,13 @@ def feature_drift(split: TimeSplit, columns: Sequence[str] = MODEL_INPUTS) -> Da
             *(F.count_if(F.col("split") == period).alias(period) for period in periods)
         )
     )
-    sizes = tally.frame.groupBy("feature").agg(
-        *(F.sum(period).alias(f"{period}_rows") for period in periods)
-    )
-    by_value = OrderedGroups(tally.frame, ["feature"], ["value"], tally.rows)
-    running = by_value.preceding({f"{period}_below": F.col(period) for period in periods})
+    running = cumulative_counts(tally, ["feature"], "value", periods)
     train_share, test_share = (
-        F.try_divide(F.zeroifnull(f"{period}_below") + F.col(period), f"{period}_rows")
-        for period in periods
+        F.try_divide(f"{period}_so_far", f"{period}_in_all") for period in periods
     )
     means = (
         F.try_divide(F.sum(F.col("value") * F.col(period)), F.sum(period)).alias(f"{period}_mean")
         for period in periods
     )
     distance = F.max(F.abs(train_share - test_share)).alias("ks_distance")
-    return lookup(running, sizes, ["feature"]).groupBy("feature").agg(*means, distance)
+    return running.groupBy("feature").agg(*means, distance)

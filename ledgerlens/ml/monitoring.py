@@ -13,8 +13,8 @@ from ledgerlens.functions.stats import total
 from ledgerlens.ml.metrics import evaluate, is_alert, score_tally, usable
 from ledgerlens.operators.cleaning import positives
 from ledgerlens.operators.joins import lookup, prefilter
+from ledgerlens.operators.quantiles import cumulative_counts
 from ledgerlens.operators.risk import RULE_IN_FORCE, RiskRule
-from ledgerlens.operators.skew import OrderedGroups
 from ledgerlens.operators.verdicts import corrected_labels
 from ledgerlens.schema import LABEL
 from ledgerlens.scratch import checkpoint
@@ -28,24 +28,17 @@ def threshold_curve(scores: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFra
     ``is_best`` marks the threshold with the best fraud F1; of equals, the highest.
     """
     tally = score_tally(scores, by)
-    falling = tally.frame.withColumn("falling_score", -F.col("score"))
-    running = OrderedGroups(falling, by, ["falling_score"], tally.rows).preceding(
-        {"frauds_above": F.col("frauds"), "normals_above": F.col("normals")}
-    )
-    sizes = tally.frame.groupBy(*by).agg(
-        F.sum("frauds").alias("all_frauds"), F.sum("normals").alias("all_normals")
-    )
-    tp = F.zeroifnull("frauds_above") + F.col("frauds")
-    fp = F.zeroifnull("normals_above") + F.col("normals")
-    points = lookup(running, sizes, by).select(
+    falling = tally.part(tally.frame.withColumn("score", -F.col("score")))
+    tp, fp = F.col("frauds_so_far"), F.col("normals_so_far")
+    points = cumulative_counts(falling, by, "score", ["frauds", "normals"]).select(
         *by,
-        F.col("score").alias("threshold"),
+        (-F.col("score")).alias("threshold"),
         tp.alias("tp"),
         fp.alias("fp"),
         (tp / (tp + fp)).alias("alert_precision"),
-        F.try_divide(tp, "all_frauds").alias("true_positive_rate"),
-        F.try_divide(fp, "all_normals").alias("false_positive_rate"),
-        (2 * tp / (tp + fp + F.col("all_frauds"))).alias("f1"),
+        F.try_divide(tp, "frauds_in_all").alias("true_positive_rate"),
+        F.try_divide(fp, "normals_in_all").alias("false_positive_rate"),
+        (2 * tp / (tp + fp + F.col("frauds_in_all"))).alias("f1"),
     )
     curve = checkpoint(points).frame
     best = curve.groupBy(*by).agg(F.max(F.struct("f1", "threshold"))["threshold"].alias("best"))

@@ -12,7 +12,22 @@ from ledgerlens.functions.stats import QUANTILE_ACCURACY
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.sketches import for_sketching
 from ledgerlens.operators.skew import OrderedGroups
-from ledgerlens.scratch import checkpoint
+from ledgerlens.scratch import Settled, checkpoint
+
+
+def cumulative_counts(
+    tally: Settled, by: Sequence[str], value: str, counts: Sequence[str]
+) -> DataFrame:
+    """Turn counts per group and distinct ``value`` into exact distribution functions.
+
+    Each count gains ``<count>_so_far``, up to and including the value, and ``<count>_in_all``.
+    """
+    by_value = OrderedGroups(tally.frame, by, [value], tally.rows)
+    so_far = {f"{name}_so_far": F.col(name) for name in counts}
+    inclusive = {name: F.zeroifnull(name) + own for name, own in so_far.items()}
+    running = by_value.preceding(so_far).withColumns(inclusive)
+    sizes = tally.frame.groupBy(*by).agg(*(F.sum(name).alias(f"{name}_in_all") for name in counts))
+    return lookup(running, sizes, by, keys_from=tally.frame)
 
 
 def exact_quantiles(
@@ -24,15 +39,13 @@ def exact_quantiles(
     across the cluster instead. Groups without a value are absent.
     """
     tally = checkpoint(df.where(F.isnotnull(value)).groupBy(*by, value).count())
-    by_value = OrderedGroups(tally.frame, by, [value], tally.rows)
-    ranked = by_value.preceding({"below": F.col("count")})
-    sizes = tally.frame.groupBy(*by).agg(F.sum("count").alias("size"))
-    covered = F.zeroifnull("below") + F.col("count")
+    covered, size = F.col("count_so_far"), F.col("count_in_all")
     picks = [
-        F.min(F.when(covered * part.denominator >= F.col("size") * part.numerator, F.col(value)))
+        F.min(F.when(covered * part.denominator >= size * part.numerator, F.col(value)))
         for part in (Fraction(share).limit_denominator() for share in shares)
     ]
-    return lookup(ranked, sizes, by).groupBy(*by).agg(F.array(*picks).alias("quantiles"))
+    ranked = cumulative_counts(tally, by, value, ["count"])
+    return ranked.groupBy(*by).agg(F.array(*picks).alias("quantiles"))
 
 
 def column_quantiles(

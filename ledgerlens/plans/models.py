@@ -15,7 +15,8 @@ from ledgerlens.ml.tuning import PENALTY_GRID
 from ledgerlens.operators.cleaning import filter_types, new_transactions
 from ledgerlens.operators.features import features_of_new_rows
 from ledgerlens.schema import METRIC_COLUMNS
-from ledgerlens.scratch import checkpoint
+from ledgerlens.scratch import small_frame
+from ledgerlens.sources import files
 from ledgerlens.sources.layers import read_layer, write_layer
 from ledgerlens.sources.metric_log import MetricLog
 from ledgerlens.sources.reports import write_summary
@@ -63,6 +64,11 @@ def train_model(
     return read_run(spark, model)
 
 
+def archived_model(model: str, run_id: int) -> str:
+    """Where a run's model is kept while it is not the one in service at ``model``."""
+    return f"{model.rstrip('/')}-archive/run-{run_id}"
+
+
 def retrain_and_promote(
     spark: SparkSession,
     features: str,
@@ -74,31 +80,32 @@ def retrain_and_promote(
     """Train a challenger, and let it replace ``model`` if it gains more than ``min_gain`` AUC.
 
     Both are measured on the same rows, from a period that neither has trained on. The run is
-    logged either way. Returns a row for each, with ``in_service`` on the one now stored.
+    logged either way, and the loser is archived, so a promotion can be undone and a stop cannot
+    destroy a model. Returns a row for each, with ``in_service`` on the winner.
     """
+    log_stored_run(model, log)
     rows = filter_types(read_layer(spark, features, MODEL_INPUTS))
-    record = checkpoint(read_run(spark, model)).frame
-    trained_through = record.first().cutoff_step
-    split = TimeSplit(rows, max(trained_through, time_cutoff(rows) or trained_through))
-    challenger = _numbered(train(split, grid), log)
+    record = read_run(spark, model).first()
+    split = TimeSplit(rows, max(record.cutoff_step, time_cutoff(rows) or record.cutoff_step))
 
-    measured = evaluate_model(load_model(model), split.test).first().asDict()
-    incumbent = record.withColumns({name: F.lit(value) for name, value in measured.items()})
-    new_auc = challenger.summary.first().AUC
-    promoted = new_auc is not None and new_auc > measured["AUC"] + min_gain
+    run = _numbered(train(split, grid), log)
+    challenger = run.summary.first().asDict()
+    incumbent = record.asDict() | evaluate_model(load_model(model), split.test).first().asDict()
+    promoted = challenger["AUC"] is not None and challenger["AUC"] > incumbent["AUC"] + min_gain
 
-    outcome = "promoted" if promoted else "rejected"
-    log.append(challenger.summary.withColumn("model_name", F.lit(f"{outcome} challenger")))
+    candidate = archived_model(model, challenger["run_id"])
+    _store(run, candidate)
     if promoted:
-        _store(challenger, model)
-
-    def described(summary: DataFrame, role: str, in_service: bool) -> DataFrame:
-        typed = summary.to(record.schema)
-        return typed.select(F.lit(role).alias("role"), F.lit(in_service).alias("in_service"), "*")
+        files.move(spark, model, archived_model(model, incumbent["run_id"]))
+        files.move(spark, candidate, model)
+    outcome = "promoted" if promoted else "rejected"
+    log.append(run.summary.withColumn("model_name", F.lit(f"{outcome} challenger")))
 
-    return described(incumbent, "incumbent", not promoted).unionByName(
-        described(challenger.summary, "challenger", promoted)
-    )
+    comparison = [
+        ("incumbent", not promoted, *incumbent.values()),
+        ("challenger", promoted, *map(challenger.get, incumbent)),
+    ]
+    return small_frame(spark, comparison, f"role string, in_service boolean, {_RUN_SCHEMA}")
 
 
 def score_loads(ledger: DataFrame, bronze: DataFrame, model: str, target: str) -> DataFrame:

@@ -115,6 +115,9 @@ def test_only_a_better_challenger_replaces_the_model(spark, sample_dir, tmp_path
     promoted = LinearModel.of(load_model(model))
     assert winner(useless) == [("incumbent", 2)]
     assert LinearModel.of(load_model(model)) == promoted and any(promoted.coefficients.values())
+    for run_id in (1, 3):
+        archived = LinearModel.of(load_model(models.archived_model(model, run_id)))
+        assert not any(archived.coefficients.values())
     assert rows_of(log.read().orderBy("run_id").select("model_name", F.col("AUC") > 0.5)) == [
         (None, False),
         ("promoted challenger", True),
