@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import HOURS_PER_DAY, day_number
@@ -18,17 +18,10 @@ def days_of(rows: DataFrame) -> set[int | None]:
     return {row[0] for row in rows.select(day_number()).distinct().collect()}
 
 
-def is_one_of(day: Column, days: Days) -> Column:
-    """Whether ``day`` is among ``days``."""
-    listed = day.isin([known for known in days if known is not None])
-    return listed | day.isNull() if None in days else listed
-
-
 def on_days(rows: DataFrame, days: Days) -> DataFrame:
     """The rows of ``days``. A plain range of steps comes first, since Parquet can skip by that."""
     known = [day for day in days if day is not None]
     first, last = min(known, default=0) - 1, max(known, default=0) + 1
     around = F.col("step").between(first * HOURS_PER_DAY, last * HOURS_PER_DAY)
-    if None in days:
-        around |= F.isnull("step")
-    return rows.where(around & is_one_of(day_number(), days))
+    listed = around & day_number().isin(known)
+    return rows.where(listed | F.isnull("step") if None in days else listed)

@@ -5,16 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerlens.functions.clock import day_number
-from ledgerlens.operators.days import Days, is_one_of
+from ledgerlens.operators.days import Days
 from ledgerlens.scratch import small_frame
 from ledgerlens.sources import files
 
 DAY = "day"
 
+# What Spark calls the folder of a null partition value.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class DailyTable:
@@ -25,14 +27,17 @@ class DailyTable:
     schema: StructType
 
     def read(self, days: Days | None = None) -> DataFrame:
-        """The stored rows, of all days or only of ``days``; other days' files are not opened."""
-        if not files.exists(self.spark, self.path):
+        """The stored rows, of all days or only of ``days``; other days are not even listed."""
+        names = [name for name in files.subfolders(self.spark, self.path) if name.startswith(DAY)]
+        if days is not None:
+            wanted = {f"{DAY}={_NO_DAY if day is None else day}" for day in days}
+            names = [name for name in names if name in wanted]
+        if not names:
             return small_frame(self.spark, [], self.schema.toDDL())
         fields = [field for field in self.schema if field.name != DAY]
-        stored_schema = StructType([*fields, StructField(DAY, IntegerType())])
-        stored = self.spark.read.schema(stored_schema).parquet(self.path)
-        chosen = stored if days is None else stored.where(is_one_of(F.col(DAY), days))
-        return chosen.select(*self.schema.names)
+        reader = self.spark.read.schema(StructType([*fields, StructField(DAY, IntegerType())]))
+        folders = (f"{self.path}/{name}" for name in names)
+        return reader.option("basePath", self.path).parquet(*folders).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

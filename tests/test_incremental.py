@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import new_transactions
+from ledgerlens.operators.days import on_days
 from ledgerlens.plans import incremental
 from ledgerlens.queries import incremental_sql
 from ledgerlens.queries.features_sql import RISKY, features_of
 from ledgerlens.queries.typing_sql import LEDGER_AND_NEW
 from ledgerlens.sources.tables import read_table
-from tests.support import assert_same_rows, ledger_of, rows_of
+from tests.support import assert_same_rows, ledger_of, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -70,6 +71,20 @@ def test_refreshed_velocity_equals_a_full_rebuild(ledger, bronze, awkward_db, tm
     assert_same_rows(result, awkward_db.sql(rebuilt))
 
 
+@pytest.mark.parametrize("days", [{0}, {-1, 2}, {None}, {1, None}, set()])
+def test_choosing_days_keeps_exactly_their_rows(ledger, days):
+    expected = [
+        (txn_id,)
+        for txn_id, step in rows_of(ledger.select("txn_id", "step"))
+        if (None if step is None else int(step / 24)) in days
+    ]
+    assert_same_rows(on_days(ledger, days).select("txn_id"), expected)
+
+
+def test_a_range_of_steps_reaches_the_scan(ledger):
+    assert "GreaterThanOrEqual(step," in physical_plan(on_days(ledger, {5}))
+
+
 def test_backfill_leaves_the_files_of_other_days_alone(spark, ledger, tmp_path):
     report = incremental.start_daily_report(ledger, str(tmp_path))
     before = set(tmp_path.glob("*/*.parquet"))

@@ -17,7 +17,7 @@ from ledgerlens.sources.layers import read_layer, write_layer
 from ledgerlens.sources.metric_log import MetricLog
 from ledgerlens.sources.reports import write_report
 from ledgerlens.sources.tables import read_table
-from tests.support import assert_same_rows, ledger_of, physical_plan, rows_of
+from tests.support import assert_same_rows, ledger_of, rows_of
 
 PAIRS = "key string, value int"
 
@@ -90,6 +90,8 @@ def test_an_unfinished_batch_is_invisible_until_it_is_written_again(spark, tmp_p
         table.upsert(small_frame(spark, [("a", number)], PAIRS), number)
     (tmp_path / "changes" / "batch=1" / "_SUCCESS").unlink()
     assert (rows_of(table.read()), table.last_batch_id()) == ([("a", 0)], 0)
+    table.upsert(small_frame(spark, [], PAIRS), 2)
+    assert rows_of(table.read()) == [("a", 0)]
     table.upsert(small_frame(spark, [("a", 1)], PAIRS), 1)
     assert rows_of(table.read()) == [("a", 1)]
 
@@ -102,7 +104,7 @@ def test_daily_table_touches_only_the_days_in_question(spark, tmp_path):
 
     assert set(tmp_path.glob("day=0/*")) == untouched
     assert_same_rows(table.read({1, None}).select("step", "amount"), [(31, 4.0), (None, 5.0)])
-    assert "PartitionFilters: []" not in physical_plan(table.read({1}))
+    assert {file.split("/")[-2] for file in table.read({1, 99}).inputFiles()} == {"day=1"}
 
 
 def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, tmp_path):
