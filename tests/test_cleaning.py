@@ -81,6 +81,14 @@ def test_columns_can_be_named_by_the_header(spark, export):
     assert raw.dtypes == [(name, "string") for name in TRANSACTION_COLUMNS]
 
 
+def test_a_damaged_line_affects_no_other(spark, tmp_path):
+    lines = [EXPORT_HEADER, "1,DEBIT" + ",x" * 30_000, '2,"never closed', "3,a\0b,c", "4,DEBIT"]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    rows = rows_of(read_exports(spark, str(tmp_path)))
+    assert [row[0] for row in rows] == ["1", "2", "3", "4"]
+    assert rows[0][2:] == ("x",) * 9 and rows[2][1:3] == ("a\0b", "c")
+
+
 def test_load_time_can_be_given(spark, export):
     at = datetime(2025, 3, 1, 12)
     stamped = cleaning.stamp_ingest(read_exports(spark, export), at)

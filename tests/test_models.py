@@ -253,5 +253,5 @@ def test_training_run_is_consistent_and_beats_chance(result, sample_db):
     assert (run.tp + run.fn, run.tn + run.fp) == (test.isFraud.sum(), (test.isFraud == 0).sum())
     assert run.Accuracy == pytest.approx((run.tp + run.tn) / len(test))
     assert (run.reg_param, run.l1_ratio) in tuning.PENALTY_GRID
-    ridge = ExactRidge(features[features.split == "train"], MODEL_INPUTS)
+    ridge = ExactRidge(features[features.split == "train"], MODEL_INPUTS, strength=run.reg_param)
     assert run.AUC > 0.7 and run.AUC == pytest.approx(ridge.auc(test), abs=0.02)
