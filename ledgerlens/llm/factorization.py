@@ -11,6 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 
 _MOMENTUM, _MEMORY = 0.9, 0.999
+# Factors act through products and have more freedom, so they move slower and cost more than weights.
+_FACTOR_PACE, _FACTOR_COST = 0.1, 4
+_PENALTY_HALVES_AT = 2
 
 
 @dataclass(frozen=True)
@@ -22,10 +25,10 @@ class Training:
     """
 
     factors: int = 8
-    penalty: float = 1.0
-    steps: int = 2_000
+    penalty: float = 0.7
+    steps: int = 3_000
     batch_size: int = 512
-    learning_rate: float = 0.3
+    learning_rate: float = 0.07
     seed: int = 0
 
 
@@ -58,37 +61,41 @@ def fit(
     ``packed`` has a row per example with one bit per feature.
     """
     random = np.random.default_rng(training.seed)
-    examples = len(labels)
-    bias = float(np.log((labels.sum() + 1) / (examples - labels.sum() + 1)))
+    examples, positives = len(labels), labels.sum()
+    bias = np.full((1, 1), np.log((positives + 1) / (examples - positives + 1)), np.float32)
     parameters = random.normal(0, 0.01, (features, 1 + training.factors)).astype(np.float32)
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-    bias_square = 0.0
-    for step in range(1, training.steps + 1):
+    of_bias, of_weights, of_factors = map(_Adam, (bias, parameters[:, :1], parameters[:, 1:]))
+    for progress in np.linspace(0, 1, training.steps, endpoint=False).tolist():
         rows = random.choice(examples, min(examples, training.batch_size), replace=False)
         batch = np.unpackbits(packed[rows], axis=1, count=features).astype(np.float32)
         sums = batch @ summands(parameters)
-        errors = (sigmoid(log_odds(bias, sums)) - labels[rows]).astype(np.float32) / len(rows)
+        errors = sigmoid(log_odds(bias.item(), sums)) - labels[rows].astype(np.float32)
         sums[:, 0] = 1
-        gradient = ((errors[:, None] * sums).T @ batch).T
+        gradient = ((errors[:, None] * sums).T @ batch).T / len(rows)
         gradient[:, 1:] -= gradient[:, :1] * parameters[:, 1:]
 
-        mean += (1 - _MOMENTUM) * (gradient - mean)
-        square += (1 - _MEMORY) * (np.square(gradient) - square)
-        progress = step / training.steps
-        rate = training.learning_rate * min(1, 2.02 - 2 * progress)
-        bias_square += (1 - _MEMORY) * (float(errors.sum()) ** 2 - bias_square)
-        bias -= rate * float(errors.sum()) / ((bias_square / (1 - _MEMORY**step)) ** 0.5 + 1e-6)
+        rate = training.learning_rate * min(1, 2 - 2 * progress)
         # Factors at zero get no gradient, so the penalty sets in only after pairs could form.
         penalty = training.penalty / examples * min(1, 4 * progress)
-        for part, pace, cost in ((np.s_[:, :1], 1, 1), (np.s_[:, 1:], PACE, COST)):
-            scale = np.sqrt(square[part].mean(axis=1, keepdims=True) / (1 - _MEMORY**step))
-            stride = rate * pace / (scale + 1e-6)
-            parameters[part] = _shrunk(parameters[part] - stride * mean[part], stride * penalty * cost)
-    return bias, parameters
-
-PACE, COST, KNEE = 0.1, 2, 1
-
-def _shrunk(groups: np.ndarray, strength: np.ndarray) -> np.ndarray:
-    """Pull each row towards zero under a logarithmic penalty, which spares the large ones."""
-    length = np.linalg.norm(groups, axis=1, keepdims=True)
-    return groups * np.maximum(0, 1 - strength / ((1 + length / KNEE) * (length + 1e-12)))
+        of_bias.step(errors.mean(), rate, 0)
+        of_weights.step(gradient[:, :1], rate, penalty)
+        of_factors.step(gradient[:, 1:], rate * _FACTOR_PACE, penalty * _FACTOR_COST)
+    return bias.item(), parameters
+
+
+class _Adam:
+    """Updates a matrix in place. A row has one step size and is set to zero as a whole."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self._values, self._mean, self._square, self._steps = values, 0, 0, 0
+
+    def step(self, gradient: np.ndarray, rate: float, penalty: float) -> None:
+        """Move against the gradient, then shrink by a logarithmic penalty that spares large rows."""
+        values, gradient = self._values, np.atleast_2d(gradient)
+        self._steps += 1
+        self._mean += (1 - _MOMENTUM) * (gradient - self._mean)
+        self._square += (1 - _MEMORY) * (np.square(gradient).mean(1, keepdims=True) - self._square)
+        stride = rate / (np.sqrt(self._square / (1 - _MEMORY**self._steps)) + 1e-6)
+        values -= stride * self._mean
+        length = np.linalg.norm(values, axis=1, keepdims=True) + 1e-12
+        values *= np.maximum(0, 1 - stride * penalty / (1 + length / _PENALTY_HALVES_AT) / length)

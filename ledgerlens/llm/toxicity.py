@@ -26,18 +26,24 @@ THRESHOLD = 0.3
 _IN_TERM = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 # First bytes and lengths of the UTF-8 ranges that hold punctuation, symbols and emoji.
 _SYMBOL_RANGES = {0xC2: 2, 0xE2: 3, 0xF0: 4}
+_STEM_BYTES = 5
 _SKETCH_TERMS = 8
 _TERMS_PER_SLICE = 1 << 20
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every lower-cased run of letters and digits, and each text's bounds in them."""
+    """The hashed terms of the texts end to end, and each text's bounds in them.
+
+    Every lower-cased run of letters and digits gives two: itself, and a stem that its inflected
+    forms share.
+    """
     data, bounds = utf8(pc.utf8_lower(texts))
     inside = _IN_TERM.take(data)
     for lead, length in _SYMBOL_RANGES.items():
         inside[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = False
     starts, ends = runs(inside, bounds)
-    return hash_spans(data, starts, ends).view(np.int64), np.searchsorted(starts, bounds)
+    hashes = [hash_spans(data, starts, to) for to in (ends, np.minimum(ends, starts + _STEM_BYTES))]
+    return np.column_stack(hashes).ravel().view(np.int64), 2 * np.searchsorted(starts, bounds)
 
 
 def _term_sets(texts: pa.Array) -> pa.Array:
