@@ -6,6 +6,7 @@ product of the factor vectors for each pair of them.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,8 @@ _MOMENTUM, _MEMORY = 0.9, 0.999
 # Factors act through products and have more freedom, so they move slower and cost more than weights.
 _FACTOR_PACE, _FACTOR_COST = 0.1, 4
 _PENALTY_HALVES_AT = 2
+# Products this small stay on one thread. Threads that wait for each other stall on a busy machine.
+_ROWS_PER_PRODUCT = 8
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ def summands(parameters: np.ndarray) -> np.ndarray:
 
 def log_odds(bias: float, sums: np.ndarray) -> np.ndarray:
     """Each example's log-odds from its summed :func:`summands`, in time linear in its features."""
-    return bias + sums[:, 0] + 0.5 * np.square(sums[:, 1:]).sum(axis=1)
+    return bias + sums[..., 0] + 0.5 * np.square(sums[..., 1:]).sum(axis=-1)
 
 
 def fit(
@@ -65,13 +68,15 @@ def fit(
     bias = np.full((1, 1), np.log((positives + 1) / (examples - positives + 1)), np.float32)
     parameters = random.normal(0, 0.01, (features, 1 + training.factors)).astype(np.float32)
     of_bias, of_weights, of_factors = map(_Adam, (bias, parameters[:, :1], parameters[:, 1:]))
+    blocks = math.ceil(min(examples, training.batch_size) / _ROWS_PER_PRODUCT)
     for progress in np.linspace(0, 1, training.steps, endpoint=False).tolist():
         rows = random.choice(examples, min(examples, training.batch_size), replace=False)
-        batch = np.unpackbits(packed[rows], axis=1, count=features).astype(np.float32)
+        rows = np.resize(rows, (blocks, _ROWS_PER_PRODUCT))
+        batch = np.unpackbits(packed[rows], axis=-1, count=features).astype(np.float32)
         sums = batch @ summands(parameters)
         errors = sigmoid(log_odds(bias.item(), sums)) - labels[rows].astype(np.float32)
-        sums[:, 0] = 1
-        gradient = ((errors[:, None] * sums).T @ batch).T / len(rows)
+        sums[..., 0] = 1
+        gradient = ((errors[..., None] * sums).mT @ batch).sum(axis=0).T / rows.size
         gradient[:, 1:] -= gradient[:, :1] * parameters[:, 1:]
 
         rate = training.learning_rate * min(1, 2 - 2 * progress)

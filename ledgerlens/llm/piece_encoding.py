@@ -75,6 +75,9 @@ class _Decoder:
             openers[number] = openers[number].removeprefix(b" ")
         self._surfaces = pa.array(model.surfaces + openers, pa.large_binary())
         self._visible = np.array([bool(surface) for surface in model.surfaces])
+        # A character cannot go on after a control id, so there its bytes become an invalid one.
+        self._interrupted = np.arange(len(model.surfaces))
+        self._interrupted[[model.byte_ids[byte] for byte in range(0x80, 0xC0)]] = model.byte_ids[255]
 
     def __call__(self, id_lists: pa.Array) -> pa.Array:
         ids, bounds = flat(id_lists)
@@ -82,6 +85,8 @@ class _Decoder:
             raise ValueError("an id lies outside the vocabulary")
         visible = np.flatnonzero(self._visible.take(ids))
         ids, bounds = ids[visible], np.searchsorted(visible, bounds)
+        resumed = np.diff(visible, prepend=-1) > 1
+        ids[resumed] = self._interrupted[ids[resumed]]
         ids[bounds[:-1][np.diff(bounds) > 0]] += len(self._visible)
         data, ends = utf8(self._surfaces.take(ids))
         raw = strings(data, ends[bounds]).view(pa.binary())

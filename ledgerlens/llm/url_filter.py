@@ -66,7 +66,7 @@ def fit_url_model(
     url: str = "url",
     label: str = "blocked",
     features: int = 1 << 15,
-    penalty: float = 0.1,
+    penalty: float = 0.003,
 ) -> PipelineModel:
     """Fit the regression to all rows labelled 0 or 1. Both labels must occur."""
     target = F.col(label).try_cast("double")
@@ -76,7 +76,8 @@ def fit_url_model(
     if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0, 1):
         raise ValueError("a URL model needs both allowed and blocked examples")
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True)
-    regression = LogisticRegression(regParam=penalty, tol=1e-3)
+    # Standardising would let the n-grams that occur once weigh as much as those that recur.
+    regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-3)
     return Pipeline(stages=[hashing, regression]).fit(examples)
 
 
