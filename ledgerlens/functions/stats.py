@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import sys
 from collections.abc import Sequence
 from typing import TypeVar
 
@@ -36,12 +35,6 @@ def round_half_up(value: Column, places: int) -> Column:
     return F.round(F.round(value, places + _GUARD_PLACES), places)
 
 
-def round_to_bits(value: Column, bits: int) -> Column:
-    """Round a double to ``bits`` significant binary digits (Veltkamp's splitting)."""
-    scaled = value * (2.0 ** (sys.float_info.mant_dig - bits) + 1)
-    return scaled - (scaled - value)
-
-
 def add_present(left: Column, right: Column) -> Column:
     """Merge two partial sums: nulls are skipped, and the result is null only if both are."""
     return F.coalesce(left + right, left, right)

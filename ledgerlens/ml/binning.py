@@ -29,6 +29,8 @@ class QuantileBins:
         relative_error: float = 0.001,
     ) -> QuantileBins:
         """Cut all columns in one scan; equal cuts merge. An error of 0 gives exact quantiles."""
+        if not columns:
+            return cls({})
         shares = [index / buckets for index in range(1, buckets)]
         if relative_error:
             found = column_quantiles(train, columns, shares, accuracy=math.ceil(1 / relative_error))

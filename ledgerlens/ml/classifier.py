@@ -24,7 +24,7 @@ VECTOR = "input_vector"
 RUN_RECORD = "training_run"
 _MODEL_FOLDERS = ("metadata", "stages", RUN_RECORD)
 
-# Each solver step is a Spark job, and on fewer rows than this a task is mostly overhead.
+# Each solver step is a Spark job, so beyond one task per core none should have fewer rows.
 _MIN_ROWS_PER_TASK = 100_000
 
 
@@ -81,7 +81,8 @@ def fit_classifier(
         elasticNetParam=penalty.l1_ratio,
     )
     rows = assembler.transform(with_class_weights(train, sizes, label))
-    tasks = max(1, sum(sizes) // _MIN_ROWS_PER_TASK)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, sum(sizes) // _MIN_ROWS_PER_TASK)
     return PipelineModel([assembler, regression.fit(rows.coalesce(tasks))])
 
 

@@ -5,24 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import week_number
 from ledgerlens.functions.reshape import as_rows
+from ledgerlens.ml import selection
 from ledgerlens.ml.binning import QuantileBins
 from ledgerlens.ml.classifier import LIGHT_RIDGE, LinearModel, Penalty, fit_classifier, score
 from ledgerlens.ml.joint_fit import Fit, fit_together
-from ledgerlens.ml.metrics import log_odds_auc
+from ledgerlens.ml.metrics import roc_auc
 from ledgerlens.ml.prepare import MODEL_INPUTS, ClassSizes, TimeSplit, class_sizes, class_sizes_by
-from ledgerlens.ml.tuning import held_out_auc
+from ledgerlens.ml.tuning import FOLDS, held_out_auc
 from ledgerlens.operators.features import FEATURE_COLUMNS
 from ledgerlens.schema import LABEL
-from ledgerlens.scratch import small_frame
+from ledgerlens.scratch import small_frame, stash
 from ledgerlens.session import run_concurrently
 
 # Every stored feature except the one that is derived from other rows' labels.
 EXTENDED_INPUTS = ("amount", *(name for name in FEATURE_COLUMNS if name != "dest_hist_fraud"))
 USER_INPUTS = ("txn_count", "avg_amount")
 
+# Smaller p-values are not told apart; the statistic then decides.
+_SMALLEST_P_VALUE = 1e-9
+
 
 def walk_forward(
     features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, penalty: Penalty = LIGHT_RIDGE
@@ -69,11 +74,53 @@ def compare_feature_sets(split: TimeSplit) -> DataFrame:
     areas = {}
     if sizes.has_both:
         scores = as_rows(run_concurrently(spark, fitted, feature_sets, len(feature_sets)))
-        areas = dict(log_odds_auc(binned.test.select(LABEL, scores), ["feature_set"]).collect())
+        areas = dict(roc_auc(binned.test.select(LABEL, scores), ["feature_set"]).collect())
     rows = [(name, len(inputs), areas.get(name)) for name, inputs in feature_sets.items()]
     return small_frame(spark, rows, "feature_set string, input_count int, auc double")
 
 
+def fold_selections(
+    train: DataFrame, folds: int = FOLDS, keep: int = selection.CATEGORICAL_INPUTS_KEPT
+) -> DataFrame:
+    """Per fold: which candidates the other folds select, and how their model ranks this one.
+
+    The candidates are the categorical inputs and the deciles of the continuous ones, which the
+    model always gets as well. A feature that only some folds select is not a dependable one.
+    """
+    continuous = selection.continuous_inputs(train)
+    bins = QuantileBins.learn(train, continuous, relative_error=0)
+    candidates = [*(name for name in MODEL_INPUTS if name not in continuous), *bins.columns]
+    rows = stash(bins.apply(train).withColumn("fold", F.pmod("txn_id", F.lit(folds)))).frame
+    sizes = class_sizes_by(rows, "fold")
+
+    def rank(test: selection.ChiSquare) -> tuple:
+        return max(test.p_value, _SMALLEST_P_VALUE), -round(test.statistic, 4), test.feature
+
+    def without(fold: int) -> tuple[list[selection.ChiSquare], LinearModel | None]:
+        rest = rows.where(F.col("fold") != fold)
+        tests = selection.ranked_tests(rest, candidates) or map(selection.ChiSquare, candidates)
+        tests = sorted(tests, key=rank)
+        if not ClassSizes.together(own for other, own in sizes.items() if other != fold).has_both:
+            return tests, None
+        inputs = [*(test.feature for test in tests[:keep]), *continuous]
+        model = fit_classifier(rest, inputs, sizes=ClassSizes.together(sizes.values()))
+        return tests, LinearModel.of(model)
+
+    outcomes = run_concurrently(train.sparkSession, without, range(folds), folds)
+    models = {fold: model for fold, (_, model) in enumerate(outcomes) if model}
+    areas = held_out_auc(rows, "fold", models, {fold: fold for fold in models})
+    return small_frame(
+        train.sparkSession,
+        [
+            (fold, name, statistic, freedom, place < keep, areas.get(fold))
+            for fold, (tests, _) in enumerate(outcomes)
+            for place, (name, statistic, freedom, _) in enumerate(tests)
+        ],
+        "fold int, feature string, statistic double, degrees_of_freedom int, selected boolean, "
+        "auc double",
+    )
+
+
 def learned_user_risk(past_gold: DataFrame, current_gold: DataFrame) -> DataFrame:
     """Add to the current gold table the fraud ``probability`` learned from an earlier one.
 

@@ -8,29 +8,22 @@ scans in all and no cache. The objective is Spark ML's, which still fits the mod
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlens.ml.classifier import LinearModel, Penalty
-from ledgerlens.operators.sketches import for_sketching
 from ledgerlens.schema import LABEL
 
 Key = TypeVar("Key")
 
-MAX_SCANS = 50
-
 # A fit is done when no standardised coefficient moves further than this in a Newton step.
 _LAST_STEP = 1e-3
-_INNER_STEPS = 2_000
 _NOISE = 1e-12
-_ROWS_FOR_ORIGIN = 25
-
-_log = logging.getLogger(__name__)
 
 
 class Fit(NamedTuple):
@@ -50,27 +43,34 @@ class _Loss(NamedTuple):
 
 
 def fit_together(
-    rows: DataFrame, inputs: Sequence[str], group: str, fits: Mapping[Key, Fit]
+    rows: DataFrame,
+    inputs: Sequence[str],
+    group: str,
+    fits: Mapping[Key, Fit],
+    max_scans: int = 50,
+    steps_per_scan: int = 2_000,
 ) -> dict[Key, LinearModel]:
     """Carry out ``fits``, whose rows the integer column ``group`` selects.
 
-    Every fit needs rows of both classes, and the inputs must be filled and finite.
+    Every fit needs rows of both classes, and the inputs must be filled and finite. A fit that has
+    not converged after ``max_scans`` is an error. A Newton step that needs more than
+    ``steps_per_scan`` inner steps is continued after the next scan.
     """
     if not fits:
         return {}
     columns = enumerate([group, LABEL, *inputs])
     numbers = rows.selectExpr(*(f"double(`{name}`) AS column{at}" for at, name in columns))
-    # Measuring the inputs from any typical point keeps their sums of squares accurate.
-    origin = np.median(np.array(numbers.head(_ROWS_FOR_ORIGIN), dtype=float), axis=0)[2:]
+    # Measuring the inputs from their means keeps their sums of squares accurate.
+    origin = np.array(numbers.agg(*map(F.avg, numbers.columns[2:])).first(), dtype=float)
     searches = {key: _NewtonSearch(fit, len(inputs)) for key, fit in fits.items()}
-    for _ in range(MAX_SCANS):
-        running = [search for search in searches.values() if not search.done]
-        if not running:
-            break
+    running = list(searches.values())
+    for _ in range(max_scans):
         for search, loss in zip(running, _losses(numbers, origin, running), strict=True):
-            search.advance(loss)
+            search.advance(loss, steps_per_scan)
+        if not (running := [search for search in running if not search.done]):
+            break
     else:
-        _log.warning("some fits had not converged after %d scans", MAX_SCANS)
+        raise RuntimeError(f"{len(running)} fits have not converged after {max_scans} scans")
 
     def model(point: np.ndarray) -> LinearModel:
         coefficients = dict(zip(inputs, point[1:].tolist(), strict=True))
@@ -82,7 +82,9 @@ def fit_together(
 def _losses(numbers: DataFrame, origin: np.ndarray, searches: list[_NewtonSearch]) -> list[_Loss]:
     """One scan: each search's loss at its current point, with inputs measured from ``origin``."""
     points = np.array([search.point for search in searches])
-    groups = [list(search.fit.groups) for search in searches]
+    learning_from = {}
+    for position, search in enumerate(searches):
+        learning_from.setdefault(tuple(sorted(search.fit.groups)), []).append(position)
     fraud_weights = np.array([[search.fit.fraud_weight] for search in searches])
     models, size = points.shape
 
@@ -90,25 +92,27 @@ def _losses(numbers: DataFrame, origin: np.ndarray, searches: list[_NewtonSearch
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((models, 2 + size + size * size))
         for batch in batches:
-            group, label, *values = (part.to_numpy(zero_copy_only=False) for part in batch.columns)
-            design = np.vstack([np.ones(len(label)), np.array(values) - origin[:, None]])
-            used = np.array([np.isin(group, own) for own in groups])
-            weight = used * np.where(label == 1, fraud_weights, 1.0)
-            log_odds = points @ design
-            softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
-            fitted = np.exp(log_odds - softplus)
-            bends = weight * fitted * (1 - fitted)
-            sums += np.column_stack(
-                [
-                    weight.sum(axis=1),
-                    (weight * (softplus - label * log_odds)).sum(axis=1),
-                    (weight * (fitted - label)) @ design.T,
-                    [((design * bend) @ design.T).ravel() for bend in bends],
-                ]
-            )
+            group, labels, *values = (part.to_numpy(zero_copy_only=False) for part in batch.columns)
+            centred = np.vstack([np.ones(len(labels)), np.array(values) - origin[:, None]])
+            for groups, own in learning_from.items():
+                used = np.isin(group, groups)
+                design, label = centred[:, used], labels[used]
+                weight = np.where(label == 1, fraud_weights[own], 1.0)
+                log_odds = points[own] @ design
+                softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
+                fitted = np.exp(log_odds - softplus)
+                bends = weight * fitted * (1 - fitted)
+                sums[own] += np.column_stack(
+                    [
+                        weight.sum(axis=1),
+                        (weight * (softplus - label * log_odds)).sum(axis=1),
+                        (weight * (fitted - label)) @ design.T,
+                        [((design * bend) @ design.T).ravel() for bend in bends],
+                    ]
+                )
         yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
-    parts = for_sketching(numbers).mapInArrow(partial_sums, "cell long, part double")
+    parts = numbers.mapInArrow(partial_sums, "cell long, part double")
     totals = parts.groupBy("cell").sum("part").toArrow().sort_by("cell")
     sums = totals.column(1).to_numpy().reshape(models, -1)
     if not np.isfinite(sums).all():
@@ -134,7 +138,7 @@ class _NewtonSearch:
         """The coefficients to measure next, or the final ones, on the inputs' own scale."""
         return self._to_own_scale @ self._trial
 
-    def advance(self, loss: _Loss) -> None:
+    def advance(self, loss: _Loss, steps: int) -> None:
         """Step on from the point just measured, or go half way back if it was no improvement."""
         if np.isinf(self._best_objective):
             self._to_own_scale = _unstandardiser(loss.curvature)
@@ -146,8 +150,8 @@ class _NewtonSearch:
         self._best, self._best_objective = trial, objective
         slope = scale.T @ loss.slope + self._l2 * trial
         curvature = scale.T @ loss.curvature @ scale + np.diag(self._l2)
-        self._trial = _minimise_quadratic(trial, slope, curvature, self._l1)
-        self.done = np.abs(self._trial - trial).max() < _LAST_STEP
+        self._trial, solved = _minimise_quadratic(trial, slope, curvature, self._l1, steps)
+        self.done = solved and np.abs(self._trial - trial).max() < _LAST_STEP
 
 
 def _unstandardiser(curvature_at_zero: np.ndarray) -> np.ndarray:
@@ -165,15 +169,15 @@ def _unstandardiser(curvature_at_zero: np.ndarray) -> np.ndarray:
 
 
 def _minimise_quadratic(
-    start: np.ndarray, slope: np.ndarray, curvature: np.ndarray, l1: np.ndarray
-) -> np.ndarray:
-    """Minimise a quadratic plus an L1 term by accelerated soft-thresholding (FISTA)."""
+    start: np.ndarray, slope: np.ndarray, curvature: np.ndarray, l1: np.ndarray, steps: int
+) -> tuple[np.ndarray, bool]:
+    """Approach the minimum of a quadratic plus an L1 term (FISTA), and say if it was reached."""
     step = 1 / (np.abs(curvature).sum(axis=1) + _NOISE)
     current = ahead = start
-    for count in range(_INNER_STEPS):
+    for count in range(steps):
         moved = ahead - step * (slope + curvature @ (ahead - start))
         shrunk = np.sign(moved) * np.maximum(np.abs(moved) - step * l1, 0)
         if np.abs(shrunk - ahead).max() < _LAST_STEP**3:
-            break
+            return shrunk, True
         current, ahead = shrunk, shrunk + count / (count + 3) * (shrunk - current)
-    return shrunk
+    return current, False

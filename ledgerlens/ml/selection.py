@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,15 @@ _SELECTION_SCHEMA = (
 )
 
 
+class ChiSquare(NamedTuple):
+    """The test of one categorical feature for independence from the label."""
+
+    feature: str
+    statistic: float = 0.0
+    degrees_of_freedom: int = 0
+    p_value: float = 1.0
+
+
 def route_features(
     train: DataFrame, columns: Sequence[str] = MODEL_INPUTS, max_categories: int = MAX_CATEGORIES
 ) -> DataFrame:
@@ -42,22 +52,40 @@ def chi_square_select(
     A feature is categorical with at most ``max_categories`` values, counted exactly. Sketches
     first rule out those with far more, whose values would otherwise all be shuffled.
     """
-    tests = _ranked_tests(train, _maybe_categorical(train, columns, max_categories), max_categories)
+    tests = ranked_tests(train, _maybe_categorical(train, columns, max_categories), max_categories)
     marked = [(*test, rank < keep) for rank, test in enumerate(tests)]
     return small_frame(train.sparkSession, marked, _SELECTION_SCHEMA)
 
 
-def select_inputs(
+def input_selector(
     train: DataFrame, columns: Sequence[str] = MODEL_INPUTS, keep: int = CATEGORICAL_INPUTS_KEPT
-) -> list[str]:
-    """``columns`` without the categorical features that :func:`chi_square_select` rejects.
+) -> Callable[[DataFrame], tuple[str, ...]]:
+    """A function from any part of ``train`` to the ``columns`` that its tests do not reject.
 
     The tests are not run if there are too few categorical features for any to be rejected.
     """
     categorical = _maybe_categorical(train, columns, MAX_CATEGORIES)
-    tests = _ranked_tests(train, categorical, MAX_CATEGORIES) if len(categorical) > keep else []
-    rejected = {name for name, *_ in tests[keep:]}
-    return [name for name in columns if name not in rejected]
+
+    def select(rows: DataFrame) -> tuple[str, ...]:
+        tests = ranked_tests(rows, categorical) if len(categorical) > keep else []
+        rejected = {test.feature for test in tests[keep:]}
+        return tuple(name for name in columns if name not in rejected)
+
+    return select
+
+
+def select_inputs(
+    train: DataFrame, columns: Sequence[str] = MODEL_INPUTS, keep: int = CATEGORICAL_INPUTS_KEPT
+) -> list[str]:
+    """``columns`` without the categorical features that :func:`chi_square_select` rejects."""
+    return list(input_selector(train, columns, keep)(train))
+
+
+def continuous_inputs(train: DataFrame, columns: Sequence[str] = MODEL_INPUTS) -> list[str]:
+    """The ``columns`` with too many values to be categorical, counted exactly near the limit."""
+    tests = ranked_tests(train, _maybe_categorical(train, columns, MAX_CATEGORIES))
+    categorical = {test.feature for test in tests} if not train.isEmpty() else columns
+    return [name for name in columns if name not in categorical]
 
 
 def _maybe_categorical(train: DataFrame, columns: Sequence[str], max_categories: int) -> list[str]:
@@ -65,16 +93,18 @@ def _maybe_categorical(train: DataFrame, columns: Sequence[str], max_categories:
     return [name for name, estimate in estimates if estimate <= 2 * max_categories]
 
 
-def _ranked_tests(train: DataFrame, columns: Sequence[str], max_categories: int) -> list[tuple]:
-    """Name, statistic, degrees of freedom and p-value per categorical column, the best first."""
+def ranked_tests(
+    train: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES
+) -> list[ChiSquare]:
+    """The tests of those ``columns`` that are categorical, the smallest p-value first."""
     if not columns:
         return []
     statistics = _chi_square(train, columns).where(F.col("categories") <= max_categories)
     tests = [
-        (name, statistic, freedom, chi_square_tail(statistic, freedom))
+        ChiSquare(name, statistic, freedom, chi_square_tail(statistic, freedom))
         for name, statistic, freedom in statistics.drop("categories").collect()
     ]
-    return sorted(tests, key=lambda test: (test[-1], test[0]))
+    return sorted(tests, key=lambda test: (test.p_value, test.feature))
 
 
 def _chi_square(train: DataFrame, columns: Sequence[str]) -> DataFrame:

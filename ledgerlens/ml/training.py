@@ -35,9 +35,12 @@ def train(
     candidates: Sequence[str] = MODEL_INPUTS,
 ) -> TrainingRun:
     """Learn everything from the train rows alone, then measure once on the test rows."""
-    inputs = select_inputs(split.train, candidates)
-    penalty = cross_validate(split.train, inputs, grid).best if len(grid) > 1 else grid[0]
-    sizes = class_sizes(split.train)
+    if len(grid) > 1:
+        tuning = cross_validate(split.train, candidates, grid)
+        inputs, penalty, sizes = tuning.inputs, tuning.best, tuning.sizes
+    else:
+        inputs, penalty = select_inputs(split.train, candidates), grid[0]
+        sizes = class_sizes(split.train)
     model = fit_classifier(split.train, inputs, penalty, sizes=sizes)
     summary = evaluate_model(model, split.test).select(
         F.lit(split.cutoff).alias("cutoff_step"),

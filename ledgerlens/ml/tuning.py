@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.ml.classifier import LinearModel, Penalty
 from ledgerlens.ml.joint_fit import Fit, Key, fit_together
-from ledgerlens.ml.metrics import log_odds_auc
+from ledgerlens.ml.metrics import roc_auc
 from ledgerlens.ml.prepare import ClassSizes, class_sizes_by
-from ledgerlens.scratch import small_frame
+from ledgerlens.ml.selection import input_selector
+from ledgerlens.operators.features import FEATURE_COLUMNS
+from ledgerlens.schema import LABEL
+from ledgerlens.scratch import small_frame, stash
 
 # The penalty strengths and L1 shares that are tried, the number of folds and their seed.
 REG_PARAMS = (0.01, 0.1, 1.0)
@@ -29,9 +32,14 @@ _CHANCE = 0.5
 
 @dataclass(frozen=True)
 class Tuning:
-    """Each penalty's mean validation AUC; None where no fold held both classes."""
+    """Each penalty's mean validation AUC; None where no fold held both classes.
+
+    The class ``sizes`` and the selected ``inputs`` are those of all folds together.
+    """
 
     mean_auc: Mapping[Penalty, float | None]
+    sizes: ClassSizes
+    inputs: Sequence[str]
 
     @property
     def best(self) -> Penalty:
@@ -46,8 +54,12 @@ class Tuning:
 
 
 def fold_number(train: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Column:
-    """A random fold that depends on the row alone, not on its order or partition."""
-    identity = ["txn_id", "step", "amount"] if "txn_id" in train.columns else train.columns
+    """A random fold that depends only on what was booked.
+
+    Derived features are left out: the last bits of a sum depend on how its rows were divided.
+    """
+    booked = [name for name in train.columns if name not in FEATURE_COLUMNS]
+    identity = ["txn_id", "step", "amount"] if "txn_id" in booked else booked
     return F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(folds))
 
 
@@ -61,13 +73,13 @@ def held_out_auc(
     """
     if not models:
         return {}
-    inputs = list(next(iter(models.values())).coefficients)
+    inputs = sorted({name for model in models.values() for name in model.coefficients})
     slopes = [f"_slope{position}" for position in range(len(inputs))]
     table = small_frame(
         rows.sparkSession,
         [
-            (number, held_out[key], model.intercept, *map(model.coefficients.get, inputs))
-            for number, (key, model) in enumerate(models.items())
+            (number, held_out[key], intercept, *(own.get(name, 0.0) for name in inputs))
+            for number, (key, (own, intercept)) in enumerate(models.items())
         ],
         f"_model int, {group} long, _intercept double, " + ", ".join(f"{s} double" for s in slopes),
     )
@@ -75,7 +87,7 @@ def held_out_auc(
     log_odds = F.expr(" + ".join([*terms, "_intercept"]))
     # The table has one row per model.
     scores = rows.join(F.broadcast(table), group).withColumn("score", log_odds)
-    areas = dict(log_odds_auc(scores, ["_model"]).collect())
+    areas = dict(roc_auc(scores, ["_model"]).collect())
     return {key: areas.get(number) for number, key in enumerate(models)}
 
 
@@ -88,25 +100,26 @@ def cross_validate(
 ) -> Tuning:
     """Fit every penalty with each fold held out, and measure it on that fold.
 
-    All fits share their scans, and one more scan measures them all. A fold that lacks a class is
-    skipped. Where the other folds lack one, the model is a constant and scores as chance does.
+    Each fold's model selects among ``inputs`` without that fold. Fold, label and inputs are stored
+    once; all fits share their scans of that, and one more scan measures them all. A fold that lacks
+    a class is skipped. Where the other folds lack one, the model scores as chance does.
     """
-    rows = train.withColumn("fold", fold_number(train, folds, seed))
-    sizes = class_sizes_by(rows, "fold")
-    fraud_weight = ClassSizes.together(sizes.values()).fraud_weight
+    rows = stash(train.select(fold_number(train, folds, seed).alias("fold"), LABEL, *inputs)).frame
+    sizes, select = class_sizes_by(rows, "fold"), input_selector(rows, inputs)
+    overall = ClassSizes.together(sizes.values())
     others = {fold: sizes.keys() - {fold} for fold, own in sizes.items() if own.has_both}
-    fits = {
-        (penalty, fold): Fit(penalty, rest, fraud_weight)
-        for fold, rest in others.items()
-        if ClassSizes.together(map(sizes.get, rest)).has_both
-        for penalty in grid
-    }
-    models = fit_together(rows, inputs, "fold", fits)
-    areas = held_out_auc(rows, "fold", models, {(penalty, fold): fold for penalty, fold in fits})
+    fits_by_selection, models = {}, {}
+    for fold, rest in others.items():
+        if ClassSizes.together(map(sizes.get, rest)).has_both:
+            fits = fits_by_selection.setdefault(select(rows.where(F.col("fold") != fold)), {})
+            fits |= {(penalty, fold): Fit(penalty, rest, overall.fraud_weight) for penalty in grid}
+    for selected, fits in fits_by_selection.items():
+        models |= fit_together(rows, selected, "fold", fits)
+    areas = held_out_auc(rows, "fold", models, {(penalty, fold): fold for penalty, fold in models})
 
     def mean_auc(penalty: Penalty) -> float | None:
         per_fold = [areas.get((penalty, fold), _CHANCE) for fold in others]
         # Rounding keeps the order of summation from deciding between equally good penalties.
         return round(statistics.fmean(per_fold), 12) if per_fold else None
 
-    return Tuning({penalty: mean_auc(penalty) for penalty in grid})
+    return Tuning({penalty: mean_auc(penalty) for penalty in grid}, overall, select(rows))

@@ -16,16 +16,17 @@ from ledgerlens.schema import numeric_columns
 # 16,384 registers, for a standard error of 0.8%.
 _DAILY_PRECISION = 14
 
-MAX_SKETCHES_PER_GROUP = 8_192
+MAX_SKETCH_TASKS_SETTING = "spark.ledgerlens.maxSketchTasks"
 
 
 def for_sketching(df: DataFrame) -> DataFrame:
-    """The same rows in a bounded number of tasks, without a shuffle.
+    """The same rows, in fewer tasks if ``spark.ledgerlens.maxSketchTasks`` asks for that.
 
     Every task emits a sketch per group, and one task merges a group's sketches. Over a million
-    file splits, that merge would take longer than the scan.
+    file splits that merge can take longer than the scan; a few tasks per core then do better.
     """
-    return df.coalesce(MAX_SKETCHES_PER_GROUP)
+    tasks = df.sparkSession.conf.get(MAX_SKETCH_TASKS_SETTING, None)
+    return df.coalesce(int(tasks)) if tasks else df
 
 
 def _per_column(
