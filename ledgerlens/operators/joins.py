@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.skew import find_cuts, group_hash, join_null_safe
-from ledgerlens.scratch import Settled, checkpoint, small_frame
+from ledgerlens.scratch import Settled, checkpoint, small_frame, stash
 
 MAX_BROADCAST_BYTES_SETTING = "spark.ledgerlens.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_FILTER_BYTES_SETTING = "spark.ledgerlens.maxFilterBytes"
+DEFAULT_MAX_FILTER_BYTES = 512 * 1024 * 1024
 _BYTES_PER_HASH = 16
 
+# A key sets 5 of the 64 bits of one word, which lets through about 1 in 200 other keys.
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 5
+
 SALT = "_salt"
 
+_log = logging.getLogger(__name__)
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
@@ -51,6 +61,8 @@ def lookup(
     if _fits_broadcast(settled):
         return join_null_safe(rows, F.broadcast(settled.frame), keys, how)
     salting = Salting(rows if keys_from is None else keys_from, keys)
+    if how in ("inner", "left_semi"):
+        rows = prefilter(rows, settled, keys)
     salted = salting.spread(rows), salting.repeat(settled.frame)
     return join_null_safe(*salted, salting.join_keys, how).drop(SALT)
 
@@ -91,13 +103,43 @@ class Salting:
 def prefilter(rows: DataFrame, wanted: DataFrame | Settled, keys: Sequence[str]) -> DataFrame:
     """Cheaply drop rows whose keys are not in ``wanted``, ahead of a shuffle.
 
-    This is an optimisation and not a join: every matching row stays, and others may. It
-    broadcasts one hash per wanted row if they fit, and otherwise returns ``rows`` unchanged.
+    This is an optimisation and not a join: every matching row stays, and others may, but rows with
+    equal keys stay or go together. It broadcasts the hashes of the wanted keys if they fit, and
+    otherwise a Bloom filter sized to their number.
     """
     is_settled = isinstance(wanted, Settled)
     frame, count = (wanted.frame, wanted.rows) if is_settled else (wanted, wanted.count())
-    if count * _BYTES_PER_HASH > _broadcast_limit(rows.sparkSession):
-        return rows
     typed = frame.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hashes = F.broadcast(typed.select(group_hash(keys).alias("_wanted")))
-    return rows.join(hashes, group_hash(keys) == F.col("_wanted"), "left_semi")
+    hashes = typed.select(group_hash(keys).alias("_wanted"))
+    most = _broadcast_limit(rows.sparkSession) // _BYTES_PER_HASH
+    if count > most:
+        distinct = stash(hashes.distinct())
+        if distinct.rows > most:
+            return _through_bloom_filter(rows, group_hash(keys), distinct)
+        hashes = distinct.frame
+    return rows.join(F.broadcast(hashes), group_hash(keys) == F.col("_wanted"), "left_semi")
+
+
+def _through_bloom_filter(rows: DataFrame, own_hash: Column, hashes: Settled) -> DataFrame:
+    """The rows whose hash may be among ``hashes``, by a broadcast table of 64-bit words."""
+    limit = rows.sparkSession.conf.get(MAX_FILTER_BYTES_SETTING, str(DEFAULT_MAX_FILTER_BYTES))
+    needed = 1 + hashes.rows // _KEYS_PER_WORD
+    words = max(1, min(needed, int(limit) // _BYTES_PER_HASH))
+    if words < needed:
+        _log.warning("raise %s to filter well by %d keys", MAX_FILTER_BYTES_SETTING, hashes.rows)
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6 * _BITS_PER_KEY), F.lit(words))
+
+    def bits(value: Column) -> Column:
+        # A shift uses only the lowest six bits of its distance.
+        one, places = F.lit(1).cast("long"), F.pmod(value, F.lit(64**_BITS_PER_KEY)).cast("int")
+        shifts = (F.shiftright(places, 6 * part) for part in range(_BITS_PER_KEY))
+        masks = (F.call_function("shiftleft", one, shift) for shift in shifts)
+        return reduce(lambda left, right: left.bitwiseOR(right), masks)
+
+    wanted = F.col("_wanted")
+    by_word = hashes.frame.groupBy(word(wanted).alias("_word"))
+    table = F.broadcast(by_word.agg(F.bitwise_not(F.bit_or(bits(wanted))).alias("_unset")))
+    all_set = bits(own_hash).bitwiseAND(F.col("_unset")) == 0
+    return rows.join(table, (word(own_hash) == F.col("_word")) & all_set, "left_semi")

@@ -109,8 +109,15 @@ def test_a_table_is_broadcast_only_while_its_bytes_fit(spark, skewed):
         assert "SortMergeJoin" in plan_with(1000)
 
 
-def test_prefilter_keeps_every_match_and_gives_way_when_too_large(spark, skewed):
-    wanted = small_frame(spark, [(None,), (7000,)], "key int")
-    assert joins.prefilter(skewed, wanted, ["key"]).count() == ROWS / 3 + 5
-    with temporary_settings(spark, {joins.MAX_BROADCAST_BYTES_SETTING: 1}):
-        assert joins.prefilter(skewed, wanted, ["key"]) is skewed
+def test_prefilter_keeps_every_match_also_beyond_the_broadcast_limit(spark, skewed):
+    wanted = small_frame(spark, [(None,), (7000,)] * 50, "key int")
+    for limit in (10_000, 100, 1):
+        with temporary_settings(spark, {joins.MAX_BROADCAST_BYTES_SETTING: limit}):
+            assert joins.prefilter(skewed, wanted, ["key"]).count() == ROWS / 3 + 5
+
+
+def test_too_many_keys_to_broadcast_still_drop_other_rows_in_the_scan(spark, as_if_large):
+    kept = joins.prefilter(spark.range(100_000), spark.range(0, 100_000, 10), ["id"])
+    assert kept.where("id % 10 = 0").count() == 10_000 and kept.count() < 11_000
+    plan = physical_plan(kept)
+    assert plan.index("BroadcastHashJoin") < plan.index("Range") < plan.index("Exchange")
