@@ -8,19 +8,24 @@ computed before the data is split into train and test periods.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import hour_number
+from ledgerlens.functions.reshape import as_rows
 from ledgerlens.functions.stats import add_present, total
 from ledgerlens.operators.joins import broadcast_if_small
-from ledgerlens.operators.skew import SLICE, OrderedGroups, join_null_safe, over_earlier_rows
+from ledgerlens.operators.skew import (
+    SLICE,
+    OrderedGroups,
+    find_cuts_together,
+    join_null_safe,
+    over_earlier_rows,
+)
 from ledgerlens.schema import LABEL, TRANSACTION_COLUMNS
 from ledgerlens.scratch import checkpoint
-from ledgerlens.session import run_concurrently
 
 VELOCITY_HOURS = (1, 24)
 _HOUR = "_hour"
@@ -87,19 +92,29 @@ class AccountTimelines:
     totals supply what came before.
     """
 
-    def __init__(
-        self,
+    def __init__(self, wanted: AccountFeatures, groups: OrderedGroups) -> None:
+        self._wanted, self._side, self._groups = wanted, wanted.side, groups
+        self._ties, self._cells = groups.order[1:], None
+
+    @classmethod
+    def prepare(
+        cls,
         rows: DataFrame,
-        wanted: AccountFeatures,
+        wanted: Sequence[AccountFeatures],
         tie_break: Sequence[str] | None = None,
-        row_count: int | None = None,
-    ) -> None:
-        self._wanted, self._side = wanted, wanted.side
-        account, ties = wanted.side.account, tie_break or default_tie_break(rows)
-        self._ties = [name for name in ties if name not in ("step", account)]
-        order = ["step", *self._ties]
-        self._groups = OrderedGroups(rows, [account], order, row_count, cut_ties_only=True)
-        self._cells = self._before_each_cell() if self._groups.has_hot_groups else None
+    ) -> list[AccountTimelines]:
+        """The timelines of each wanted side, from one sample and one pass for the busy accounts."""
+        order = list(dict.fromkeys(["step", *(tie_break or default_tie_break(rows))]))
+        accounts = [features.side.account for features in wanted]
+        groupings = [([own], [name for name in order if name != own]) for own in accounts]
+        found = zip(wanted, groupings, find_cuts_together(rows, groupings), strict=True)
+        sides = [
+            cls(features, OrderedGroups(rows, *grouping, cut_ties_only=True, cuts=cuts))
+            for features, grouping, cuts in found
+        ]
+        if busy := [side for side in sides if side._groups.has_hot_groups]:
+            cls._sum_up_cells(rows, busy)
+        return sides
 
     def add_features(self, df: DataFrame) -> DataFrame:
         """Add the features to ``df``, which holds the same rows with any further columns."""
@@ -126,18 +141,25 @@ class AccountTimelines:
         earlier = over_earlier_rows(window.orderBy(_HOUR, *within_hour), sums, latest)
         return earlier | _trailing(by_hour, self._side, wanted.velocity_spans, *totals[:2])
 
-    def _before_each_cell(self) -> DataFrame:
-        """The features of the busy accounts' cells, each taken as a single row."""
-        account, groups = self._side.account, self._groups
-        cell_totals = [F.sum(value) for value in _row_totals()]
-        before = self._features(Window.partitionBy(account), [SLICE], cell_totals)
-        cells = (
-            groups.sliced(groups.rows.where(groups.is_hot))
-            .withColumn(_HOUR, hour_number())
-            .groupBy(account, SLICE, "step", _HOUR)
-            .agg(*(figure.alias(_before(name)) for name, figure in before.items()))
+    @staticmethod
+    def _sum_up_cells(rows: DataFrame, sides: Sequence[AccountTimelines]) -> None:
+        """Give each side the features of its busy accounts' cells, each taken as a single row."""
+        window, totals = Window.partitionBy("_side", "_account"), list(map(F.sum, _row_totals()))
+        before = [side._features(window, [SLICE], totals) for side in sides]
+        ends = as_rows(
+            {"_side": F.when(own.is_hot, at), "_account": F.col(*own.keys), SLICE: own.slice_number}
+            for at, own in enumerate(side._groups for side in sides)
+        )
+        cells = checkpoint(
+            rows.select("*", ends, hour_number().alias(_HOUR))
+            .where(F.isnotnull("_side"))
+            .groupBy("_side", "_account", SLICE, "step", _HOUR)
+            .agg(*(figure.alias(_before(name)) for own in before for name, figure in own.items()))
         )
-        return broadcast_if_small(checkpoint(cells.drop(_HOUR)))
+        for at, side in enumerate(sides):
+            keys = F.col("_account").alias(side._side.account), SLICE, "step"
+            own = cells.frame.where(F.col("_side") == at).select(*keys, *map(_before, before[at]))
+            side._cells = broadcast_if_small(cells.part(own))
 
     def _add_earlier_cells(self, local: DataFrame, features: Iterable[str]) -> DataFrame:
         """Velocity is the cell's, history adds up, and a previous row in the cell is nearer."""
@@ -164,9 +186,8 @@ def add_account_features(
     rows: DataFrame, wanted: Sequence[AccountFeatures], tie_break: Sequence[str] | None = None
 ) -> DataFrame:
     """Add each side's features to stored ``rows``, with one shuffle of the rows per side."""
-    prepare = partial(AccountTimelines, rows, tie_break=tie_break, row_count=rows.count())
     result = rows
-    for timelines in run_concurrently(rows.sparkSession, prepare, wanted, len(wanted)):
+    for timelines in AccountTimelines.prepare(rows, wanted, tie_break):
         result = timelines.add_features(result)
     return result
 

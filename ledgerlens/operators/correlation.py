@@ -28,36 +28,33 @@ def target_correlations(
     df: DataFrame, label: str = LABEL, exclude: Sequence[str] = NOT_CORRELATED
 ) -> DataFrame:
     """The label's column of the matrix, highest first. The other pairs are never computed."""
-    pairs = _correlations(df, numeric_columns(df, exclude), [label])
+    return ranked_by_label(_correlations(df, numeric_columns(df, exclude), [label]), label)
+
+
+def ranked_by_label(matrix: DataFrame, label: str = LABEL) -> DataFrame:
+    """:func:`target_correlations` from a matrix that is already computed."""
+    pairs = matrix.where(F.col("feature_2") == label)
     ranked = pairs.select(F.col("feature_1").alias("feature"), "correlation")
     return ranked.orderBy(F.isnan("correlation"), F.desc("correlation"), "feature")
 
 
-def _centred(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The complete rows, measured from one of them.
-
-    Plain sums of products are then accurate however far the values lie from zero, and a constant
-    column has a variance of exactly 0.
-    """
+def _complete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     # One test per column: from na.drop, the optimiser infers a constraint per subset of columns.
     present = (f"`{name}` IS NOT NULL AND NOT isnan(`{name}`)" for name in columns)
-    complete = df.where(" AND ".join(present)).select(*columns)
-    origin = complete.first() or dict.fromkeys(columns, 0)
-    shifted = (f"`{name}` - double('{origin[name]}') AS `{name}`" for name in columns)
-    return complete.selectExpr(*shifted)
+    return df.where(" AND ".join(present))
 
 
 def _covariance(*pair: str) -> str:
-    """SQL for a covariance times the row count. Both orders of a pair share their sums."""
+    """SQL for a covariance. Both orders of a pair share one aggregate."""
     one, other = sorted(pair)
-    return f"sum(`{one}` * `{other}`) - try_divide(sum(`{one}`) * sum(`{other}`), count(*))"
+    return f"var_samp(`{one}`)" if one == other else f"covar_samp(`{one}`, `{other}`)"
 
 
 def _correlations(df: DataFrame, first: Sequence[str], second: Sequence[str]) -> DataFrame:
     def array_of(pairs: Iterable[tuple[str, str]]) -> str:
         return f"array({', '.join(itertools.starmap(_covariance, pairs))})"
 
-    moments = _centred(df, sorted({*first, *second})).selectExpr(
+    moments = _complete(df, sorted({*first, *second})).selectExpr(
         f"{array_of(itertools.product(first, second))} AS covariances",
         f"{array_of((name, name) for name in first)} AS variances_1",
         f"{array_of((name, name) for name in second)} AS variances_2",

@@ -52,7 +52,7 @@ FLAG_COLUMNS = tuple(name for name in FEATURE_COLUMNS if name.startswith("is_"))
 # Hours since the previous row when there is none; 0 would mean the same hour.
 NO_PREVIOUS_ROW = -1
 
-_ACCOUNT_FEATURES = (
+ACCOUNT_FEATURES = (
     AccountFeatures(SENDER, recency=True),
     AccountFeatures(RECEIVER, recency=True, history=True, velocity_spans=VELOCITY_HOURS),
 )
@@ -137,7 +137,7 @@ def transaction_features(
     Other types are dropped first, so they never count as an account's history. The rows are
     shuffled twice, once per side.
     """
-    with_accounts = add_account_features(filter_types(silver), _ACCOUNT_FEATURES, tie_break)
+    with_accounts = add_account_features(filter_types(silver), ACCOUNT_FEATURES, tie_break)
     return _completed(with_accounts, silver.columns, tolerance)
 
 
@@ -151,10 +151,11 @@ def features_of_new_rows(ledger: DataFrame, new: DataFrame) -> DataFrame:
     result = arrived = filter_types(new).withColumns(marks)
     booked_order = default_tie_break(ledger)
     tie_break = list(dict.fromkeys(["is_new", *booked_order, *default_tie_break(new)]))
-    for features in _ACCOUNT_FEATURES:
+    for features in ACCOUNT_FEATURES:
         account = features.side.account
         needed = dict.fromkeys([account, "step", "amount", LABEL, *booked_order])
         past = prefilter(filter_types(ledger).select(*needed), arrived, [account])
         both, source = (df.unionByName(past, allowMissingColumns=True) for df in (result, arrived))
-        result = AccountTimelines(source, features, tie_break).add_features(both).where("is_new")
+        [timelines] = AccountTimelines.prepare(source, [features], tie_break)
+        result = timelines.add_features(both).where("is_new")
     return _completed(result, [*new.columns, "given"])

@@ -17,11 +17,12 @@ from ledgerlens.functions.flags import is_fraud
 from ledgerlens.functions.reshape import as_rows
 from ledgerlens.functions.stats import total
 from ledgerlens.operators.cleaning import filter_types, positives
-from ledgerlens.operators.joins import Salting, lookup
+from ledgerlens.operators.joins import Salting, lookup, prefilter
 from ledgerlens.scratch import Settled, checkpoint, stash
 from ledgerlens.session import partitions_for
 
 _ITERATIONS_PER_CHECKPOINT = 2
+_HOPS_PER_COMPACTION = 8
 
 
 def transfers(ledger: DataFrame) -> DataFrame:
@@ -141,7 +142,7 @@ def trace_funds(ledger: DataFrame) -> DataFrame:
 
     A transfer is tainted if it is a fraud, or if its sender had received a tainted one by that
     hour. Iteration ``d`` finds how early each account is reached within ``d`` hops, and only the
-    accounts whose hour improved are followed again.
+    accounts whose hour improved are written and followed again.
     """
     timed = transfers(ledger).where(F.isnotnull("step"))
     seeds = (
@@ -161,14 +162,18 @@ def trace_funds(ledger: DataFrame) -> DataFrame:
             in_time = leaving.where(F.col("step") >= F.col("first_step"))
             return in_time.select(F.col("target").alias("account"), "step", "tainted")
 
-        start = {"min_depth": F.lit(1), "improved": F.lit(True)}
-        reached = checkpoint(seeds.drop("tainted").withColumns(start)).frame
+        reached = frontier = stash(seeds.drop("tainted").withColumn("min_depth", F.lit(1))).frame
         for depth in itertools.count(2):
-            frontier = reached.where("improved")
-            if frontier.isEmpty():
+            earliest = F.min("step").alias("step")
+            arrivals = stash(tainted_by(frontier).groupBy("account").agg(earliest))
+            if not arrivals.rows:
                 break
-            reached = checkpoint(_advance(reached, tainted_by(frontier), depth)).frame
+            frontier = stash(_improvements(reached, arrivals, depth)).frame
+            reached = reached.unionByName(frontier)
+            if depth % _HOPS_PER_COMPACTION == 0:
+                reached = stash(_best_so_far(reached)).frame
 
+        reached = _best_so_far(reached)
         arrivals = tainted_by(reached).drop("step").unionByName(seeds.drop("first_step"))
         traced = (
             reached.unionByName(arrivals, allowMissingColumns=True)
@@ -182,17 +187,20 @@ def trace_funds(ledger: DataFrame) -> DataFrame:
         return checkpoint(traced).frame
 
 
-def _advance(reached: DataFrame, arrivals: DataFrame, depth: int) -> DataFrame:
-    """Merge the arrivals at ``depth`` into the reached accounts, marking those that improved."""
-    known, arrived = F.min("first_step"), F.min("step")
+def _best_so_far(reached: DataFrame) -> DataFrame:
+    least = (F.min(name).alias(name) for name in ("first_step", "min_depth"))
+    return reached.groupBy("account").agg(*least)
+
+
+def _improvements(reached: DataFrame, arrivals: Settled, depth: int) -> DataFrame:
+    """The accounts that the arrivals at ``depth`` reach first, or earlier than was known."""
     return (
-        reached.unionByName(arrivals, allowMissingColumns=True)
+        prefilter(reached, arrivals, ["account"])
+        .unionByName(arrivals.frame, allowMissingColumns=True)
         .groupBy("account")
-        .agg(
-            F.least(known, arrived).alias("first_step"),
-            F.coalesce(F.min("min_depth"), F.lit(depth)).alias("min_depth"),
-            F.coalesce(arrived < known, F.isnull(known)).alias("improved"),
-        )
+        .agg(F.min("step").alias("arrived"), F.min("first_step").alias("known"))
+        .where(F.isnull("known") | (F.col("arrived") < F.col("known")))
+        .select("account", F.col("arrived").alias("first_step"), F.lit(depth).alias("min_depth"))
     )
 
 

@@ -23,23 +23,21 @@ def _fraud_percentage(label: str) -> Column:
     return F.try_divide(F.sum(label) * 100.0, F.count("*"))
 
 
-def profile_summary(df: DataFrame, label: str = LABEL) -> DataFrame:
-    """One row: ``dataset_shape`` (rows, columns), ``data_types`` and ``fraud_percentage``."""
+def _summary(df: DataFrame, label: str) -> list[Column]:
     columns_per_type = Counter(data_type for _, data_type in df.dtypes)
     data_types = F.map_from_arrays(
         F.lit(list(columns_per_type)), F.lit(list(columns_per_type.values()))
     )
-    return df.agg(
+    return [
         F.array(F.count("*"), F.lit(len(df.columns))).alias("dataset_shape"),
         data_types.cast("map<string, long>").alias("data_types"),
         _fraud_percentage(label).alias("fraud_percentage"),
-    )
+    ]
 
 
-def general_stats(df: DataFrame, label: str = LABEL, value: str = "amount") -> DataFrame:
-    """One row: size, the fraud rate as text such as ``1.25 %``, and the spread of amounts."""
+def _general(label: str, value: str) -> list[Column]:
     rate = round_half_up(_fraud_percentage(label), 3).cast("string")
-    return df.agg(
+    return [
         F.count("*").alias("total_rows"),
         F.sum(label).alias("fraud_rows"),
         F.concat(rate, F.lit(" %")).alias("fraud_rate_percentage"),
@@ -47,6 +45,29 @@ def general_stats(df: DataFrame, label: str = LABEL, value: str = "amount") -> D
         F.min(value).alias("min_amount"),
         F.max(value).alias("max_amount"),
         round_half_up(F.stddev_samp(value), 3).alias("std_amount"),
+    ]
+
+
+def _nulls(df: DataFrame) -> list[Column]:
+    return [F.expr(f"count(*) - count(`{name}`)").alias(name) for name in df.columns]
+
+
+def profile_summary(df: DataFrame, label: str = LABEL) -> DataFrame:
+    """One row: ``dataset_shape`` (rows, columns), ``data_types`` and ``fraud_percentage``."""
+    return df.agg(*_summary(df, label))
+
+
+def general_stats(df: DataFrame, label: str = LABEL, value: str = "amount") -> DataFrame:
+    """One row: size, the fraud rate as text such as ``1.25 %``, and the spread of amounts."""
+    return df.agg(*_general(label, value))
+
+
+def overview(df: DataFrame) -> DataFrame:
+    """The three one-row reports from one scan: ``summary``, ``general_stats``, ``null_metrics``."""
+    return df.agg(
+        F.struct(*_summary(df, LABEL)).alias("summary"),
+        F.struct(*_general(LABEL, "amount")).alias("general_stats"),
+        F.struct(*_nulls(df)).alias("null_metrics"),
     )
 
 
@@ -123,7 +144,7 @@ def fraud_by_step(df: DataFrame) -> DataFrame:
 
 def null_counts(df: DataFrame) -> DataFrame:
     """One row with each column's number of nulls. NaN and empty text are values."""
-    return df.selectExpr(*(f"count(*) - count(`{name}`) AS `{name}`" for name in df.columns))
+    return df.agg(*_nulls(df))
 
 
 def column_profile(df: DataFrame) -> DataFrame:

@@ -28,7 +28,6 @@ SAMPLES_PER_SLICE = 16
 SLICES_PER_TASK = 16
 
 SLICE = "_slice"
-_POSITION = "_position"
 
 
 def group_hash(keys: Sequence[str]) -> Column:
@@ -44,6 +43,15 @@ def find_cuts(
     A cut has the hash of its ``group`` and a value per ``order`` column. There are about
     ``MAX_SLICES`` cuts at most, and none if no group is hot.
     """
+    return find_cuts_together(rows, [(keys, order)], row_count)[0]
+
+
+def find_cuts_together(
+    rows: DataFrame,
+    groupings: Sequence[tuple[Sequence[str], Sequence[str]]],
+    row_count: int | None = None,
+) -> list[list[dict]]:
+    """:func:`find_cuts` for several pairs of keys and order, from one sample."""
     spark = rows.sparkSession
     row_count = rows.count() if row_count is None else row_count
     tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
@@ -52,12 +60,12 @@ def find_cuts(
         row_count / min(SLICES_PER_TASK * tasks, MAX_SLICES),
     )
     if row_count <= 2 * slice_rows:
-        return []
-    positions = rows.select(_position(keys, order).alias(_POSITION))
-    sample = positions.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+        return [[] for _ in groupings]
+    sample = rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
     spacing = int(min(SAMPLES_PER_SLICE, slice_rows))
-    spaced = F.filter(F.sort_array(F.collect_list(_POSITION)), lambda _, at: at % spacing == 0)
-    return _sharing(json.loads(sample.agg(F.to_json(spaced)).first()[0]), "group")
+    rising = (F.sort_array(F.collect_list(_position(*grouping))) for grouping in groupings)
+    spaced = (F.to_json(F.filter(own, lambda _, at: at % spacing == 0)) for own in rising)
+    return [_sharing(json.loads(cuts), "group") for cuts in sample.agg(*spaced).first()]
 
 
 def _sharing(cuts: list[dict], *fields: str) -> list[dict]:
@@ -98,6 +106,7 @@ class OrderedGroups:
 
     A caller that divides hot groups by the first order column anyway can ask for
     ``cut_ties_only``: slices are then cut only where a single value of it is still too large.
+    Pass ``cuts`` if they have been found already.
     """
 
     def __init__(
@@ -107,11 +116,12 @@ class OrderedGroups:
         order: Sequence[str],
         row_count: int | None = None,
         cut_ties_only: bool = False,
+        cuts: list[dict] | None = None,
     ) -> None:
         self.rows = rows
         self.keys = list(keys)
         self.order = list(order)
-        cuts = find_cuts(rows, keys, order, row_count)
+        cuts = find_cuts(rows, keys, order, row_count) if cuts is None else cuts
         self._hot_groups = sorted({cut["group"] for cut in cuts})
         self._cuts = _sharing(cuts, "group", "order0") if cut_ties_only else cuts
 
@@ -125,17 +135,22 @@ class OrderedGroups:
         """Whether a row belongs to a group that is too large for one task."""
         return group_hash(self.keys).isin(self._hot_groups)
 
-    def sliced(self, df: DataFrame) -> DataFrame:
-        """Add ``_slice``, which never falls along a group's order and is 0 in ordinary groups."""
+    @cached_property
+    def slice_number(self) -> Column:
+        """A number that never falls along a group's order and is 0 in ordinary groups."""
         if not self._cuts:
-            return df.withColumn(SLICE, F.lit(0))
+            return F.lit(0)
         # Wrapped in an array, the position is built once per row and not once per comparison.
         own = F.array(_position(self.keys, self.order))
-        positions = df.select(own).schema[0].dataType.toNullable()
+        positions = self.rows.select(own).schema[0].dataType.toNullable()
         cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), positions))
         search = partial(_count_at_or_below, cuts, len(self._cuts))
         cuts_passed = F.transform(own.cast(positions), search)[0]
-        return df.withColumn(SLICE, F.coalesce(F.when(self.is_hot, cuts_passed), F.lit(0)))
+        return F.coalesce(F.when(self.is_hot, cuts_passed), F.lit(0))
+
+    def sliced(self, df: DataFrame) -> DataFrame:
+        """Add the :attr:`slice_number` as ``_slice``."""
+        return df.withColumn(SLICE, self.slice_number)
 
     def preceding(
         self, sums: Mapping[str, Column] | None = None, latest: Mapping[str, Column] | None = None

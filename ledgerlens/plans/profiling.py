@@ -1,4 +1,4 @@
-"""The profiling job: eight CSV reports and a JSON summary of the silver layer."""
+"""The profiling job: eight CSV reports of silver, and in JSON a summary and a label ranking."""
 
 from __future__ import annotations
 
@@ -9,40 +9,56 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import correlation, outliers, profiling
 from ledgerlens.schema import TRANSACTION_COLUMNS
+from ledgerlens.scratch import checkpoint
 from ledgerlens.session import run_concurrently
 from ledgerlens.sources.layers import read_layer
 from ledgerlens.sources.reports import write_report, write_summary
 
 # Report folders and what fills them, the slowest first.
-REPORTS = {
+_OWN_SCAN = {
     "outlier_analysis": outliers.iqr_outliers,
     "correlation_matrix": correlation.correlation_matrix,
     "value_behavior_stats": profiling.value_distribution,
-    "null_metrics": profiling.null_counts,
     "type_stats": profiling.type_stats,
-    "general_stats": profiling.general_stats,
     "fraud_by_hour": profiling.fraud_by_hour,
     "fraud_by_day": profiling.fraud_by_day,
 }
+_WITH_SUMMARY = ("general_stats", "null_metrics")
+
+REPORTS = (*_OWN_SCAN, *_WITH_SUMMARY)
 SUMMARY = "summary"
+LABEL_CORRELATIONS = "label_correlations"
 
 
 def write_profile(spark: SparkSession, silver: str, reports: str) -> DataFrame:
+    """:func:`write_reports` for the silver layer at ``silver``."""
+    return write_reports(read_layer(spark, silver, TRANSACTION_COLUMNS), reports)
+
+
+def write_reports(silver: DataFrame, reports: str) -> DataFrame:
     """Replace every report below ``reports``, and return the summary as stored.
 
     The reports run side by side. Silver is not cached, since each reads only the few Parquet
     columns it needs.
     """
     started = time.perf_counter()
-    transactions = read_layer(spark, silver, TRANSACTION_COLUMNS).select(*TRANSACTION_COLUMNS)
+    transactions = silver.select(*TRANSACTION_COLUMNS)
 
-    def write(name: str) -> None:
-        write_report(REPORTS[name](transactions), f"{reports}/{name}")
+    def write(name: str) -> DataFrame:
+        if name == SUMMARY:
+            overview = checkpoint(profiling.overview(transactions)).frame
+            for part in _WITH_SUMMARY:
+                write_report(overview.select(f"{part}.*"), f"{reports}/{part}")
+            return overview.select(f"{SUMMARY}.*")
+        report = write_report(_OWN_SCAN[name](transactions), f"{reports}/{name}")
+        if name == "correlation_matrix":
+            write_summary(correlation.ranked_by_label(report), f"{reports}/{LABEL_CORRELATIONS}")
+        return report
 
-    run_concurrently(spark, write, REPORTS, len(REPORTS))
+    jobs = [*_OWN_SCAN, SUMMARY]
+    *_, summary = run_concurrently(silver.sparkSession, write, jobs, len(jobs))
     run = {
         "execution_date": F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss"),
         "processing_time_sec": F.lit(time.perf_counter() - started),
     }
-    summary = profiling.profile_summary(transactions).withColumns(run)
-    return write_summary(summary, f"{reports}/{SUMMARY}")
+    return write_summary(summary.withColumns(run), f"{reports}/{SUMMARY}")

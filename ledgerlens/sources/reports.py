@@ -33,7 +33,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 
 def write_summary(summary: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` with a one-row frame as a JSON document, and return it as stored."""
+    """Replace ``path`` with an aggregate as a JSON document per row, and return it as stored."""
     folder = files.replaceable(summary.sparkSession, path)
     summary.coalesce(1).write.json(folder, mode="overwrite", ignoreNullFields=False)
     return summary.sparkSession.read.json(path, schema=summary.schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import correlation, outliers, profiling
 from ledgerlens.operators.quantiles import column_quantiles
-from ledgerlens.plans.profiling import REPORTS, write_profile
+from ledgerlens.plans.profiling import LABEL_CORRELATIONS, REPORTS, write_profile
 from ledgerlens.queries import reports, reports_sql
 from ledgerlens.queries.features_sql import RISKY, TRANSACTION_FEATURES
 from ledgerlens.scratch import small_frame
@@ -153,7 +153,7 @@ def test_profiling_job_replaces_ordered_reports_that_agree(spark, sample_dir, sa
 
     [summary_file] = (tmp_path / "summary").glob("*.json")
     summary, rows = json.loads(summary_file.read_text()), len(sample_db.table("ledger"))
-    assert {folder.name for folder in tmp_path.iterdir()} == {*REPORTS, "summary"}
+    assert {folder.name for folder in tmp_path.iterdir()} == {*REPORTS, "summary", LABEL_CORRELATIONS}
     assert summary["dataset_shape"] == [rows, 11]
     assert summary["data_types"] == {"int": 3, "string": 3, "double": 5}
     assert sum(column("type_stats", "total_count")) == rows
@@ -161,6 +161,18 @@ def test_profiling_job_replaces_ordered_reports_that_agree(spark, sample_dir, sa
     assert column("fraud_by_day", "day_of_week") == sorted(column("fraud_by_day", "day_of_week"))
     for report in ("type_stats", "fraud_by_hour"):
         assert column(report, "fraud_count") == sorted(column(report, "fraud_count"), reverse=True)
+    [ranking] = (tmp_path / LABEL_CORRELATIONS).glob("*.json")
+    ranked = sample_db.sql(f"FROM ({reports_sql.TARGET_CORRELATIONS}) ORDER BY correlation DESC")
+    found = [tuple(json.loads(line).values()) for line in ranking.read_text().splitlines()]
+    assert found == [(name, pytest.approx(value)) for name, value in rows_of(ranked)]
+
+
+def test_an_outlier_in_the_first_row_costs_no_precision(spark):
+    noise = F.pmod(F.xxhash64("id"), F.lit(1_000)) / 7
+    first = F.when(F.col("id") == 0, 1e12).otherwise(noise)
+    rows = spark.range(2_000_000).select(first.alias("x"), (noise + 1e6).alias("isFraud"))
+    found = dict(rows_of(correlation.target_correlations(rows)))["x"]
+    assert found == pytest.approx(rows.agg(F.corr("x", "isFraud")).first()[0], rel=1e-9, abs=0)
 
 
 def test_profile_summary(spark, awkward_dir, awkward_db):
