@@ -10,6 +10,7 @@ from ledgerlens import scratch
 from ledgerlens.queries.layers_sql import EXPORTED_ROWS
 from ledgerlens.schema import EXPORT_HEADER, LEDGER
 from ledgerlens.scratch import small_frame
+from ledgerlens.session import temporary_settings
 from ledgerlens.sources import exports
 from ledgerlens.sources.daily_table import DailyTable
 from ledgerlens.sources.keyed_table import KeyedTable
@@ -17,6 +18,8 @@ from ledgerlens.sources.layers import read_layer, write_layer
 from ledgerlens.sources.metric_log import MetricLog
 from ledgerlens.sources.reports import write_report
 from ledgerlens.sources.tables import read_table
+from ledgerlens.streaming.control import Progress
+from ledgerlens.streaming.layers import append_to_bronze
 from tests.support import assert_same_rows, ledger_of, rows_of
 
 PAIRS = "key string, value int"
@@ -33,6 +36,25 @@ def test_a_large_export_is_restored_as_headed_parts(spark, awkward_dir, awkward_
     assert_same_rows(named, awkward_db.sql(EXPORTED_ROWS))
 
 
+def test_only_first_and_blank_lines_give_no_row_however_files_are_split(spark, tmp_path):
+    # Corrupted lines, made up for this test.
+    lines = ["\x01", "\x1a", " \t", "\x00\x00", "", EXPORT_HEADER, '"a,b",""', ",x"] * 9
+    expected = [("\x01", None), ("\x1a", None), ("\x00\x00", None), ("step", "type")]
+    expected += [("a,b", None), (None, "x")]
+    (tmp_path / "inbox").mkdir()
+    for name, first in (("one.csv", EXPORT_HEADER), ("two.csv", "not a header"), ("three.csv", "")):
+        (tmp_path / "inbox" / name).write_text("\n".join([first, *lines]))
+    inbox, bronze = str(tmp_path / "inbox"), str(tmp_path / "bronze")
+    for name, value in (("maxPartitionBytes", 99), ("minPartitionNum", 1)):
+        with temporary_settings(spark, {f"spark.sql.files.{name}": value}):
+            rows = exports.read_exports(spark, inbox).select("step", "type")
+            assert_same_rows(rows, expected * 27)
+            assert rows.where("type = 'x'").count() == 27
+    stream = exports.stream_exports(spark, inbox)
+    append_to_bronze(stream, bronze, Progress(str(tmp_path / "progress"))).awaitTermination()
+    assert_same_rows(spark.read.parquet(bronze).select("step", "type"), expected * 27)
+
+
 def test_reports_keep_text_nulls_and_order(spark, tmp_path):
     texts = [" padded ", "", None, 'a "b", c', "two\nlines", "back\\slash", "key", "é\t"]
     rows = [(text, number) for number, text in enumerate(texts)]
