@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import day_number
 from ledgerlens.functions.flags import flag, is_fraud
+from ledgerlens.functions.reshape import as_rows
 from ledgerlens.functions.stats import total
 from ledgerlens.ml.metrics import evaluate, is_alert, score_tally, usable
 from ledgerlens.operators.cleaning import positives
@@ -57,13 +58,19 @@ def alert_costs(
     """What each model would cost if it alerted from each band of scores upwards.
 
     The cost is that of handling the alerts plus the amount of the frauds that slip through, so
-    unlike F1 it cares more about large frauds. Of equally cheap thresholds the highest is marked.
+    unlike F1 it cares more about large frauds. Each model also has a threshold above 1, which
+    stands for never alerting. Of equally cheap thresholds the highest is marked.
     """
     losses = positives(ledger).select("txn_id", F.col("amount").alias("loss"))
+    # A product can round across a threshold, so the nearest one is compared with the score itself.
+    nearest = F.least(F.rint(F.col("score") * bands).cast("int"), F.lit(bands - 1))
+    own = {"band": nearest - flag(F.col("score") < nearest / bands), "rows": 1}
+    never = {"band": bands + 1, "rows": 0}
     per_band = (
         lookup(scores.where(F.isnotnull("score")), losses, ["txn_id"])
-        .groupBy("model_name", _score_band(bands))
-        .agg(F.count("*").alias("rows"), total("loss").alias("loss"))
+        .select("model_name", "loss", as_rows([own, never]))
+        .groupBy("model_name", "band")
+        .agg(F.sum("rows").alias("rows"), total(F.col("loss") * F.col("rows")).alias("loss"))
     )
     # The windows see one row per band.
     rising = Window.partitionBy("model_name").orderBy("band")

@@ -106,6 +106,7 @@ def pass_through_accounts(ledger: DataFrame, min_share: float = 0.9) -> DataFram
     days = (
         filter_types(ledger)
         .where(F.isnotnull("step") & (amount > 0) & (F.col("nameOrig") != F.col("nameDest")))
+        .where((F.col("nameOrig") != "") & (F.col("nameDest") != ""))
         .select(legs, day_number().alias("day"), LABEL)
         .groupBy("account", "day")
         .agg(

@@ -79,16 +79,20 @@ FROM points
 
 ALERT_COST_CURVE = """
 WITH scored AS (
-    SELECT model_name, least(floor(score * 100), 99) AS band,
-        if(ledger.isFraud = 1, amount, 0) AS loss
+    SELECT model_name, score, if(ledger.isFraud = 1, amount, 0) AS loss
     FROM model_scores LEFT JOIN ledger USING (txn_id) WHERE score IS NOT NULL
 ),
+thresholds AS (
+    SELECT DISTINCT model_name,
+        unnest([list_max([n / 100 FOR n IN range(100) IF n / 100 <= score]), 1.01]) AS threshold
+    FROM scored
+),
 costs AS (
-    SELECT model_name, lowest / 100 AS threshold, count(*) FILTER (band >= lowest) AS alert_count,
-        coalesce(sum(loss) FILTER (band < lowest), 0) AS missed_amount,
+    SELECT model_name, threshold, count(*) FILTER (score >= threshold) AS alert_count,
+        coalesce(sum(loss) FILTER (score < threshold), 0) AS missed_amount,
         25 * alert_count + missed_amount AS total_cost
-    FROM scored JOIN (SELECT DISTINCT model_name, band AS lowest FROM scored) USING (model_name)
-    GROUP BY model_name, lowest
+    FROM scored JOIN thresholds USING (model_name)
+    GROUP BY model_name, threshold
 )
 SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY total_cost, threshold DESC) = 1
     AS is_cheapest
@@ -161,3 +165,36 @@ FROM (
 )
 GROUP BY ALL
 """
+
+
+def _placement(score: str) -> str:
+    """The share of the other class that a row is ranked rightly against, from mid-ranks."""
+
+    def mid_rank(keys: str) -> str:
+        window = f"OVER (PARTITION BY {keys} ORDER BY {score})"
+        return f"(rank() {window} + count(*) {window}) / 2"
+
+    below = f"{mid_rank('model_a, model_b')} - {mid_rank('model_a, model_b, isFraud')}"
+    return f"if(isFraud = 1, {below}, others - ({below})) / nullif(others, 0)"
+
+
+PAIRED_MODEL_TEST = f"""
+WITH shared AS (
+    SELECT a.model_name AS model_a, b.model_name AS model_b, isFraud,
+        a.score AS score_a, b.score AS score_b,
+        count(*) OVER (PARTITION BY model_a, model_b)
+            - count(*) OVER (PARTITION BY model_a, model_b, isFraud) AS others
+    FROM {_USABLE} AS a JOIN {_USABLE} AS b USING (txn_id, isFraud) WHERE model_a < model_b
+),
+placed AS (SELECT *, {_placement("score_a")} AS a, {_placement("score_b")} AS b FROM shared)
+SELECT model_a, model_b,
+    count(*) FILTER (isFraud = 1) AS fraud_rows, count(*) FILTER (isFraud = 0) AS normal_rows,
+    avg(a) FILTER (isFraud = 1) AS auc_a, avg(b) FILTER (isFraud = 1) AS auc_b,
+    sqrt(
+        var_samp(a - b) FILTER (isFraud = 1) / fraud_rows
+        + var_samp(a - b) FILTER (isFraud = 0) / normal_rows
+    ) AS std_error,
+    if(abs(auc_a - auc_b) > 1.96 * std_error, if(auc_a > auc_b, model_a, model_b), NULL)
+        AS better_model
+FROM placed GROUP BY model_a, model_b
+"""

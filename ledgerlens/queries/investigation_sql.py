@@ -31,6 +31,7 @@ PASS_THROUGH_ACCOUNTS = f"""
 WITH moves AS (
     SELECT *, trunc(step / 24) AS day FROM ledger
     WHERE {RISKY} AND step IS NOT NULL AND amount > 0 AND nameOrig <> nameDest
+        AND '' NOT IN (nameOrig, nameDest)
 ),
 got AS (
     SELECT nameDest AS account, day, sum(amount) AS flow, count(*) FILTER (isFraud = 1) AS frauds

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import network
+from ledgerlens.operators import network, patterns
 from ledgerlens.operators.joins import SALT
 from ledgerlens.scratch import stash
 from ledgerlens.session import temporary_settings
@@ -67,3 +67,9 @@ def test_following_edges_shuffles_the_values_and_not_the_edges(spark, hub_share)
             final_plan = physical_plan(joined).split("\n+- == Initial Plan ==")[0]
     assert final_plan.count("ENSURE_REQUIREMENTS") == 1
     assert (SALT in final_plan) == bool(hub_share)
+
+
+def test_the_empty_name_is_no_pass_through_account(spark):
+    moves = [("A", ""), ("", "B"), ("A", "mule"), ("mule", "B")]
+    ledger = ledger_of(spark, "nameOrig nameDest", moves, step=1, amount=500.0)
+    assert rows_of(patterns.pass_through_accounts(ledger).select("account")) == [("mule",)]
