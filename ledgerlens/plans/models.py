@@ -64,9 +64,25 @@ def train_model(
     return read_run(spark, model)
 
 
+def _archive(model: str) -> str:
+    return f"{model.rstrip('/')}-archive"
+
+
 def archived_model(model: str, run_id: int) -> str:
     """Where a run's model is kept while it is not the one in service at ``model``."""
-    return f"{model.rstrip('/')}-archive/run-{run_id}"
+    return f"{_archive(model)}/run-{run_id}"
+
+
+def finish_promotion(model: str, log: MetricLog) -> None:
+    """Complete a promotion that stopped after archiving the incumbent; otherwise do nothing.
+
+    No model is in service then, and the newest archived run is the winner.
+    """
+    spark = log.spark
+    runs = [int(name.removeprefix("run-")) for name in files.subfolders(spark, _archive(model))]
+    if runs and not files.exists(spark, model):
+        files.move(spark, archived_model(model, max(runs)), model)
+        log.append(read_run(spark, model).withColumn("model_name", F.lit("promoted challenger")))
 
 
 def retrain_and_promote(
@@ -83,6 +99,7 @@ def retrain_and_promote(
     logged either way, and the loser is archived, so a promotion can be undone and a stop cannot
     destroy a model. Returns a row for each, with ``in_service`` on the winner.
     """
+    finish_promotion(model, log)
     log_stored_run(model, log)
     rows = filter_types(read_layer(spark, features, MODEL_INPUTS))
     record = read_run(spark, model).first()

@@ -36,6 +36,25 @@ class ExactRidge:
         return pairwise_auc(self.probability(rows), rows["isFraud"].to_numpy())
 
 
+class ExactElasticNet(ExactRidge):
+    """The optimum with a share of L1 penalty, by coordinate descent within Newton's method."""
+
+    def __init__(self, train, inputs, strength, l1_ratio):
+        super().__init__(train, inputs, strength=strength)
+        design, y = self._design(train), train["isFraud"].to_numpy(float)
+        weights, beta = class_weights(y) / class_weights(y).sum(), self.standardised
+        penalty = np.array([strength] * len(self.inputs) + [0.0])
+        l1, l2 = penalty * l1_ratio, penalty * (1 - l1_ratio)
+        for _ in range(8):
+            p = self.probability(train)
+            curvature = (design.T * (weights * p * (1 - p))) @ design
+            target = curvature @ beta - design.T @ (weights * (p - y))
+            for at in list(range(len(beta))) * 40:
+                pull = target[at] - curvature[at] @ beta + curvature[at, at] * beta[at]
+                beyond = abs(pull) - l1[at]
+                beta[at] = np.sign(pull) * beyond / (curvature[at, at] + l2[at]) if beyond > 0 else 0
+
+
 def pairwise_auc(scores, labels):
     differences = scores[labels == 1][:, None] - scores[labels == 0][None, :]
     return float((np.sign(differences).mean() + 1) / 2) if differences.size else None

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import cli
 from ledgerlens.ml.classifier import LIGHT_RIDGE, LinearModel, Penalty, load_model
+from ledgerlens.ml.prepare import MODEL_INPUTS
 from ledgerlens.plans import models
 from ledgerlens.plans.end_to_end import Lake
 from ledgerlens.plans.layers import build_features
@@ -15,6 +16,7 @@ from ledgerlens.queries import layers_sql
 from ledgerlens.schema import EXPORT_HEADER
 from ledgerlens.sources.metric_log import MetricLog
 from ledgerlens.sources.tables import table_path
+from tests.exact_models import ExactElasticNet
 from tests.support import assert_same_rows, rows_of
 
 TO_FEATURES = ["bronze", "silver", "features"]
@@ -98,7 +100,10 @@ def test_a_complete_run_is_counted_from_what_it_stored(result, sample_db):
         8,
         count("FROM metric_log") + 1,
     )
-    assert run.AUC > 0.6
+    features = sample_db.sql(layers_sql.FILES_TO_FEATURES).df()
+    earlier = features.step <= run.cutoff_step
+    optimum = ExactElasticNet(features[earlier], MODEL_INPUTS, run.reg_param, run.l1_ratio)
+    assert run.AUC > 0.6 and run.AUC == pytest.approx(optimum.auc(features[~earlier]), abs=0.005)
 
 
 def test_only_a_better_challenger_replaces_the_model(spark, sample_dir, tmp_path):
@@ -125,6 +130,27 @@ def test_only_a_better_challenger_replaces_the_model(spark, sample_dir, tmp_path
     ]
 
 
+def test_a_stop_between_the_renames_of_a_promotion_is_made_good(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    features, model = str(tmp_path / "features"), str(tmp_path / "model")
+    log, move = MetricLog(spark, str(tmp_path / "log")), models.files.move
+    build_features(spark, table_path(awkward_dir, "ledger"), features)
+    models.train_model(spark, features, model, log, grid=[Penalty(1.0, 1.0)])
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(models.files, "move", move_and_stop)
+        models.retrain_and_promote(spark, features, model, log, min_gain=-1, grid=[LIGHT_RIDGE])
+    assert not Path(model).exists()
+    outcome = models.retrain_and_promote(spark, features, model, log, 1, [Penalty(1.0, 1.0)])
+    assert rows_of(outcome.where("in_service").select("role", "run_id")) == [("incumbent", 2)]
+    assert rows_of(log.read().where("run_id = 2").select("model_name")) == [("promoted challenger",)]
+
+
 @pytest.mark.query("retrain_and_promote_model")
 def test_both_models_are_compared_on_rows_that_neither_has_seen(result):
     outcome = result
