@@ -18,10 +18,21 @@ def days_of(rows: DataFrame) -> set[int | None]:
     return {row[0] for row in rows.select(day_number()).distinct().collect()}
 
 
+def widened(days: Days, before: int, after: int) -> set[int]:
+    """The numbered ``days`` with so many days before and after each."""
+    return {day + shift for day in days if day is not None for shift in range(-before, after + 1)}
+
+
 def on_days(rows: DataFrame, days: Days) -> DataFrame:
-    """The rows of ``days``. A plain range of steps comes first, since Parquet can skip by that."""
-    known = [day for day in days if day is not None]
-    first, last = min(known, default=0) - 1, max(known, default=0) + 1
-    around = F.col("step").between(first * HOURS_PER_DAY, last * HOURS_PER_DAY)
-    listed = around & day_number().isin(known)
-    return rows.where(listed | F.isnull("step") if None in days else listed)
+    """The rows of ``days``, as plain ranges of steps, by which Parquet can skip all others."""
+    known = {day for day in days if day is not None}
+    firsts, lasts = (sorted(day for day in known if day + side not in known) for side in (-1, 1))
+    tests = [F.isnull("step") if None in days else F.lit(False)]
+    for first, last in zip(firsts, lasts, strict=True):
+        # Day numbers are truncated, so a day's other hours lie on the side away from zero.
+        lowest = first * HOURS_PER_DAY - (HOURS_PER_DAY - 1) * (first <= 0)
+        highest = last * HOURS_PER_DAY + (HOURS_PER_DAY - 1) * (last >= 0)
+        tests.append(F.col("step").between(lowest, highest))
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return rows.where(tests[0])

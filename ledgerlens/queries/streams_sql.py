@@ -51,3 +51,23 @@ FROM (
 WHERE txn_id IS NULL AND NOT isnan(amount) AND amount >= 1000
     AND amount > 3 * coalesce(usual_amount, 0)
 """
+
+STREAM_ALERT_CASES = """
+WITH alerts AS (
+    SELECT model_name, nameDest, scored.step, txn_id, score, amount,
+        scored.step::BIGINT - lag(scored.step) OVER (
+            PARTITION BY model_name, nameDest ORDER BY scored.step
+        ) AS gap
+    FROM model_scores AS scored JOIN ledger USING (txn_id)
+    WHERE score > 0.5 AND scored.step IS NOT NULL AND nameDest <> ''
+),
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 24) OVER (PARTITION BY model_name, nameDest ORDER BY step)
+        AS number
+    FROM alerts
+)
+SELECT model_name, nameDest, min(step) AS first_step, max(step) AS last_step,
+    count(*) AS alert_count, coalesce(sum(amount), 0) AS total_amount,
+    first(txn_id ORDER BY score DESC, txn_id) AS top_txn_id, max(score) AS top_score
+FROM numbered GROUP BY model_name, nameDest, number
+"""

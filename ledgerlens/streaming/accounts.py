@@ -32,7 +32,7 @@ from ledgerlens.operators.joins import lookup, prefilter
 from ledgerlens.operators.late_rows import timed_inflows
 from ledgerlens.schema import LABEL
 from ledgerlens.scratch import Settled, checkpoint
-from ledgerlens.sources.keyed_table import BatchFolders, KeyedTable
+from ledgerlens.sources.keyed_table import KEY_BUCKETS, BatchFolders, KeyedTable, key_bucket
 from ledgerlens.streaming.control import Progress
 
 _KEYS = ("side", "account")
@@ -47,13 +47,13 @@ _FOR_HISTORY = (_SENDER_RECENCY, AccountFeatures(RECEIVER, recency=True, history
 _FOR_SCORING = (_SENDER_RECENCY, AccountFeatures(RECEIVER, recency=True, velocity_spans=[1]))
 
 
-def account_state_table(spark: SparkSession, path: str) -> KeyedTable:
+def account_state_table(spark: SparkSession, path: str, buckets: int = KEY_BUCKETS) -> KeyedTable:
     """Per side and account: its last step, its lifetime totals and those of its last hour."""
     schema = StructType.fromDDL(
         "side string, account string, last_step int, rows long, amounts double, frauds long, "
         "last_rows long, last_amounts double"
     )
-    return KeyedTable(spark, path, schema, _KEYS)
+    return KeyedTable(spark, path, schema, _KEYS, part=key_bucket("account", buckets))
 
 
 def account_history_table(spark: SparkSession, path: str) -> BatchFolders:
@@ -132,7 +132,7 @@ def _advanced_accounts(rows: DataFrame, state: KeyedTable, batch_id: int) -> Dat
         total("amount").alias("last_amounts"),
         F.lit(True).alias("arrived"),
     )
-    stored = state.read(batch_id, only=partial(prefilter, wanted=legs, keys=_KEYS))
+    stored = state.read(batch_id, partial(prefilter, wanted=legs, keys=_KEYS), state.parts_of(legs))
     arrived = F.isnotnull("arrived")
     merged = (
         hours.unionByName(stored, allowMissingColumns=True)

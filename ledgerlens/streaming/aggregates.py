@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerlens.functions.clock import HOURS_PER_DAY, hour_number
+from ledgerlens.functions.clock import HOURS_PER_DAY, day_number, hour_number
 from ledgerlens.functions.flags import is_fraud
 from ledgerlens.functions.stats import total
 from ledgerlens.operators import late_rows
@@ -76,7 +76,7 @@ def receiver_velocity_table(spark: SparkSession, path: str) -> KeyedTable:
         "dest_tx_count_1h long, dest_amount_sum_1h double, "
         "dest_tx_count_24h long, dest_amount_sum_24h double"
     )
-    return KeyedTable(spark, path, schema, late_rows.HOUR_KEYS)
+    return KeyedTable(spark, path, schema, late_rows.HOUR_KEYS, part=day_number())
 
 
 def maintain_receiver_velocity(
@@ -86,7 +86,8 @@ def maintain_receiver_velocity(
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(hourly_totals(batch, RECEIVER))
-        stored = velocity.read(batch_id, only=late_rows.reach_of(arrived))
+        reach = late_rows.Reach(arrived)
+        stored = velocity.read(batch_id, reach.narrow, reach.days)
         velocity.upsert(late_rows.revised_hours(stored, arrived.frame), batch_id)
 
     inflows = late_rows.timed_inflows(transactions).select("nameDest", "step", "amount")

@@ -13,7 +13,7 @@ from ledgerlens.queries import streams, streams_sql
 from ledgerlens.queries.layers_sql import EXPORTED_ROWS
 from ledgerlens.schema import EXPORT_HEADER, LEDGER
 from ledgerlens.sources.exports import stream_exports
-from ledgerlens.streaming import accounts, aggregates, alerts, layers
+from ledgerlens.streaming import accounts, aggregates, alerts, cases, layers
 from ledgerlens.streaming.control import Progress, Replay
 from tests.support import assert_same_rows, ledger_of, rows_of
 
@@ -107,6 +107,61 @@ def test_account_history_refuses_rows_out_of_order(spark, tmp_path):
         inbox.deliver(start, (4, 1.0))
 
 
+def make_unreadable(folders):
+    """Corrupt stored files on purpose, so that any batch that opens them fails."""
+    stored = [file for folder in folders for file in folder.glob("*.parquet")]
+    assert stored
+    for file in stored:
+        file.write_bytes(b"unreadable")
+
+
+def test_a_very_late_row_opens_only_the_days_around_it(spark, tmp_path):
+    inbox, folder = Inbox(spark, tmp_path), tmp_path / "velocity"
+    velocity = aggregates.receiver_velocity_table(spark, str(folder))
+    start = partial(aggregates.maintain_receiver_velocity, inbox.stream, velocity)
+    inbox.deliver(start, *((24 * day, 1.0) for day in range(40)))
+    make_unreadable(folder / f"changes/batch=0/part={day}" for day in [0, *range(4, 39)])
+    inbox.deliver(start, (50, 7.0), (24 * 40, 1.0))
+    revised = velocity.read(parts={2, 3, 40}).select("step", "dest_amount_sum_24h")
+    assert_same_rows(revised, [(48, 1.0), (50, 1.0), (72, 8.0), (960, 1.0)])
+
+
+def test_a_small_batch_opens_only_the_buckets_of_its_accounts(spark, tmp_path):
+    inbox, folder = Inbox(spark, tmp_path), tmp_path / "state"
+    state = accounts.account_state_table(spark, str(folder))
+    history = accounts.account_history_table(spark, str(tmp_path / "history"))
+    start = partial(accounts.emit_account_history, inbox.stream, state, history)
+    others = ledger_of(spark, "nameDest", [(f"A{number}",) for number in range(200)], step=1)
+    others.write.parquet(str(inbox.folder), mode="append")
+    inbox.deliver(start, (2, 5.0))
+    own = state.parts_of(state.read().where("account = 'D' OR account IS NULL"))
+    make_unreadable(folder / f"changes/batch=0/part={part}" for part in set(range(16)) - own)
+    inbox.deliver(start, (9, 1.0))
+    continued = history.read().where("dest_count_past > 0")
+    assert rows_of(continued.select("dest_delta_step", "dest_sum_amount_past")) == [(7, 5.0)]
+
+
+def test_a_late_alert_bridges_two_cases(spark, tmp_path):
+    inbox, table = Inbox(spark, tmp_path), cases.case_table(spark, str(tmp_path / "cases"))
+    ledger = ledger_of(spark, "txn_id", [(at,) for at in range(100)], nameDest="D", amount=2.0)
+    scores = inbox.stream.selectExpr(
+        "bigint(step) AS txn_id", "'m' AS model_name", "step", "amount AS score"
+    )
+
+    def after(*rows):
+        inbox.deliver(partial(cases.maintain_cases, scores, ledger, table), *rows)
+        return sorted(row[2:] for row in rows_of(cases.standing(table.read())))
+
+    assert after((10, 0.9), (58, 0.9), (35, 0.5)) == [
+        (10, 10, 1, 2.0, 10, 0.9),
+        (58, 58, 1, 2.0, 58, 0.9),
+    ]
+    assert after((34, 0.6), (5, 0.7), (83, 1.0)) == [
+        (5, 58, 4, 8.0, 10, 0.9),
+        (83, 83, 1, 2.0, 83, 1.0),
+    ]
+
+
 def test_late_rows_revise_withdraw_and_raise_an_alert_again(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     table = alerts.provisional_alert_table(spark, str(tmp_path / "alerts"))
