@@ -18,7 +18,7 @@ from ledgerlens.operators.days import days_of, on_days
 from ledgerlens.operators.features import fill_numeric, transaction_features
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.profiling import daily_type_stats
-from ledgerlens.schema import LEDGER, USER_FEATURES
+from ledgerlens.schema import LABEL, LEDGER, USER_FEATURES
 from ledgerlens.scratch import checkpoint
 from ledgerlens.sources.daily_table import DailyTable
 from ledgerlens.sources.keyed_table import KeyedTable
@@ -26,9 +26,15 @@ from ledgerlens.sources.layers import write_layer
 
 
 def missing_from(table: DailyTable, arrived: DataFrame, lowest: Sequence[str] = ()) -> DataFrame:
-    """The distinct ``arrived`` transactions that ``table`` lacks, reading only their days."""
+    """The distinct ``arrived`` transactions that ``table`` lacks, reading only their days.
+
+    A resent row carries its label as first booked, so that is the one it is compared with.
+    """
     arrived = checkpoint(arrived).frame
-    return unseen(arrived, table.read(days_of(arrived)), lowest)
+    stored = table.read(days_of(arrived))
+    if "booked_isFraud" in stored.columns:
+        stored = stored.withColumn(LABEL, F.col("booked_isFraud"))
+    return unseen(arrived, stored, lowest)
 
 
 def silver_table(spark: SparkSession, path: str) -> DailyTable:
@@ -46,19 +52,21 @@ def start_silver(ledger: DataFrame, path: str) -> DailyTable:
     return silver
 
 
+def rows_to_insert(silver: DailyTable, bronze: DataFrame) -> DataFrame:
+    """Each transaction of ``bronze`` that silver lacks, with its earliest load time."""
+    inserts = missing_from(silver, conform(bronze, keep=["ingest_time"]), lowest=["ingest_time"])
+    return verdicts.open_for_verdicts(inserts.withColumnRenamed("ingest_time", "first_ingest_time"))
+
+
 def merge_loads(silver: DailyTable, bronze: DataFrame) -> None:
-    """Insert each transaction of ``bronze`` that silver lacks, with its earliest load time."""
-    arrived = conform(bronze, keep=["ingest_time"])
-    inserts = missing_from(silver, arrived, lowest=["ingest_time"])
-    inserts = inserts.withColumnRenamed("ingest_time", "first_ingest_time")
-    silver.append(verdicts.open_for_verdicts(inserts))
+    """Insert the :func:`rows_to_insert`."""
+    silver.append(rows_to_insert(silver, bronze))
 
 
 def update_labels(silver: DailyTable, decisions: DataFrame) -> None:
     """Record analysts' verdicts in silver, rewriting only the days on which a row changes."""
     winners = checkpoint(verdicts.winning_verdicts(decisions))
-    recorded = silver.read().select("txn_id", "step", "isFraud", "verdict_id", "decided_step")
-    days = days_of(verdicts.apply_verdicts(recorded, winners).where("changed"))
+    days = days_of(verdicts.apply_verdicts(silver.read(), winners).where("changed"))
     if days:
         silver.replace_days(verdicts.apply_verdicts(silver.read(days), winners))
 
@@ -114,18 +122,20 @@ def start_velocity(ledger: DataFrame, path: str) -> DailyTable:
     return stored
 
 
-def refresh_velocity(stored: DailyTable, ledger: DataFrame, new: DataFrame) -> None:
-    """Correct the stored rows whose previous 24 hours gain any of the ``new`` transactions.
+def refresh_velocity(stored: DailyTable, silver: DailyTable, delivered: DataFrame) -> None:
+    """Correct the stored rows whose previous 24 hours gain any ``delivered`` transaction.
 
-    ``new`` is everything that has arrived beside the ledger. The work is done on hourly totals.
+    Call it once a delivery is merged into ``silver``, which supplies all earlier ones. The delivery
+    only says where to look, and the work is done on hourly totals.
     """
 
     def hourly(rows: DataFrame) -> DataFrame:
         return activity.hourly_totals(late_rows.timed_inflows(rows), activity.RECEIVER)
 
-    arrived = checkpoint(hourly(new))
-    nearby = ledger.transform(late_rows.reach_of(arrived))
-    revised = late_rows.revised_hours(hourly(nearby), arrived.frame)
+    reach = late_rows.Reach(checkpoint(hourly(delivered)))
+    nearby, is_booked = reach.narrow(silver.read(reach.days)), F.isnotnull("txn_id")
+    revised = late_rows.revised_hours(*map(hourly, map(nearby.where, (is_booked, ~is_booked))))
+    revised = on_days(revised, reach.changed_days)
     fresh = {name: f"fresh_{name}" for name in ("old_count_24h", *late_rows.VELOCITY_COLUMNS)}
     stale = checkpoint(
         fill_numeric(revised.where(F.col("arrived_24h") > 0))
@@ -155,10 +165,8 @@ def start_daily_report(ledger: DataFrame, path: str) -> DailyTable:
     return report
 
 
-def backfill_daily_report(report: DailyTable, ledger: DataFrame, new: DataFrame) -> None:
-    """Recompute and replace the days that ``new``, all that arrived beside the ledger, falls on."""
-    days = days_of(new)
+def backfill_daily_report(report: DailyTable, silver: DailyTable, delivered: DataFrame) -> None:
+    """Recompute from ``silver`` those days of a merged delivery that have rows beside the ledger's."""
+    days = days_of(silver.read(days_of(delivered)).where(F.isnull("txn_id")))
     if days:
-        booked = on_days(ledger, days).select(*new.columns)
-        rebuilt = daily_type_stats(booked.unionByName(new))
-        report.replace_days(rebuilt.withColumn("rewritten", F.lit(True)))
+        report.replace_days(daily_type_stats(silver.read(days)).withColumn("rewritten", F.lit(True)))

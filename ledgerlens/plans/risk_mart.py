@@ -45,14 +45,19 @@ def build_risk_mart(
     view, table = prefix + STAGING_VIEW, prefix + GOLD_TABLE
     staged = publish_view(stage_users(read_layer(spark, users, USER_FEATURES.names)), view)
     gold = publish_table(user_risk(staged, rule), table, f"{mart}/{TABLE_FOLDER}")
-    checks = write_report(run_checks(gold, USER_RISK_CHECKS), f"{mart}/{CHECKS_FOLDER}")
+    return RiskMart(gold, check_gold(gold, f"{mart}/{CHECKS_FOLDER}"))
+
+
+def check_gold(gold: DataFrame, report: str) -> DataFrame:
+    """Store the outcome of the gold table's checks at ``report``, and log those that fail."""
+    checks = write_report(run_checks(gold, USER_RISK_CHECKS), report)
     for check in checks.where("NOT passed").collect():
         _log.warning(
             "%s: check %s failed on %s for %d of %d rows",
-            table,
+            report,
             check.check_name,
             check.column_name,
             check.violating_rows,
             check.rows_checked,
         )
-    return RiskMart(gold, checks)
+    return checks

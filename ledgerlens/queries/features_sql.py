@@ -102,9 +102,9 @@ RECEIVER_VELOCITY = _per_row(
     "nameDest", velocity_of("nameDest", "dest", 1), velocity_of("nameDest", "dest", 24)
 )
 
-_LEDGER_ROWS_FIRST = ("txn_id IS NULL", "txn_id", *TRANSACTION_COLUMNS[1:])
+LEDGER_ROWS_FIRST = ("txn_id IS NULL", "txn_id", *TRANSACTION_COLUMNS[1:])
 NEW_LOAD_FEATURES = f"""
-SELECT * EXCLUDE (txn_id) FROM ({features_of(f"({LEDGER_AND_NEW})", _LEDGER_ROWS_FIRST)})
+SELECT * EXCLUDE (txn_id) FROM ({features_of(f"({LEDGER_AND_NEW})", LEDGER_ROWS_FIRST)})
 WHERE txn_id IS NULL
 """
 

@@ -5,20 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.cleaning import new_transactions
+from ledgerlens.operators.cleaning import conform
+from ledgerlens.operators.joins import lookup
 from ledgerlens.plans import incremental
+from ledgerlens.plans.maintained import MaintainedLayers
 from ledgerlens.plans.models import log_evaluations
+from ledgerlens.plans.running_profile import RunningProfile, load_number, load_numbers
 from ledgerlens.schema import LEDGER
 from ledgerlens.scratch import scratch_folder
+from ledgerlens.sources.daily_table import DailyTable
 from ledgerlens.sources.metric_log import MetricLog
 from ledgerlens.sources.tables import read_table
 
+_DELIVERIES = 3
+
+
+def _merged_silver(ledger: DataFrame, bronze: DataFrame) -> DailyTable:
+    silver = incremental.start_silver(ledger, scratch_folder(ledger.sparkSession, "silver"))
+    incremental.merge_loads(silver, bronze)
+    return silver
+
 
 def merge_bronze_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the bronze loads into silver, then replay the last load as a restart would."""
     ledger, bronze = (read_table(spark, data_dir, name) for name in ("ledger", "ledger_bronze"))
-    silver = incremental.start_silver(ledger, scratch_folder(spark, "silver"))
-    incremental.merge_loads(silver, bronze)
+    silver = _merged_silver(ledger, bronze)
     newest = bronze.agg(F.max("ingest_time")).scalar()
     incremental.merge_loads(silver, bronze.where(F.col("ingest_time") == newest))
     return silver.read().select(*LEDGER.names, "first_ingest_time")
@@ -45,7 +56,7 @@ def refresh_late_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the stored receiver velocity that late rows made stale, and return those rows."""
     ledger, bronze = (read_table(spark, data_dir, name) for name in ("ledger", "ledger_bronze"))
     stored = incremental.start_velocity(ledger, scratch_folder(spark, "velocity"))
-    incremental.refresh_velocity(stored, ledger, new_transactions(bronze, ledger))
+    incremental.refresh_velocity(stored, _merged_silver(ledger, bronze), conform(bronze))
     return stored.read().where(F.isnotnull("old_count_24h")).drop("nameDest", "step")
 
 
@@ -53,10 +64,36 @@ def backfill_daily_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the per-day type report up to date by rewriting only the days with new rows."""
     ledger, bronze = (read_table(spark, data_dir, name) for name in ("ledger", "ledger_bronze"))
     report = incremental.start_daily_report(ledger, scratch_folder(spark, "daily_report"))
-    incremental.backfill_daily_report(report, ledger, new_transactions(bronze, ledger))
+    incremental.backfill_daily_report(report, _merged_silver(ledger, bronze), conform(bronze))
     return report.read()
 
 
+def maintain_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep silver, features and gold current through loads and verdicts, then resend all loads."""
+    names = "ledger", "ledger_bronze", "fraud_verdicts"
+    ledger, bronze, verdicts = (read_table(spark, data_dir, name) for name in names)
+    layers, loads = MaintainedLayers(spark, scratch_folder(spark, "layers")), load_numbers(bronze)
+    layers.start(ledger)
+    for turn in range(_DELIVERIES):
+        due = loads[turn * len(loads) // _DELIVERIES : (turn + 1) * len(loads) // _DELIVERIES]
+        layers.deliver(loads=bronze.where(load_number().isin(due)))
+        layers.deliver(verdicts=verdicts.where(F.pmod("verdict_id", F.lit(_DELIVERIES)) == turn))
+    layers.deliver(loads=bronze)
+    senders = layers.gold.read().select("user_id", "txn_count", "rule_risk_flag", "label")
+    senders = senders.toDF("nameOrig", "sender_txn_count", "sender_risk_flag", "sender_label")
+    features = layers.features.read().drop("row_key")
+    return lookup(features, senders, ["nameOrig"], keys_from=layers.silver.read())
+
+
+def profile_after_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the loads one by one and return each numeric column's profile after each of them."""
+    profile = RunningProfile(spark, scratch_folder(spark, "profile"))
+    profile.start(read_table(spark, data_dir, "ledger"))
+    profile.add_loads(read_table(spark, data_dir, "ledger_bronze"))
+    profile.write_reports()
+    return profile.history.read()
+
+
 def append_metric_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each scored model's metrics to the log of earlier runs, and return the whole log."""
     log = MetricLog(spark, scratch_folder(spark, "metric_log"))

@@ -1,8 +1,19 @@
 """What the incremental updates must arrive at, stated in DuckDB SQL as full rebuilds."""
 
 from ledgerlens.queries.evaluation_sql import EVALUATE_PREDICTIONS, WINNING_VERDICTS
-from ledgerlens.queries.features_sql import RISKY, filled, velocity_of
-from ledgerlens.queries.risk_sql import RULE_RISK_FLAG, USER_FEATURES
+from ledgerlens.queries.features_sql import (
+    LEDGER_ROWS_FIRST,
+    RISKY,
+    features_of,
+    filled,
+    velocity_of,
+)
+from ledgerlens.queries.risk_sql import (
+    RULE_RISK_FLAG,
+    USER_FEATURES,
+    user_features_of,
+    user_risk_of,
+)
 from ledgerlens.queries.typing_sql import LEDGER_AND_NEW, SAME_AS_LEDGER_ROW, TYPED_VALUES, VALUES
 
 MERGE_BRONZE_INTO_SILVER = f"""
@@ -74,3 +85,39 @@ FROM ({EVALUATE_PREDICTIONS})
 UNION ALL BY NAME
 SELECT * FROM metric_log
 """
+
+MAINTAIN_ALL_LAYERS = f"""
+WITH silver AS (
+    SELECT merged.* REPLACE (coalesce(won.isFraud, merged.isFraud) AS isFraud)
+    FROM ({LEDGER_AND_NEW}) AS merged LEFT JOIN ({WINNING_VERDICTS}) AS won USING (txn_id)
+)
+SELECT features.*, txn_count AS sender_txn_count, rule_risk_flag AS sender_risk_flag,
+    label AS sender_label
+FROM ({features_of("silver", LEDGER_ROWS_FIRST)}) AS features
+    JOIN ({user_risk_of(f"({user_features_of("silver")})")})
+    ON user_id IS NOT DISTINCT FROM nameOrig
+"""
+
+_PROFILED = "step amount oldbalanceOrg newbalanceOrig oldbalanceDest newbalanceDest isFraud".split()
+
+PROFILE_AFTER_LOADS = f"""
+WITH cells AS (
+    SELECT ingest_time, isFraud, unnest({_PROFILED}) AS feature,
+        unnest([{", ".join(_PROFILED)}]) AS value,
+        {" AND ".join(f"isfinite({name})" for name in _PROFILED)} AS used
+    FROM ({MERGE_BRONZE_INTO_SILVER}) JOIN (SELECT DISTINCT ingest_time FROM ledger_bronze)
+        ON first_ingest_time IS NULL OR first_ingest_time <= ingest_time
+),
+figures AS (
+    SELECT ingest_time, feature, count(*) AS total_rows, count(*) - count(value) AS null_count,
+        count(*) FILTER (used) AS used_rows, avg(if(used, value, NULL)) AS mean_value,
+        stddev_samp(if(used, value, NULL)) AS std_dev,
+        if(feature = 'isFraud', 1, coalesce(corr(if(used, value, NULL), isFraud), 'NaN'))
+            AS correlation
+    FROM cells GROUP BY ingest_time, feature
+)
+SELECT *, (row_number() OVER (
+    PARTITION BY ingest_time ORDER BY isnan(correlation), correlation DESC, feature
+))::INT AS correlation_rank
+FROM figures
+"""

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.cleaning import new_transactions
+from ledgerlens.operators.cleaning import conform, stamp_ingest
 from ledgerlens.operators.days import on_days
 from ledgerlens.plans import incremental
+from ledgerlens.plans.maintained import MaintainedLayers
+from ledgerlens.plans.running_profile import RunningProfile
 from ledgerlens.queries import incremental_sql
 from ledgerlens.queries.features_sql import RISKY, features_of
 from ledgerlens.queries.typing_sql import LEDGER_AND_NEW
@@ -48,6 +50,53 @@ def test_an_older_verdict_that_arrives_later_loses(spark, awkward_dir, awkward_d
     assert set(tmp_path.glob("*/*.parquet")) == stored_files
 
 
+def test_a_resent_row_is_known_also_after_its_label_was_corrected(spark, tmp_path):
+    ledger = ledger_of(spark, "step amount isFraud", [(1, 5.0, 0)])
+    silver = incremental.start_silver(ledger, str(tmp_path))
+    verdict = ledger.selectExpr("txn_id", "7L AS verdict_id", "9 AS decided_step", "1 AS isFraud")
+    incremental.update_labels(silver, verdict)
+    incremental.merge_loads(silver, stamp_ingest(ledger))
+    assert rows_of(silver.read().select("txn_id", "isFraud")) == [(1, 1)]
+
+
+def stop(*_):
+    raise InterruptedError
+
+
+def test_all_layers_catch_up_after_stops_between_them(
+    spark, ledger, bronze, awkward_dir, awkward_db, tmp_path, monkeypatch
+):
+    layers = MaintainedLayers(spark, str(tmp_path))
+    layers.start(ledger)
+    verdicts = read_table(spark, awkward_dir, "fraud_verdicts")
+    for step, delivery in (("_feature_rows", (None, verdicts)), ("_user_rows", (bronze, None))):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(layers, step, stop)
+            layers.deliver(*delivery)
+
+    checks = MaintainedLayers(spark, str(tmp_path)).deliver(loads=bronze)
+    assert_same_rows(checks.where("NOT passed").select("column_name"), [("user_id",)])
+    rebuilt = f"FROM ({incremental_sql.MAINTAIN_ALL_LAYERS})"
+    assert_stored(layers.features, awkward_db.sql(f"SELECT * NOT LIKE 'sender%' {rebuilt}"))
+    senders = awkward_db.sql(f"SELECT nameOrig, * LIKE 'sender%' {rebuilt}")
+    assert set(rows_of(senders)) <= set(rows_of(layers.gold.read().drop("avg_amount", "fraud_count")))
+
+
+def test_the_profile_history_survives_a_stop_and_a_replay(
+    spark, ledger, bronze, awkward_db, tmp_path, monkeypatch
+):
+    profile = RunningProfile(spark, str(tmp_path))
+    profile.start(ledger)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(profile, "_measure", stop)
+        profile.add_loads(bronze)
+    profile.add_loads(bronze)
+    stored_files = set(tmp_path.rglob("*.parquet"))
+    profile.add_loads(bronze)
+    assert set(tmp_path.rglob("*.parquet")) == stored_files
+    assert_stored(profile.history, awkward_db.sql(incremental_sql.PROFILE_AFTER_LOADS))
+
+
 def test_each_period_counts_once_and_in_order(spark, awkward_dir, tmp_path):
     users = incremental.start_users(read_table(spark, awkward_dir, "user_extract"), str(tmp_path))
     month = ledger_of(spark, "amount", [(10.0,), (None,)], nameOrig="newcomer")
@@ -59,11 +108,16 @@ def test_each_period_counts_once_and_in_order(spark, awkward_dir, tmp_path):
         incremental.add_period(users, month, 1)
 
 
-def test_refreshed_velocity_equals_a_full_rebuild(ledger, bronze, awkward_db, tmp_path):
-    stored = incremental.start_velocity(ledger, str(tmp_path))
-    new = new_transactions(bronze, ledger)
-    for _ in range(2):
-        incremental.refresh_velocity(stored, ledger, new)
+def test_separate_deliveries_add_up_to_a_full_rebuild(ledger, bronze, awkward_db, tmp_path):
+    stored = incremental.start_velocity(ledger, str(tmp_path / "velocity"))
+    report = incremental.start_daily_report(ledger, str(tmp_path / "report"))
+    silver = incremental.start_silver(ledger, str(tmp_path / "silver"))
+    early = F.dayofmonth("ingest_time") == 1
+    for loads in map(bronze.where, (early, ~early, early)):
+        incremental.merge_loads(silver, loads)
+        incremental.refresh_velocity(stored, silver, conform(loads))
+        incremental.backfill_daily_report(report, silver, conform(loads))
+    assert_stored(report, awkward_db.sql(incremental_sql.BACKFILL_DAILY_TYPE_STATS))
 
     result = stored.read().drop("old_count_24h")
     timed = f"(FROM ({LEDGER_AND_NEW}) WHERE {RISKY} AND step IS NOT NULL)"
@@ -86,12 +140,14 @@ def test_a_range_of_steps_reaches_the_scan(ledger):
 
 
 def test_backfill_leaves_the_files_of_other_days_alone(spark, ledger, tmp_path):
-    report = incremental.start_daily_report(ledger, str(tmp_path))
-    before = set(tmp_path.glob("*/*.parquet"))
+    report = incremental.start_daily_report(ledger, str(tmp_path / "report"))
+    silver = incremental.start_silver(ledger, str(tmp_path / "silver"))
+    before, late = set(tmp_path.glob("report/*/*.parquet")), ledger_of(spark, "step", [(30,)])
     for _ in range(2):
-        incremental.backfill_daily_report(report, ledger, ledger_of(spark, "step", [(30,)]))
+        incremental.merge_loads(silver, stamp_ingest(late))
+        incremental.backfill_daily_report(report, silver, late)
 
-    replaced = before - set(tmp_path.glob("*/*.parquet"))
+    replaced = before - set(tmp_path.glob("report/*/*.parquet"))
     assert {file.parent.name for file in replaced} == {"day=1"}
     assert rows_of(report.read().where("rewritten").select("day").distinct()) == [(1,)]
     assert report.read().agg(F.sum("total_count")).first()[0] == ledger.count() + 1
