@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.ml import metrics, monitoring
+from ledgerlens.ml import calibration, comparison, metrics, monitoring
 from ledgerlens.ml.monitoring import PER_MODEL
 from ledgerlens.sources.tables import read_table
 
@@ -53,6 +53,16 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.calibration(_scores(spark, data_dir))
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score as a fraud probability that matches the rates of its model's earlier rows."""
+    return calibration.calibrate(_scores(spark, data_dir))
+
+
+def paired_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two models, whether one ranks their shared transactions significantly better."""
+    return comparison.paired_test(_scores(spark, data_dir))
+
+
 def daily_top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's work queue: every model's 20 highest-scored transactions with their details."""
     ledger = read_table(spark, data_dir, "ledger")

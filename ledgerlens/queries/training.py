@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.ml import classifier, diagnostics, experiments, prepare, selection, tuning
+from ledgerlens.ml import boosting, classifier, diagnostics, experiments, prepare, selection, tuning
 from ledgerlens.ml.binning import QuantileBins
 from ledgerlens.ml.prepare import MODEL_INPUTS
 from ledgerlens.operators.cleaning import filter_types
@@ -101,7 +101,20 @@ def fit_fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the nine penalties and mark the winner."""
     train = _split(spark, data_dir).train
-    return tuning.cross_validate(train, selection.select_inputs(train)).report(spark)
+    return tuning.cross_validate(train, MODEL_INPUTS).report(spark)
+
+
+def fold_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select features anew in each of three folds, and show which survive and how each scores."""
+    return experiments.fold_selections(_split(spark, data_dir).train)
+
+
+def train_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit boosted trees to the train period, save them, and score all rows with the saved model."""
+    split, path = _split(spark, data_dir), scratch_folder(spark, "model")
+    classifier.save_model(boosting.fit_boosted(split.train), path)
+    scored = boosting.score_boosted(classifier.load_model(path), split.marked)
+    return scored.select("txn_id", "split", LABEL, "probability", "prediction")
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:

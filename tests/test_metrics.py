@@ -1,14 +1,15 @@
 """Classification metrics on a hand-worked case, against Spark ML, and sketched."""
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from ledgerlens.ml import metrics
+from ledgerlens.ml import calibration, comparison, metrics, monitoring
 from ledgerlens.queries import evaluation
 from ledgerlens.scratch import small_frame
 from ledgerlens.sources.tables import read_table
-from tests.support import physical_plan, rows_of
+from tests.support import assert_same_rows, ledger_of, physical_plan, rows_of
 
 NORMAL_SCORES = (0.1, 0.2, 0.2, 0.3, 0.4, 0.6, 0.7)
 FRAUD_SCORES = (0.4, 0.7, 0.9)
@@ -69,3 +70,55 @@ def test_sketched_area_keeps_its_bound(result, spark, data_dir):
 def test_evaluation_reads_only_the_columns_it_needs(spark, sample_dir):
     plan = physical_plan(evaluation.class_metrics(spark, sample_dir))
     assert "ReadSchema: struct<model_name:string,score:double,isFraud:int>" in plan
+
+
+def scores_of(spark, rows):
+    return small_frame(spark, rows, "txn_id long, model_name string, score double, isFraud int")
+
+
+def test_a_score_on_a_threshold_alerts_and_silence_can_be_cheapest(spark):
+    ledger = ledger_of(spark, "amount isFraud", [(10.0, 1), (99.0, 0), (5.0, 0)])
+    scores = scores_of(spark, [(1, "m", 0.29, 1), (2, "m", 0.57, 0), (3, "m", 1.0, 0)])
+    assert rows_of(monitoring.alert_costs(scores, ledger).orderBy("threshold")) == [
+        ("m", 0.29, 3, 0.0, 75.0, False),
+        ("m", 0.57, 2, 10.0, 60.0, False),
+        ("m", 0.99, 1, 10.0, 35.0, False),
+        ("m", 1.01, 0, 10.0, 10.0, True),
+    ]
+
+
+def test_the_paired_test_on_four_transactions(spark):
+    labels, models = [1, 1, 0, 0], {"a": [0.9, 0.8, 0.2, 0.1], "b": [0.9, 0.5, 0.5, 0.6]}
+    rows = [(at, name, own[at], labels[at]) for name, own in models.items() for at in range(4)]
+    # Under b the frauds are placed at 1 and 1/4, and the others at 3/4 and 1/2.
+    error = (0.75**2 / 4 + 0.25**2 / 4) ** 0.5
+    expected = [("a", "b", 2, 2, 1.0, 0.625, error, None)]
+    assert_same_rows(comparison.paired_test(scores_of(spark, rows)), expected)
+
+
+def test_calibration_pools_falling_rates_and_ignores_later_labels(spark):
+    earlier = [(0.2, 0), (0.3, 1), (0.4, 0), (0.4, 0), (0.6, 1), (0.7, 1), (0.1, None), (0.5, None)]
+    rows = [(at, "m", *row) for at, row in enumerate([*earlier, (0.59, 1), (1.0, 0), (None, 1)])]
+    scores = scores_of(spark, [*rows, (0, "unlabelled", 0.5, None)])
+    found = calibration.calibrate(scores.withColumn("step", F.col("txn_id").cast("int")))
+    rates = [0.0, 1 / 3, 1 / 3, 1 / 3, 1.0, 1.0, 0.0, 1 / 3, 1 / 3, 1.0, None]
+    expected = list(zip(["train"] * 8 + ["test", "test", "train"], rates))
+    assert [row[3:] for row in sorted(rows_of(found))] == expected
+
+
+@pytest.mark.query("calibrate_scores")
+def test_calibrated_scores_follow_the_lower_hull_of_cumulative_frauds(result, db):
+    given = db.sql("SELECT * FROM model_scores WHERE score IS NOT NULL").df()
+    rows = given.merge(result.toPandas(), on=["model_name", "txn_id", "score"], validate="1:1")
+    assert len(rows) == len(given) == result.count()
+    for _, own in rows.groupby("model_name"):
+        steps = own.step.fillna(0)
+        in_train = steps <= np.sort(steps)[-(-4 * len(own) // 5) - 1]
+        assert (in_train == (own.split == "train")).all()
+        tally = own[in_train].dropna(subset="isFraud").groupby("score").isFraud.agg(["sum", "size"])
+        rates, (frauds, sizes) = [], tally.to_numpy(float).T
+        while len(rates) < len(tally):
+            slopes = frauds[len(rates) :].cumsum() / sizes[len(rates) :].cumsum()
+            rates += [slopes.min()] * (slopes.argmin() + 1)
+        at = np.maximum(np.searchsorted(tally.index, own.score, "right") - 1, 0)
+        np.testing.assert_allclose(own.calibrated_score, np.append(rates, np.nan)[at])

@@ -1,6 +1,9 @@
 """Fitted models against the exact optimum, computed independently in NumPy."""
 
+import re
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -8,15 +11,20 @@ from pyspark.sql import functions as F
 from ledgerlens.ml import classifier, experiments, tuning
 from ledgerlens.ml.classifier import LIGHT_RIDGE, LinearModel, Penalty
 from ledgerlens.ml.joint_fit import Fit, fit_together
-from ledgerlens.ml.prepare import MODEL_INPUTS, class_sizes
+from ledgerlens.ml.prepare import MODEL_INPUTS, class_sizes, time_split
+from ledgerlens.ml.selection import chi_square_tail
+from ledgerlens.operators.features import transaction_features
+from ledgerlens.operators.skew import MIN_SLICE_ROWS_SETTING
 from ledgerlens.queries import risk_sql
 from ledgerlens.queries.features_sql import RISKY, features_of
 from ledgerlens.queries.training_sql import SPLIT_FEATURES
 from ledgerlens.queries.typing_sql import NEW_TRANSACTIONS
 from ledgerlens.schema import TRANSACTION_COLUMNS
 from ledgerlens.scratch import stash
-from tests.exact_models import ExactRidge, class_weights
-from tests.support import assert_same_rows, rows_of
+from ledgerlens.session import SHUFFLE_PARTITIONS, temporary_settings
+from ledgerlens.sources.tables import read_table
+from tests.exact_models import ExactElasticNet, ExactRidge, class_weights, pairwise_auc
+from tests.support import assert_same_rows, ledger_of, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -123,13 +131,68 @@ def test_backtest_trains_on_earlier_weeks_only(result, features):
     assert rows_of(result) == expected
 
 
-@pytest.mark.query("compare_feature_sets")
-def test_feature_sets_are_compared_on_the_test_period(result, features, train):
+def in_deciles(features, train):
     binned = features.copy()
     for name in MODEL_INPUTS:
         ranks = [-(-tenths * len(train) // 10) - 1 for tenths in range(1, 10)]
         deciles = np.unique(np.sort(train[name])[ranks])
         binned[name] = np.searchsorted(deciles, features[name], side="right")
+    return binned
+
+
+@pytest.mark.query("fold_feature_selection")
+def test_each_fold_selects_and_fits_without_its_own_rows(result, train):
+    continuous = [name for name in MODEL_INPUTS if train[name].nunique() > 100]
+    rows = train.join(in_deciles(train, train)[continuous].add_suffix("_bin"))
+    candidates = {f"{name}_bin" if name in continuous else name for name in MODEL_INPUTS}
+    report = result.toPandas()
+    assert len(report) == 39
+    for fold, found in report.groupby("fold"):
+        rest = rows[rows.txn_id % 3 != fold]
+        assert set(found.feature) == candidates and found.selected.sum() == 10
+        for test in found.itertuples():
+            seen = pd.crosstab(rest[test.feature], rest.isFraud).to_numpy()
+            expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
+            assert test.statistic == pytest.approx(((seen - expected) ** 2 / expected).sum())
+            assert test.degrees_of_freedom == len(seen) - 1
+        tails = np.array(list(map(chi_square_tail, found.statistic, found.degrees_of_freedom)))
+        assert tails[found.selected].max() <= max(tails[~found.selected].min(), 1e-9) * (1 + 1e-9)
+        model = ExactRidge(rest, [*found.feature[found.selected], *continuous])
+        auc = model.auc(rows.drop(rest.index))
+        assert found.auc.tolist() == [pytest.approx(auc, abs=0.01)] * 13
+
+
+@pytest.mark.query("train_boosted_model")
+def test_boosted_trees_are_balanced_and_fit_at_least_as_well(result, features, train):
+    scored = result.orderBy("txn_id").toPandas()
+    for name in ("txn_id", "split", "isFraud"):
+        assert scored[name].tolist() == features[name].tolist()
+    assert (scored.prediction == (scored.probability > 0.5)).all()
+    fitted, labels = scored.probability[train.index].to_numpy(), train.isFraud.to_numpy()
+    assert pairwise_auc(fitted, labels) > ExactRidge(train, MODEL_INPUTS).auc(train)
+    assert np.average(fitted, weights=class_weights(labels)) == pytest.approx(0.5, abs=0.1)
+
+
+def test_scores_that_one_huge_amount_crowds_together_keep_their_order(spark):
+    spread = np.random.default_rng(0).integers(400, size=2_000).tolist()
+    amounts = [1e10, *(300.0 * (at % 5 == 0) + spread[at] for at in range(1, 2_000))]
+    rows = [
+        (1 if at < 1_600 else 200, amount, f"S{at}", f"R{at}", int(at % 5 == 0))
+        for at, amount in enumerate(amounts)
+    ]
+    ledger = ledger_of(spark, "step amount nameOrig nameDest isFraud", rows)
+    split = time_split(stash(transaction_features(ledger)).frame)
+    exact = pairwise_auc(np.array(amounts[1_600:]), np.array([row[-1] for row in rows[1_600:]]))
+    assert exact > 0.95
+    assert experiments.walk_forward(split.rows).first().auc == pytest.approx(exact)
+    assert experiments.compare_feature_sets(split).first().auc == pytest.approx(exact)
+    tuned = tuning.cross_validate(split.train, MODEL_INPUTS, [LIGHT_RIDGE])
+    assert tuned.mean_auc[LIGHT_RIDGE] == pytest.approx(exact, abs=0.02)
+
+
+@pytest.mark.query("compare_feature_sets")
+def test_feature_sets_are_compared_on_the_test_period(result, features, train):
+    binned = in_deciles(features, train)
 
     def outcome(rows, inputs):
         model = ExactRidge(rows[rows.split == "train"], inputs)
@@ -203,6 +266,36 @@ def test_joint_fit_refuses_unfilled_inputs(toy):
         fit_together(holed, ["signal"], "part", {"only": Fit(LIGHT_RIDGE, [0], 4.0)})
 
 
+@pytest.mark.parametrize("limits", [{"max_scans": 2}, {"max_scans": 8, "steps_per_scan": 1}])
+def test_a_fit_that_has_not_converged_is_an_error(toy, limits):
+    rows, fits = toy.withColumn("part", F.lit(0)), {"only": Fit(LIGHT_RIDGE, [0], 4.0)}
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_together(rows, ["signal"], "part", fits, **limits)
+
+
+def test_folds_without_ids_do_not_depend_on_how_features_were_summed(spark, sample_dir):
+    silver = read_table(spark, sample_dir, "ledger").drop("txn_id")
+
+    def folds(settings):
+        with temporary_settings(spark, settings):
+            rows = transaction_features(silver)
+            return rows_of(rows.select(*TRANSACTION_COLUMNS, tuning.fold_number(rows)))
+
+    assert_same_rows(folds({MIN_SLICE_ROWS_SETTING: 16, SHUFFLE_PARTITIONS: 3}), folds({}))
+
+
+def test_tuning_scans_only_fold_label_and_inputs(toy, monkeypatch):
+    scanned = []
+
+    def watched(rows, *arguments):
+        scanned.extend(re.findall(r"ReadSchema: struct<(.*)>", physical_plan(rows)))
+        return fit_together(rows, *arguments)
+
+    monkeypatch.setattr(tuning, "fit_together", watched)
+    tuning.cross_validate(toy, ["signal"], [LIGHT_RIDGE])
+    assert scanned == ["fold:bigint,isFraud:int,signal:double"]
+
+
 def test_fitting_nothing_is_an_error(toy):
     with pytest.raises(ValueError, match="no labelled rows"):
         classifier.fit_classifier(toy.where("id < 0"), ["signal"])
@@ -235,13 +328,13 @@ def test_tuning_report_matches_independent_cross_validation(result, sample_db):
 
     train = sample_db.sql(f"FROM ({SPLIT_FEATURES}) WHERE split = 'train' ORDER BY txn_id").df()
     draws = np.random.default_rng(0).integers(3, size=(4, len(train)))
-    for strength in tuning.REG_PARAMS:
+    for penalty, area in areas.items():
         expected = [
-            ExactRidge(train[~left_out], MODEL_INPUTS, strength=strength).auc(train[left_out])
+            ExactElasticNet(train[~left_out], MODEL_INPUTS, *penalty).auc(train[left_out])
             for fold in range(3)
             for left_out in draws == fold
         ]
-        assert areas[strength, 0] == pytest.approx(np.mean(expected), abs=0.02)
+        assert area == pytest.approx(np.mean(expected), abs=0.02)
 
 
 @pytest.mark.query("train_fraud_model")
@@ -253,5 +346,6 @@ def test_training_run_is_consistent_and_beats_chance(result, sample_db):
     assert (run.tp + run.fn, run.tn + run.fp) == (test.isFraud.sum(), (test.isFraud == 0).sum())
     assert run.Accuracy == pytest.approx((run.tp + run.tn) / len(test))
     assert (run.reg_param, run.l1_ratio) in tuning.PENALTY_GRID
-    ridge = ExactRidge(features[features.split == "train"], MODEL_INPUTS, strength=run.reg_param)
-    assert run.AUC > 0.7 and run.AUC == pytest.approx(ridge.auc(test), abs=0.02)
+    train = features[features.split == "train"]
+    optimum = ExactElasticNet(train, MODEL_INPUTS, run.reg_param, run.l1_ratio)
+    assert run.AUC > 0.7 and run.AUC == pytest.approx(optimum.auc(test), abs=0.005)
