@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _MOMENTUM, _MEMORY = 0.9, 0.999
-# Factors act through products and have more freedom, so they move slower and cost more than weights.
+# Factors act through products and have more freedom, so they move slower and cost more.
 _FACTOR_PACE, _FACTOR_COST = 0.1, 4
 _PENALTY_HALVES_AT = 2
 # Products this small stay on one thread. Threads that wait for each other stall on a busy machine.
@@ -95,7 +95,7 @@ class _Adam:
         self._values, self._mean, self._square, self._steps = values, 0, 0, 0
 
     def step(self, gradient: np.ndarray, rate: float, penalty: float) -> None:
-        """Move against the gradient, then shrink by a logarithmic penalty that spares large rows."""
+        """Move against the gradient, then shrink by a logarithmic penalty, sparing large rows."""
         values, gradient = self._values, np.atleast_2d(gradient)
         self._steps += 1
         self._mean += (1 - _MOMENTUM) * (gradient - self._mean)

@@ -1,4 +1,4 @@
-"""Reading a page, however malformed, into blocks of visible text with what the markup says of them."""
+"""Reading a page, however malformed, into blocks of text with what the markup says of them."""
 
 from __future__ import annotations
 
@@ -42,6 +42,7 @@ _DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _GENERATED_CLASS = re.compile(r"[a-zA-Z]*+\d++[a-zA-Z]\w*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
+_ARTICLE_PATH = re.compile(r"\.(?:article|entry|post|story)\b")
 _LONGEST_PATH = 400
 
 
@@ -49,7 +50,8 @@ class Block(NamedTuple):
     """A paragraph, heading, list item or the like.
 
     ``container`` numbers the element that holds it, and ``path`` names that element alike on every
-    page of a site. ``article`` numbers the enclosing article element, and is 0 outside of any.
+    page of a site. ``article`` numbers the enclosing article element, and ``furniture``
+    the outermost menu, advert or the like; both are 0 outside of any.
     """
 
     text: str
@@ -57,7 +59,7 @@ class Block(NamedTuple):
     container: int
     article: int
     in_main: bool
-    is_furniture: bool
+    furniture: int
     is_title: bool
     is_link: bool
 
@@ -68,7 +70,7 @@ class _Element(NamedTuple):
     container: int = 0
     article: int = 0
     in_main: bool = False
-    is_furniture: bool = False
+    furniture: int = 0
 
 
 class _Hints(NamedTuple):
@@ -103,9 +105,20 @@ class BlockReader:
 
     def read(self, page: str) -> list[Block]:
         """The non-empty blocks in page order, with references decoded and white space folded."""
+        blocks, sizes = self._read(page, wrapper=0), Counter()
+        for block in blocks:
+            sizes[block.furniture] += len(block.text)
+        # A form or a "sidebar layout" that holds the title and most of the text is the page itself.
+        for holder in {block.furniture for block in blocks if block.is_title} - {0}:
+            if 2 * sizes[holder] > sizes.total() and holder in self._possible_wrappers:
+                return self._read(page, wrapper=holder)
+        return blocks
+
+    def _read(self, page: str, wrapper: int) -> list[Block]:
         self._blocks, self._parts, self._linked = [], [], 0
+        self._wrapper, self._possible_wrappers = wrapper, set()
         self._stack, self._open = [_Element("")], Counter()
-        text, *rest = _MARKUP.split(page.removeprefix("﻿"))
+        text, *rest = _MARKUP.split(page.removeprefix("\N{BYTE ORDER MARK}"))
         self._add(text)
         tags = zip(rest[1::5], rest[2::5], rest[3::5], rest[4::5])
         for number, (closing, name, attributes, text) in enumerate(tags, 1):
@@ -121,12 +134,12 @@ class BlockReader:
 
     def _add(self, text: str) -> None:
         element = self._stack[-1]
-        if self._parts and element.is_furniture != self._holder.is_furniture:
-            if element.is_furniture:
+        if self._parts and element.furniture != self._holder.furniture:
+            if element.furniture:
                 return
             self._end_block()
         if "&" in text:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+            text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._parts.append(text)
         self._holder = element
         self._linked += len(text) if self._open["a"] else 0
@@ -153,14 +166,21 @@ class BlockReader:
         if attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
         hints = self._hints(name, attributes)
-        _, path, container, article, in_main, is_furniture = self._stack[-1]
+        _, path, container, article, in_main, furniture = self._stack[-1]
         # An article's own header holds its title, and an article within it is a reader's comment.
-        is_furniture |= hints.is_furniture or hints.is_header and not (article or in_main)
+        is_comment = name == "article" and article
+        is_masthead = hints.is_header and not (
+            article or in_main or _ARTICLE_PATH.search(path + hints.signature)
+        )
+        if (hints.is_furniture or is_comment or is_masthead) and number != self._wrapper:
+            furniture = furniture or number
+            if not hints.is_header and (name in _CONTAINERS or name == "form"):
+                self._possible_wrappers.add(number)
         if name == "article":
-            is_furniture, article = is_furniture or article > 0, article or number
+            article = article or number
         if hints.is_main:
-            is_furniture, in_main = False, True
+            furniture, in_main = 0, True
         if name in _CONTAINERS:
             path, container = (path + hints.signature)[:_LONGEST_PATH], number
-        self._stack.append(_Element(name, path, container, article, in_main, is_furniture))
+        self._stack.append(_Element(name, path, container, article, in_main, furniture))
         self._open[name] += 1

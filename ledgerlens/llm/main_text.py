@@ -140,7 +140,7 @@ def _without_template(page: list[_Seen], host_pages: int, rule: Repetition) -> l
     outside = max(2, rule.page_share * host_pages)
     inside = max(rule.article_min_pages, rule.article_page_share * host_pages)
     left = [seen for seen in page if seen.pages < (inside if seen.block.article else outside)]
-    left = [seen for seen in left if not seen.block.is_furniture]
+    left = [seen for seen in left if not seen.block.furniture]
     titled = {seen.block.article for seen in left if seen.block.is_title} - {0}
     if titled:
         return [seen for seen in left if seen.block.article in titled]

@@ -36,7 +36,7 @@ class Similarity:
         return per_text(lambda texts: lists(*self.shingle_sets(texts)), "array<long>", text)
 
     def sketch(self, text: Column | str) -> Column:
-        """The ``size`` of a text's set, a 128-bit ``digest`` of it, and its bucket in all ``bands``."""
+        """The ``size`` and 128-bit ``digest`` of a text's set, and its buckets in all ``bands``."""
         return per_text(self._sketch, "size long, digest binary, bands array<long>", text)
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -64,9 +64,10 @@ def _block(blocks: Column) -> Column:
 
 
 def _within_reach(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The members with ``percent`` % of their shingles in sets of other labels; a link needs that.
+    """The members whose shingles in sets of other labels could be enough for a link.
 
-    This rules out the texts that are in a crowd only for a passage that they all quote.
+    A member's best conceivable partner has all those shingles and is as small as any member is.
+    This rules out texts that only quote a common passage, and copies with too many edits.
     """
     nodes = stash(crowded.select("node", "label", "size").distinct())
     held = sets.join(broadcast_if_small(nodes), "node").select(
@@ -79,7 +80,10 @@ def _within_reach(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFram
         .count()
         .where(100 * F.col("count") >= percent * F.col("size"))
     )
-    return lookup(crowded, stash(reaching.select("node")), ["node"], "left_semi")
+    hopeful = lookup(crowded, stash(reaching.drop("size")), ["node"], "inner")
+    smallest = stash(hopeful.groupBy("pivot").agg(F.min("size").alias("smallest")))
+    union = F.col("size") + F.col("smallest") - F.col("count")
+    return lookup(hopeful, smallest, ["pivot"]).where(100 * F.col("count") >= percent * union)
 
 
 def _cross_tiles(members: DataFrame) -> DataFrame:

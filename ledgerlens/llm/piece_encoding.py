@@ -77,7 +77,8 @@ class _Decoder:
         self._visible = np.array([bool(surface) for surface in model.surfaces])
         # A character cannot go on after a control id, so there its bytes become an invalid one.
         self._interrupted = np.arange(len(model.surfaces))
-        self._interrupted[[model.byte_ids[byte] for byte in range(0x80, 0xC0)]] = model.byte_ids[255]
+        continuations = [model.byte_ids[byte] for byte in range(0x80, 0xC0)]
+        self._interrupted[continuations] = model.byte_ids[0xFF]
 
     def __call__(self, id_lists: pa.Array) -> pa.Array:
         ids, bounds = flat(id_lists)
@@ -94,7 +95,7 @@ class _Decoder:
             return raw.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in raw.to_pylist())
-            return pa.array([_UNDECODED_BYTE.sub("�", text) for text in escaped])
+            return pa.array([_UNDECODED_BYTE.sub("\ufffd", text) for text in escaped])
 
 
 def _encoded(model: PieceModel, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -1,4 +1,4 @@
-"""Splitting texts into the pre-tokens of a byte-level BPE tokenizer, which never merges across them."""
+"""Splitting texts into pre-tokens, across which a byte-level BPE tokenizer never merges."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ _KIND[list(string.whitespace.encode())] = _SPACE
 _KIND[list(_LETTERS.encode())] = _LETTER
 _KIND[list(_MARKS.encode())] = _MARK
 
-_PROBE_PARTS = (_LETTERS, _MARKS, string.whitespace, " ", "it's 2024", "Жук é")
+_PROBE_PARTS = (_LETTERS, _MARKS, string.whitespace, " ", "it's 2024", "Жук e\u0301")
 
 
 @dataclass(frozen=True)

@@ -39,7 +39,8 @@ WITH RECURSIVE split AS (
     FROM shingles AS one JOIN shingles AS other USING (shingle) GROUP BY ALL
 ), links AS (
     SELECT source, target
-    FROM shared JOIN sizes AS one ON one.doc_id = source JOIN sizes AS other ON other.doc_id = target
+    FROM shared
+        JOIN sizes AS one ON one.doc_id = source JOIN sizes AS other ON other.doc_id = target
     WHERE 100 * common >= 80 * (one.n_shingles + other.n_shingles - common)
 ), reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents

@@ -21,10 +21,10 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  two  blanks  ",
-    "\x00\x01\x1f\x7f\x85 no-break\xa0space​﻿�",
+    "\x00\x01\x1f\x7f\x85 no-break\xa0space\u200b\ufeff\ufffd",
     "It's we'LL 'quoted' ''s 12345 3.14 a1b2 <b> ×÷ÿÀ",
-    "é J̌ İI ΟΔΟΣ straße ǅ 각 ≠",
-    "日本語の文章。中文！한국어？ 😀👩‍👩‍👧 𝔘𝔫𝔦",
+    "é J\u030c İI ΟΔΟΣ straße ǅ 각 =\u0338",
+    "日本語の文章。中文！한국어？ 😀👩\u200d👩\u200d👧 𝔘𝔫𝔦",
     "▁marked ▁▁ <s> </s> <unk> <0x41> a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>",
     "a" * 70_001,
     " " * 1_003 + "x",

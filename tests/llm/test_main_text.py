@@ -87,6 +87,8 @@ def test_markup_is_read_as_a_browser_shows_it(spark):
         ("<title>No</title><script>a='</p>'</script><STYLE>b{}</STYLE><!-- <p>no -->yes", "yes"),
         ("<p>un<b>bro</b>ken<br>line</p>\n<li> two \t&nbsp;words", "unbroken line two words"),
         ("<p title='a>b'>1 < 2 &amp;lt; &#x1F600; &copy;</i></div>", "1 < 2 &lt; 😀 ©"),
+        ("<form><nav>Menu</nav><h1>Title</h1><p>All in a form.</form>", "Title All in a form."),
+        ("<div class=post><header><h1>Title</h1></header>Text</div>", "Title Text"),
         ("<p>open<!-- never closed", "open"),
         ("<div>" * 30_000 + "deep" + '<a x="' * 30_000, "deep"),
         (f"<article>{long}</article>", long),

@@ -35,7 +35,7 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
     for (_, stage), expected in zip(filters, kept, strict=True):
         before, docs = docs, stash(stage(spark, docs, folder)).frame
         assert docs.dtypes == before.dtypes
-        sized = [(key, text, None if text is None else len(text), "extra") for key, text in expected]
+        sized = [(key, t, None if t is None else len(t), "extra") for key, t in expected]
         assert_same_rows(docs.select("doc_id", "text", "n_chars", "n_sentences"), sized)
 
     tokenizer = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))

@@ -29,7 +29,8 @@ def test_ties_copies_and_large_components_are_ranked_exactly(spark, spread, tile
     matrix = np.random.default_rng(0).integers(-spread, spread, (1_200, 21))
     matrix[::3] = matrix[0]
     rows = list(enumerate(matrix.tolist(), -100))
-    found = top_k(vectors_of(spark, rows[::17]), vectors_of(spark, rows), 5, tile_values=tile_values)
+    asked, offered = vectors_of(spark, rows[::17]), vectors_of(spark, rows)
+    found = top_k(asked, offered, 5, tile_values=tile_values)
     assert_same_rows(found, brute_force(rows[::17], rows, 5))
     assert "Broadcast" not in physical_plan(found) and "Cartesian" not in physical_plan(found)
 

@@ -81,8 +81,8 @@ def test_held_out_documents_are_ranked_well_by_a_model_that_never_saw_them(spark
     rows, labels = rows_of(result), dict(table_rows(sample_dir, "labels", "doc_id", "toxic"))
     for key, held_out, score, predicted in rows:
         assert (held_out, predicted) == (zlib.crc32(b"%d" % key) % 4 == 2, score >= 0.3)
-    tested = np.array([(score, labels[key]) for key, out, score, _ in rows if out and key in labels])
-    assert pairwise_auc(*tested.T) > 0.85
+    tested = [(score, labels[key]) for key, out, score, _ in rows if out and key in labels]
+    assert pairwise_auc(*np.array(tested).T) > 0.85
 
     training = read(spark, sample_dir, "labels").where(~queries.held_out()).repartition(5)
     docs = read(spark, sample_dir, "documents").orderBy(F.desc("doc_id"))

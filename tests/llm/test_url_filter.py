@@ -43,7 +43,7 @@ def test_the_longest_fitting_rule_decides_before_the_model(spark, model):
     cases = {
         "http://casino.ORG/": ("casino.org", "/", "org/", ALLOW),
         "http://casino.org": ("casino.org", "", None, BLOCK),
-        "http://www.Example.org/es/1?to=/x#y": ("www.example.org", "/es/1", "example.org/es/", BLOCK),
+        "http://m.Example.org/es/1?to=/x#y": ("m.example.org", "/es/1", "example.org/es/", BLOCK),
         "http://anexample.org/es/": ("anexample.org", "/es/", "org/", ALLOW),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", ALLOW),
         "http://b.a.test/xy": ("b.a.test", "/xy", "b.a.test/", BLOCK),
