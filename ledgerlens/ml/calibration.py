@@ -22,7 +22,7 @@ from ledgerlens.scratch import stash
 
 
 def isotonic_steps(scores: DataFrame) -> DataFrame:
-    """Per model, each ``score`` at which the best rising fit steps up, and its ``rate`` from there."""
+    """Per model, each ``score`` at which the best rising fit steps up to a new ``rate``."""
 
     def pool(tally: pa.Table) -> pa.Table:
         tally = tally.sort_by("score")

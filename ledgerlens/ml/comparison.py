@@ -49,7 +49,7 @@ def paired_test(scores: DataFrame, standard_errors: float = 1.96) -> DataFrame:
 
 
 def _placements(scores: DataFrame) -> DataFrame:
-    """Per pair and score, by label: the share of the other class that it is rightly ranked against."""
+    """Per pair and score, by label: the share of the other class that lies on its proper side."""
     ranked = cumulative_counts(score_tally(scores, _PAIR), _PAIR, "score", ["frauds", "normals"])
     above = F.col("frauds_in_all") - F.col("frauds_so_far") + F.col("frauds") / 2
     below = F.col("normals_so_far") - F.col("normals") / 2

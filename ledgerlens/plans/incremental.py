@@ -166,7 +166,8 @@ def start_daily_report(ledger: DataFrame, path: str) -> DailyTable:
 
 
 def backfill_daily_report(report: DailyTable, silver: DailyTable, delivered: DataFrame) -> None:
-    """Recompute from ``silver`` those days of a merged delivery that have rows beside the ledger's."""
+    """Recompute from ``silver`` those days of a delivery on which rows have been merged."""
     days = days_of(silver.read(days_of(delivered)).where(F.isnull("txn_id")))
     if days:
-        report.replace_days(daily_type_stats(silver.read(days)).withColumn("rewritten", F.lit(True)))
+        rebuilt = daily_type_stats(silver.read(days))
+        report.replace_days(rebuilt.withColumn("rewritten", F.lit(True)))

@@ -67,7 +67,9 @@ class MaintainedLayers:
         self.features.upsert(_all_features(ledger), batch_id=0)
         self.gold.upsert(_gold(ledger), batch_id=0)
 
-    def deliver(self, loads: DataFrame | None = None, verdicts: DataFrame | None = None) -> DataFrame:
+    def deliver(
+        self, loads: DataFrame | None = None, verdicts: DataFrame | None = None
+    ) -> DataFrame:
         """Apply one delivery of bronze loads or verdicts to all layers, and return gold's checks.
 
         Deliveries may be split, reordered and repeated. After a stop, deliver the last one again.

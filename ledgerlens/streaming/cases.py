@@ -91,7 +91,8 @@ def _changed_cases(parts: DataFrame, max_gap: int) -> DataFrame:
             F.collect_list(F.when(~F.col("arrived"), F.col("first_step"))).alias("former_starts"),
             F.bool_or("arrived").alias("changed"),
         )
+        .where("changed")
     )
     starts = F.explode(F.array_union(F.array("start"), "former_starts"))
     alerts = F.when(F.col("first_step") == F.col("start"), F.col("alert_count")).otherwise(0)
-    return merged.where("changed").withColumn("first_step", starts).withColumn("alert_count", alerts)
+    return merged.withColumn("first_step", starts).withColumn("alert_count", alerts)

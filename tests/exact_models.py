@@ -51,8 +51,8 @@ class ExactElasticNet(ExactRidge):
             target = curvature @ beta - design.T @ (weights * (p - y))
             for at in list(range(len(beta))) * 40:
                 pull = target[at] - curvature[at] @ beta + curvature[at, at] * beta[at]
-                beyond = abs(pull) - l1[at]
-                beta[at] = np.sign(pull) * beyond / (curvature[at, at] + l2[at]) if beyond > 0 else 0
+                beyond, bend = abs(pull) - l1[at], curvature[at, at] + l2[at]
+                beta[at] = np.sign(pull) * beyond / bend if beyond > 0 else 0
 
 
 def pairwise_auc(scores, labels):

@@ -79,7 +79,8 @@ def test_all_layers_catch_up_after_stops_between_them(
     rebuilt = f"FROM ({incremental_sql.MAINTAIN_ALL_LAYERS})"
     assert_stored(layers.features, awkward_db.sql(f"SELECT * NOT LIKE 'sender%' {rebuilt}"))
     senders = awkward_db.sql(f"SELECT nameOrig, * LIKE 'sender%' {rebuilt}")
-    assert set(rows_of(senders)) <= set(rows_of(layers.gold.read().drop("avg_amount", "fraud_count")))
+    gold = layers.gold.read().drop("avg_amount", "fraud_count")
+    assert set(rows_of(senders)) <= set(rows_of(gold))
 
 
 def test_the_profile_history_survives_a_stop_and_a_replay(

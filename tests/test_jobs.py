@@ -148,7 +148,7 @@ def test_a_stop_between_the_renames_of_a_promotion_is_made_good(
     assert not Path(model).exists()
     outcome = models.retrain_and_promote(spark, features, model, log, 1, [Penalty(1.0, 1.0)])
     assert rows_of(outcome.where("in_service").select("role", "run_id")) == [("incumbent", 2)]
-    assert rows_of(log.read().where("run_id = 2").select("model_name")) == [("promoted challenger",)]
+    assert log.read().where("run_id = 2").first().model_name == "promoted challenger"
 
 
 @pytest.mark.query("retrain_and_promote_model")

@@ -153,7 +153,8 @@ def test_profiling_job_replaces_ordered_reports_that_agree(spark, sample_dir, sa
 
     [summary_file] = (tmp_path / "summary").glob("*.json")
     summary, rows = json.loads(summary_file.read_text()), len(sample_db.table("ledger"))
-    assert {folder.name for folder in tmp_path.iterdir()} == {*REPORTS, "summary", LABEL_CORRELATIONS}
+    written = {folder.name for folder in tmp_path.iterdir()}
+    assert written == {*REPORTS, "summary", LABEL_CORRELATIONS}
     assert summary["dataset_shape"] == [rows, 11]
     assert summary["data_types"] == {"int": 3, "string": 3, "double": 5}
     assert sum(column("type_stats", "total_count")) == rows
