@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ _INLINE = frozenset(
     " tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CONTAINERS = frozenset("article center div main section table".split())
+_CONTAINERS = frozenset("article center div main section table td".split())
 _CLOSED_BY_ITS_LIKE = frozenset("a dd dt li option td th".split())
 _FURNITURE = frozenset("aside button dialog footer form menu nav select svg".split())
 
@@ -43,31 +44,32 @@ _GENERATED_CLASS = re.compile(r"[a-zA-Z]*+\d++[a-zA-Z]\w*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
 _ARTICLE_PATH = re.compile(r"\.(?:article|entry|post|story)\b")
-_LONGEST_PATH = 400
+_DEEPEST_CONTAINER = 48
 
 
 class Block(NamedTuple):
     """A paragraph, heading, list item or the like.
 
-    ``container`` numbers the element that holds it, and ``path`` names that element alike on every
-    page of a site. ``article`` numbers the enclosing article element, and ``furniture``
-    the outermost menu, advert or the like; both are 0 outside of any.
+    ``containers`` numbers the layout elements around it from the page inwards, and ``path`` names
+    them alike on every page of a site. ``article`` numbers the enclosing article element, and
+    ``furniture`` the outermost menu, advert or the like; both are 0 outside of any.
     """
 
     text: str
     path: str
-    container: int
+    containers: Sequence[int]
     article: int
     in_main: bool
     furniture: int
     is_title: bool
+    is_subtitle: bool
     is_link: bool
 
 
 class _Element(NamedTuple):
     name: str
     path: str = ""
-    container: int = 0
+    containers: Sequence[int] = (0,)
     article: int = 0
     in_main: bool = False
     furniture: int = 0
@@ -147,7 +149,7 @@ class BlockReader:
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                roles = self._open["h1"] > 0, 3 * self._linked > 2 * len(text)
+                roles = self._open["h1"] > 0, self._open["h2"] > 0, 3 * self._linked > 2 * len(text)
                 self._blocks.append(Block(text, *self._holder[1:], *roles))
             self._parts, self._linked = [], 0
 
@@ -166,7 +168,7 @@ class BlockReader:
         if attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
         hints = self._hints(name, attributes)
-        _, path, container, article, in_main, furniture = self._stack[-1]
+        _, path, containers, article, in_main, furniture = self._stack[-1]
         # An article's own header holds its title, and an article within it is a reader's comment.
         is_comment = name == "article" and article
         is_masthead = hints.is_header and not (
@@ -180,7 +182,7 @@ class BlockReader:
             article = article or number
         if hints.is_main:
             furniture, in_main = 0, True
-        if name in _CONTAINERS:
-            path, container = (path + hints.signature)[:_LONGEST_PATH], number
-        self._stack.append(_Element(name, path, container, article, in_main, furniture))
+        if name in _CONTAINERS and len(containers) < _DEEPEST_CONTAINER:
+            path, containers = path + hints.signature, (*containers, number)
+        self._stack.append(_Element(name, path, containers, article, in_main, furniture))
         self._open[name] += 1

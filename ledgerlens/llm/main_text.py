@@ -15,7 +15,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +32,8 @@ from ledgerlens.operators.joins import lookup
 from ledgerlens.scratch import stash
 
 _COVERED_SHARE = 0.8
-_WEIGHT_OF_REPEATED_WORDS = 0.2
+_MIN_COVERED_WORDS = 5
+_WEIGHT_IF_REPEATED, _WEIGHT_AFTER_TITLE = 0.2, 3
 _PACKED_BYTES_PER_ARRAY = 2 * 1024 * 1024
 
 
@@ -80,13 +81,13 @@ def extract_main_text(
     group = F.pmod(F.xxhash64("key", "url", F.length("blocks")), F.coalesce("groups", F.lit(1)))
     dealt = lookup(packed, stash(sizes.where("groups > 1")), ["host"]).withColumn("group", group)
 
-    def extract(group: pa.Table) -> pa.Table:
-        blocks, texts = group["blocks"], []
-        for part in text_slices(blocks, _PACKED_BYTES_PER_ARRAY):
-            texts += _main_texts(blocks[part].to_pylist(), repetition)
-        return pa.table([group["key"], group["url"], pa.array(texts)], ["key", "url", "text"])
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["blocks"], _PACKED_BYTES_PER_ARRAY):
+                texts = _main_texts(batch["blocks"][part].to_pylist(), repetition)
+                yield batch[part].select(["key", "url"]).append_column("text", pa.array(texts))
 
-    schema = rows.select("key", "url").schema.add("text", "string")
+    schema = rows.select("key", "url").schema.toNullable().add("text", "string")
     found = dealt.groupBy("host", "group").applyInArrow(extract, schema)
     return found.select("*", F.length("text").cast("long")).toDF(key, url, "text", "n_chars")
 
@@ -105,7 +106,7 @@ def _main_texts(packed: list[bytes], repetition: Repetition) -> list[str]:
         _without_template(page, len(distinct), repetition)
         for page in _find_repeats(blocks, repetition.min_tokens)
     ]
-    votes = Counter(_body_path(page, Counter()) for page in pages if page)
+    votes = Counter(_body_path(_weights(page), Counter()) for page in pages if page)
     texts = {
         source: " ".join(seen.block.text for seen in _unique_runs(page, votes)) if page else ""
         for source, page in zip(distinct, pages)
@@ -136,7 +137,10 @@ def _find_repeats(pages: list[list[Block]], min_tokens: int) -> Iterator[list[_S
 
 
 def _without_template(page: list[_Seen], host_pages: int, rule: Repetition) -> list[_Seen]:
-    """The blocks that neither repetition across the host nor the markup rules out."""
+    """The blocks that neither repetition across the host nor the markup rules out.
+
+    If only one heading is left, that is the title.
+    """
     outside = max(2, rule.page_share * host_pages)
     inside = max(rule.article_min_pages, rule.article_page_share * host_pages)
     left = [seen for seen in page if seen.pages < (inside if seen.block.article else outside)]
@@ -144,36 +148,65 @@ def _without_template(page: list[_Seen], host_pages: int, rule: Repetition) -> l
     titled = {seen.block.article for seen in left if seen.block.is_title} - {0}
     if titled:
         return [seen for seen in left if seen.block.article in titled]
-    return [seen for seen in left if seen.block.in_main] or left
+    left = [seen for seen in left if seen.block.in_main] or left
+    headings = [at for at, seen in enumerate(left) if seen.block.is_title or seen.block.is_subtitle]
+    for at in headings if len(headings) == 1 else ():
+        left[at] = left[at]._replace(block=left[at].block._replace(is_title=True))
+    return left
 
 
-def _body_path(page: list[_Seen], votes: Counter) -> str:
-    """Where the article's body is: where it is on most pages, else where most unique text is."""
+def _weights(page: list[_Seen]) -> Counter:
+    """How much each element, by path and number, looks like the body: unique text after a title."""
+    after_title = {
+        following.block.containers[-1] for seen, following in pairwise(page) if seen.block.is_title
+    }
     weights = Counter()
     for block, words, pages in page:
-        is_unique = (pages == 1 or block.article) and not block.is_link
-        weights[block.path] += words * (1 if is_unique else _WEIGHT_OF_REPEATED_WORDS)
-    return max(weights, key=lambda path: (votes[path], weights[path]))
+        element = block.containers[-1]
+        if element in after_title and not block.is_link:
+            words *= _WEIGHT_AFTER_TITLE
+        elif block.is_link or pages > 1 and not block.article:
+            words *= _WEIGHT_IF_REPEATED
+        weights[block.path, element] += words
+    return weights
+
+
+def _body_path(weights: Counter, votes: Counter) -> str:
+    """Where the article's body is: where it is on most pages, else where it seems to be here."""
+    by_path = Counter()
+    for (path, _), weight in weights.items():
+        by_path[path] += weight
+    return max(by_path, key=lambda path: (votes[path], by_path[path]))
 
 
 def _unique_runs(page: list[_Seen], votes: Counter) -> list[_Seen]:
-    """The blocks from the title to the end of the body, less elements that are wholly repeated."""
-    path = _body_path(page, votes)
-    body = [at for at, seen in enumerate(page) if seen.block.path.startswith(path)]
+    """The blocks of the article, less the elements in it that are wholly repeated."""
+    weights = _weights(page)
+    path = _body_path(weights, votes)
+    core = max((seen.block for seen in page), key=lambda block: weights[path, block.containers[-1]])
+    run = _article_around(core, page)
     words, repeated = Counter(), Counter()
-    for block, count, pages in page:
-        words[block.container] += count
-        repeated[block.container] += count if pages > 1 else 0
-    largest = max((page[at].block for at in body), key=lambda block: words[block.container])
-    if largest.article:
-        articles = {page[at].block.article for at in body} - {0}
-        run = [seen for seen in page if seen.block.article in articles]
-    else:
-        titles = [seen for seen in page[: body[0]] if seen.block.is_title]
-        run = titles[-1:] + page[body[0] : body[-1] + 1]
-        run = [seen for seen in run if seen.block.is_title or not seen.block.is_link]
-    if 2 * repeated[largest.container] > words[largest.container]:
+    for block, count, pages in run:
+        words[block.containers[-1]] += count
+        repeated[block.containers[-1]] += count if pages > 1 else 0
+    if 2 * repeated[core.containers[-1]] > words[core.containers[-1]]:
         # The article itself stands on another page too, so repetition says nothing about its parts.
         return run
-    covered = {part for part in words if repeated[part] >= _COVERED_SHARE * words[part]}
-    return [seen for seen in run if seen.block.is_title or seen.block.container not in covered]
+    needed = {part: max(_MIN_COVERED_WORDS, _COVERED_SHARE * words[part]) for part in words}
+    covered = {part for part in words if repeated[part] >= needed[part]}
+    return [seen for seen in run if seen.block.is_title or seen.block.containers[-1] not in covered]
+
+
+def _article_around(core: Block, page: list[_Seen]) -> list[_Seen]:
+    """The marked articles that are placed like ``core``, or else its title and its like."""
+    body = [at for at, seen in enumerate(page) if seen.block.path.startswith(core.path)]
+    if core.article:
+        articles = {page[at].block.article for at in body} - {0}
+        return [seen for seen in page if seen.block.article in articles]
+    start = next(at for at in body if page[at].block is core)
+    titles = [at for at in range(start + 1) if page[at].block.is_title][-1:]
+    for title in titles:
+        around = max(set(core.containers).intersection(page[title].block.containers))
+        body = [at for at in body if at >= title and around in page[at].block.containers]
+    run = (page[at] for at in sorted({*titles, *range(body[0], body[-1] + 1)}))
+    return [seen for seen in run if seen.block.is_title or not seen.block.is_link]

@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import flat
@@ -65,9 +65,10 @@ def top_k(
     for_all_cores = min(math.ceil(3 * cores / blocks), n_offered // _MIN_SHARD_ROWS)
     shards = max(1, math.ceil(n_offered / tile_rows), for_all_cores)
 
-    def tiles(side: DataFrame, own: str, parts: int, other: str, copies: int):
+    def tiles(side: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
+        once = side.groupBy("id").agg(F.max("vector").alias("vector"))
         every = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-        placed = side.select("*", F.pmod(F.hash("id"), F.lit(parts)).alias(own), every.alias(other))
+        placed = once.select("*", F.pmod(F.hash("id"), F.lit(parts)).alias(own), every.alias(other))
         return placed.groupBy("block", "shard")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -88,8 +89,6 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
         rows.select(F.col(key).cast("long"), F.col(vector).cast("array<long>"))
         .toDF("id", "vector")
         .where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
-        .groupBy("id")
-        .agg(F.max("vector").alias("vector"))
     )
 
 

@@ -4,14 +4,17 @@ import html
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import queries
 from ledgerlens.llm.main_text import extract_main_text
 from ledgerlens.llm.suffix_array import pages_sharing, sort_suffixes
 from ledgerlens.scratch import small_frame
 from tests.llm.corpus import prose, table_rows, with_clashing
+from tests.llm.sites import STYLES, site
 from tests.support import assert_same_rows, rows_of
 
 TOP, BOTTOM, PLEA = (prose(name, 14) for name in ("top", "bottom", "plea"))
@@ -58,14 +61,14 @@ def test_what_other_hosts_repeat_is_not_boilerplate(spark):
     assert_extracted(spark, cases, url="http://site{}.test/")
 
 
-def test_unique_comments_and_link_lists_beside_the_body_are_left_out(spark):
-    def page(at):
-        said = "".join(f"<div class=q2>{prose(f'{at} {n}', 15)}</div>" for n in range(at % 4))
-        links = f"<div class=z><a href=x>{prose(f'link {at}', 50)}</a></div>"
-        body = f"<h1>Title {at}</h1><div class=b><p>{prose(at, 40)}</div>"
-        return f"<div class=w>{links}{body}<div class=q>{said}</div></div>"
-
-    assert_extracted(spark, [(page(at), f"Title {at} {prose(at, 40)}") for at in range(12)])
+@pytest.mark.parametrize("heading", ["h1>", "h2>"])
+def test_sites_in_every_style_and_size_give_their_articles(spark, heading):
+    sites = [site(style, pages) for style in STYLES for pages in (1, 3, 30)]
+    rows = [(f"http://{at}.test", *page) for at, pages in enumerate(sites) for page in pages]
+    pages = small_frame(spark, rows, "url string, html string, article string")
+    pages = pages.withColumn("html", F.replace("html", F.lit("h1>"), F.lit(heading)))
+    found = extract_main_text(pages, key="article").select("article", "text")
+    assert_same_rows(found, [(article, article) for *_, article in rows])
 
 
 def test_an_article_keeps_what_some_pages_share_but_not_what_all_do(spark):

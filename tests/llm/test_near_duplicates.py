@@ -84,8 +84,9 @@ def test_no_documents_make_no_groups(spark):
     assert rows_of(near_duplicates(documents(spark, []))) == []
 
 
-def test_the_sample_corpus_gives_what_sql_states(spark, sample_dir):
+def test_the_sample_gives_what_sql_states_while_shuffle_output_is_lost(spark, sample_dir, losses):
     db = duckdb.connect()
     db.read_parquet(table_path(sample_dir, "documents")).create_view("documents")
     expected = db.sql(queries_sql.NEAR_DUPLICATE_GROUPS)
     assert_same_rows(queries.near_duplicate_groups(spark, sample_dir), expected)
+    assert losses
