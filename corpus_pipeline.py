@@ -1,12 +1,14 @@
 """From raw documents to a plan of training batches.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. Its result is written to the shared folder and read again, so that a lost executor
-never costs an earlier stage.
+input tables. Its result is written as Parquet and read again, so that a lost executor never costs
+an earlier stage. To run all of them: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from ledgerlens.llm.pre_tokens import PreTokenizer
 from ledgerlens.llm.sentence_spans import remove_repeated_spans
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.llm.toxicity import drop_toxic, fit_toxicity
-from ledgerlens.scratch import stash
+from ledgerlens.scratch import scratch_folder
+from ledgerlens.session import build_session
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +66,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the batch plan."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents`` and return the batch plan.
+
+    Each stage's result lies below ``output`` under its name, by default in the shared folder. The
+    plan refers to the texts of the stage before it.
+    """
+    output = output or scratch_folder(spark, "corpus")
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir)).frame
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to training batches.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    paths = parser.parse_args()
+    run(build_session("corpus-pipeline"), paths.tables, paths.output)
