@@ -19,7 +19,7 @@ from ledgerlens.operators.joins import lookup, prefilter
 from ledgerlens.operators.verdicts import apply_verdicts, winning_verdicts
 from ledgerlens.plans import incremental
 from ledgerlens.plans.risk_mart import CHECKS_FOLDER, check_gold
-from ledgerlens.schema import LABEL, LEDGER, TRANSACTION_COLUMNS
+from ledgerlens.schema import LABEL, LEDGER, TRANSACTION_COLUMNS, numeric_columns
 from ledgerlens.scratch import small_frame, stash
 from ledgerlens.sources.keyed_table import BatchFolders, KeyedTable
 
@@ -54,7 +54,7 @@ class MaintainedLayers:
     def __init__(self, spark: SparkSession, root: str) -> None:
         none = small_frame(spark, [], LEDGER.toDDL())
         columns, users = (build(none).schema.toNullable() for build in (_all_features, _gold))
-        entries = none.select(*_TOUCHED).schema.add("is_insert", "boolean")
+        entries = none.select(*_TOUCHED).schema.toNullable().add("is_insert", "boolean")
         self.silver = incremental.silver_table(spark, f"{root}/silver")
         self.features = KeyedTable(spark, f"{root}/features", columns, ["row_key"])
         self.gold = KeyedTable(spark, f"{root}/gold", users, ["user_id"])
@@ -128,4 +128,5 @@ class MaintainedLayers:
         own = stash(lookup(_identified(self.silver.read()), since, [account], "inner")).frame
         due = add_account_features(own, [wanted], _TIE_BREAK).where(_hour() >= F.col("since"))
         marked = features.fill_sentinel(features.row_features(due), [wanted.side.delta_step])
-        return features.fill_numeric(marked).to(self.features.schema)
+        figures = numeric_columns(marked, exclude=["txn_id"])
+        return features.fill_numeric(marked, subset=figures).to(self.features.schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import audits, checks, verdicts
+from ledgerlens.operators import arrivals, audits, checks, verdicts
 from ledgerlens.sources.tables import read_table
 
 
@@ -24,6 +24,22 @@ def bronze_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_loads(bronze, read_table(spark, data_dir, "ledger"))
 
 
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = "ledger", "ledger_bronze", "ledger_backlog"
+    ledger, bronze, backlog = (read_table(spark, data_dir, name) for name in names)
+    return arrivals.first_arrivals(bronze.union(backlog), ledger)
+
+
+def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours late new transactions arrive, and what each watermark would lose."""
+    return arrivals.lateness(_arrivals(spark, data_dir))
+
+
+def velocity_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each load's 24-hour receiver counts on arrival fall short of the final ones."""
+    return arrivals.serving_skew(_arrivals(spark, data_dir), read_table(spark, data_dir, "ledger"))
+
+
 def balance_residual_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell real balance mismatches from the rounding noise that the residual flags also catch."""
     return audits.audit_residuals(read_table(spark, data_dir, "ledger"))

@@ -109,3 +109,42 @@ FROM (
     GROUP BY ALL
 )
 """
+
+_FIRST_ARRIVALS = f"""
+SELECT {VALUES}, min(ingest_time) AS ingest_time
+FROM (
+    SELECT {TYPED_VALUES}, ingest_time FROM (FROM ledger_bronze UNION ALL FROM ledger_backlog)
+) AS arrived
+WHERE step IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ledger WHERE {SAME_AS_LEDGER_ROW})
+GROUP BY ALL
+"""
+
+ARRIVAL_LATENESS = f"""
+WITH arrivals AS ({_FIRST_ARRIVALS}),
+delays AS (
+    SELECT isFraud, greatest(
+        (SELECT max(step) FROM arrivals WHERE ingest_time < own.ingest_time) - step::BIGINT, 0
+    ) AS hours_late
+    FROM arrivals AS own
+)
+SELECT hours_late, count(*) AS row_count, count(*) FILTER (isFraud = 1) AS fraud_count,
+    (SELECT avg((hours_late > own.hours_late)::INT) FROM delays) AS share_later
+FROM delays AS own GROUP BY hours_late
+"""
+
+VELOCITY_SERVING_SKEW = f"""
+WITH inflows AS (
+    SELECT row_number() OVER () AS id, nameDest, step, ingest_time
+    FROM (({_FIRST_ARRIVALS}) UNION ALL BY NAME FROM ledger) WHERE {RISKY}
+),
+counts AS (
+    SELECT own.id, own.ingest_time, count(past.id) AS final,
+        count(*) FILTER (past.ingest_time > own.ingest_time) AS missed
+    FROM inflows AS own LEFT JOIN inflows AS past ON past.nameDest IS NOT DISTINCT FROM own.nameDest
+        AND own.step::BIGINT - past.step BETWEEN 1 AND 24
+    WHERE own.ingest_time IS NOT NULL GROUP BY ALL
+)
+SELECT ingest_time, count(*) AS row_count, count(*) FILTER (missed > 0) AS stale_rows,
+    avg(final - missed) AS mean_count_on_arrival, avg(final) AS mean_final_count
+FROM counts GROUP BY ingest_time
+"""

@@ -10,6 +10,7 @@ TABLE_SCHEMAS = {
     "ledger": schema.LEDGER,
     "ledger_lines": schema.EXPORT_LINES,
     "ledger_bronze": schema.BRONZE,
+    "ledger_backlog": schema.BRONZE,
     "user_extract": schema.USER_FEATURES,
     "model_scores": schema.MODEL_SCORES,
     "fraud_verdicts": schema.VERDICTS,

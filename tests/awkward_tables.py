@@ -161,4 +161,5 @@ def write_awkward_tables(folder, seed=7):
         model_scores=_scores(rng, ledger),
         fraud_verdicts=_verdicts(rng, ledger),
         metric_log=[*runs, {"run_id": 5, "Accuracy": 1.0}],
+        ledger_backlog=_bronze(rng, ledger),
     )

@@ -1,6 +1,7 @@
 """Shared fixtures: one Spark session, the sample tables and a set of awkward tables."""
 
 import os
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -19,6 +20,8 @@ AS_IF_LARGE = {
     MAX_BROADCAST_BYTES_SETTING: -1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
+SECONDS_BETWEEN_LOSSES = 0.9
+MAX_LOSSES = 25
 
 
 @pytest.fixture(scope="session")
@@ -78,6 +81,26 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def losses(spark):
+    """Drop all shuffle output and cached blocks again and again, as losing every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished, dropped = threading.Event(), []
+
+    def lose_everything():
+        while len(dropped) < MAX_LOSSES and not finished.wait(SECONDS_BETWEEN_LOSSES):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached, False)
+            dropped.append(True)
+
+    thread = threading.Thread(target=lose_everything)
+    thread.start()
+    yield dropped
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def tables(request):
     return request.param

@@ -1,35 +1,10 @@
 """Results must not change when everything that executors hold keeps disappearing."""
 
-import threading
-
 import pytest
 
 from ledgerlens.queries import features, features_sql, investigation, investigation_sql
 from tests.support import assert_same_rows
 
-SECONDS_BETWEEN_LOSSES = 0.9
-MAX_LOSSES = 25
-
-
-@pytest.fixture
-def losses(spark):
-    """Drop all shuffle output and cached blocks again and again, as losing every executor would."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished, dropped = threading.Event(), []
-
-    def lose_everything():
-        while len(dropped) < MAX_LOSSES and not finished.wait(SECONDS_BETWEEN_LOSSES):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in list(spark._jsc.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(cached, False)
-            dropped.append(True)
-
-    thread = threading.Thread(target=lose_everything)
-    thread.start()
-    yield dropped
-    finished.set()
-    thread.join()
-
 
 @pytest.mark.parametrize(
     ("query", "definition"),

@@ -102,6 +102,18 @@ def test_without_hot_accounts_there_is_one_shuffle_and_sort_per_side(spark, samp
     assert "PushedFilters: [In(type" in plan
 
 
+def test_the_transactions_are_scanned_four_times_when_both_sides_are_hot(spark, awkward_dir):
+    ledger, scans = read_table(spark, awkward_dir, "ledger"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        scans.add(1)
+        yield from batches
+
+    with temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: 4}):
+        rows_of(features.transaction_features(ledger.mapInArrow(counting, ledger.schema)))
+    assert scans.value == 4
+
+
 def test_hot_accounts_add_no_shuffle_of_the_transactions(spark, sample_dir):
     with temporary_settings(spark, {MIN_SLICE_ROWS_SETTING: 200}):
         plan = physical_plan(features.transaction_features(read_table(spark, sample_dir, "ledger")))

@@ -69,6 +69,20 @@ def test_following_edges_shuffles_the_values_and_not_the_edges(spark, hub_share)
     assert (SALT in final_plan) == bool(hub_share)
 
 
+def test_a_hop_writes_only_the_accounts_that_it_reaches(spark, monkeypatch):
+    ends = [("thief", f"E{number}", 1, 1) for number in range(50)]
+    chain = [("E0", "A", 2, 0), ("A", "B", 3, 0), ("B", "E1", 4, 0)]
+    written = []
+
+    def watched(df):
+        written.append(stash(df))
+        return written[-1]
+
+    monkeypatch.setattr(network, "stash", watched)
+    assert network.trace_funds(ledger_of(spark, LINKS, ends + chain)).count() == 52
+    assert [table.rows for table in written] == [3, 50, 1, 1, 1, 1, 1, 0, 0]
+
+
 def test_the_empty_name_is_no_pass_through_account(spark):
     moves = [("A", ""), ("", "B"), ("A", "mule"), ("mule", "B")]
     ledger = ledger_of(spark, "nameOrig nameDest", moves, step=1, amount=500.0)
