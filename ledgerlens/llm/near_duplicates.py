@@ -33,7 +33,7 @@ def near_duplicates(
     or wordless text has no shingle and no link. Null keys rank last. Rows that share a key are
     judged by their own texts, and repeated rows get the same result.
 
-    A task compares at most about twice ``block_shingles`` shingles, unless single texts have more.
+    A task compares about twice ``block_shingles`` shingles at a time, or else a few texts.
     """
     judged = _judge(docs, similarity, key, text, block_shingles)
     return judged.select(F.col("key").alias(key), "n_shingles", "component_id", "kept")

@@ -4,9 +4,9 @@ A neighbourhood is all members of the buckets that share their lowest member, th
 tiles of bounded size from it and return only enough links to connect what belongs together.
 
 Nearly every neighbourhood is one tile. A crowd is first dealt into blocks that each include the
-pivot, which connects a group of near copies in linear work. Blocks are then compared with each
-other only for the members that are still apart and share enough shingles with the rest to have a
-link at all. No candidate is dropped.
+pivot, which connects a group of near copies in linear work. Members that are still apart then meet
+the few others that hold one of their rare shingles. Only those that could have a link through
+common shingles alone are compared with the rest block by block. No candidate is dropped.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from ledgerlens.scratch import Settled, stash
 
 # Each set weighs at least this many shingles, which also bounds the number of sets in a tile.
 _MIN_WEIGHT = 1_024
+_MAX_HOLDERS_IF_RARE = 16
 _MATRIX_CELLS = 1 << 21
 
 
@@ -47,7 +48,9 @@ def connect(members: Settled, sets: DataFrame, percent: int, block_shingles: int
     crowded = lookup(placed.where((F.col("blocks") > 1) & ~is_pivot), labels, ["node"])
     label = F.coalesce("label", "node").alias("label")
     crowded = stash(crowded.select("pivot", "node", "size", label, share.alias("share")))
-    tiles = _cross_tiles(_within_reach(crowded.frame, sets, percent))
+    hopeful = _within_reach(crowded.frame, sets, percent)
+    few = hopeful.select(F.lit(-1).alias("pivot"), "node", "label", F.explode("holders")).distinct()
+    tiles = _cross_tiles(hopeful.where(_could_link("common", percent))).union(few)
     bridges = _links(tiles, sets, percent)
     if bridges.isEmpty():
         return labels
@@ -63,27 +66,38 @@ def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("pivot", "node"), blocks)
 
 
+def _could_link(overlap: str, percent: int) -> Column:
+    """Whether so many shingles would do with a partner as small as the ``smallest`` member."""
+    return 100 * F.col(overlap) >= percent * (F.col("size") + F.col("smallest") - F.col(overlap))
+
+
 def _within_reach(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The members whose shingles in sets of other labels could be enough for a link.
 
-    A member's best conceivable partner has all those shingles and is as small as any member is.
-    This rules out texts that only quote a common passage, and copies with too many edits.
+    This rules out texts that only quote a common passage, and copies with too many edits. Each has
+    its number of ``common`` such shingles, and a hash of the ``holders`` of each rare one.
     """
     nodes = stash(crowded.select("node", "label", "size").distinct())
     held = sets.join(broadcast_if_small(nodes), "node").select(
         "node", "label", "size", F.explode("shingles").alias("shingle")
     )
-    mixed = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("mixed"))
+    shingles = held.groupBy("shingle").agg(
+        (F.min("label") < F.max("label")).alias("mixed"),
+        F.when(F.count("*") <= _MAX_HOLDERS_IF_RARE, F.bit_xor(F.xxhash64("node"))).alias("rare"),
+    )
     reaching = (
-        lookup(held, stash(mixed.where("mixed").drop("mixed")), ["shingle"], "left_semi")
+        lookup(held, stash(shingles.where("mixed").drop("mixed")), ["shingle"], "inner")
         .groupBy("node", "size")
-        .count()
-        .where(100 * F.col("count") >= percent * F.col("size"))
+        .agg(
+            F.count("*").alias("shared"),
+            F.count_if(F.isnull("rare")).alias("common"),
+            F.collect_set("rare").alias("holders"),
+        )
+        .where(100 * F.col("shared") >= percent * F.col("size"))
     )
     hopeful = lookup(crowded, stash(reaching.drop("size")), ["node"], "inner")
     smallest = stash(hopeful.groupBy("pivot").agg(F.min("size").alias("smallest")))
-    union = F.col("size") + F.col("smallest") - F.col("count")
-    return lookup(hopeful, smallest, ["pivot"]).where(100 * F.col("count") >= percent * union)
+    return lookup(hopeful, smallest, ["pivot"]).where(_could_link("shared", percent))
 
 
 def _cross_tiles(members: DataFrame) -> DataFrame:
