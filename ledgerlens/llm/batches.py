@@ -7,12 +7,25 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Small enough for a kernel's temporary arrays to stay in the processor's cache.
 SLICE_BYTES = 256 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 1024 * 1024
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, send texts to Python a few megabytes at a time.
+
+    Each batch exists several times outside the heap, where executors have little room. Results
+    are computed lazily, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def whole_text(text: Column | str) -> Column:
     """The text as every operator reads it: null is empty, and broken UTF-8 becomes U+FFFD."""

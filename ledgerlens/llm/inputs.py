@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.llm.batches import use_small_batches
 from ledgerlens.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -13,7 +14,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``labels``, ``pages`` or ``embeddings``."""
+    """Scan ``documents``, ``labels``, ``pages`` or ``embeddings``, in small batches."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
