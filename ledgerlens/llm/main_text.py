@@ -42,13 +42,14 @@ class Repetition:
     """When repeated text is a site's template.
 
     Substrings count from ``min_tokens`` tokens. A block is template if ``page_share`` of the host's
-    pages, and at least two, have it. Within an article element the bar is higher.
+    pages, and at least two, have it. Within an article element it takes ``article_page_share`` and
+    at least four, and on a host of up to ``few_pages`` all of them.
     """
 
     min_tokens: int = 8
     page_share: float = 0.5
     article_page_share: float = 0.8
-    article_min_pages: int = 6
+    few_pages: int = 6
 
 
 class _Seen(NamedTuple):
@@ -127,6 +128,8 @@ def _find_repeats(pages: list[list[Block]], min_tokens: int) -> Iterator[list[_S
     is_word = np.arange(bounds[-1]) >= (bounds[1:] - words)[block_of]
     stream = codes[block_of]
     stream[is_word] = codes[len(blocks) :]
+    # A teaser that other pages show beside their articles is no repeat of an article's own words.
+    stream = 2 * stream + np.array([block.article > 0 for block in blocks], int)[block_of]
     page_of = owners(bounds_of(np.array(list(map(len, pages)))))[block_of]
     sharing = pages_sharing(stream, page_of, min_tokens)
 
@@ -142,19 +145,45 @@ def _without_template(page: list[_Seen], host_pages: int, rule: Repetition) -> l
     If only one heading is left, that is the title.
     """
     outside = max(2, rule.page_share * host_pages)
-    inside = max(rule.article_min_pages, rule.article_page_share * host_pages)
-    left = [seen for seen in page if seen.pages < (inside if seen.block.article else outside)]
-    left = [seen for seen in left if not seen.block.furniture]
+    inside = max(4, min(host_pages, rule.few_pages), rule.article_page_share * host_pages)
+    page = [seen for seen in page if not seen.block.furniture]
+    template = [seen.pages >= (inside if seen.block.article else outside) for seen in page]
+    spared = _republished(page, template)
+    left = [seen for seen, drop in zip(page, template) if not drop or _element(seen) == spared]
     titled = {seen.block.article for seen in left if seen.block.is_title} - {0}
     if titled:
         return [seen for seen in left if seen.block.article in titled]
     left = [seen for seen in left if seen.block.in_main] or left
     headings = [at for at, seen in enumerate(left) if seen.block.is_title or seen.block.is_subtitle]
-    for at in headings if len(headings) == 1 else ():
+    if len(headings) == 1:
+        [at] = headings
         left[at] = left[at]._replace(block=left[at].block._replace(is_title=True))
     return left
 
 
+def _element(seen: _Seen) -> int:
+    return seen.block.article or seen.block.containers[-1]
+
+
+def _republished(page: list[_Seen], template: list[bool]) -> int | None:
+    """The marked or titled element, if any, that only seems template because its pages are copies.
+
+    Without it the page would have no title and next to no text.
+    """
+    repeated, unique, eligible = Counter(), 0, set()
+    for seen, is_template in zip(page, template):
+        if is_template:
+            repeated[_element(seen)] += seen.words
+            if seen.block.article or seen.block.is_title:
+                eligible.add(_element(seen))
+        elif seen.block.is_title:
+            return None
+        elif not seen.block.is_link:
+            unique += seen.words
+    best = max(eligible - {0}, key=repeated.get, default=None)
+    return best if repeated[best] >= _COVERED_SHARE * (repeated[best] + unique) else None
+
+
 def _weights(page: list[_Seen]) -> Counter:
     """How much each element, by path and number, looks like the body: unique text after a title."""
     after_title = {

@@ -71,12 +71,21 @@ def test_sites_in_every_style_and_size_give_their_articles(spark, heading):
     assert_same_rows(found, [(article, article) for *_, article in rows])
 
 
-def test_an_article_keeps_what_some_pages_share_but_not_what_all_do(spark):
-    bodies = [f"{prose(at % 7, 30)} {at}" for at in range(10)]
-    cases = [(f"<p>{TOP}<article><p>{body}<p>{PLEA}</article>", body) for body in bodies]
+@pytest.mark.parametrize("pages", [4, 10])
+def test_an_article_keeps_what_some_pages_share_but_not_what_all_do(spark, pages):
+    bodies = [f"{prose(at % 2, 30)} {at}" for at in range(pages)]
+    teaser = prose(0, 30)
+    cases = [(f"<p>{teaser}<article><p>{body}<p>{PLEA}</article>", body) for body in bodies]
     assert_extracted(spark, cases)
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_a_host_that_has_only_copies_of_one_article_keeps_it(spark, element):
+    article = f"<{element}><h1>Title</h1><p>{prose(0, 90)}</{element}>"
+    pages = [f"<div>{TOP}</div>{article}<div>{prose(at + 1, 9)}</div>" for at in range(4)]
+    assert_extracted(spark, [(page, f"Title {prose(0, 90)}") for page in pages])
+
+
 def test_markup_is_read_as_a_browser_shows_it(spark):
     long = prose("long", 200_000)
     furniture = (

@@ -20,7 +20,8 @@ from ledgerlens.scratch import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 from tests.support import assert_same_rows, rows_of
 
-FRAGMENTS = [*" \n\t'.<|>-=_*1aeAßé×\u0301\xa0日", "  ", "the", "ing", "'s", "'LL", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t'.<|>-=_*1aeAßé×\u0301\xa0日"]
+FRAGMENTS += ["  ", "the", "ing", "'s", "'LL", "<|endoftext|>"]
 TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 
 
