@@ -151,7 +151,8 @@ class AccountTimelines:
             for at, own in enumerate(side._groups for side in sides)
         )
         cells = checkpoint(
-            rows.select("*", ends, hour_number().alias(_HOUR))
+            rows.where(F.greatest(F.lit(False), *(side._groups.is_hot for side in sides)))
+            .select("*", ends, hour_number().alias(_HOUR))
             .where(F.isnotnull("_side"))
             .groupBy("_side", "_account", SLICE, "step", _HOUR)
             .agg(*(figure.alias(_before(name)) for own in before for name, figure in own.items()))

@@ -74,6 +74,8 @@ class MaintainedLayers:
 
         Deliveries may be split, reordered and repeated. After a stop, deliver the last one again.
         """
+        if self.gold.last_batch_id() is None:
+            raise RuntimeError("the layers have not been started")
         if loads is not None:
             self._insert(loads)
         if verdicts is not None:
