@@ -181,5 +181,10 @@ def score_toxicity(
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that score below ``threshold``, with their columns unchanged."""
-    return docs.where(model.score(text) < threshold)
+    """The rows that score below ``threshold``, with their columns unchanged.
+
+    A text goes only for what it says: one that scores no higher than the empty text stays, even if
+    the labels were so few or so one-sided that the bias alone reaches the threshold.
+    """
+    unsuspicious = float(factorization.sigmoid(model.bias)) + 1e-9
+    return docs.where(model.score(text) < max(threshold, unsuspicious))

@@ -63,10 +63,11 @@ def test_odd_and_repeated_rows_are_scored_and_kept(spark, model):
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.0), ([(1, 0)], 0.0), ([(1, 1)], 1.0)])
-def test_without_both_classes_the_score_is_constant(spark, labels, score):
+def test_without_both_classes_the_score_is_constant_and_nothing_goes(spark, labels, score):
     docs = documents(spark, [(1, "some text"), (2, None)])
-    scored = score_toxicity(docs, fit_toxicity(docs, labels_of(spark, labels)))
-    assert rows_of(scored.select("score")) == [(score,)] * 2
+    model = fit_toxicity(docs, labels_of(spark, labels))
+    assert rows_of(score_toxicity(docs, model).select("score")) == [(score,)] * 2
+    assert drop_toxic(docs, model).count() == 2
 
 
 def test_two_examples_that_share_no_term_give_even_odds(spark):
