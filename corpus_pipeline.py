@@ -24,9 +24,9 @@ from ledgerlens.session import build_session
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learned from ``labels`` finds toxic. Without any label, all rows stay.
+    """Drop what a model learned from ``labels`` finds toxic. Without both classes, all rows stay.
 
-    Null and empty texts score as texts without a known term, and repeated rows share their fate.
+    Null and empty texts stay, and repeated rows share their fate.
     """
     return drop_toxic(docs, fit_toxicity(docs, read(spark, sf_dir, "labels")))
 
