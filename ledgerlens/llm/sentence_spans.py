@@ -31,11 +31,17 @@ class SpanRule:
     """A span is a shortest run of ``sentences`` or more sentences with ``min_words`` words.
 
     Shorter runs repeat by chance. With ``long_words`` words a run counts however few its sentences.
+
+    Transcripts and lists have no full stops. So a sentence of over ``run_on_words`` words counts as
+    several: among any ``clause_words`` of its words in a row, the lowest hash begins one. Copies
+    are thus cut alike, and with the defaults any 50 such words hold a whole span.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 25
+    run_on_words: int = 50
+    clause_words: int = 13
 
 
 class _Spans:
@@ -48,6 +54,8 @@ class _Spans:
         opens = np.zeros(len(starts) + 1, bool)
         opens[1:] = _STOPS[data[np.maximum(starts, ends - 1 - _CLOSERS[data[ends - 1]])]]
         opens[np.searchsorted(starts, np.append(breaks, np.flatnonzero(data == ord("\n"))))] = True
+        hashes = hash_spans(data, starts, ends)
+        opens[_clause_starts(hashes, np.flatnonzero(opens), rule)] = True
         first_words = np.flatnonzero(opens)
         self.starts, self.ends = starts[first_words[:-1]], ends[first_words[1:] - 1]
         self.sentence_bounds = np.searchsorted(self.starts, bounds)
@@ -56,7 +64,6 @@ class _Spans:
         words = bounds_of(np.maximum(1, (ends - starts) // _BYTES_PER_UNSPACED_WORD))[first_words]
         self.first, self.stop = self._shortest_runs(words, rule)
         self.rows = self.text_of[self.first]
-        hashes = hash_spans(data, starts, ends)
         self.hash, self.check = (
             _range_hashes(hashes, first_words[self.first], first_words[self.stop], base)
             for base in MULTIPLIERS
@@ -120,6 +127,17 @@ def _ends_of(character: str, data: np.ndarray) -> np.ndarray:
     return at
 
 
+def _clause_starts(hashes: np.ndarray, first_words: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The first word with the lowest hash in every window that lies within a run-on sentence."""
+    sizes = np.diff(first_words)
+    counts = np.maximum(0, sizes - rule.clause_words + 1) * (sizes > rule.run_on_words)
+    bounds = bounds_of(counts)
+    lowest = windows = np.arange(bounds[-1]) + np.repeat((first_words - bounds)[:-1], counts)
+    for shift in range(1, rule.clause_words):
+        lowest = np.where(hashes[windows + shift] < hashes[lowest], windows + shift, lowest)
+    return lowest
+
+
 def _covered(first: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
     change = np.bincount(first, minlength=size + 1) - np.bincount(stop, minlength=size + 1)
     return change.cumsum()[:size] > 0

@@ -2,8 +2,13 @@
 
 import random
 import re
+from itertools import pairwise
+
+import pyarrow as pa
 
 from ledgerlens.llm import queries
+from ledgerlens.llm.batches import utf8
+from ledgerlens.llm.hashing import hash_spans
 from ledgerlens.llm.sentence_spans import SpanRule, remove_repeated_spans
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 from tests.support import assert_same_rows, rows_of
@@ -11,12 +16,22 @@ from tests.support import assert_same_rows, rows_of
 PASSAGE = prose("passage", 56)
 
 
+def clauses(words, rule):
+    if len(words) <= rule.run_on_words:
+        return [words] if words else []
+    data, bounds = utf8(pa.array(words))
+    hashes, places = hash_spans(data, bounds[:-1], bounds[1:]), range(len(words))
+    windows = (places[at : at + rule.clause_words] for at in places)
+    cuts = {min(one, key=hashes.item) for one in windows if len(one) == rule.clause_words}
+    return [words[start:stop] for start, stop in pairwise(sorted({0, *cuts, len(words)}))]
+
+
 def brute_force(rows, rule):
     """Each document's remaining words and its numbers of all and of removed sentences."""
     seen, results = set(), {}
     for key, text in sorted(rows):
         parts = re.split(r"""\n|(?<=[.!?])\s|(?<=[.!?]["')\]])\s""", text or "", flags=re.ASCII)
-        sentences = [words for part in parts if (words := part.encode().split())]
+        sentences = [words for part in parts for words in clauses(part.encode().split(), rule)]
 
         def counts(first, stop):
             words = sum(map(len, sentences[first:stop]))
@@ -64,6 +79,26 @@ def test_only_the_first_holder_keeps_a_passage_and_lines_stay_apart(spark):
     assert_same_rows(dropping, [row for row in expected if row[1]])
 
 
+def test_any_passage_of_over_fifty_words_is_found_in_text_without_full_stops(spark):
+    def unpunctuated(seed, words):
+        return [f"{seed}-{at}" for at in range(words)]
+
+    rows, own_words = [], {}
+    for at in range(200):
+        passage = unpunctuated(f"shared{at}", 51 + at % 2 * 300)
+        for key in (at, 1_000 + at):
+            before, after = unpunctuated(f"a{key}", key % 37), unpunctuated(f"z{key}", key % 29)
+            rows.append((key, " ".join(before + passage + after)))
+            own_words[key] = before + after
+    left = dict(rows_of(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text")))
+    for key, text in rows:
+        if key < 1_000:
+            assert left[key] == text
+        else:
+            assert [word for word in left[key].split() if "shared" not in word] == own_words[key]
+            assert left[key].count("shared") <= 25
+
+
 def test_odd_texts_and_rows_without_a_key_of_their_own_stay_as_they_are(spark):
     rows = [*enumerate(ODD_TEXTS), (99, PASSAGE), (99, PASSAGE), (None, PASSAGE), (None, None)]
     for given in (rows, []):
@@ -79,6 +114,15 @@ def test_texts_that_share_most_sentences_lose_what_brute_force_removes(spark):
     assert outcome(result) == brute_force(rows, rule)
 
 
+def test_run_on_sentences_lose_what_brute_force_removes(spark):
+    pick, rule = random.Random(1), SpanRule(2, 7, 10, run_on_words=9, clause_words=4)
+    pool = [prose(at, 1 + at % 11, 99) + pick.choice([" ", " ", " ", ". "]) for at in range(25)]
+    pool.append("la " * 12)
+    rows = [(at, "".join(pick.choices(pool, k=pick.randrange(12)))) for at in range(400)]
+    result = remove_repeated_spans(documents(spark, rows), rule=rule)
+    assert outcome(result) == brute_force(rows, rule)
+
+
 def test_the_sample_corpus_loses_what_brute_force_removes(spark, sample_dir):
     expected = brute_force(table_rows(sample_dir, "documents", "doc_id", "text"), SpanRule())
     assert outcome(queries.span_deduplicated_texts(spark, sample_dir)) == expected
