@@ -25,6 +25,9 @@ _CLOSERS = np.isin(np.arange(256), list(b"\"')]"))
 _UNSPACED_STOPS = "。！？"
 _BYTES_PER_UNSPACED_WORD = 12
 
+# The hash parts the texts that share a key or have none, so that no task gathers all their spans.
+_IDENTITY = ["key", "text_hash"]
+
 
 @dataclass(frozen=True)
 class SpanRule:
@@ -89,11 +92,8 @@ class _Spans:
         """Each text without the spans that it ``lost`` or has held before, and what went."""
         lost_hashes, lost_bounds = flat(lost)
         # Lost spans are listed first, so that each of their occurrences is a repeat too.
-        rows = np.append(owners(lost_bounds), self.rows).view(np.uint64)
-        seen = np.append(lost_hashes, self.hash).view(np.uint64) + mix(rows)
-        repeat = np.ones(len(seen), bool)
-        repeat[np.unique(seen, return_index=True)[1]] = False
-        repeat = repeat[len(lost_hashes) :]
+        rows = np.append(owners(lost_bounds), self.rows)
+        repeat = ~_first_in_row(rows, np.append(lost_hashes, self.hash))[len(lost_hashes) :]
         removed = _covered(self.first[repeat], self.stop[repeat], len(self.starts))
 
         kept, sizes = np.ones(len(self.data), bool), np.diff(self.bounds)
@@ -138,6 +138,13 @@ def _clause_starts(hashes: np.ndarray, first_words: np.ndarray, rule: SpanRule)
     return lowest
 
 
+def _first_in_row(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have not occurred before with the same row number."""
+    first = np.zeros(len(rows), bool)
+    first[np.unique(hashes + mix(rows.view(np.uint64)).view(np.int64), return_index=True)[1]] = True
+    return first
+
+
 def _covered(first: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
     change = np.bincount(first, minlength=size + 1) - np.bincount(stop, minlength=size + 1)
     return change.cumsum()[:size] > 0
@@ -154,32 +161,37 @@ def _range_hashes(
     return ((sums[stops] - sums[starts]) * powers[::-1][starts] * back).view(np.int64)
 
 
+def _distinct_spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
+    """Each span of each text once, and whether a smaller key of the batch has ``beaten`` it."""
+    parts = []
+    for part in text_slices(batch["text"]):
+        spans = _Spans(batch["text"][part], rule)
+        once = _first_in_row(spans.rows, spans.hash)
+        parts.append((spans.rows[once] + part.start, spans.hash[once], spans.check[once] >> 32))
+    rows, hashes, checks = map(np.concatenate, zip(*parts))
+    ranks = pc.rank(batch["key"], tiebreaker="dense").to_numpy()[rows]
+    codes = pa.array(hashes ^ checks).dictionary_encode().indices.to_numpy()
+    lowest = np.full(len(codes), len(batch), ranks.dtype)
+    np.minimum.at(lowest, codes, ranks)
+    found = {"hash": hashes, "check": checks.astype("i4"), "beaten": ranks > lowest[codes]}
+    return pa.record_batch({name: batch[name].take(rows) for name in _IDENTITY} | found)
+
+
 def _lost_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
-    """For each ``key``, the hashes of the spans that it ``lost`` to a smaller key."""
+    """For each text, the hashes of the spans that it ``lost`` to a smaller key."""
 
     def spans_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            parts = []
-            for part in text_slices(batch["text"]):
-                spans = _Spans(batch["text"][part], rule)
-                parts.append((spans.rows + part.start, spans.hash, spans.check >> 32))
-            rows, hashes, checks = map(np.concatenate, zip(*parts))
-            ranks = pc.rank(batch["key"], tiebreaker="dense").to_numpy()[rows]
-            codes = pa.array(hashes ^ checks).dictionary_encode().indices.to_numpy()
-            lowest = np.full(len(codes), len(batch), ranks.dtype)
-            np.minimum.at(lowest, codes, ranks)
-            columns = [batch["key"].take(rows), hashes, checks.astype("i4"), ranks > lowest[codes]]
-            yield pa.record_batch(columns, ["key", "hash", "check", "beaten"])
-
-    key_type = texts.schema["key"].dataType.simpleString()
-    spans = texts.mapInArrow(spans_of, f"key {key_type}, hash long, check int, beaten boolean")
+        return (_distinct_spans(batch, rule) for batch in batches if len(batch))
+
+    identity = texts.select(*_IDENTITY).schema.toNullable().toDDL()
+    spans = texts.mapInArrow(spans_of, f"{identity}, hash long, check int, beaten boolean")
     # A span that is beaten within its batch is dealt by its key. However common a passage is,
-    # only one row per batch then meets the others.
+    # only one key per batch then meets the others.
     holders = Window.partitionBy("hash", "check", F.when(F.col("beaten"), F.col("key")))
     return (
         spans.withColumn("first_key", F.min("key").over(holders))
         .where(F.col("beaten") | (F.col("key") > F.col("first_key")))
-        .groupBy("key")
+        .groupBy(*_IDENTITY)
         .agg(F.collect_set("hash").alias("lost"))
     )
 
@@ -201,7 +213,8 @@ def remove_repeated_spans(
     goes with ``drop_emptied``. Rows that share a key count as one document and take nothing from
     each other. A row with a null key is compared only with itself.
     """
-    rows = docs.select(F.struct("*"), key, whole_text(text)).toDF("row", "key", "text")
+    rows = docs.select(F.struct("*"), key, F.hash(text), whole_text(text))
+    rows = rows.toDF("row", *_IDENTITY, "text")
     lost = _lost_spans(rows.drop("row").where(F.isnotnull("key")), rule)
 
     def clean(texts: pa.Array, hashes: pa.Array) -> pa.Array:
@@ -209,11 +222,7 @@ def remove_repeated_spans(
         return pa.concat_arrays(list(parts))
 
     original = F.col("row")[text]
-    # Null keys match nothing, and the salt keeps them from all going to one task.
-    salt = F.when(F.isnull("key"), F.hash(original)).otherwise(0)
-    joined = rows.select("row", "key", salt.alias("salt")).join(
-        lost.withColumn("salt", F.isnull("key").cast("int")), ["key", "salt"], "left"
-    )
+    joined = rows.drop("text").join(lost, _IDENTITY, "left")
     returns = "text string, n_sentences long, n_removed_sentences long"
     results = F.array(F.arrow_udf(clean, returns)(whole_text(original), "lost"))
     if drop_emptied:

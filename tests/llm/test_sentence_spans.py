@@ -5,11 +5,12 @@ import re
 from itertools import pairwise
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import queries
 from ledgerlens.llm.batches import utf8
 from ledgerlens.llm.hashing import hash_spans
-from ledgerlens.llm.sentence_spans import SpanRule, remove_repeated_spans
+from ledgerlens.llm.sentence_spans import SpanRule, _lost_spans, remove_repeated_spans
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -106,6 +107,15 @@ def test_odd_texts_and_rows_without_a_key_of_their_own_stay_as_they_are(spark):
         assert_same_rows(result.select("doc_id", "text"), given)
 
 
+def test_the_losses_of_rows_that_share_a_key_are_never_gathered_in_one_list(spark):
+    originals = [(at, prose(at, 40)) for at in range(150)]
+    docs = documents(spark, originals + [(999, text) for _, text in originals])
+    lost = _lost_spans(docs.selectExpr("doc_id key", "hash(text) text_hash", "text"), SpanRule())
+    assert rows_of(lost.select("key", F.size("lost"))) == [(999, 3)] * len(originals)
+    kept = remove_repeated_spans(docs, drop_emptied=True)
+    assert_same_rows(kept.select("doc_id", "text"), originals)
+
+
 def test_texts_that_share_most_sentences_lose_what_brute_force_removes(spark):
     pick, rule = random.Random(0), SpanRule(sentences=2, min_words=7, long_words=10)
     pool = [prose(at, 1 + at % 11, 99) + pick.choice([". ", "!) ", "\n", "? "]) for at in range(25)]
