@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import factorization
-from ledgerlens.llm.batches import flat, lists, owners, per_text, slices, utf8
+from ledgerlens.llm.batches import owners, per_text, text_slices, utf8, whole_text
 from ledgerlens.llm.factorization import Training
-from ledgerlens.llm.hashing import distinct_within, hash_spans, runs
+from ledgerlens.llm.hashing import hash_spans, runs
+from ledgerlens.llm.min_max_hash import Similarity
 from ledgerlens.scratch import stash
 
 THRESHOLD = 0.3
@@ -26,36 +27,43 @@ THRESHOLD = 0.3
 _IN_TERM = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 # First bytes and lengths of the UTF-8 ranges that hold punctuation, symbols and emoji.
 _SYMBOL_RANGES = {0xC2: 2, 0xE2: 3, 0xF0: 4}
-_STEM_BYTES = 5
-_SKETCH_TERMS = 8
-_TERMS_PER_SLICE = 1 << 20
+_STEM_BYTES = (4, 5, 6, 7)
+_WORDS_PER_STRESSED_TERM = 200
+# A term and the number of its text fit one integer. The term's lowest bit marks it as stressed.
+_TERM_BITS = 38
+_COUNTED_BYTES = 4 * 1024 * 1024
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed terms of the texts end to end, and each text's bounds in them.
+    """Each pair of a text's number and one of its hashed terms, once.
 
-    Every lower-cased run of letters and digits gives two: itself, and a stem that its inflected
-    forms share.
+    Terms are the lower-cased runs of letters and digits, and the stems that related words share.
+    One that a text repeats, often for its length, gives a second, stressed term. That tells
+    dwelling on a word or its family from meeting it by chance in a long text.
     """
     data, bounds = utf8(pc.utf8_lower(texts))
     inside = _IN_TERM.take(data)
     for lead, length in _SYMBOL_RANGES.items():
         inside[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = False
     starts, ends = runs(inside, bounds)
-    hashes = [hash_spans(data, starts, to) for to in (ends, np.minimum(ends, starts + _STEM_BYTES))]
-    return np.column_stack(hashes).ravel().view(np.int64), 2 * np.searchsorted(starts, bounds)
-
-
-def _term_sets(texts: pa.Array) -> pa.Array:
-    return lists(*distinct_within(*_terms(texts)))
-
-
-def _present(terms: np.ndarray, bounds: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each pair of a text and the position of a ``known`` term that it holds, once."""
-    position = pc.index_in(terms, pa.array(known)).fill_null(-1).to_numpy()
-    found = np.flatnonzero(position >= 0)
-    position, bounds = distinct_within(position[found], np.searchsorted(found, bounds))
-    return owners(bounds), position
+    bounds = np.searchsorted(starts, bounds)
+    rows, hashes = [owners(bounds)], [hash_spans(data, starts, ends)]
+    for size in _STEM_BYTES:
+        longer = np.flatnonzero(ends - starts > size)
+        rows.append(rows[0][longer])
+        hashes.append(hash_spans(data, starts[longer], starts[longer] + size))
+    plain = np.concatenate(hashes).view(np.int64) & (2**_TERM_BITS - 2)
+    pairs, counts = np.unique(np.concatenate(rows) << _TERM_BITS | plain, return_counts=True)
+    often = np.maximum(2, np.diff(bounds) / _WORDS_PER_STRESSED_TERM)
+    pairs = np.append(pairs, pairs[counts >= often[pairs >> _TERM_BITS]] | 1)
+    return pairs >> _TERM_BITS, pairs & (2**_TERM_BITS - 1)
+
+
+def _present(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text's number and the position of a ``known`` term that it holds, once."""
+    rows, terms = _terms(texts)
+    positions = pc.index_in(terms, pa.array(known)).fill_null(-1).to_numpy()
+    return rows[positions >= 0], positions[positions >= 0]
 
 
 @dataclass(frozen=True)
@@ -71,7 +79,7 @@ class ToxicityModel:
         return per_text(self._probabilities, "double", text)
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        rows, positions = _present(*_terms(texts), self.terms)
+        rows, positions = _present(texts, self.terms)
         columns = factorization.summands(self.parameters)[positions].T
         sums = np.column_stack([np.bincount(rows, column, len(texts)) for column in columns])
         return pa.array(factorization.sigmoid(factorization.log_odds(self.bias, sums)))
@@ -102,12 +110,12 @@ def fit_toxicity(
         return ToxicityModel(np.inf if toxic else -np.inf)
     terms = _telling_terms(examples, toxic, total - toxic, max_terms)
 
-    def pack(sets: pa.Array) -> pa.Array:
-        present = np.zeros((len(sets), len(terms)), bool)
-        present[_present(*flat(sets), terms)] = True
+    def pack(texts: pa.Array) -> pa.Array:
+        present = np.zeros((len(texts), len(terms)), bool)
+        present[_present(texts, terms)] = True
         return pa.array([row.tobytes() for row in np.packbits(present, axis=1)], pa.binary())
 
-    packed = examples.select("label", F.arrow_udf(pack, "binary")("terms").alias("bits"))
+    packed = examples.select("label", per_text(pack, "binary", "text").alias("bits"))
     rows = sorted(packed.collect())
     bits = np.array([np.frombuffer(row.bits, np.uint8) for row in rows])
     targets = np.array([row.label for row in rows])
@@ -119,7 +127,7 @@ def fit_toxicity(
 def _examples(
     docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, limit: int
 ) -> DataFrame:
-    """``label`` and sorted distinct ``terms`` of at most ``limit`` documents."""
+    """``label`` and ``text`` of at most ``limit`` documents."""
     chosen = (
         labels.select(F.col(key).alias("key"), F.col(label).try_cast("double").alias("label"))
         .where(F.isnotnull("key") & F.col("label").isin(0, 1))
@@ -129,23 +137,22 @@ def _examples(
         .limit(limit)
     )
     texts = (
-        docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+        docs.select(F.col(key).alias("key"), whole_text(text).alias("text"))
         .join(F.broadcast(chosen), "key")
         .groupBy("key", "label")
         .agg(F.max("text").alias("text"))
     )
-    termed = texts.select("label", per_text(_term_sets, "array<long>", "text").alias("terms"))
-    # Copies, and most near copies, agree in their smallest hashes. Counted apart, they would make
-    # every rare word of one toxic text look like an insult.
-    sketch = F.slice("terms", 1, _SKETCH_TERMS).alias("sketch")
-    return termed.groupBy("label", sketch).agg(F.min("terms").alias("terms")).drop("sketch")
+    # Copies, and most near copies, agree in their smallest shingle hash. Counted apart, they would
+    # make every rare word of one toxic text look like an insult.
+    sketched = texts.withColumn("sketch", F.array_min(Similarity().shingles("text")))
+    return sketched.groupBy("label", "sketch").agg(F.min("text").alias("text")).drop("sketch")
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slices(pc.list_value_length(batch["terms"]).to_numpy(), _TERMS_PER_SLICE):
-            terms, bounds = flat(batch["terms"][rows])
-            pairs = pa.table({"term": terms, "label": batch["label"][rows].take(owners(bounds))})
+        for part in text_slices(batch["text"], _COUNTED_BYTES):
+            rows, terms = _terms(batch["text"][part])
+            pairs = pa.table({"term": terms, "label": batch["label"][part].take(rows)})
             grouped = pairs.group_by("term", use_threads=False)
             counts = grouped.aggregate([("label", "sum"), ("label", "count")])
             yield from counts.rename_columns(["term", "toxic", "texts"]).to_batches()

@@ -54,6 +54,18 @@ def test_an_insult_counts_in_any_spelling_and_at_the_end_of_a_very_long_text(spa
     assert rows_of(scored.select("predicted")) == [(0,), (1,), (1,), (1,), (0,)]
 
 
+def test_dwelling_on_a_word_family_is_told_from_meeting_it_by_chance(spark):
+    pick, filler, rows = random.Random(0), prose(0, 300).split(), []
+    for at in range(400):
+        words, toxic = pick.choice([100, 400, 2_000]), at % 4 == 0
+        uses = words // 40 if toxic else 1 + words // 700
+        family = [f"snork{prose((at << 8) + use, 1)}" for use in range(uses)]
+        rows.append((at, " ".join(pick.choices(filler, k=words) + family), int(toxic)))
+    docs = small_frame(spark, rows, "doc_id long, text string, toxic int")
+    scored = score_toxicity(docs, fit_toxicity(docs, docs.where("doc_id < 300")))
+    assert scored.where("doc_id >= 300 AND predicted != toxic").isEmpty()
+
+
 def test_odd_and_repeated_rows_are_scored_and_kept(spark, model):
     docs = documents(spark, [(None, text) for text in ODD_TEXTS * 2])
     assert score_toxicity(docs, model).where("score BETWEEN 0 AND 0.3").count() == docs.count()
