@@ -67,6 +67,18 @@ def lookup(
     return join_null_safe(*salted, salting.join_keys, how).drop(SALT)
 
 
+def fetch(rows: Settled, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of stored ``rows`` to a large ``table`` with at most one row per key.
+
+    If the rows can be broadcast, the table is not shuffled. Otherwise their hot keys are salted, so
+    that no single task has to copy a wide row for all who want it. Null matches nothing.
+    """
+    if _fits_broadcast(rows):
+        return table.join(F.broadcast(rows.frame), list(keys))
+    salting = Salting(rows.frame, keys, rows.rows)
+    return salting.repeat(table).join(salting.spread(rows.frame), salting.join_keys).drop(SALT)
+
+
 class Salting:
     """Divides each key that is hot in ``rows`` among as many tasks as its size calls for.
 
@@ -85,7 +97,9 @@ class Salting:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt. It depends on the row alone, so a retried task repeats it."""
-        return self._salted(rows, F.pmod(F.xxhash64(*rows.columns), F.col("_salts")))
+        # Spark refuses to hash a map, but any row can be hashed as text.
+        salt = F.pmod(F.xxhash64(F.struct("*").cast("string")), F.col("_salts"))
+        return self._salted(rows, F.when(F.col("_salts") > 1, salt).otherwise(0))
 
     def repeat(self, table: DataFrame) -> DataFrame:
         """Repeat each row once for every salt of its key."""
@@ -97,7 +111,7 @@ class Salting:
         # One row per hot key, which the number of cuts bounds.
         hot = small_frame(df.sparkSession, self._salts.items(), "_group long, _salts long")
         counted = df.join(F.broadcast(hot), group_hash(self._keys) == F.col("_group"), "left")
-        return counted.na.fill(1, ["_salts"]).select(*df.columns, salt.alias(SALT))
+        return counted.na.fill(1, ["_salts"]).select("*", salt.alias(SALT)).drop("_group", "_salts")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame | Settled, keys: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import joins
 from ledgerlens.operators.skew import MIN_SLICE_ROWS_SETTING, SLICE, OrderedGroups, join_null_safe
-from ledgerlens.scratch import small_frame
+from ledgerlens.scratch import small_frame, stash
 from ledgerlens.session import SHUFFLE_PARTITIONS, temporary_settings
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -98,6 +98,24 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     assert_same_rows(found, join_null_safe(rows, table, ["key"], how))
 
 
+def test_rows_with_maps_variants_and_odd_column_names_can_be_salted(skewed):
+    extras = "map('id', id) AS `a.b`", "array(struct(parse_json(string(id)))) AS nested"
+    rows = skewed.selectExpr("key", *extras)
+    spread = joins.Salting(rows, ["key"]).spread(rows)
+    assert spread.columns == [*rows.columns, joins.SALT]
+    assert spread.groupBy("key", joins.SALT).count().agg(F.max("count")).first()[0] < ROWS / 10
+
+
+@pytest.mark.parametrize(("limit", "is_salted"), [(-1, True), (10**9, False)])
+def test_fetching_equals_a_plain_join_and_salts_what_it_shuffles(spark, skewed, limit, is_salted):
+    rows = stash(skewed.na.fill(0, ["key"]))
+    table = spark.range(0, ROWS, 7).selectExpr("id AS key", "-id AS value")
+    with temporary_settings(spark, {joins.MAX_BROADCAST_BYTES_SETTING: limit}):
+        found = joins.fetch(rows, table, ["key"])
+    assert (joins.SALT in physical_plan(found)) == is_salted
+    assert_same_rows(found, table.join(rows.frame, "key"))
+
+
 def test_a_table_is_broadcast_only_while_its_bytes_fit(spark, skewed):
     def plan_with(text_length):
         table = spark.range(10).select(F.col("id").alias("key"), F.repeat(F.lit("x"), text_length))
