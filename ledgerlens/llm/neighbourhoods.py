@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import flat, owners
-from ledgerlens.operators.joins import broadcast_if_small, lookup
+from ledgerlens.operators.joins import broadcast_if_small, fetch, lookup
 from ledgerlens.operators.network import component_labels
 from ledgerlens.scratch import Settled, stash
 
@@ -131,7 +131,8 @@ def _links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         moved = lowest != labels
         return pa.table({"source": labels[moved], "target": lowest[moved]})
 
-    filled = sets.join(broadcast_if_small(stash(tiles)), "node").drop("node")
+    # Every tile of a crowd wants the pivot's set, which makes the pivot a hot key.
+    filled = fetch(stash(tiles), sets, ["node"]).drop("node")
     links = filled.groupBy("pivot", "tile").applyInArrow(link, "source long, target long")
     return stash(links).frame
 

@@ -80,6 +80,13 @@ def test_one_row_of_each_group_stays_even_if_keys_are_null_or_repeated(spark):
     assert_same_rows(kept.select("doc_id", "text"), staying)
 
 
+def test_metadata_maps_survive_when_one_row_is_repeated_very_often(spark, as_if_large):
+    distinct = [(at, prose(at, 60)) for at in range(20)]
+    docs = documents(spark, distinct + distinct[:1] * 40)
+    kept = drop_near_duplicates(docs.selectExpr("*", "map('id', doc_id) AS `meta.data`"))
+    assert_same_rows(kept.selectExpr("`meta.data`['id']", "text"), distinct)
+
+
 def test_no_documents_make_no_groups(spark):
     assert rows_of(near_duplicates(documents(spark, []))) == []
 
