@@ -162,31 +162,49 @@ def _range_hashes(
 
 
 def _distinct_spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
-    """Each span of each text once, and whether a smaller key of the batch has ``beaten`` it."""
-    parts = []
+    """Each span of each text once, however often the batch repeats a row."""
+    grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+    batch, parts = pa.concat_batches(grouped.aggregate([]).to_batches()), []
     for part in text_slices(batch["text"]):
         spans = _Spans(batch["text"][part], rule)
         once = _first_in_row(spans.rows, spans.hash)
         parts.append((spans.rows[once] + part.start, spans.hash[once], spans.check[once] >> 32))
     rows, hashes, checks = map(np.concatenate, zip(*parts))
-    ranks = pc.rank(batch["key"], tiebreaker="dense").to_numpy()[rows]
-    codes = pa.array(hashes ^ checks).dictionary_encode().indices.to_numpy()
-    lowest = np.full(len(codes), len(batch), ranks.dtype)
-    np.minimum.at(lowest, codes, ranks)
-    found = {"hash": hashes, "check": checks.astype("i4"), "beaten": ranks > lowest[codes]}
+    found = {"hash": hashes, "check": checks.astype("i4")}
     return pa.record_batch({name: batch[name].take(rows) for name in _IDENTITY} | found)
 
 
+def _mark_beaten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add whether a span is known to be ``beaten``, because this task has seen a smaller key on it.
+
+    The leader of each contested span also enters the next batch. Common spans are thus followed
+    through the whole task, in no more memory than one batch takes.
+    """
+    leaders = []
+    for spans in batches:
+        rivals = pa.concat_batches([spans, *leaders])
+        ranks = pc.rank(rivals["key"], tiebreaker="dense").to_numpy()
+        coded = pc.bit_wise_xor(rivals["hash"], rivals["check"]).dictionary_encode()
+        codes = coded.indices.to_numpy()
+        lowest = np.full(len(coded.dictionary), len(rivals), ranks.dtype)
+        np.minimum.at(lowest, codes, ranks)
+        beaten = ranks > lowest[codes]
+        leader_of = np.empty(len(lowest), np.int64)
+        leader_of[codes[~beaten]] = np.flatnonzero(~beaten)
+        leaders = [rivals.take(np.unique(leader_of[codes[beaten]]))]
+        yield spans.append_column("beaten", pa.array(beaten[: len(spans)]))
+
+
 def _lost_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
     """For each text, the hashes of the spans that it ``lost`` to a smaller key."""
 
     def spans_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_distinct_spans(batch, rule) for batch in batches if len(batch))
+        return _mark_beaten(_distinct_spans(batch, rule) for batch in batches if len(batch))
 
     identity = texts.select(*_IDENTITY).schema.toNullable().toDDL()
     spans = texts.mapInArrow(spans_of, f"{identity}, hash long, check int, beaten boolean")
-    # A span that is beaten within its batch is dealt by its key. However common a passage is,
-    # only one key per batch then meets the others.
+    # A span that is beaten within its task is dealt by its key. However common a passage is,
+    # only the keys that have led a task then meet each other.
     holders = Window.partitionBy("hash", "check", F.when(F.col("beaten"), F.col("key")))
     return (
         spans.withColumn("first_key", F.min("key").over(holders))

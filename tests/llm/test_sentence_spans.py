@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import queries
 from ledgerlens.llm.batches import utf8
 from ledgerlens.llm.hashing import hash_spans
-from ledgerlens.llm.sentence_spans import SpanRule, _lost_spans, remove_repeated_spans
+from ledgerlens.llm.sentence_spans import (
+    SpanRule,
+    _distinct_spans,
+    _lost_spans,
+    _mark_beaten,
+    remove_repeated_spans,
+)
+from ledgerlens.session import temporary_settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -116,12 +123,25 @@ def test_the_losses_of_rows_that_share_a_key_are_never_gathered_in_one_list(spar
     assert_same_rows(kept.select("doc_id", "text"), originals)
 
 
+def test_only_the_leaders_of_a_task_compete_for_a_common_span():
+    def spans(keys, text=prose("one span", 24)):
+        rows = [{"key": key, "text_hash": 0, "text": text} for key in keys]
+        return _distinct_spans(pa.RecordBatch.from_pylist(rows), SpanRule())
+
+    batches = [*map(spans, ([7, 5, 5, 5, 9], [8, 6], [10], [3, 4], [11])), spans([0], "No span.")]
+    marked = pa.Table.from_batches(_mark_beaten(batches)).sort_by("key").to_pylist()
+    assert [row["key"] for row in marked] == list(range(3, 12))
+    assert [row["key"] for row in marked if not row["beaten"]] == [3, 5]
+
+
 def test_texts_that_share_most_sentences_lose_what_brute_force_removes(spark):
     pick, rule = random.Random(0), SpanRule(sentences=2, min_words=7, long_words=10)
     pool = [prose(at, 1 + at % 11, 99) + pick.choice([". ", "!) ", "\n", "? "]) for at in range(25)]
     rows = [(at, "".join(pick.choices(pool, k=pick.randrange(12)))) for at in range(400)]
     result = remove_repeated_spans(documents(spark, rows), rule=rule)
     assert outcome(result) == brute_force(rows, rule)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 1_000}):
+        assert outcome(result) == brute_force(rows, rule)
 
 
 def test_run_on_sentences_lose_what_brute_force_removes(spark):
