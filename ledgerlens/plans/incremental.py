@@ -60,11 +60,13 @@ def rows_to_insert(silver: DailyTable, bronze: DataFrame) -> DataFrame:
 
 def merge_loads(silver: DailyTable, bronze: DataFrame) -> None:
     """Insert the :func:`rows_to_insert`."""
+    silver.recover()
     silver.append(rows_to_insert(silver, bronze))
 
 
 def update_labels(silver: DailyTable, decisions: DataFrame) -> None:
     """Record analysts' verdicts in silver, rewriting only the days on which a row changes."""
+    silver.recover()
     winners = checkpoint(verdicts.winning_verdicts(decisions))
     days = days_of(verdicts.apply_verdicts(silver.read(), winners).where("changed"))
     if days:
@@ -132,6 +134,7 @@ def refresh_velocity(stored: DailyTable, silver: DailyTable, delivered: DataFram
     def hourly(rows: DataFrame) -> DataFrame:
         return activity.hourly_totals(late_rows.timed_inflows(rows), activity.RECEIVER)
 
+    stored.recover()
     reach = late_rows.Reach(checkpoint(hourly(delivered)))
     nearby, is_booked = reach.narrow(silver.read(reach.days)), F.isnotnull("txn_id")
     revised = late_rows.revised_hours(*map(hourly, map(nearby.where, (is_booked, ~is_booked))))
@@ -167,6 +170,7 @@ def start_daily_report(ledger: DataFrame, path: str) -> DailyTable:
 
 def backfill_daily_report(report: DailyTable, silver: DailyTable, delivered: DataFrame) -> None:
     """Recompute from ``silver`` those days of a delivery on which rows have been merged."""
+    report.recover()
     days = days_of(silver.read(days_of(delivered)).where(F.isnull("txn_id")))
     if days:
         rebuilt = daily_type_stats(silver.read(days))

@@ -76,6 +76,7 @@ class MaintainedLayers:
         """
         if self.gold.last_batch_id() is None:
             raise RuntimeError("the layers have not been started")
+        self.silver.recover()
         if loads is not None:
             self._insert(loads)
         if verdicts is not None:

@@ -16,6 +16,8 @@ DAY = "day"
 
 # What Spark calls the folder of a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+# Where Spark gathers new days, and marks them complete, before it swaps them in one by one.
+_STAGING = ".spark-staging-"
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,8 @@ class DailyTable:
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The stored rows, of all days or only of ``days``; other days are not even listed."""
+        if self._staged_days():
+            raise OSError(f"days of {self.path} are half-replaced; let its update finish or rerun")
         names = [name for name in files.subfolders(self.spark, self.path) if name.startswith(DAY)]
         if days is not None:
             wanted = {f"{DAY}={_NO_DAY if day is None else day}" for day in days}
@@ -52,12 +56,34 @@ class DailyTable:
         """Make ``rows`` the whole content of the days they fall on, leaving other days alone.
 
         ``rows`` may be derived from this table: Spark swaps the folders only after every task
-        has succeeded. The swap is not atomic, so an application killed during it can leave a day
-        in the table's ``.spark-staging`` folder.
+        has succeeded. If the application is killed during the swap, the table refuses to be read
+        until :meth:`recover` has completed it.
         """
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
 
+    def recover(self) -> None:
+        """Complete an interrupted swap of days, if any. Only the table's one writer may call this.
+
+        Whatever is left of an outdated day is kept in the staging folder.
+        """
+        for staging, name in self._staged_days():
+            if files.exists(self.spark, f"{self.path}/{name}"):
+                files.move(self.spark, f"{self.path}/{name}", f"{staging}/outdated-{name}")
+            files.move(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
+
+    def _staged_days(self) -> list[tuple[str, str]]:
+        """The staging folder and name of each day that is fully written but not yet in place."""
+        names = files.subfolders(self.spark, self.path)
+        return [
+            (staging, day)
+            for staging in (f"{self.path}/{name}" for name in names if name.startswith(_STAGING))
+            if files.completed_at(self.spark, staging) is not None
+            for day in files.subfolders(self.spark, staging)
+            if day.startswith(DAY)
+        ]
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self.recover()
         typed = rows.to(self.schema)
         dated = typed if DAY in self.schema.names else typed.withColumn(DAY, day_number())
         # Rebalancing gathers small days into few files and spreads a large day over many tasks.

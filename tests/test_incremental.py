@@ -1,5 +1,7 @@
 """Updates must reach the same table however their input is divided, ordered or repeated."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,24 @@ def test_a_resent_row_is_known_also_after_its_label_was_corrected(spark, tmp_pat
     assert rows_of(silver.read().select("txn_id", "isFraud")) == [(1, 1)]
 
 
+def test_no_day_is_lost_if_relabelling_is_killed_while_it_swaps_folders(spark, tmp_path):
+    ledger = ledger_of(spark, "step isFraud", [(1, 0), (30, 0), (50, 0), (None, 0)])
+    verdicts = ledger.selectExpr("txn_id", "txn_id verdict_id", "99 decided_step", "1 isFraud")
+    staging = tmp_path / ".spark-staging-killed"
+    silver = incremental.start_silver(ledger, str(tmp_path))
+    incremental.update_labels(incremental.start_silver(ledger, str(staging)), verdicts)
+    # Day 0 has been swapped, the old day 1 is gone already, and the other days are still old.
+    for day in ("day=0", "day=1"):
+        shutil.rmtree(tmp_path / day)
+    (staging / "day=0").rename(tmp_path / "day=0")
+    shutil.copytree(tmp_path / "day=0", tmp_path / ".spark-staging-unfinished" / "day=9")
+
+    with pytest.raises(OSError, match="half-replaced"):
+        silver.read()
+    incremental.update_labels(silver, verdicts)
+    assert_same_rows(silver.read().select("txn_id", "isFraud"), [(1, 1), (2, 1), (3, 1), (4, 1)])
+
+
 def stop(*_):
     raise InterruptedError
 
