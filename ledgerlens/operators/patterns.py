@@ -126,3 +126,24 @@ def pass_through_accounts(ledger: DataFrame, min_share: float = 0.9) -> DataFram
         )
         .where(F.col("pass_through_days") > 0)
     )
+
+
+def payee_history(ledger: DataFrame) -> DataFrame:
+    """For each transfer and cash-out, what its sender has paid the same receiver before.
+
+    A taken-over account pays someone new, which neither account's own history shows. Rows without
+    a step or without both names are left out, and ``txn_id`` orders the rows of one hour.
+    """
+    pair = ["nameOrig", "nameDest"]
+    rows = filter_types(ledger).select("txn_id", *pair, "step", "amount")
+    rows = rows.where(F.isnotnull("step") & (F.col("nameOrig") != "") & (F.col("nameDest") != ""))
+    earlier = OrderedGroups(rows, pair, ["step", "txn_id"]).preceding(
+        sums={"payments": F.lit(1), "paid": F.col("amount")}, latest={"last_step": F.col("step")}
+    )
+    return earlier.select(
+        "txn_id",
+        flag(F.isnull("payments")).alias("is_new_payee"),
+        F.zeroifnull("payments").alias("payee_count_past"),
+        F.zeroifnull("paid").alias("payee_amount_past"),
+        (hour_number() - hour_number("last_step")).alias("hours_since_payee"),
+    )

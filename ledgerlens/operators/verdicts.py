@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import day_number, hour_number
+from ledgerlens.functions.flags import flag, is_fraud
+from ledgerlens.functions.stats import total
 from ledgerlens.operators.cleaning import filter_types
 from ledgerlens.operators.joins import lookup, prefilter
 from ledgerlens.operators.skew import OrderedGroups
@@ -126,3 +130,30 @@ def _knowledge_changes(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"))
     )
     return checkpoint(changes).frame
+
+
+def blocklist_backtest(
+    ledger: DataFrame, verdicts: DataFrame, limits: Collection[int] = (1, 2, 3, 5, 10)
+) -> DataFrame:
+    """What refusing transfers and cash-outs to receivers with so many known frauds would have done.
+
+    A refusal rests on :func:`known_fraud`, so it uses no hindsight and ends when a verdict is
+    reversed. It is judged by the final label; a row without one counts as genuine. A limit that
+    would have refused nothing has no row, and unnamed receivers are never refused.
+    """
+    known, fraud, amount = F.col("dest_known_fraud"), flag(is_fraud()), F.col("amount")
+    suspect = known_fraud(ledger, verdicts).where(known >= min(limits)).select("txn_id", known)
+    named = ledger.where(F.col("nameDest") != "").select("txn_id", "nameDest", "amount", LABEL)
+    return (
+        corrected_labels(lookup(named, suspect, ["txn_id"], "inner"), verdicts)
+        .withColumn("min_known_frauds", F.explode(F.lit(sorted(set(limits)))))
+        .where(known >= F.col("min_known_frauds"))
+        .groupBy("min_known_frauds")
+        .agg(
+            F.count_distinct("nameDest").alias("blocked_receivers"),
+            F.sum(fraud).alias("frauds_stopped"),
+            total(amount * fraud).alias("fraud_amount"),
+            F.sum(1 - fraud).alias("genuine_refused"),
+            total(amount * (1 - fraud)).alias("genuine_amount"),
+        )
+    )

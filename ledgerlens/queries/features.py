@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import activity, features, verdicts
+from ledgerlens.operators import activity, features, patterns, verdicts
 from ledgerlens.operators.activity import RECEIVER, SENDER, Side
 from ledgerlens.operators.cleaning import filter_types, new_transactions
 from ledgerlens.plans.layers import build_features
@@ -71,3 +71,8 @@ def receiver_known_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receiver's frauds that analysts had already confirmed when each row was booked."""
     ledger = read_table(spark, data_dir, "ledger")
     return verdicts.known_fraud(ledger, read_table(spark, data_dir, "fraud_verdicts"))
+
+
+def payee_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each transfer and cash-out goes to a new payee, or how much went there before."""
+    return patterns.payee_history(read_table(spark, data_dir, "ledger"))

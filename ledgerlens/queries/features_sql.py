@@ -125,3 +125,14 @@ FROM booked LEFT JOIN standing
     AND coalesce(standing.until, 2147483647) >= booked.step
 GROUP BY ALL
 """
+
+PAYEE_HISTORY = f"""
+WITH paid AS (FROM ledger WHERE {RISKY} AND step IS NOT NULL AND nameOrig <> '' AND nameDest <> '')
+SELECT own.txn_id, if(count(past.txn_id) = 0, 1, 0) AS is_new_payee,
+    count(past.txn_id) AS payee_count_past, coalesce(sum(past.amount), 0) AS payee_amount_past,
+    min(own.step::BIGINT - past.step) AS hours_since_payee
+FROM paid AS own LEFT JOIN paid AS past
+    ON own.nameOrig = past.nameOrig AND own.nameDest = past.nameDest
+    AND (past.step, past.txn_id) < (own.step, own.txn_id)
+GROUP BY own.txn_id
+"""

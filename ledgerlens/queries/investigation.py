@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import network, patterns
+from ledgerlens.operators import network, patterns, verdicts
 from ledgerlens.sources.tables import read_table
 
 
@@ -23,6 +23,12 @@ def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.pass_through_accounts(read_table(spark, data_dir, "ledger"))
 
 
+def blocklist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud stopped and the business lost, had receivers with known frauds been blocked."""
+    ledger, decisions = (read_table(spark, data_dir, name) for name in ("ledger", "fraud_verdicts"))
+    return verdicts.blocklist_backtest(ledger, decisions)
+
+
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that fraudulent transfers link, directly or through others."""
     return network.fraud_rings(read_table(spark, data_dir, "ledger"))

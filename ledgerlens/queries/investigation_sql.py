@@ -1,6 +1,7 @@
 """The investigation queries stated in DuckDB SQL, by brute force."""
 
-from ledgerlens.queries.features_sql import RISKY
+from ledgerlens.queries.evaluation_sql import WINNING_VERDICTS
+from ledgerlens.queries.features_sql import RECEIVER_KNOWN_FRAUD, RISKY
 
 RECEIVER_PEAK_BURSTS = f"""
 WITH spans AS (
@@ -52,6 +53,21 @@ FROM (
 GROUP BY account HAVING pass_through_days > 0
 """
 
+BLOCKLIST_BACKTEST = f"""
+SELECT min_known_frauds, count(DISTINCT nameDest) AS blocked_receivers,
+    count(*) FILTER (fraud) AS frauds_stopped,
+    coalesce(sum(amount) FILTER (fraud), 0) AS fraud_amount,
+    count(*) FILTER (NOT fraud) AS genuine_refused,
+    coalesce(sum(amount) FILTER (NOT fraud), 0) AS genuine_amount
+FROM (
+    SELECT unnest([1, 2, 3, 5, 10]) AS min_known_frauds, dest_known_fraud, ledger.nameDest, amount,
+        coalesce(won.isFraud, ledger.isFraud, 0) = 1 AS fraud
+    FROM ledger JOIN ({RECEIVER_KNOWN_FRAUD}) USING (txn_id)
+    LEFT JOIN ({WINNING_VERDICTS}) AS won USING (txn_id)
+)
+WHERE nameDest <> '' AND dest_known_fraud >= min_known_frauds GROUP BY ALL
+"""
+
 _TRANSFERS = """
 SELECT txn_id, step, nameOrig AS source, nameDest AS target, amount, isFraud FROM ledger
 WHERE type = 'TRANSFER' AND nameOrig <> '' AND nameDest <> ''
