@@ -1,8 +1,8 @@
 """The main text of web pages, from what the pages of one host have in common.
 
-Pages are read into blocks where they lie, and only the compressed blocks are shuffled by host. A
-suffix array over a host's token streams then shows how many distinct pages share each long
-substring. What such substrings cover is boilerplate, and the unique runs are the article.
+Pages are read into blocks where they lie, and the compressed blocks are dealt into groups. Suffix
+arrays over the token streams count the distinct pages that share each long substring; the counts
+are summed per host. What shared substrings cover is boilerplate; the unique runs are the article.
 
 Repetition alone errs in two ways, which the markup settles. An advert or a comment that occurs once
 is unique, yet no article; and an article that is published twice is repeated, yet no boilerplate.
@@ -10,23 +10,26 @@ is unique, yet no article; and an article that is published twice is repeated, y
 
 from __future__ import annotations
 
+import hashlib
 import json
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from ledgerlens.llm.batches import bounds_of, owners, per_text, text_slices
+from ledgerlens.llm.batches import bounds_of, flat, lists, owners, per_text, slices, utf8
+from ledgerlens.llm.hashing import hash_spans, runs
 from ledgerlens.llm.html_blocks import Block, BlockReader
-from ledgerlens.llm.suffix_array import pages_sharing
+from ledgerlens.llm.suffix_array import Substrings, count_substrings, pages_sharing
 from ledgerlens.llm.url_filter import host_of
 from ledgerlens.operators.joins import lookup
 from ledgerlens.scratch import stash
@@ -34,7 +37,24 @@ from ledgerlens.scratch import stash
 _COVERED_SHARE = 0.8
 _MIN_COVERED_WORDS = 5
 _WEIGHT_IF_REPEATED, _WEIGHT_AFTER_TITLE = 0.2, 3
+
+# These bound the memory of a task and have no bearing on any text.
 _PACKED_BYTES_PER_ARRAY = 2 * 1024 * 1024
+_HTML_BYTES_PER_GROUP = 4 * 1024 * 1024
+_GROUPS_PER_BUCKET = 2
+
+_GROUP = ["host", "group"]
+_GROUP_FIELDS = {"host": pa.string(), "group": pa.int64()}
+_LONGS = pa.list_(pa.int64())
+_COUNTS = pa.schema(_GROUP_FIELDS | {"bucket": pa.int64(), "hashes": _LONGS, "pages": _LONGS})
+# A row has either a body path and its votes, or a page and how widely each block of it is shared.
+_FINDINGS = pa.schema(
+    _GROUP_FIELDS
+    | {"path": pa.string(), "votes": pa.int64()}
+    | {"digest": pa.binary(), "shared": _LONGS, "host_pages": pa.int64()}
+)
+
+_Parts = Iterator[dict[bytes, list[Block]]]
 
 
 @dataclass(frozen=True)
@@ -60,6 +80,15 @@ class _Seen(NamedTuple):
     pages: int
 
 
+class _Stream(NamedTuple):
+    """The hashed tokens of pages end to end, and for each its page, its block and its kind."""
+
+    tokens: np.ndarray
+    page_of: np.ndarray
+    block_of: np.ndarray
+    is_word: np.ndarray
+
+
 def extract_main_text(
     pages: DataFrame,
     key: str = "page_id",
@@ -73,24 +102,41 @@ def extract_main_text(
     The text is the article's blocks in page order, joined by one space. It is empty if the html is
     null or has no article. Pages without a host count as one host.
 
-    A large host is dealt by hash into groups of about ``group_pages`` pages, each with a suffix
-    array of its own. Every page is in one, and a template shows in each as it does in the host.
+    Every page is judged against its whole host, in which equal pages count once. A large host is
+    dealt by hash into groups of about ``group_pages`` pages, or fewer long ones, but that only
+    divides the work.
     """
     rows = pages.select(key, url, html, host_of(url)).toDF("key", "url", "html", "host")
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups"))
-    packed = rows.withColumn("blocks", per_text(_pack_blocks, "binary", "html")).drop("html")
-    group = F.pmod(F.xxhash64("key", "url", F.length("blocks")), F.coalesce("groups", F.lit(1)))
-    dealt = lookup(packed, stash(sizes.where("groups > 1")), ["host"]).withColumn("group", group)
+    # Every pass takes all columns of the groups, so that they share one parse and one shuffle.
+    groups = _deal(rows, group_pages).groupBy(*_GROUP)
+
+    def per_group(work: Callable[..., pa.Table], given: DataFrame, schema: StructType) -> DataFrame:
+        def apply(group: pa.Table, figures: pa.Table) -> pa.Table:
+            return work(group, _unpacked(group, _PACKED_BYTES_PER_ARRAY), figures, repetition)
+
+        return groups.cogroup(given.groupBy(*_GROUP)).applyInArrow(apply, schema)
+
+    census = _census(groups.applyInArrow(_list_pages, "host string, group long, digest binary"))
+    counts = per_group(_count_group, census, from_arrow_schema(_COUNTS))
+    repeats = counts.groupBy("host", "bucket").applyInArrow(_sum_bucket, counts.schema)
+    figures = repeats.unionByName(census, allowMissingColumns=True)
+    findings = per_group(_find_repeats, figures, from_arrow_schema(_FINDINGS))
+    votes = F.sum("votes").over(Window.partitionBy("host", "path", "digest"))
+    schema = rows.select("key", "url").schema.toNullable().add("rows", "long").add("text", "string")
+    texts = per_group(_main_texts, findings.withColumn("votes", votes), schema)
+    found = texts.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows")
+    return found.select("*", F.length("text").cast("long")).toDF(key, url, "text", "n_chars")
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["blocks"], _PACKED_BYTES_PER_ARRAY):
-                texts = _main_texts(batch["blocks"][part].to_pylist(), repetition)
-                yield batch[part].select(["key", "url"]).append_column("text", pa.array(texts))
 
-    schema = rows.select("key", "url").schema.toNullable().add("text", "string")
-    found = dealt.groupBy("host", "group").applyInArrow(extract, schema)
-    return found.select("*", F.length("text").cast("long")).toDF(key, url, "text", "n_chars")
+def _deal(rows: DataFrame, group_pages: int) -> DataFrame:
+    """The packed pages by group. No hash can part equal rows, so they become one and a count."""
+    by_size = F.sum(F.octet_length("html")) / _HTML_BYTES_PER_GROUP
+    needed = F.ceil(F.greatest(F.count("*") / group_pages, by_size))
+    sizes = rows.groupBy("host").agg(needed.alias("groups"))
+    packed = rows.withColumn("blocks", per_text(_pack_blocks, "binary", "html")).drop("html")
+    sized = lookup(packed, stash(sizes.where("groups > 1")), ["host"]).na.fill(1, ["groups"])
+    dealt = sized.withColumn("group", F.pmod(F.xxhash64("key", "url", "blocks"), "groups"))
+    return dealt.repartition(*_GROUP).groupBy(*dealt.columns).agg(F.count("*").alias("rows"))
 
 
 def _pack_blocks(pages: pa.Array) -> pa.Array:
@@ -99,44 +145,136 @@ def _pack_blocks(pages: pa.Array) -> pa.Array:
     return pa.array([zlib.compress(blocks.encode(), 1) for blocks in written], pa.binary())
 
 
-def _main_texts(packed: list[bytes], repetition: Repetition) -> list[str]:
-    """The text of each page of one host. Equal pages count once."""
-    distinct = list(dict.fromkeys(packed))
-    blocks = [list(map(Block._make, json.loads(zlib.decompress(page)))) for page in distinct]
-    pages = [
-        _without_template(page, len(distinct), repetition)
-        for page in _find_repeats(blocks, repetition.min_tokens)
-    ]
-    votes = Counter(_body_path(_weights(page), Counter()) for page in pages if page)
-    texts = {
-        source: " ".join(seen.block.text for seen in _unique_runs(page, votes)) if page else ""
-        for source, page in zip(distinct, pages)
-    }
-    return [texts[source] for source in packed]
-
-
-def _find_repeats(pages: list[list[Block]], min_tokens: int) -> Iterator[list[_Seen]]:
+def _digest(packed: bytes) -> bytes:
+    return hashlib.sha256(packed).digest()[:16]
+
+
+def _name_of(group: pa.Table) -> dict:
+    return {name: group[name][0].as_py() for name in _GROUP}
+
+
+def _unpacked(group: pa.Table, limit: int) -> _Parts:
+    """The group's distinct pages by digest, about ``limit`` packed bytes of them at a time."""
+    distinct = list(dict.fromkeys(group["blocks"].to_pylist()))
+    for part in slices(np.array(list(map(len, distinct))), limit):
+        yield {
+            _digest(page): list(map(Block._make, json.loads(zlib.decompress(page))))
+            for page in distinct[part]
+        }
+
+
+def _list_pages(group: pa.Table) -> pa.Table:
+    name, digests = _name_of(group), set(map(_digest, group["blocks"].to_pylist()))
+    return pa.Table.from_pylist([name | {"digest": digest} for digest in sorted(digests)])
+
+
+def _census(listed: DataFrame) -> DataFrame:
+    """Per group, its host's number of distinct pages and the ``copies`` that another one counts."""
+    is_first = F.col("group") == F.min("group").over(Window.partitionBy("host", "digest"))
+    copies = F.collect_list(F.when(~F.col("is_first"), F.col("digest"))).alias("copies")
+    own = F.count_if("is_first").alias("host_pages")
+    groups = listed.withColumn("is_first", is_first).groupBy(*_GROUP).agg(copies, own)
+    return groups.withColumn("host_pages", F.sum("host_pages").over(Window.partitionBy("host")))
+
+
+def _count_group(group: pa.Table, parts: _Parts, census: pa.Table, rule: Repetition) -> pa.Table:
+    """The group's substrings and their page counts, in buckets by hash."""
+    copies, name = set(census["copies"][0].as_py()), _name_of(group)
+    buckets, tables = max(1, group["groups"][0].as_py() // _GROUPS_PER_BUCKET), []
+    for pages in parts:
+        # A copy adds nothing to the sums, but lists its substrings in order to learn them.
+        for is_copy in {digest in copies for digest in pages}:
+            chosen = [page for digest, page in pages.items() if (digest in copies) == is_copy]
+            stream = _stream(chosen, rule.min_tokens)
+            hashes, counts = count_substrings(stream.tokens, stream.page_of, rule.min_tokens)
+            bucket = hashes % buckets
+            order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), stable=True)
+            used, sizes = np.unique(bucket, return_counts=True)
+            columns = {column: [value] * len(used) for column, value in name.items()} | {
+                "bucket": used,
+                "hashes": lists(hashes[order], bounds_of(sizes)),
+                "pages": lists(counts[order] * (not is_copy), bounds_of(sizes)),
+            }
+            tables.append(pa.table(columns, _COUNTS))
+    return pa.concat_tables(tables)
+
+
+def _sum_bucket(counts: pa.Table) -> pa.Table:
+    """The same rows with only the substrings that the host repeats, and their host-wide counts."""
+    hashes, bounds = flat(counts["hashes"])
+    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(codes, flat(counts["pages"])[0]).astype(np.int64)[codes]
+    kept = np.flatnonzero(totals > 1)
+    bounds = np.searchsorted(kept, bounds)
+    repeated = lists(hashes[kept], bounds), lists(totals[kept], bounds)
+    columns = [*counts.select([*_GROUP, "bucket"]).columns, *repeated]
+    return pa.table(columns, schema=_COUNTS).filter(np.diff(bounds) > 0)
+
+
+def _find_repeats(group: pa.Table, parts: _Parts, figures: pa.Table, rule: Repetition) -> pa.Table:
+    """How widely the host shares each block, and the group's votes for every path it may need."""
+    [census] = figures.select(["copies", "host_pages"]).drop_null().to_pylist()
+    copies, host_pages = set(census["copies"]), census["host_pages"]
+    hashes, first = np.unique(flat(figures["hashes"])[0], return_index=True)
+    known = Substrings(hashes, flat(figures["pages"])[0][first])
+    found, votes, name = [], Counter(), _name_of(group)
+    for pages in parts:
+        sharing = _block_sharing(list(pages.values()), known, rule.min_tokens)
+        for (digest, blocks), shared in zip(pages.items(), sharing):
+            found.append(name | {"digest": digest, "shared": shared, "host_pages": host_pages})
+            if weights := _weights(_without_template(_seen(blocks, shared), host_pages, rule)):
+                votes.update({path: 0 for path, _ in weights})
+                votes[_body_path(weights, Counter())] += digest not in copies
+    found += [name | {"path": path, "votes": count} for path, count in votes.items()]
+    return pa.Table.from_pylist(found, _FINDINGS)
+
+
+def _main_texts(group: pa.Table, parts: _Parts, findings: pa.Table, rule: Repetition) -> pa.Table:
+    """The text of each of the group's pages."""
+    rows, texts = findings.drop_columns(_GROUP).to_pylist(), {}
+    votes = Counter({row["path"]: row["votes"] for row in rows if not row["digest"]})
+    figures = {row["digest"]: (row["shared"], row["host_pages"]) for row in rows if row["digest"]}
+    for pages in parts:
+        for digest, blocks in pages.items():
+            shared, host_pages = figures[digest]
+            page = _without_template(_seen(blocks, shared), host_pages, rule)
+            article = _unique_runs(page, votes) if page else []
+            texts[digest] = " ".join(seen.block.text for seen in article)
+    text = pa.array([texts[_digest(page)] for page in group["blocks"].to_pylist()], pa.string())
+    return group.select(["key", "url", "rows"]).append_column("text", text)
+
+
+def _stream(pages: list[list[Block]], min_tokens: int) -> _Stream:
     blocks = [block for page in pages for block in page]
-    split = pc.split_pattern(pa.array([block.text for block in blocks], pa.string()), " ")
-    words = pc.list_value_length(split).to_numpy()
-    paths = pa.array([f"< {block.path}" for block in blocks], pa.string())
-    codes = pa.concat_arrays([paths, split.flatten()]).dictionary_encode().indices.to_numpy()
+    text, text_bounds = utf8(pa.array([block.text for block in blocks], pa.string()))
+    starts, ends = runs(text != ord(" "), text_bounds)
+    words = np.diff(np.searchsorted(starts, text_bounds))
+    paths, path_bounds = utf8(pa.array([f"< {block.path}" for block in blocks], pa.string()))
 
     # A block's words follow a token for its place, repeated until even a short block can match.
     bounds = bounds_of(np.maximum(words + 1, min_tokens))
     block_of = owners(bounds)
     is_word = np.arange(bounds[-1]) >= (bounds[1:] - words)[block_of]
-    stream = codes[block_of]
-    stream[is_word] = codes[len(blocks) :]
+    tokens = hash_spans(paths, path_bounds[:-1], path_bounds[1:])[block_of]
+    tokens[is_word] = hash_spans(text, starts, ends)
     # A teaser that other pages show beside their articles is no repeat of an article's own words.
-    stream = 2 * stream + np.array([block.article > 0 for block in blocks], int)[block_of]
+    tokens ^= np.array([block.article > 0 for block in blocks], np.uint64)[block_of]
     page_of = owners(bounds_of(np.array(list(map(len, pages)))))[block_of]
-    sharing = pages_sharing(stream, page_of, min_tokens)
+    return _Stream(tokens, page_of, block_of, is_word)
+
 
+def _block_sharing(pages: list[list[Block]], known: Substrings, min_tokens: int) -> list[list[int]]:
+    """For each block of each page, on how many pages most of its words are repeated."""
+    tokens, page_of, block_of, is_word = _stream(pages, min_tokens)
+    sharing = pages_sharing(tokens, page_of, min_tokens, known)
+    words = np.bincount(block_of[is_word])
     rising = np.sort(block_of[is_word] << 32 | sharing[is_word]) & 0xFFFFFFFF
-    shared = rising[bounds_of(words)[1:] - np.ceil(words * _COVERED_SHARE).astype(int)]
-    seen = map(_Seen, blocks, words.tolist(), shared.tolist())
-    return (list(islice(seen, len(page))) for page in pages)
+    shared = rising[bounds_of(words)[1:] - np.ceil(words * _COVERED_SHARE).astype(int)].tolist()
+    return [shared[start:end] for start, end in pairwise(bounds_of(list(map(len, pages))))]
+
+
+def _seen(blocks: list[Block], shared: list[int]) -> list[_Seen]:
+    return [_Seen(block, block.text.count(" ") + 1, pages) for block, pages in zip(blocks, shared)]
 
 
 def _without_template(page: list[_Seen], host_pages: int, rule: Repetition) -> list[_Seen]:

@@ -2,7 +2,19 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
+
+from ledgerlens.llm.hashing import GOLDEN, mix
+
+
+class Substrings(NamedTuple):
+    """The 64-bit hashes of substrings in ascending order, and how many pages have each."""
+
+    hashes: np.ndarray
+    pages: np.ndarray
 
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -22,20 +34,54 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     return order, ranks
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most pages that share a substring of ``length`` or more which covers it.
+def count_substrings(tokens: np.ndarray, pages: np.ndarray, length: int) -> Substrings:
+    """The distinct substrings of ``length`` tokens. Counts over different pages can be added up.
 
     ``tokens`` are the pages' streams end to end, and ``pages`` numbers the page of each token.
     """
-    order, ranks = sort_suffixes(tokens, length)
-    within_page = np.zeros(len(tokens), bool)
-    last_pages = pages[length - 1 :]
-    within_page[: len(last_pages)] = pages[: len(last_pages)] == last_pages
-    order = order[within_page[order]]
-    visits = np.sort(ranks[order] << 32 | pages[order])
-    distinct = np.bincount(visits[np.diff(visits, prepend=0) != 0] >> 32, minlength=len(ranks) + 1)
-    starting = np.where(within_page, distinct[ranks], 1)
+    order, ranks = sort_suffixes(pa.array(tokens).dictionary_encode().indices.to_numpy(), length)
+    order = order[_within_page(pages, length)[order]]
+    ranks = ranks[order]
+    visits = np.sort(ranks << 32 | pages[order])
+    counts = np.bincount(visits[np.diff(visits, prepend=0) != 0] >> 32)
+    is_first = np.diff(ranks, prepend=0) != 0
+    hashes = _hash_substrings(tokens, length)[order[is_first]]
+    rising = np.argsort(hashes)
+    return Substrings(hashes[rising], counts[ranks[is_first]][rising])
+
+
+def pages_sharing(
+    tokens: np.ndarray, pages: np.ndarray, length: int, known: Substrings | None = None
+) -> np.ndarray:
+    """For each token, the most pages that share a substring of ``length`` or more which covers it.
+
+    If these pages are some of many, ``known`` has the counts over all; what it lacks is unique.
+    """
+    if known is None:
+        known = count_substrings(tokens, pages, length)
+    starting = np.ones(len(tokens), np.int64)
+    if len(known.hashes):
+        hashes = _hash_substrings(tokens, length)
+        at = np.searchsorted(known.hashes[:-1], hashes)
+        found = (known.hashes[at] == hashes) & _within_page(pages, length)
+        starting[found] = known.pages[at[found]]
     covering = starting.copy()
     for shift in range(1, length):
         np.maximum(covering[shift:], starting[:-shift], out=covering[shift:])
     return covering
+
+
+def _within_page(pages: np.ndarray, length: int) -> np.ndarray:
+    within = np.zeros(len(pages), bool)
+    last_pages = pages[length - 1 :]
+    within[: len(last_pages)] = pages[: len(last_pages)] == last_pages
+    return within
+
+
+def _hash_substrings(tokens: np.ndarray, length: int) -> np.ndarray:
+    mixed = mix(tokens.astype(np.uint64) + GOLDEN)
+    hashes = mixed.copy()
+    for shift in range(1, length):
+        hashes *= GOLDEN
+        hashes[:-shift] += mixed[shift:]
+    return hashes.view(np.int64)

@@ -56,6 +56,27 @@ def test_repetition_alone_strips_a_site_without_telling_markup(spark):
     assert_extracted(spark, cases + cases[:1] * 70, group_pages=80)
 
 
+@pytest.mark.parametrize("group_pages", [1, 1_000_000])
+def test_a_rare_repeat_goes_however_the_host_is_divided(spark, group_pages):
+    def page(at):
+        advert = f"<div>{prose(f'advert {at // 2}', 14)}</div>" if at < 6 else ""
+        return f"<article><p>{prose(at, 60)}</p>{advert}</article>"
+
+    cases = [(page(at), prose(at, 60)) for at in range(40)]
+    copied = f"<article><p>{prose(40, 60)}</p><div>{TOP}</div></article>", f"{prose(40, 60)} {TOP}"
+    assert_extracted(spark, cases + [cases[0], copied] * 5, group_pages=group_pages)
+
+
+@pytest.mark.parametrize("group_pages", [1, 1_000_000])
+def test_all_distinct_pages_of_a_host_vote_on_where_the_body_is(spark, group_pages):
+    def case(at, beside):
+        body, other = prose(at, 30), prose(f"other {at}", beside)
+        return f"<div class=first>{body}</div><div class=second>{other}</div>", body
+
+    cases = [case(at, 10) for at in range(12)] + [case(at, 50) for at in range(12, 16)] * 5
+    assert_extracted(spark, cases, group_pages=group_pages)
+
+
 def test_what_other_hosts_repeat_is_not_boilerplate(spark):
     cases = [(f"<p>{TOP}<p>{prose(at, 9)}", f"{TOP} {prose(at, 9)}") for at in range(4)]
     assert_extracted(spark, cases, url="http://site{}.test/")
