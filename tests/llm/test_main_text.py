@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import queries
+from ledgerlens.llm import main_text, queries
 from ledgerlens.llm.main_text import extract_main_text
 from ledgerlens.llm.suffix_array import pages_sharing, sort_suffixes
 from ledgerlens.scratch import small_frame
@@ -100,6 +100,13 @@ def test_an_article_keeps_what_some_pages_share_but_not_what_all_do(spark, pages
     assert_extracted(spark, cases)
 
 
+@pytest.mark.parametrize("limit", [1, 4_000])
+def test_a_page_too_long_to_share_an_array_is_judged_by_its_whole_host(spark, monkeypatch, limit):
+    monkeypatch.setattr(main_text, "_PACKED_BYTES_PER_ARRAY", limit)
+    bodies = [prose(at, 20_000 if at == 5 else 30) for at in range(11)]
+    assert_extracted(spark, [(f"<article><p>{body}<p>{PLEA}</article>", body) for body in bodies])
+
+
 @pytest.mark.parametrize("element", ["article", "div"])
 def test_a_host_that_has_only_copies_of_one_article_keeps_it(spark, element):
     article = f"<{element}><h1>Title</h1><p>{prose(0, 90)}</{element}>"
