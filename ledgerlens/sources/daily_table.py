@@ -9,15 +9,17 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerlens.functions.clock import day_number
 from ledgerlens.operators.days import Days
-from ledgerlens.scratch import small_frame
+from ledgerlens.scratch import scratch_folder, small_frame
 from ledgerlens.sources import files
 
 DAY = "day"
 
 # What Spark calls the folder of a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-# Where Spark gathers new days, and marks them complete, before it swaps them in one by one.
-_STAGING = ".spark-staging-"
+# A numbered entry per replacement of days, which names the copy of its rows. Readers skip it.
+_JOURNAL = "_replacements"
+_ENTRY = "source string, bytes long"
+_APPLIED = "_applied"
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class DailyTable:
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The stored rows, of all days or only of ``days``; other days are not even listed."""
-        if self._staged_days():
+        if self._pending():
             raise OSError(f"days of {self.path} are half-replaced; let its update finish or rerun")
         names = [name for name in files.subfolders(self.spark, self.path) if name.startswith(DAY)]
         if days is not None:
@@ -44,46 +46,57 @@ class DailyTable:
         return reader.option("basePath", self.path).parquet(*folders).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        files.replaceable(self.spark, self.path, also=[f"{DAY}="])
+        """Make ``rows`` the whole table, even if it is half-replaced."""
+        files.replaceable(self.spark, self.path, also=[f"{DAY}=", _JOURNAL])
         self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files; stored files stay as they are."""
+        self.recover()
         self._writer(rows).save(mode="append", **files.own_attempt())
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days they fall on, leaving other days alone.
 
-        ``rows`` may be derived from this table: Spark swaps the folders only after every task
-        has succeeded. If the application is killed during the swap, the table refuses to be read
-        until :meth:`recover` has completed it.
+        ``rows`` may be derived from this table, as they are copied to the shared folder first. If
+        the overwrite from that copy fails or is killed, the table refuses to be read until
+        :meth:`recover` has repeated it.
         """
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        self.recover()
+        source = files.qualified(self.spark, scratch_folder(self.spark, "days"))
+        rows.to(self.schema).write.parquet(source)
+        entry = small_frame(self.spark, [(source, files.size_in_bytes(self.spark, source))], _ENTRY)
+        entry.write.parquet(self._entry(self._last_number() + 1))
+        self.recover()
 
     def recover(self) -> None:
-        """Complete an interrupted swap of days, if any. Only the table's one writer may call this.
+        """Carry out the pending replacement of days, if any. Only the table's one writer may.
 
-        Whatever is left of an outdated day is kept in the staging folder.
+        The overwrite gives the same days however often, and wherever, it was stopped before.
         """
-        for staging, name in self._staged_days():
-            if files.exists(self.spark, f"{self.path}/{name}"):
-                files.move(self.spark, f"{self.path}/{name}", f"{staging}/outdated-{name}")
-            files.move(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
-
-    def _staged_days(self) -> list[tuple[str, str]]:
-        """The staging folder and name of each day that is fully written but not yet in place."""
-        names = files.subfolders(self.spark, self.path)
-        return [
-            (staging, day)
-            for staging in (f"{self.path}/{name}" for name in names if name.startswith(_STAGING))
-            if files.completed_at(self.spark, staging) is not None
-            for day in files.subfolders(self.spark, staging)
-            if day.startswith(DAY)
-        ]
+        if entry := self._pending():
+            source, size = self.spark.read.schema(_ENTRY).parquet(entry).first()
+            # The shared folder may expire file by file, and part of the copy would cost rows.
+            left = files.exists(self.spark, source) and files.size_in_bytes(self.spark, source)
+            if left != size:
+                raise OSError(f"{source} is no longer whole; restore it or rebuild {self.path}")
+            rows = self.spark.read.schema(self.schema).parquet(source)
+            self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+            files.make_folder(self.spark, f"{entry}/{_APPLIED}")
+
+    def _pending(self) -> str | None:
+        """The newest entry of the journal, if it is fully written but not yet applied."""
+        entry = self._entry(self._last_number())
+        is_written = files.completed_at(self.spark, entry) is not None
+        return entry if is_written and not files.exists(self.spark, f"{entry}/{_APPLIED}") else None
+
+    def _last_number(self) -> int:
+        return max(map(int, files.subfolders(self.spark, f"{self.path}/{_JOURNAL}")), default=0)
+
+    def _entry(self, number: int) -> str:
+        return f"{self.path}/{_JOURNAL}/{number}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        self.recover()
         typed = rows.to(self.schema)
         dated = typed if DAY in self.schema.names else typed.withColumn(DAY, day_number())
         # Rebalancing gathers small days into few files and spreads a large day over many tasks.

@@ -3,6 +3,7 @@
 import shutil
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import conform, stamp_ingest
@@ -13,6 +14,7 @@ from ledgerlens.plans.running_profile import RunningProfile
 from ledgerlens.queries import incremental_sql
 from ledgerlens.queries.features_sql import RISKY, features_of
 from ledgerlens.queries.typing_sql import LEDGER_AND_NEW
+from ledgerlens.sources import daily_table
 from ledgerlens.sources.tables import read_table
 from tests.support import assert_same_rows, ledger_of, physical_plan, rows_of
 
@@ -61,25 +63,47 @@ def test_a_resent_row_is_known_also_after_its_label_was_corrected(spark, tmp_pat
     assert rows_of(silver.read().select("txn_id", "isFraud")) == [(1, 1)]
 
 
-def test_no_day_is_lost_if_relabelling_is_killed_while_it_swaps_folders(spark, tmp_path):
+def test_no_day_is_lost_if_relabelling_is_killed_while_it_swaps_folders(
+    spark, tmp_path, monkeypatch
+):
     ledger = ledger_of(spark, "step isFraud", [(1, 0), (30, 0), (50, 0), (None, 0)])
     verdicts = ledger.selectExpr("txn_id", "txn_id verdict_id", "99 decided_step", "1 isFraud")
-    staging = tmp_path / ".spark-staging-killed"
-    silver = incremental.start_silver(ledger, str(tmp_path))
-    incremental.update_labels(incremental.start_silver(ledger, str(staging)), verdicts)
+    table, finished = tmp_path / "table", tmp_path / "finished"
+    silver = incremental.start_silver(ledger, str(table))
+    incremental.update_labels(incremental.start_silver(ledger, str(finished)), verdicts)
+    # The second stop hits the recovery from the first.
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(DataFrameWriter, "save", stop)
+            incremental.update_labels(silver, verdicts)
     # Day 0 has been swapped, the old day 1 is gone already, and the other days are still old.
     for day in ("day=0", "day=1"):
-        shutil.rmtree(tmp_path / day)
-    (staging / "day=0").rename(tmp_path / "day=0")
-    shutil.copytree(tmp_path / "day=0", tmp_path / ".spark-staging-unfinished" / "day=9")
+        shutil.rmtree(table / day)
+    shutil.copytree(finished / "day=0", table / "day=0")
+    shutil.copytree(table / "day=0", table / ".spark-staging-unfinished" / "day=9")
 
+    silver = incremental.silver_table(spark, str(table))
     with pytest.raises(OSError, match="half-replaced"):
         silver.read()
     incremental.update_labels(silver, verdicts)
     assert_same_rows(silver.read().select("txn_id", "isFraud"), [(1, 1), (2, 1), (3, 1), (4, 1)])
 
 
-def stop(*_):
+def test_days_are_not_recovered_from_a_partly_expired_copy(spark, tmp_path, monkeypatch):
+    ledger = ledger_of(spark, "step", [(1,), (30,)])
+    silver = incremental.start_silver(ledger, str(tmp_path / "table"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(daily_table, "scratch_folder", lambda *_: str(tmp_path / "copy"))
+        patch.setattr(DataFrameWriter, "save", stop)
+        silver.replace_days(silver.read())
+    next(tmp_path.glob("copy/part-*")).unlink()
+
+    with pytest.raises(OSError, match="no longer whole"):
+        silver.recover()
+    assert_stored(incremental.start_silver(ledger, silver.path), ledger)
+
+
+def stop(*_, **__):
     raise InterruptedError
 
 
