@@ -50,6 +50,34 @@ def count_substrings(tokens: np.ndarray, pages: np.ndarray, length: int) -> Subs
     return Substrings(hashes[rising], counts[ranks[is_first]][rising])
 
 
+def list_substrings(
+    tokens: np.ndarray, pages: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of the substrings in ascending order, and which occur more than once."""
+    hashes = np.sort(_hash_substrings(tokens, length)[_within_page(pages, length)])
+    differs = np.ones(len(hashes) + 1, bool)
+    differs[1:-1] = hashes[1:] != hashes[:-1]
+    return hashes[differs[:-1]], ~differs[1:][differs[:-1]]
+
+
+def count_pages(
+    tokens: np.ndarray, pages: np.ndarray, length: int, wanted: np.ndarray
+) -> np.ndarray:
+    """How many pages have each of the ascending ``wanted`` hashes.
+
+    Only the stretches of tokens in which those substrings lie go into the suffix array.
+    """
+    starts, _ = _occurrences(tokens, pages, length, wanted)
+    covered = np.zeros(len(tokens), bool)
+    for shift in range(length):
+        covered[starts + shift] = True
+    # A blank token after each stretch keeps it from running on into the next.
+    kept = np.flatnonzero(covered | np.roll(covered, 1))
+    found = count_substrings(tokens[kept] * covered[kept], pages[kept], length)
+    own, at = _matches(found.hashes, wanted)
+    return np.bincount(at, found.pages[own], len(wanted)).astype(np.int64)
+
+
 def pages_sharing(
     tokens: np.ndarray, pages: np.ndarray, length: int, known: Substrings | None = None
 ) -> np.ndarray:
@@ -60,17 +88,35 @@ def pages_sharing(
     if known is None:
         known = count_substrings(tokens, pages, length)
     starting = np.ones(len(tokens), np.int64)
-    if len(known.hashes):
-        hashes = _hash_substrings(tokens, length)
-        at = np.searchsorted(known.hashes[:-1], hashes)
-        found = (known.hashes[at] == hashes) & _within_page(pages, length)
-        starting[found] = known.pages[at[found]]
+    starts, at = _occurrences(tokens, pages, length, known.hashes)
+    starting[starts] = known.pages[at]
     covering = starting.copy()
     for shift in range(1, length):
         np.maximum(covering[shift:], starting[:-shift], out=covering[shift:])
     return covering
 
 
+def _occurrences(
+    tokens: np.ndarray, pages: np.ndarray, length: int, wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where substrings with a ``wanted`` hash start, and which of them each is."""
+    starts, at = _matches(_hash_substrings(tokens, length), wanted)
+    within = _within_page(pages, length)[starts]
+    return starts[within], at[within]
+
+
+def _matches(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in ``hashes`` and in ascending ``wanted`` that hold the same value."""
+    # A table of the low bits spares most hashes the binary search.
+    mask = 2 ** (len(wanted).bit_length() + 4) - 1
+    is_taken = np.zeros(mask + 1, bool)
+    is_taken[wanted & mask] = True
+    own = np.flatnonzero(is_taken[hashes & mask])
+    at = np.searchsorted(wanted[:-1], hashes[own])
+    equal = wanted[at] == hashes[own]
+    return own[equal], at[equal]
+
+
 def _within_page(pages: np.ndarray, length: int) -> np.ndarray:
     within = np.zeros(len(pages), bool)
     last_pages = pages[length - 1 :]

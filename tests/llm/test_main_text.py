@@ -2,6 +2,8 @@
 
 import html
 import re
+import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import main_text, queries
+from ledgerlens.llm import main_text, queries, rice
+from ledgerlens.llm.batches import bounds_of
 from ledgerlens.llm.main_text import extract_main_text
-from ledgerlens.llm.suffix_array import pages_sharing, sort_suffixes
+from ledgerlens.llm.suffix_array import count_pages, count_substrings, pages_sharing, sort_suffixes
 from ledgerlens.scratch import small_frame
 from tests.llm.corpus import prose, table_rows, with_clashing
 from tests.llm.sites import STYLES, site
@@ -77,6 +80,45 @@ def test_all_distinct_pages_of_a_host_vote_on_where_the_body_is(spark, group_pag
     assert_extracted(spark, cases, group_pages=group_pages)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 9), min_size=1)))
+def test_rising_numbers_of_any_size_survive_their_coding(lists):
+    values = np.array([value for own in lists for value in sorted(own)], np.int64)
+    bounds = bounds_of(list(map(len, lists)))
+    decoded, decoded_bounds = rice.decode_rising(rice.encode_rising(values, bounds))
+    assert decoded.tolist() == values.tolist() and decoded_bounds.tolist() == bounds.tolist()
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.integers(1, 3), max_size=20), max_size=5), st.integers(1, 5))
+def test_counting_some_substrings_gives_what_counting_all_gives(pages, length):
+    tokens = np.array([token for page in pages for token in page], np.uint64)
+    numbers = np.array([at for at, page in enumerate(pages) for _ in page], int)
+    hashes, counts = count_substrings(tokens, numbers, length)
+    assert count_pages(tokens, numbers, length, hashes[::4]).tolist() == counts[::4].tolist()
+
+
+def test_unique_text_is_not_shuffled_as_a_hash_per_word(spark):
+    def shuffle_files():
+        store = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        folders = (Path(folder.getPath()) for folder in store.localDirs())
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    rows = [(at, "http://site.test/", prose(at, 2_000)) for at in range(100)]
+    pages = small_frame(spark, rows, "page_id long, url string, html string")
+    found, earlier = extract_main_text(pages, group_pages=25), shuffle_files()
+    assert_same_rows(found, [(*row, len(row[2])) for row in rows])
+    shuffled = sum(file.stat().st_size for file in shuffle_files() - earlier)
+    packed = sum(len(zlib.compress(text.encode())) for *_, text in rows)
+    assert packed < shuffled < packed + 2 * 2_000 * len(rows)
+
+
+def test_substrings_that_only_share_a_mark_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "_MARKS_PER_HTML_BYTE", 0)
+    cases = [(f"<article><p>{prose(at, 30)}<p>{PLEA}</article>", prose(at, 30)) for at in range(11)]
+    assert_extracted(spark, cases, group_pages=2)
+
+
 def test_what_other_hosts_repeat_is_not_boilerplate(spark):
     cases = [(f"<p>{TOP}<p>{prose(at, 9)}", f"{TOP} {prose(at, 9)}") for at in range(4)]
     assert_extracted(spark, cases, url="http://site{}.test/")
