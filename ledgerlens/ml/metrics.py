@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.flags import ALERT_THRESHOLD, flag, is_fraud
 from ledgerlens.functions.reshape import as_rows
 from ledgerlens.functions.stats import quantile_points, share, total
 from ledgerlens.operators.sketches import for_sketching
-from ledgerlens.operators.skew import OrderedGroups
+from ledgerlens.operators.skew import SLICE, slice_by_number
 from ledgerlens.schema import LABEL
 from ledgerlens.scratch import Settled, checkpoint
 
@@ -87,14 +87,32 @@ def score_tally(scores: DataFrame, by: Sequence[str]) -> Settled:
 
 
 def _counts_and_area(scores: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
-    """The area comes from a running count along the distinct scores, so no pair is formed."""
-    tally = score_tally(scores, by)
-    by_score = OrderedGroups(tally.frame, by, ["score"], tally.rows)
-    ranked = by_score.preceding({"normals_below": F.col("normals")})
-    beaten = F.zeroifnull("normals_below") + F.col("normals") / 2
-    pairs = F.sum("frauds").cast("double") * F.sum("normals")
-    area = F.try_divide(F.sum(F.col("frauds") * beaten), pairs)
-    return ranked.groupBy(*by).agg(*_confusion_counts(threshold), area.alias("AUC"))
+    """The area comes from a running count along the distinct scores, so no pair is formed.
+
+    Each slice of the scores counts the pairs within it. Those across slices follow from totals.
+    """
+
+    def normals_below(window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("normals").over(earlier)).alias("below")
+
+    tally, frauds = score_tally(scores, by), F.col("frauds")
+    slices = (
+        slice_by_number(tally.frame, by, "score", tally.rows)
+        .select("*", normals_below(Window.partitionBy(SLICE, *by).orderBy("score")))
+        .groupBy(SLICE, *by)
+        .agg(
+            *_confusion_counts(threshold),
+            F.sum(frauds * (F.col("below") + F.col("normals") / 2)).alias("beaten_within"),
+            F.sum("frauds").alias("frauds"),
+            F.sum("normals").alias("normals"),
+        )
+    )
+    ranked = slices.select("*", normals_below(Window.partitionBy(*by).orderBy(SLICE)))
+    beaten = F.sum(F.col("beaten_within") + frauds.cast("double") * F.col("below"))
+    area = F.try_divide(beaten, F.sum("frauds").cast("double") * F.sum("normals"))
+    counts = (total(name).alias(name) for name in CONFUSION_COLUMNS)
+    return ranked.groupBy(*by).agg(*counts, area.alias("AUC"))
 
 
 def evaluate(

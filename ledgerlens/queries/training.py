@@ -16,6 +16,7 @@ from ledgerlens.plans import incremental, models
 from ledgerlens.plans.layers import build_features
 from ledgerlens.schema import LABEL, numeric_columns
 from ledgerlens.scratch import scratch_folder, stash
+from ledgerlens.session import run_together
 from ledgerlens.sources.layers import write_layer
 from ledgerlens.sources.metric_log import MetricLog
 from ledgerlens.sources.tables import read_table, table_path
@@ -161,12 +162,17 @@ def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Challenge the ledger's saved model with one tuned on merged loads and corrected labels."""
     log, model = _metric_log(spark, data_dir), scratch_folder(spark, "model")
     booked, corrected = scratch_folder(spark, "features"), scratch_folder(spark, "features")
-    build_features(spark, table_path(data_dir, "ledger"), booked)
-    models.train_model(spark, booked, model, log, grid=[classifier.LIGHT_RIDGE])
-
-    ledger = read_table(spark, data_dir, "ledger")
-    silver = incremental.start_silver(ledger, scratch_folder(spark, "silver"))
-    incremental.merge_loads(silver, read_table(spark, data_dir, "ledger_bronze"))
-    incremental.update_labels(silver, read_table(spark, data_dir, "fraud_verdicts"))
-    incremental.rebuild_features(silver, corrected)
+
+    def train_incumbent() -> None:
+        build_features(spark, table_path(data_dir, "ledger"), booked)
+        models.train_model(spark, booked, model, log, grid=[classifier.LIGHT_RIDGE])
+
+    def correct_features() -> None:
+        ledger = read_table(spark, data_dir, "ledger")
+        silver = incremental.start_silver(ledger, scratch_folder(spark, "silver"))
+        incremental.merge_loads(silver, read_table(spark, data_dir, "ledger_bronze"))
+        incremental.update_labels(silver, read_table(spark, data_dir, "fraud_verdicts"))
+        incremental.rebuild_features(silver, corrected)
+
+    run_together(spark, train_incumbent, correct_features)
     return models.retrain_and_promote(spark, corrected, model, log)

@@ -2,6 +2,7 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from ledgerlens.queries import incremental_sql
 from ledgerlens.queries.features_sql import RISKY, features_of
 from ledgerlens.queries.typing_sql import LEDGER_AND_NEW
 from ledgerlens.sources import daily_table
+from ledgerlens.sources.keyed_table import KeyedTable
 from ledgerlens.sources.tables import read_table
 from tests.support import assert_same_rows, ledger_of, physical_plan, rows_of
 
@@ -127,6 +129,36 @@ def test_all_layers_catch_up_after_stops_between_them(
     assert set(rows_of(senders)) <= set(rows_of(gold))
 
 
+def test_a_verdict_stores_only_the_receivers_columns_and_shows_all_at_once(
+    spark, tmp_path, monkeypatch
+):
+    booked = [(1, "a", 0), (2, "a", 0), (3, "a", 0), (3, "b", 0)]
+    ledger = ledger_of(spark, "step nameDest isFraud", booked, nameOrig="payer")
+    verdict = ledger.selectExpr("txn_id", "7L verdict_id", "9 decided_step", "1 isFraud")
+    layers = MaintainedLayers(spark, str(tmp_path))
+    layers.start(ledger)
+    started = set(tmp_path.glob("features/**/*.parquet"))
+
+    def frauds():
+        return layers.features.read().select("txn_id", "isFraud", "dest_hist_fraud")
+
+    def write_revisions_only(table, rows, batch_id, write=KeyedTable.upsert):
+        return stop() if "amount" in table.schema.names else write(table, rows, batch_id)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", write_revisions_only)
+        layers.deliver(verdicts=verdict.where("txn_id = 2"))
+    assert_same_rows(frauds(), [(1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 0, 0)])
+    layers.deliver()
+    assert_same_rows(frauds(), [(1, 0, 0), (2, 1, 0), (3, 0, 1), (4, 0, 0)])
+
+    written = map(pq.read_metadata, set(tmp_path.glob("features/**/*.parquet")) - started)
+    filled = [file for file in written if file.num_rows]
+    assert sum(file.num_rows for file in filled) == 2
+    names = {name for file in filled for name in file.schema.names}
+    assert {name for name in names if not name.startswith("dest_")} == {"row_key", "isFraud"}
+
+
 def test_the_profile_history_survives_a_stop_and_a_replay(
     spark, ledger, bronze, awkward_db, tmp_path, monkeypatch
 ):

@@ -56,6 +56,22 @@ def test_metrics_agree_with_spark_ml(spark, sample_dir, as_if_large):
     assert metrics.evaluate(scores).first().F1_Score == pytest.approx(weighted_f1)
 
 
+def test_sliced_scores_give_the_exact_area_in_one_compiled_pass(spark, as_if_large):
+    pick = np.random.default_rng(0)
+    values = [-np.inf, -0.0, 0.0, np.inf, np.nan, *pick.normal(size=60)]
+    drawn = {name: (pick.choice(values, 300), pick.integers(2, size=300)) for name in ("a", None)}
+    rows = [(name, *row) for name, columns in drawn.items() for row in zip(*columns)]
+
+    def area(scores, labels):
+        ranks = np.unique(scores, return_inverse=True)[1]
+        return float(np.sign(ranks[labels == 1, None] - ranks[labels == 0]).mean() + 1) / 2
+
+    areas = metrics.roc_auc(small_frame(spark, rows, "m string, score double, isFraud int"), ["m"])
+    plan = physical_plan(areas)
+    assert_same_rows(areas, [(name, area(*columns)) for name, columns in drawn.items()])
+    assert plan.count("Scan ExistingRDD") == 1 and "lambdafunction" not in plan
+
+
 @pytest.mark.query("approx_roc_auc")
 def test_sketched_area_keeps_its_bound(result, spark, data_dir):
     exact = metrics.evaluate(read_table(spark, data_dir, "model_scores"), ["model_name"])
