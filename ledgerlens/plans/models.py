@@ -16,6 +16,7 @@ from ledgerlens.operators.cleaning import filter_types, new_transactions
 from ledgerlens.operators.features import features_of_new_rows
 from ledgerlens.schema import METRIC_COLUMNS
 from ledgerlens.scratch import small_frame
+from ledgerlens.session import run_together
 from ledgerlens.sources import files
 from ledgerlens.sources.layers import read_layer, write_layer
 from ledgerlens.sources.metric_log import MetricLog
@@ -105,9 +106,12 @@ def retrain_and_promote(
     record = read_run(spark, model).first()
     split = TimeSplit(rows, max(record.cutoff_step, time_cutoff(rows) or record.cutoff_step))
 
-    run = _numbered(train(split, grid), log)
-    challenger = run.summary.first().asDict()
-    incumbent = record.asDict() | evaluate_model(load_model(model), split.test).first().asDict()
+    run, measured = run_together(
+        spark,
+        lambda: _numbered(train(split, grid), log),
+        lambda: evaluate_model(load_model(model), split.test).first(),
+    )
+    challenger, incumbent = run.summary.first().asDict(), record.asDict() | measured.asDict()
     promoted = challenger["AUC"] is not None and challenger["AUC"] > incumbent["AUC"] + min_gain
 
     candidate = archived_model(model, challenger["run_id"])

@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,6 +131,24 @@ def test_only_a_better_challenger_replaces_the_model(spark, sample_dir, tmp_path
     ]
 
 
+def test_the_incumbent_is_measured_while_the_challenger_trains(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    features, model = str(tmp_path / "features"), str(tmp_path / "model")
+    log, both_begun = MetricLog(spark, str(tmp_path / "log")), Barrier(2, timeout=60)
+    build_features(spark, table_path(awkward_dir, "ledger"), features)
+    models.train_model(spark, features, model, log, grid=[Penalty(1.0, 1.0)])
+
+    def meet_and_stop(*_):
+        both_begun.wait()
+        raise InterruptedError
+
+    for step in ("train", "evaluate_model"):
+        monkeypatch.setattr(models, step, meet_and_stop)
+    with pytest.raises(InterruptedError):
+        models.retrain_and_promote(spark, features, model, log)
+
+
 def test_a_stop_between_the_renames_of_a_promotion_is_made_good(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
