@@ -152,11 +152,12 @@ class MaintainedLayers:
             self._insert(loads)
         if verdicts is not None:
             self._relabel(verdicts)
-        run_together(
-            self._spark,
-            lambda: self._catch_up(self.features, self._feature_rows),
-            lambda: self._catch_up(self.gold, self._user_rows),
-        )
+        update_features = partial(self._catch_up, self.features, self._feature_rows)
+        _, checks = run_together(self._spark, update_features, self._update_and_check_gold)
+        return checks
+
+    def _update_and_check_gold(self) -> DataFrame:
+        self._catch_up(self.gold, self._user_rows)
         return check_gold(self.gold.read(), self._checks)
 
     def _catch_up(self, table: FeatureLayer | KeyedTable, recompute: Callable) -> None:
@@ -185,9 +186,10 @@ class MaintainedLayers:
     def _feature_rows(self, touched: DataFrame) -> FeatureChanges:
         """Every affected row. A side whose account was not touched keeps its stored features."""
         sides = features.ACCOUNT_FEATURES
-        found = run_concurrently(self._spark, partial(self._side, touched), sides, len(sides))
+        revisions = (partial(self._side, touched, wanted) for wanted in sides)
+        added, *found = run_together(self._spark, partial(self._added, touched), *revisions)
         revised = {wanted: rows for wanted, rows in zip(sides, found) if rows is not None}
-        return FeatureChanges(self._added(touched), revised)
+        return FeatureChanges(added, revised)
 
     def _added(self, touched: DataFrame) -> DataFrame:
         """The inserted rows with their own features. Those of their accounts come as revisions."""

@@ -20,7 +20,7 @@ from ledgerlens.sources.reports import write_report
 from ledgerlens.sources.tables import read_table
 from ledgerlens.streaming.control import Progress
 from ledgerlens.streaming.layers import append_to_bronze
-from tests.support import assert_same_rows, ledger_of, rows_of
+from tests.support import assert_same_rows, ledger_of, physical_plan, rows_of
 
 PAIRS = "key string, value int"
 
@@ -106,6 +106,14 @@ def test_keyed_table_reads_any_version_across_compactions(spark, tmp_path):
     assert opened == {"batch=3", "batch=4"}
 
 
+def test_the_versions_of_a_keyed_table_are_sorted_only_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["key"])
+    for number in range(2):
+        table.upsert(small_frame(spark, [("a", number)], PAIRS), number)
+    assert physical_plan(table.read()).count("Sort [") == 1
+    assert rows_of(table.read()) == [("a", 1)]
+
+
 def test_an_unfinished_batch_is_invisible_until_it_is_written_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["key"])
     for number in range(2):
